@@ -55,9 +55,9 @@ def equal_width_edges(lo: float, hi: float, bins: int) -> list[float]:
 
 
 def bin_of(x: Column, edges: Sequence[float]) -> Column:
-    """Bin index of ``x`` (assumed within the edges) by exact comparison."""
+    """Bin index of ``x`` (assumed within the edges) by exact comparison; NULL stays NULL."""
     inner = [(float(e),) for e in edges[1:-1]]
-    return bucket_expression([x], inner) if inner else F.lit(0)
+    return F.when(x.isNotNull(), bucket_expression([x], inner) if inner else F.lit(0))
 
 
 def _min_max(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float, float] | None]:

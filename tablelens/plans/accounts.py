@@ -9,7 +9,16 @@ from tablelens.functions.columns import lower_code, nan_to_null, parse_decimal_t
 from tablelens.operators import aggregate as agg
 from tablelens.operators import charts, joins, profile
 from tablelens.operators.clean import choose, recode
-from tablelens.plans.inputs import latest_balances, purchases, unique_accounts, unique_txns
+from tablelens.plans.inputs import (
+    LATEST_BALANCES_SQL,
+    PURCHASES_SQL,
+    UNIQUE_ACCOUNTS_SQL,
+    UNIQUE_TXNS_SQL,
+    latest_balances,
+    purchases,
+    unique_accounts,
+    unique_txns,
+)
 from tablelens.sources.files import read_table, scratch_dir, write_table
 
 # Customer segments as the bank defines them.
@@ -163,3 +172,133 @@ def branch_spend_hierarchy(spark: SparkSession, base: str) -> DataFrame:
     leaves = branches.join(spend, "branch_id", "left").select(
         "region_name", "city", "branch_code", F.coalesce(F.col("spend"), F.lit(0.0)).alias("spend"))
     return charts.hierarchy(leaves, ["region_name", "city", "branch_code"], "spend")
+
+
+# ---------------------------------------------------------------------------
+# SQL statements of the results (DuckDB dialect, views named like the tables).
+
+_A = f"a AS ({UNIQUE_ACCOUNTS_SQL})"
+_INCOME_SQL = (
+    "CASE WHEN regexp_full_match(replace(replace(replace(replace(income_text, ' ', ''), chr(160), ''), "
+    "chr(8239), ''), ',', '.'), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+    "THEN CAST(replace(replace(replace(replace(income_text, ' ', ''), chr(160), ''), chr(8239), ''), ',', '.') AS DOUBLE) END"
+)
+
+PARSE_INCOME_TEXT_SQL = f"WITH {_A} SELECT account_id, income_text, {_INCOME_SQL} AS income FROM a"
+
+RECODE_ACCOUNT_CODES_SQL = f"""
+WITH {_A}, c AS (SELECT account_id, segment, lower(trim(segment)) AS s,
+                        CASE WHEN isnan(credit_limit) THEN NULL ELSE credit_limit END AS credit_limit FROM a)
+SELECT account_id, segment,
+       CASE s WHEN 'mass' THEN 'M' WHEN 'premium' THEN 'P' WHEN 'private' THEN 'V' END AS segment_code,
+       credit_limit,
+       CASE WHEN credit_limit >= 300000 THEN 'high' WHEN credit_limit > 0 THEN 'standard' ELSE 'none' END AS limit_tier
+FROM c
+"""
+
+SEGMENT_INDICATORS_SQL = f"""
+WITH {_A}
+SELECT account_id, coalesce((lower(trim(segment)) = 'mass')::INT, 0) AS seg_mass,
+       coalesce((lower(trim(segment)) = 'premium')::INT, 0) AS seg_premium,
+       coalesce((lower(trim(segment)) = 'private')::INT, 0) AS seg_private
+FROM a
+"""
+
+ACCOUNTS_WITHOUT_TXNS_SQL = f"""
+WITH {_A}
+SELECT account_id, branch_id, opened_at, segment FROM a
+WHERE NOT EXISTS (SELECT 1 FROM card_txns t WHERE t.account_id = a.account_id)
+"""
+
+ORPHAN_TXNS_SQL = f"""
+WITH t AS ({UNIQUE_TXNS_SQL})
+SELECT txn_id, account_id, txn_ts, amount, status FROM t
+WHERE NOT EXISTS (SELECT 1 FROM accounts a WHERE a.account_id = t.account_id)
+"""
+
+TXN_ACCOUNT_MATCH_SQL = f"""
+WITH t AS ({UNIQUE_TXNS_SQL}), {_A}
+SELECT t.txn_id, coalesce(t.account_id, a.account_id) AS account_id, a.segment,
+       CASE WHEN t.txn_id IS NOT NULL AND a.account_id IS NOT NULL THEN 'both'
+            WHEN t.txn_id IS NOT NULL THEN 'left_only' ELSE 'right_only' END AS origin
+FROM t FULL OUTER JOIN a ON t.account_id = a.account_id
+"""
+
+ACCOUNT_ACTIVITY_SUMMARY_SQL = f"""
+WITH {_A}, p AS ({PURCHASES_SQL}), b AS ({LATEST_BALANCES_SQL}),
+act AS (SELECT account_id, count(*) AS n, sum(amount) AS spend, min(txn_ts) AS first_ts, max(txn_ts) AS last_ts,
+               count(DISTINCT merchant_id) AS n_merchants FROM p GROUP BY account_id),
+lb AS (SELECT account_id, as_of AS last_balance_date, balance AS last_balance FROM b WHERE balance IS NOT NULL
+       QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY as_of DESC) = 1)
+SELECT a.account_id, lower(trim(a.segment)) AS segment, coalesce(act.n, 0) AS n_purchases,
+       coalesce(act.spend, 0) AS spend, act.first_ts, act.last_ts, coalesce(act.n_merchants, 0) AS n_merchants,
+       lb.last_balance_date, lb.last_balance
+FROM a LEFT JOIN act ON a.account_id = act.account_id LEFT JOIN lb ON a.account_id = lb.account_id
+"""
+
+MONTHLY_SEGMENT_SPEND_SHARE_SQL = f"""
+WITH {_A}, p AS ({PURCHASES_SQL}),
+j AS (SELECT lower(trim(a.segment)) AS segment, CAST(date_trunc('month', p.txn_ts) AS DATE) AS month, p.amount
+      FROM p JOIN a ON p.account_id = a.account_id
+      WHERE a.segment IS NOT NULL AND trim(a.segment) <> ''),
+m AS (SELECT segment, month, count(*) AS n_txns, sum(amount) AS spend FROM j GROUP BY ALL)
+SELECT *, round(spend / sum(spend) OVER (PARTITION BY month), 6) AS share FROM m
+"""
+
+BRANCH_MONTHLY_DASHBOARD_SQL = f"""
+WITH {_A}, p AS ({PURCHASES_SQL}),
+bounds AS (SELECT min(date_trunc('month', txn_ts)) AS lo, max(date_trunc('month', txn_ts)) AS hi FROM p),
+months AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS month FROM bounds),
+j AS (SELECT a.branch_id, CAST(date_trunc('month', p.txn_ts) AS DATE) AS month, p.account_id, p.amount
+      FROM p JOIN a ON p.account_id = a.account_id WHERE a.branch_id IS NOT NULL),
+c AS (SELECT branch_id, month, count(*) AS n_txns, sum(amount) AS spend, count(DISTINCT account_id) AS n_accounts
+      FROM j GROUP BY ALL)
+SELECT br.branch_id, months.month, br.region_name, br.city, coalesce(c.n_txns, 0) AS n_txns,
+       coalesce(c.spend, 0) AS spend, coalesce(c.n_accounts, 0) AS n_accounts
+FROM branches br CROSS JOIN months LEFT JOIN c ON c.branch_id = br.branch_id AND c.month = months.month
+"""
+
+BRANCH_SPEND_HIERARCHY_SQL = f"""
+WITH {_A}, p AS ({PURCHASES_SQL}),
+s AS (SELECT a.branch_id, sum(p.amount) AS spend FROM p JOIN a ON p.account_id = a.account_id GROUP BY a.branch_id),
+l AS (SELECT br.region_name, br.city, br.branch_code, coalesce(s.spend, 0) AS spend
+      FROM branches br LEFT JOIN s ON s.branch_id = br.branch_id),
+n AS (SELECT 'all' AS id, NULL AS parent, 'all' AS label, 0 AS depth, sum(spend) AS total FROM l
+      UNION ALL
+      SELECT 'all/' || region_name, 'all', region_name, 1, sum(spend) FROM l GROUP BY region_name
+      UNION ALL
+      SELECT 'all/' || region_name || '/' || city, 'all/' || region_name, city, 2, sum(spend) FROM l GROUP BY region_name, city
+      UNION ALL
+      SELECT 'all/' || region_name || '/' || city || '/' || branch_code, 'all/' || region_name || '/' || city,
+             branch_code, 3, spend FROM l)
+SELECT n.id, n.parent, n.label, n.depth::INT AS depth, n.total,
+       CASE WHEN n.depth = 0 THEN 1.0 WHEN q.total = 0 THEN NULL ELSE n.total / q.total END AS share
+FROM n LEFT JOIN n q ON n.parent = q.id
+"""
+
+
+def _profile_sql() -> str:
+    numeric = {"branch_id", "birth_year", "income", "credit_limit"}
+    text = {"segment", "gender", "tariff"}
+    parts = []
+    for c in PROFILE_ORDER:
+        v = f"(CASE WHEN isnan({c}) THEN NULL ELSE {c} END)" if c in ("income", "credit_limit") else c
+        stats = (
+            f"avg({v}), stddev_samp({v}), min({v}), quantile_cont({v}, 0.25), quantile_cont({v}, 0.5), "
+            f"quantile_cont({v}, 0.75), max({v})" if c in numeric else
+            "NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE"
+        )
+        top = (
+            f"(SELECT first({c} ORDER BY n DESC, {c}) FROM (SELECT {c}, count(*) AS n FROM x WHERE {c} IS NOT NULL GROUP BY {c})), "
+            f"(SELECT max(n) FROM (SELECT {c}, count(*) AS n FROM x WHERE {c} IS NOT NULL GROUP BY {c}))"
+            if c in text else "NULL::VARCHAR, NULL::BIGINT"
+        )
+        parts.append(
+            f"SELECT '{c}', count(*), count({v}), 1 - count({v}) / count(*), count(DISTINCT {v}), {stats}, {top} FROM x"
+        )
+    cols = ("column_name, n_rows, non_null, missing_share, n_unique, mean, std, min, p25, p50, p75, max, top, freq")
+    return (f"WITH {_A}, x AS (SELECT a.* EXCLUDE (income_text), {_INCOME_SQL} AS income FROM a) "
+            f"SELECT * FROM ({' UNION ALL '.join(parts)}) t({cols})")
+
+
+PROFILE_ACCOUNTS_SQL = _profile_sql()

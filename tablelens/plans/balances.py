@@ -15,7 +15,7 @@ from pyspark.sql.types import (
 )
 
 from tablelens.operators import clean, windows
-from tablelens.plans.inputs import latest_balances
+from tablelens.plans.inputs import LATEST_BALANCES_SQL, latest_balances
 from tablelens.sources.files import read_table, scratch_dir, write_table
 
 
@@ -86,3 +86,42 @@ def write_balances_by_month(spark: SparkSession, base: str, out: str | None = No
         reader = reader.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     back = reader.load(path)
     return back.select(*[f.name for f in BALANCE_EXPORT_SCHEMA.fields])
+
+
+# ---------------------------------------------------------------------------
+# SQL statements of the results (DuckDB dialect, views named like the tables).
+
+_B = f"b AS ({LATEST_BALANCES_SQL})"
+
+LATEST_BALANCE_PER_DAY_SQL = f"WITH {_B} SELECT * REPLACE (n_loads::INT AS n_loads) FROM b"
+
+FORWARD_FILL_BALANCES_SQL = f"""
+WITH {_B}
+SELECT account_id, as_of, balance,
+       last_value(balance IGNORE NULLS) OVER (PARTITION BY account_id ORDER BY as_of
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS balance_filled
+FROM b
+"""
+
+BALANCE_CHANGE_SQL = f"""
+WITH {_B}, l AS (SELECT account_id, as_of, balance,
+                        lag(balance) OVER (PARTITION BY account_id ORDER BY as_of) AS prev_balance FROM b)
+SELECT *, balance - prev_balance AS change,
+       CASE WHEN prev_balance = 0 THEN NULL ELSE (balance - prev_balance) / prev_balance END AS pct_change
+FROM l
+"""
+
+DAILY_BALANCE_SERIES_SQL = f"""
+WITH {_B},
+s AS (SELECT account_id, min(as_of) AS a, max(as_of) AS z FROM b GROUP BY account_id),
+d AS (SELECT account_id, CAST(unnest(generate_series(a, z, INTERVAL 1 DAY)) AS DATE) AS day FROM s),
+j AS (SELECT d.account_id, d.day, b.balance FROM d LEFT JOIN b ON b.account_id = d.account_id AND b.as_of = d.day)
+SELECT account_id, day, balance IS NOT NULL AS observed,
+       last_value(balance IGNORE NULLS) OVER (PARTITION BY account_id ORDER BY day
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS balance
+FROM j
+"""
+
+WRITE_BALANCES_BY_MONTH_SQL = """
+SELECT *, CAST(date_trunc('month', as_of) AS DATE) AS as_of_month FROM balance_snapshots
+"""

@@ -28,7 +28,7 @@ from tablelens.operators import aggregate as agg
 from tablelens.operators import charts, ordering, profile, windows
 from tablelens.operators.aggregate import arg_extreme, filter_groups
 from tablelens.operators.clean import qcut
-from tablelens.plans.inputs import purchases, unique_txns
+from tablelens.plans.inputs import PURCHASES_SQL, UNIQUE_TXNS_SQL, purchases, unique_txns
 from tablelens.sources.files import read_table, scratch_dir, write_table
 
 AMOUNT_LEVELS_CHANNELS = ("pos", "online", "atm", "transfer")
@@ -446,3 +446,334 @@ def amount_stats_by_mcc(spark: SparkSession, base: str) -> DataFrame:
     mode = mode_by(txns, "amount", ["mcc"], name="mode")
     out = stats.join(med, "mcc", "left").join(mode, "mcc", "left")
     return out.select("mcc", "size", "n", "total", "mean", "min", "max", "std", "var", "median", "mode")
+
+
+# ---------------------------------------------------------------------------
+# SQL statements of the results (DuckDB dialect, views named like the tables).
+
+_T = f"t AS ({UNIQUE_TXNS_SQL})"
+_P = f"p AS ({PURCHASES_SQL})"
+
+# Raw card_txns columns and their Spark SQL type names, in table order.
+CARD_TXN_COLUMNS = [
+    ("txn_id", "bigint"), ("account_id", "bigint"), ("merchant_id", "bigint"),
+    ("txn_ts", "timestamp_ntz"), ("posted_at", "timestamp_ntz"), ("amount", "double"),
+    ("currency", "string"), ("channel", "string"), ("status", "string"), ("mcc", "int"),
+    ("description", "string"), ("cashback", "double"), ("country", "string"),
+    ("is_contactless", "boolean"),
+]
+
+COLUMN_INFO_CARD_TXNS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {i + 1} AS position, '{t}' AS dtype, count(*) AS n_rows, "
+    + (f"count_if({c} IS NOT NULL AND NOT isnan({c}))" if t == "double" else f"count({c})")
+    + " AS non_null, 1 - non_null / n_rows AS missing_share FROM card_txns"
+    for i, (c, t) in enumerate(CARD_TXN_COLUMNS)
+)
+
+DESCRIBE_AMOUNT_BY_CHANNEL_SQL = f"""
+WITH {_T}, v AS (SELECT lower(trim(channel)) AS channel, amount FROM t WHERE amount IS NOT NULL)
+SELECT channel, count(*) AS count, avg(amount) AS mean, stddev_samp(amount) AS std,
+       min(amount) AS min, quantile_cont(amount, 0.25) AS p25, quantile_cont(amount, 0.5) AS p50,
+       quantile_cont(amount, 0.75) AS p75, max(amount) AS max
+FROM v GROUP BY channel
+"""
+
+DESCRIBE_CATEGORICAL_TXNS_SQL = f"""
+WITH {_T},
+l AS (UNPIVOT (SELECT currency, channel, status, country, description FROM t)
+      ON currency, channel, status, country, description INTO NAME column_name VALUE value),
+c AS (SELECT column_name, value, count(*) AS n FROM l GROUP BY ALL)
+SELECT column_name, sum(n)::BIGINT AS count, count(*) AS unique,
+       first(value ORDER BY n DESC, value) AS top, max(n) AS freq
+FROM c GROUP BY column_name
+"""
+
+CURRENCY_VALUE_COUNTS_SQL = f"""
+WITH {_T}
+SELECT currency, count(*) AS n, count(*) / sum(count(*)) OVER () AS share FROM t GROUP BY currency
+"""
+
+DISTINCT_MERCHANTS_PER_ACCOUNT_SQL = f"""
+WITH {_T}
+SELECT account_id, count(*) AS n_txns, count(DISTINCT merchant_id) AS n_merchants,
+       count(DISTINCT CAST(txn_ts AS DATE)) AS n_days
+FROM t GROUP BY account_id
+"""
+
+TXN_DERIVED_COLUMNS_SQL = f"""
+WITH {_T}
+SELECT txn_id, amount, cashback, amount - coalesce(cashback, 0) AS net_amount,
+       (epoch_us(posted_at) - epoch_us(txn_ts)) / 3600e6 AS delay_hours,
+       (epoch_us(posted_at) - epoch_us(txn_ts)) / 3600e6 > 72 AS is_late
+FROM t
+"""
+
+TXN_CALENDAR_PARTS_SQL = f"""
+WITH {_T}
+SELECT txn_id, year(txn_ts)::INT AS year, quarter(txn_ts)::INT AS quarter,
+       month(txn_ts)::INT AS month, week(txn_ts)::INT AS iso_week, day(txn_ts)::INT AS day,
+       (isodow(txn_ts) - 1)::INT AS weekday, hour(txn_ts)::INT AS hour,
+       (epoch_us(posted_at) - epoch_us(txn_ts)) / 1e6 AS post_delay_s
+FROM t
+"""
+
+AMOUNT_ARITHMETIC_SQL = f"""
+WITH {_T}
+SELECT txn_id,
+       CASE WHEN amount = 0 THEN NULL ELSE cashback / amount END AS cashback_ratio,
+       round_even(amount / 100, 0) * 100 AS amount_r100,
+       CASE WHEN amount < 0 THEN 0 WHEN amount > 100000 THEN 100000 ELSE amount END AS amount_clip,
+       CASE WHEN amount > 0 THEN ln(amount) END AS log_amount,
+       (round_even(abs(amount) * 100, 0) % 100)::INT AS kop
+FROM t
+"""
+
+EXTRACT_ORDER_NUMBERS_SQL = f"""
+WITH {_T}, e AS (SELECT txn_id, nullif(regexp_extract(description, '[№#]([0-9]+)', 1), '') AS order_no FROM t)
+SELECT txn_id, order_no, order_no IS NOT NULL AS has_order FROM e
+"""
+
+NON_RUB_TRANSACTIONS_SQL = f"""
+WITH {_T}
+SELECT txn_id, currency, amount, country FROM t
+WHERE currency IS NULL OR upper(trim(currency)) <> 'RUB'
+"""
+
+SAMPLE_CARD_TXNS_SQL = """
+SELECT txn_id, account_id, txn_ts, CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount, channel
+FROM card_txns
+WHERE ('0x' || substr(md5('42:' || CAST(txn_id AS VARCHAR)), 1, 8))::UBIGINT < 0.01 * 4294967296
+"""
+
+TXNS_SORTED_BY_AMOUNT_SQL = f"""
+WITH {_T}
+SELECT row_number() OVER (ORDER BY amount DESC NULLS LAST, txn_id) - 1 AS position, txn_id, amount, currency
+FROM t
+"""
+
+TXN_PAGE_BY_TIME_SQL = f"""
+WITH {_T}, o AS (SELECT row_number() OVER (ORDER BY txn_ts, txn_id) - 1 AS position, txn_id, txn_ts, amount, channel FROM t)
+SELECT * FROM o WHERE position >= 100 AND position < 200
+"""
+
+GAP_SINCE_PREVIOUS_TXN_SQL = f"""
+WITH {_T}
+SELECT txn_id, account_id, lag(txn_id) OVER w AS prev_txn_id,
+       (epoch_us(txn_ts) - epoch_us(lag(txn_ts) OVER w)) / 1e6 AS gap_seconds,
+       amount - lag(amount) OVER w AS amount_diff
+FROM t WINDOW w AS (PARTITION BY account_id ORDER BY txn_ts, txn_id)
+"""
+
+HOURLY_TXN_COUNTS_SQL = f"""
+WITH {_T},
+c AS (SELECT lower(trim(channel)) AS channel, date_trunc('hour', txn_ts) AS hour, count(*) AS n,
+             sum(amount) AS a FROM t GROUP BY ALL),
+b AS (SELECT min(date_trunc('hour', txn_ts)) AS lo, max(date_trunc('hour', txn_ts)) AS hi FROM t),
+h AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS hour FROM b),
+ch AS (SELECT DISTINCT lower(trim(channel)) AS channel FROM t)
+SELECT ch.channel, h.hour, coalesce(c.n, 0) AS n_txns, coalesce(c.a, 0) AS amount
+FROM ch CROSS JOIN h LEFT JOIN c ON c.channel = ch.channel AND c.hour = h.hour
+"""
+
+STATUS_BY_CHANNEL_SHARES_SQL = f"""
+WITH {_T}
+SELECT lower(trim(channel)) AS channel, count(*) AS n,
+       avg((status = 'approved')::INT) AS approved, avg((status = 'declined')::INT) AS declined,
+       avg((status = 'reversed')::INT) AS reversed
+FROM t GROUP BY 1
+"""
+
+CHANNEL_MONTH_PIVOT_SQL = f"""
+WITH {_T},
+r AS (SELECT strftime(txn_ts, '%Y-%m') AS month, lower(trim(channel)) AS ch, amount FROM t
+      WHERE status = 'approved' AND upper(trim(currency)) = 'RUB' AND amount IS NOT NULL),
+w AS (SELECT month,
+             coalesce(sum(amount) FILTER (ch = 'pos'), 0) AS pos,
+             coalesce(sum(amount) FILTER (ch = 'online'), 0) AS online,
+             coalesce(sum(amount) FILTER (ch = 'atm'), 0) AS atm,
+             coalesce(sum(amount) FILTER (ch = 'transfer'), 0) AS transfer
+      FROM r WHERE ch IN ('pos', 'online', 'atm', 'transfer') GROUP BY month)
+SELECT *, pos + online + atm + transfer AS "all" FROM w
+UNION ALL
+SELECT 'All', sum(pos), sum(online), sum(atm), sum(transfer), sum(pos + online + atm + transfer) FROM w
+"""
+
+
+def _edges_sql(v: str, n: int) -> str:
+    """lo and hi of column ``v`` over ``r``, widened by 0.5 when equal."""
+    return (f"CASE WHEN min({v}) = max({v}) THEN min({v}) - 0.5 ELSE min({v}) END AS {v}_lo, "
+            f"CASE WHEN min({v}) = max({v}) THEN max({v}) + 0.5 ELSE max({v}) END AS {v}_hi")
+
+
+def _bin_sql(v: str, n: int) -> str:
+    """Bin of ``r.{v}`` on the equal-width edges of ``b``, by exact comparison."""
+    return (f"(SELECT count(*) FROM range(1, {n}) g(i) "
+            f"WHERE b.{v}_lo + g.i * ((b.{v}_hi - b.{v}_lo) / {n}) <= r.{v})")
+
+
+def _edge_sql(v: str, n: int, i: str) -> str:
+    return f"CASE WHEN ({i}) = {n} THEN b.{v}_hi ELSE b.{v}_lo + ({i}) * ((b.{v}_hi - b.{v}_lo) / {n}) END"
+
+
+AMOUNT_CASHBACK_GRID_SQL = f"""
+WITH {_T},
+r AS (SELECT amount AS x, cashback AS y FROM t
+      WHERE status = 'approved' AND amount IS NOT NULL AND cashback IS NOT NULL),
+b AS (SELECT {_edges_sql('x', 20)}, {_edges_sql('y', 20)} FROM r),
+c AS (SELECT {_bin_sql('x', 20)} AS xb, {_bin_sql('y', 20)} AS yb, count(*) AS n FROM r, b GROUP BY ALL),
+g AS (SELECT gx.i AS x_bin, gy.i AS y_bin FROM range(0, 20) gx(i), range(0, 20) gy(i))
+SELECT g.x_bin::INT AS x_bin, g.y_bin::INT AS y_bin,
+       {_edge_sql('x', 20, 'g.x_bin')} AS x_lo, {_edge_sql('x', 20, 'g.x_bin + 1')} AS x_hi,
+       {_edge_sql('y', 20, 'g.y_bin')} AS y_lo, {_edge_sql('y', 20, 'g.y_bin + 1')} AS y_hi,
+       coalesce(c.n, 0) AS count
+FROM g CROSS JOIN b LEFT JOIN c ON c.xb = g.x_bin AND c.yb = g.y_bin
+"""
+
+AMOUNT_HISTOGRAM_BY_CHANNEL_SQL = f"""
+WITH {_T},
+r AS (SELECT lower(trim(channel)) AS channel, amount AS x FROM t
+      WHERE status = 'approved' AND amount IS NOT NULL),
+b AS (SELECT {_edges_sql('x', 20)} FROM r),
+c AS (SELECT channel, {_bin_sql('x', 20)} AS xb, count(*) AS n FROM r, b GROUP BY ALL),
+g AS (SELECT ch.channel, gx.i AS bin FROM (SELECT DISTINCT channel FROM r) ch, range(0, 20) gx(i)),
+j AS (SELECT g.channel, g.bin::INT AS bin, {_edge_sql('x', 20, 'g.bin')} AS lo,
+             {_edge_sql('x', 20, 'g.bin + 1')} AS hi, coalesce(c.n, 0) AS count
+      FROM g CROSS JOIN b LEFT JOIN c ON c.channel = g.channel AND c.xb = g.bin)
+SELECT *, count / (sum(count) OVER (PARTITION BY channel) * (hi - lo)) AS density FROM j
+"""
+
+AMOUNT_DECILE_BINS_SQL = f"""
+WITH {_T},
+r AS (SELECT txn_id, amount FROM t WHERE status = 'approved' AND amount IS NOT NULL),
+e AS (SELECT list_sort(list_distinct(quantile_cont(amount, [0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1]))) AS u FROM r),
+k AS (SELECT txn_id, amount, u, len(list_filter(u[2:len(u) - 1], lambda v: v < amount)) AS bin FROM r, e)
+SELECT txn_id, amount, bin::INT AS bin, u[bin + 1] AS lo, u[bin + 2] AS hi FROM k
+"""
+
+DESCRIPTION_TAG_COUNTS_SQL = f"""
+WITH {_T},
+g AS (SELECT account_id, unnest(list_distinct(list_transform(
+        regexp_extract_all(description, '#([\\p{{L}}\\p{{Nd}}_]+)', 1), lambda x: lower(x)))) AS tag FROM t)
+SELECT tag, count(*) AS n_txns, count(DISTINCT account_id) AS n_accounts FROM g GROUP BY tag
+"""
+
+CLEAN_CARD_TXNS_SQL = f"""
+WITH {_T}
+SELECT txn_id, account_id, merchant_id, txn_ts, posted_at, amount,
+       nullif(upper(trim(currency)), '') AS currency, nullif(lower(trim(channel)), '') AS channel,
+       status, mcc,
+       nullif(regexp_replace(regexp_replace(description, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g'), '') AS description,
+       cashback, nullif(upper(trim(country)), '') AS country, is_contactless,
+       amount < 0 AS is_refund, CAST(date_trunc('month', txn_ts) AS DATE) AS txn_month
+FROM t
+"""
+
+
+def _kde_sql(gridsize: int) -> str:
+    return f"""
+x AS (SELECT channel, log10(amount) AS x FROM p),
+s AS (SELECT channel, count(*) AS n, stddev_samp(x) AS sd, min(x) AS mn, max(x) AS mx
+      FROM x GROUP BY channel HAVING count(*) >= 2 AND stddev_samp(x) > 0),
+h AS (SELECT *, sd * pow(n, -0.2) AS h FROM s),
+g AS (SELECT channel, n, h, r.k, (mn - 3 * h) + r.k * ((mx + 3 * h) - (mn - 3 * h)) / {gridsize - 1} AS gx
+      FROM h, range(0, {gridsize}) r(k)),
+d AS (SELECT g.channel, g.k::INT AS k, g.gx AS x,
+             sum(exp(-0.5 * ((g.gx - x.x) / g.h) * ((g.gx - x.x) / g.h))) / (g.n * g.h * sqrt(2 * pi())) AS density
+      FROM g JOIN x ON g.channel = x.channel GROUP BY g.channel, g.k, g.gx, g.n, g.h)
+"""
+
+
+AMOUNT_DENSITY_SQL = f"WITH {_P}, {_kde_sql(200)} SELECT * FROM d"
+
+AMOUNT_VIOLIN_BY_CHANNEL_SQL = f"""
+WITH {_P}, {_kde_sql(100)},
+q AS (SELECT channel, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3 FROM x GROUP BY channel)
+SELECT d.channel, d.k, d.x, d.density / max(d.density) OVER (PARTITION BY d.channel) AS width, q.q1, q.median, q.q3
+FROM d JOIN q ON d.channel = q.channel
+"""
+
+AMOUNT_ECDF_SQL = f"""
+WITH {_P},
+pts AS (SELECT (i * 100)::DOUBLE AS point FROM range(0, 201) r(i)),
+n AS (SELECT channel, count(*) AS n FROM p GROUP BY channel)
+SELECT n.channel, pts.point, n.n, count(p.txn_id) AS n_le, count(p.txn_id) / n.n AS share
+FROM n CROSS JOIN pts LEFT JOIN p ON p.channel = n.channel AND p.amount <= pts.point
+GROUP BY n.channel, pts.point, n.n
+"""
+
+AMOUNT_OUTLIER_ROWS_SQL = f"""
+WITH {_P},
+q AS (SELECT channel, quantile_cont(amount, 0.25) AS q1, quantile_cont(amount, 0.75) AS q3 FROM p GROUP BY channel),
+f AS (SELECT channel, q1 - 1.5 * (q3 - q1) AS lo_fence, q3 + 1.5 * (q3 - q1) AS hi_fence FROM q)
+SELECT p.txn_id, p.channel, p.amount, f.lo_fence, f.hi_fence FROM p JOIN f ON p.channel = f.channel
+WHERE p.amount < f.lo_fence OR p.amount > f.hi_fence
+"""
+
+GLOBAL_AMOUNT_RANK_SQL = f"""
+WITH {_P}
+SELECT txn_id, amount,
+       rank() OVER (ORDER BY amount) + (count(*) OVER (PARTITION BY amount) - 1) / 2.0 AS rank,
+       (rank() OVER (ORDER BY amount) + (count(*) OVER (PARTITION BY amount) - 1) / 2.0) / count(*) OVER () AS pct
+FROM p
+"""
+
+RUNNING_TOTAL_ALL_PURCHASES_SQL = f"""
+WITH {_P}
+SELECT txn_id, txn_ts, row_number() OVER w - 1 AS position, amount,
+       sum(amount) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_spend
+FROM p WINDOW w AS (ORDER BY txn_ts, txn_id)
+"""
+
+RUNNING_SPEND_PER_ACCOUNT_SQL = f"""
+WITH {_P}
+SELECT txn_id, account_id, txn_ts, amount, count(*) OVER w AS running_count,
+       sum(amount) OVER w AS running_spend, max(amount) OVER w AS running_max
+FROM p WINDOW w AS (PARTITION BY account_id ORDER BY txn_ts, txn_id
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+ROLLING_5_PURCHASE_MEAN_SQL = f"""
+WITH {_P}
+SELECT txn_id, account_id,
+       CASE WHEN count(*) OVER w >= 5 THEN avg(amount) OVER w END AS mean_5,
+       CASE WHEN count(*) OVER w >= 5 THEN max(amount) OVER w END AS max_5
+FROM p WINDOW w AS (PARTITION BY account_id ORDER BY txn_ts, txn_id ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+"""
+
+ROLLING_7DAY_SPEND_SQL = f"""
+WITH {_P}
+SELECT txn_id, account_id, txn_ts, count(*) OVER w AS n_7d, sum(amount) OVER w AS spend_7d,
+       sum(amount) OVER w / count(*) OVER w AS mean_7d
+FROM p WINDOW w AS (PARTITION BY account_id ORDER BY epoch_us(txn_ts)
+                    RANGE BETWEEN 604799999999 PRECEDING AND CURRENT ROW)
+"""
+
+SHARE_OF_ACCOUNT_MONTH_SQL = f"""
+WITH {_P}, m AS (SELECT *, CAST(date_trunc('month', txn_ts) AS DATE) AS month FROM p)
+SELECT txn_id, account_id, month, amount, amount / sum(amount) OVER w AS share,
+       CASE WHEN stddev_samp(amount) OVER w > 0
+            THEN (amount - avg(amount) OVER w) / stddev_samp(amount) OVER w END AS z
+FROM m WINDOW w AS (PARTITION BY account_id, month)
+"""
+
+LARGEST_PURCHASE_PER_ACCOUNT_SQL = f"""
+WITH {_P}
+SELECT account_id, txn_id, amount, txn_ts, merchant_id FROM p
+QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY amount DESC, txn_id) = 1
+"""
+
+BUSY_MERCHANT_PURCHASES_SQL = f"""
+WITH {_P}, c AS (SELECT *, count(*) OVER (PARTITION BY merchant_id) AS merchant_txns FROM p WHERE merchant_id IS NOT NULL)
+SELECT txn_id, merchant_id, account_id, amount, merchant_txns FROM c WHERE merchant_txns >= 100
+"""
+
+AMOUNT_STATS_BY_MCC_SQL = f"""
+WITH {_T}, r AS (SELECT mcc, amount FROM t WHERE status = 'approved' AND mcc IS NOT NULL),
+md AS (SELECT mcc, first(amount ORDER BY n DESC, amount) AS mode
+       FROM (SELECT mcc, amount, count(*) AS n FROM r WHERE amount IS NOT NULL GROUP BY ALL) GROUP BY mcc)
+SELECT r.mcc, count(*) AS size, count(amount) AS n, coalesce(sum(amount), 0) AS total, avg(amount) AS mean,
+       min(amount) AS min, max(amount) AS max, stddev_samp(amount) AS std, var_samp(amount) AS var,
+       quantile_cont(amount, 0.5) AS median, any_value(md.mode) AS mode
+FROM r LEFT JOIN md ON r.mcc = md.mcc GROUP BY r.mcc
+"""

@@ -102,3 +102,35 @@ def merchant_category(category: Column) -> Column:
     """Merchant category stripped and lower-cased; 'unknown' when missing or empty."""
     c = F.lower(strip(category))
     return F.when(c.isNull() | (c == ""), F.lit("unknown")).otherwise(c)
+
+
+# SQL (DuckDB dialect) of the shared inputs, used inside the jobs' result statements.
+UNIQUE_TXNS_SQL = """
+SELECT * REPLACE (CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount,
+                  CASE WHEN isnan(cashback) THEN NULL ELSE cashback END AS cashback)
+FROM card_txns QUALIFY row_number() OVER (PARTITION BY txn_id) = 1
+"""
+
+PURCHASES_SQL = f"""
+SELECT * REPLACE (lower(trim(channel)) AS channel)
+FROM ({UNIQUE_TXNS_SQL}) u
+WHERE status = 'approved' AND lower(trim(channel)) IN ('pos', 'online')
+  AND upper(trim(currency)) = 'RUB' AND amount > 0
+"""
+
+UNIQUE_ACCOUNTS_SQL = """
+SELECT * FROM accounts QUALIFY row_number() OVER (PARTITION BY account_id) = 1
+"""
+
+LATEST_BALANCES_SQL = """
+SELECT account_id, as_of, CASE WHEN isnan(balance) THEN NULL ELSE balance END AS balance,
+       overdraft_used, currency, loaded_at,
+       count(DISTINCT loaded_at) OVER (PARTITION BY account_id, as_of) AS n_loads
+FROM balance_snapshots
+QUALIFY row_number() OVER (PARTITION BY account_id, as_of ORDER BY loaded_at DESC) = 1
+"""
+
+MERCHANT_CATEGORY_SQL = (
+    "CASE WHEN category IS NULL OR trim(category) = '' THEN 'unknown' "
+    "ELSE lower(trim(category)) END"
+)

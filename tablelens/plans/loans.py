@@ -42,12 +42,17 @@ def fill_income_by_channel(spark: SparkSession, base: str) -> DataFrame:
 
 
 def loan_numeric_columns(spark: SparkSession, base: str) -> DataFrame:
-    """The key and every numeric measure, chosen by type and given a unit-bearing name."""
+    """The key and every numeric measure, chosen by type and given a unit-bearing name.
+
+    Integer columns come first, then floating-point ones, each in table order.
+    """
     loans = _loans(spark, base)
-    numeric = [f.name for f in loans.schema.fields
-               if isinstance(f.dataType, (IntegerType, LongType, DoubleType))
-               and f.name not in ("application_id", "account_id", "branch_id")]
-    return loans.select("application_id", *[F.col(c).alias(NUMERIC_RENAMES.get(c, c)) for c in numeric])
+    ids = ("application_id", "account_id", "branch_id")
+    fields = [f for f in loans.schema.fields if f.name not in ids]
+    integral = [f.name for f in fields if isinstance(f.dataType, (IntegerType, LongType))]
+    floating = [f.name for f in fields if isinstance(f.dataType, DoubleType)]
+    return loans.select("application_id",
+                        *[F.col(c).alias(NUMERIC_RENAMES.get(c, c)) for c in integral + floating])
 
 
 def melt_loan_measures(spark: SparkSession, base: str) -> DataFrame:
@@ -143,3 +148,137 @@ def loan_age_band_profile(spark: SparkSession, base: str) -> DataFrame:
     out = totals.join(qs, "age_band", "left")
     return out.select("age_band", "band_lo", "band_hi", *[F.col(k).cast("long") for k in counts],
                       _approval_rate().alias("approval_rate"), "income_p25", "income_median", "income_p75")
+
+
+# ---------------------------------------------------------------------------
+# SQL statements of the results (DuckDB dialect, views named like the tables).
+
+COMPLETE_LOAN_APPLICATIONS_SQL = """
+SELECT application_id, amount_requested, term_months, age, income_declared, employment_years, existing_debt, decision
+FROM loan_applications
+WHERE amount_requested IS NOT NULL AND NOT isnan(amount_requested) AND term_months IS NOT NULL AND age IS NOT NULL
+  AND income_declared IS NOT NULL AND NOT isnan(income_declared)
+  AND employment_years IS NOT NULL AND NOT isnan(employment_years)
+  AND existing_debt IS NOT NULL AND NOT isnan(existing_debt)
+"""
+
+FILL_INCOME_BY_CHANNEL_SQL = """
+WITH m AS (SELECT channel, quantile_cont(income_declared, 0.5) AS med FROM loan_applications GROUP BY channel)
+SELECT application_id, l.channel, income_declared, coalesce(income_declared, m.med) AS income_filled,
+       income_declared IS NULL AS was_filled
+FROM loan_applications l LEFT JOIN m ON l.channel = m.channel
+"""
+
+LOAN_NUMERIC_COLUMNS_SQL = """
+SELECT application_id, term_months, age AS age_years, amount_requested AS amount_rub, income_declared AS income_rub,
+       employment_years, existing_debt AS debt_rub, rate_pct
+FROM loan_applications
+"""
+
+MELT_LOAN_MEASURES_SQL = """
+WITH m AS (
+  SELECT application_id, decision,
+         CASE WHEN isnan(amount_requested) THEN NULL ELSE amount_requested END AS amount_requested,
+         CASE WHEN isnan(income_declared) THEN NULL ELSE income_declared END AS income_declared,
+         CASE WHEN isnan(employment_years) THEN NULL ELSE employment_years END AS employment_years,
+         CASE WHEN isnan(existing_debt) THEN NULL ELSE existing_debt END AS existing_debt
+  FROM loan_applications)
+SELECT application_id, decision, variable, value FROM m
+UNPIVOT INCLUDE NULLS (value FOR variable IN (amount_requested, income_declared, employment_years, existing_debt))
+"""
+
+_CORR_COLS = ["amount_requested", "term_months", "age", "income_declared", "employment_years",
+              "existing_debt", "rate_pct"]
+
+LOAN_MEASURE_CORRELATION_SQL = " UNION ALL ".join(
+    f"SELECT '{a}' AS x, '{b}' AS y, regr_count({b}, {a}) AS n, "
+    f"CASE WHEN regr_count({b}, {a}) >= 2 AND regr_sxx({b}, {a}) > 0 AND regr_syy({b}, {a}) > 0 "
+    f"THEN {'1.0' if a == b else f'regr_sxy({b}, {a}) / sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a}))'} END AS r "
+    f"FROM loan_applications"
+    for a in _CORR_COLS for b in _CORR_COLS
+)
+
+LOAN_AMOUNT_BY_PURPOSE_SQL = """
+WITH r AS (SELECT CASE WHEN purpose IS NULL OR trim(purpose) = '' THEN 'unknown' ELSE lower(trim(purpose)) END AS purpose,
+                  amount_requested AS v FROM loan_applications WHERE amount_requested IS NOT NULL),
+s AS (SELECT purpose, count(*) AS n, avg(v) AS mean, CASE WHEN count(*) > 1 THEN stddev_samp(v) END AS sd
+      FROM r GROUP BY purpose)
+SELECT *, sd / sqrt(n) AS se, mean - 1.96 * sd / sqrt(n) AS ci_lo, mean + 1.96 * sd / sqrt(n) AS ci_hi FROM s
+"""
+
+INCOME_AMOUNT_TRENDLINE_SQL = """
+WITH r AS (SELECT channel, income_declared AS x, amount_requested AS y FROM loan_applications
+           WHERE income_declared IS NOT NULL AND amount_requested IS NOT NULL),
+s AS (SELECT channel, count(*) AS n, regr_sxx(y, x) AS sxx, regr_syy(y, x) AS syy, regr_sxy(y, x) AS sxy,
+             avg(x) AS mx, avg(y) AS my FROM r GROUP BY channel)
+SELECT channel, n,
+       CASE WHEN n >= 2 AND sxx > 0 THEN sxy / sxx END AS slope,
+       CASE WHEN n >= 2 AND sxx > 0 THEN my - sxy / sxx * mx END AS intercept,
+       CASE WHEN n >= 2 AND sxx > 0 AND syy > 0 THEN sxy * sxy / (sxx * syy) END AS r2
+FROM s
+"""
+
+SCATTER_POINTS_BY_DECISION_SQL = """
+WITH r AS (SELECT application_id, coalesce(decision, 'pending') AS decision, income_declared AS x, amount_requested AS y,
+                  ('0x' || substr(md5('7:' || CAST(application_id AS VARCHAR)), 1, 16))::UBIGINT AS h
+           FROM loan_applications WHERE income_declared IS NOT NULL AND amount_requested IS NOT NULL)
+SELECT application_id, decision, x, y FROM r
+QUALIFY row_number() OVER (PARTITION BY decision ORDER BY h, application_id) <= 500
+"""
+
+WEEKLY_LOAN_DECISIONS_SQL = """
+WITH w AS (SELECT CAST(date_trunc('week', applied_at) AS DATE) AS week, decision FROM loan_applications),
+b AS (SELECT min(week) AS lo, max(week) AS hi FROM w),
+g AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 7 DAY)) AS DATE) AS week FROM b),
+c AS (SELECT week, count(*) AS n_apps, count_if(decision = 'approved') AS n_approved,
+             count_if(decision = 'rejected') AS n_rejected, count_if(decision IS NULL) AS n_pending FROM w GROUP BY week)
+SELECT g.week, coalesce(n_apps, 0) AS n_apps, coalesce(n_approved, 0) AS n_approved,
+       coalesce(n_rejected, 0) AS n_rejected, coalesce(n_pending, 0) AS n_pending,
+       CASE WHEN coalesce(n_approved, 0) + coalesce(n_rejected, 0) > 0
+            THEN n_approved / (n_approved + n_rejected) END AS approval_rate
+FROM g LEFT JOIN c ON g.week = c.week
+"""
+
+LOAN_AGE_BAND_PROFILE_SQL = """
+WITH e AS (SELECT * FROM (VALUES (17, 25), (25, 35), (35, 45), (45, 55), (55, 65), (65, 75)) v(lo, hi)),
+r AS (SELECT e.lo, e.hi, l.decision, CASE WHEN isnan(l.income_declared) THEN NULL ELSE l.income_declared END AS income
+      FROM loan_applications l JOIN e ON l.age > e.lo AND l.age <= e.hi)
+SELECT lo || '-' || hi AS age_band, lo::INT AS band_lo, hi::INT AS band_hi, count(*) AS n_apps,
+       count_if(decision = 'approved') AS n_approved, count_if(decision = 'rejected') AS n_rejected,
+       count_if(decision IS NULL) AS n_pending,
+       CASE WHEN count_if(decision = 'approved') + count_if(decision = 'rejected') > 0
+            THEN count_if(decision = 'approved') / (count_if(decision = 'approved') + count_if(decision = 'rejected')) END
+         AS approval_rate,
+       quantile_cont(income, 0.25) AS income_p25, quantile_cont(income, 0.5) AS income_median,
+       quantile_cont(income, 0.75) AS income_p75
+FROM r GROUP BY lo, hi
+"""
+
+_PAIR_COLS = ["amount_requested", "income_declared", "existing_debt", "age"]
+
+
+def _pair_grid_sql() -> str:
+    edges = ", ".join(
+        f"CASE WHEN min({c}) = max({c}) THEN min({c}) - 0.5 ELSE min({c}) END AS {c}_lo, "
+        f"CASE WHEN min({c}) = max({c}) THEN max({c}) + 0.5 ELSE max({c}) END AS {c}_hi"
+        for c in _PAIR_COLS
+    )
+
+    def bin_(c: str) -> str:
+        return (f"CASE WHEN l.{c} IS NULL THEN NULL ELSE (SELECT count(*) FROM range(1, 10) g(i) "
+                f"WHERE b.{c}_lo + g.i * ((b.{c}_hi - b.{c}_lo) / 10) <= l.{c}) END")
+
+    binned = ", ".join(f"{bin_(c)} AS b_{c}" for c in _PAIR_COLS)
+    parts = []
+    for i, a in enumerate(_PAIR_COLS):
+        for b in _PAIR_COLS[i + 1:]:
+            parts.append(f"SELECT '{a}' AS x_col, '{b}' AS y_col, b_{a} AS x_bin, b_{b} AS y_bin, count(*) AS count "
+                         f"FROM k WHERE b_{a} IS NOT NULL AND b_{b} IS NOT NULL GROUP BY ALL")
+        parts.append(f"SELECT '{a}', '{a}', g.i, NULL, count(k.b_{a}) FROM range(0, 10) g(i) "
+                     f"LEFT JOIN k ON k.b_{a} = g.i GROUP BY g.i")
+    return (f"WITH b AS (SELECT {edges} FROM loan_applications), "
+            f"k AS (SELECT {binned} FROM loan_applications l, b) "
+            f"SELECT x_col, y_col, x_bin::INT AS x_bin, y_bin::INT AS y_bin, count FROM ({' UNION ALL '.join(parts)})")
+
+
+LOAN_PAIR_GRID_SQL = _pair_grid_sql()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablelens.functions.columns import squeeze_spaces, strip
 from tablelens.operators import charts, ordering, windows
 from tablelens.operators.quantiles import exact_quantiles
-from tablelens.plans.inputs import merchant_category, purchases
+from tablelens.plans.inputs import MERCHANT_CATEGORY_SQL, PURCHASES_SQL, merchant_category, purchases
 from tablelens.sources.files import read_table
 
 # Name prefixes that mark a registered legal form (LLC, sole trader, JSC, LLC).
@@ -99,3 +99,72 @@ def normalize_merchant_names(spark: SparkSession, base: str) -> DataFrame:
     return out.join(same, "name_clean").select(
         "merchant_id", "name_clean", "name_length", "legal_form", "n_same_name"
     )
+
+
+# ---------------------------------------------------------------------------
+# SQL statements of the results (DuckDB dialect, views named like the tables).
+
+_PM = f"""p AS ({PURCHASES_SQL}),
+r AS (SELECT p.txn_id, p.merchant_id, p.amount, {MERCHANT_CATEGORY_SQL} AS category
+      FROM p JOIN merchants m ON p.merchant_id = m.merchant_id)"""
+
+_SPEND = f"""p AS ({PURCHASES_SQL}),
+s AS (SELECT merchant_id, sum(amount) AS spend FROM p WHERE merchant_id IS NOT NULL GROUP BY merchant_id)"""
+
+AMOUNT_BOX_BY_CATEGORY_SQL = f"""
+WITH {_PM},
+q AS (SELECT category, count(*) AS n, quantile_cont(amount, 0.25) AS q1, quantile_cont(amount, 0.5) AS median,
+             quantile_cont(amount, 0.75) AS q3 FROM r GROUP BY category)
+SELECT q.category, q.n, q.q1, q.median, q.q3, q.q3 - q.q1 AS iqr,
+       min(r.amount) FILTER (r.amount >= q.q1 - 1.5 * (q.q3 - q.q1)) AS whisker_lo,
+       max(r.amount) FILTER (r.amount <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_hi,
+       count_if(r.amount < q.q1 - 1.5 * (q.q3 - q.q1) OR r.amount > q.q3 + 1.5 * (q.q3 - q.q1)) AS n_outliers
+FROM q JOIN r ON q.category = r.category GROUP BY q.category, q.n, q.q1, q.median, q.q3
+"""
+
+MERCHANT_CATEGORY_REPORT_SQL = f"""
+WITH {_PM},
+c AS (SELECT category, count(*) AS n_txns, count(DISTINCT merchant_id) AS n_merchants, sum(amount) AS spend,
+             quantile_cont(amount, 0.5) AS median_amount FROM r GROUP BY category)
+SELECT *, spend / sum(spend) OVER () AS share, (rank() OVER (ORDER BY spend DESC))::INT AS spend_rank FROM c
+"""
+
+MERCHANT_RANK_IN_CATEGORY_SQL = f"""
+WITH {_SPEND},
+m AS (SELECT s.merchant_id, {MERCHANT_CATEGORY_SQL} AS category, s.spend FROM s JOIN merchants USING (merchant_id)),
+k AS (SELECT *, rank() OVER (PARTITION BY category ORDER BY spend DESC)
+                 + (count(*) OVER (PARTITION BY category, spend) - 1) / 2.0 AS rank FROM m)
+SELECT merchant_id, category, spend, rank, rank / count(*) OVER (PARTITION BY category) AS pct_rank FROM k
+"""
+
+SPEND_COMPOSITION_TOP_CATEGORIES_SQL = f"""
+WITH {_PM},
+c AS (SELECT category, sum(amount) AS spend FROM r GROUP BY category),
+o AS (SELECT *, row_number() OVER (ORDER BY spend DESC, category) - 1 AS pos FROM c),
+k AS (SELECT category, pos::INT AS position, spend FROM o WHERE pos < 8
+      UNION ALL
+      SELECT 'other', 8, sum(spend) FROM o WHERE pos >= 8 HAVING count(*) > 0),
+w AS (SELECT *, spend / sum(spend) OVER () AS share FROM k)
+SELECT *, coalesce(sum(share) OVER (ORDER BY position ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS stack_lo,
+       coalesce(sum(share) OVER (ORDER BY position ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) + share AS stack_hi
+FROM w
+"""
+
+TOP_MERCHANTS_PER_CITY_SQL = f"""
+WITH {_SPEND},
+m AS (SELECT trim(city) AS city, s.merchant_id, merchant_name, s.spend FROM s JOIN merchants USING (merchant_id)
+      WHERE city IS NOT NULL AND trim(city) <> ''),
+k AS (SELECT *, (row_number() OVER (PARTITION BY city ORDER BY spend DESC, merchant_id))::INT AS rank FROM m)
+SELECT city, rank, merchant_id, merchant_name, spend FROM k WHERE rank <= 5
+"""
+
+NORMALIZE_MERCHANT_NAMES_SQL = """
+WITH c AS (SELECT merchant_id,
+                  lower(regexp_replace(regexp_replace(merchant_name, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS name_clean
+           FROM merchants)
+SELECT merchant_id, name_clean, length(name_clean)::INT AS name_length,
+       starts_with(name_clean, 'ооо ') OR starts_with(name_clean, 'ип ') OR starts_with(name_clean, 'ао ')
+         OR starts_with(name_clean, 'llc ') AS legal_form,
+       count(*) OVER (PARTITION BY name_clean) AS n_same_name
+FROM c
+"""

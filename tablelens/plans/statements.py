@@ -67,3 +67,57 @@ def combined_account_ledger(spark: SparkSession, base: str) -> DataFrame:
         nan_to_null("amount").alias("amount"), "currency", "description", "txn_id")
     out = concat([ops, cards])
     return out.select("source", "txn_id", "account_id", "op_ts", "amount", "currency", "description")
+
+
+# ---------------------------------------------------------------------------
+# SQL statements of the results (DuckDB dialect, views named like the tables).
+
+_FIELD_RE = '(?:^|;)("(?:[^"]|"")*"|[^;]*)'
+
+
+def _f(i: int) -> str:
+    raw = f"f[{i}]"
+    return (f"(CASE WHEN len({raw}) >= 2 AND starts_with({raw}, '\"') AND ends_with({raw}, '\"') "
+            f"THEN replace({raw}[2:len({raw}) - 1], '\"\"', '\"') ELSE {raw} END)")
+
+
+STATEMENT_OPERATIONS_SQL = f"""
+WITH s AS (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS text FROM statement_lines WHERE line_no <> 1),
+k AS (SELECT file_name, line_no, regexp_extract_all(text, '{_FIELD_RE}', 1) AS f FROM s WHERE trim(text) <> ''),
+v AS (SELECT file_name, line_no, len(f) AS nf, {_f(1)} AS f1, {_f(2)} AS f2, {_f(3)} AS f3, {_f(4)} AS f4,
+             {_f(5)} AS f5, {_f(6)} AS f6 FROM k),
+t AS (SELECT *, coalesce(
+        CASE WHEN regexp_full_match(f1, '[0-9]{{2}}\\.[0-9]{{2}}\\.[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}')
+             THEN try_strptime(f1, '%d.%m.%Y %H:%M') END,
+        CASE WHEN regexp_full_match(f1, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+             THEN try_strptime(f1, '%Y-%m-%d %H:%M:%S') END) AS op_ts FROM v)
+SELECT file_name, line_no, op_ts, CAST(f2 AS BIGINT) AS account_id,
+       CAST(replace(replace(replace(f3, ' ', ''), chr(160), ''), ',', '.') AS DOUBLE) AS amount,
+       upper(trim(f4)) AS currency, f5 AS description, nullif(f6, '') AS category
+FROM t
+WHERE nf = 6 AND op_ts IS NOT NULL AND regexp_full_match(f2, '[0-9]+')
+  AND regexp_full_match(f3, '-?([0-9]{{1,3}}([ \\x{{00a0}}][0-9]{{3}})+|[0-9]+),[0-9]{{2}}')
+"""
+
+INGEST_STATEMENT_CSV_SQL = STATEMENT_OPERATIONS_SQL
+
+FLAG_REPEATED_STATEMENT_LINES_SQL = """
+SELECT file_name, line_no, row_number() OVER w > 1 AS is_repeat, (row_number() OVER w)::INT AS occurrence
+FROM statement_lines WINDOW w AS (PARTITION BY file_name, line ORDER BY line_no)
+"""
+
+STATEMENT_MONTHLY_TOTALS_SQL = f"""
+WITH o AS ({STATEMENT_OPERATIONS_SQL})
+SELECT account_id, CAST(date_trunc('month', op_ts) AS DATE) AS month, currency, count(*) AS n_ops,
+       coalesce(sum(-amount) FILTER (amount < 0), 0) AS debit, coalesce(sum(amount) FILTER (amount > 0), 0) AS credit,
+       coalesce(sum(amount) FILTER (amount > 0), 0) - coalesce(sum(-amount) FILTER (amount < 0), 0) AS net
+FROM o GROUP BY ALL
+"""
+
+COMBINED_ACCOUNT_LEDGER_SQL = f"""
+WITH o AS ({STATEMENT_OPERATIONS_SQL})
+SELECT 'statement' AS source, NULL::BIGINT AS txn_id, account_id, op_ts, amount, currency, description FROM o
+UNION ALL
+SELECT 'card', txn_id, account_id, txn_ts, CASE WHEN isnan(amount) THEN NULL ELSE amount END, currency, description
+FROM card_txns
+"""
