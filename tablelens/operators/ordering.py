@@ -154,6 +154,18 @@ def global_positions_with_count(
         (F.row_number().over(in_bucket) - 1).alias("__p"),
         *[F.sum(v).over(upto).alias(f"{v}_r") for v in vnames.values()],
     )
+    keep = [c for c in df.columns]
+    if not bounds:
+        # One bucket: no offsets; totals come from the bucket's own window.
+        whole_bucket = Window.partitionBy("__b")
+        cols = [F.col(f"`{c}`") for c in keep]
+        if totals:
+            cols.append(F.lit(n).cast("long").alias("n_total"))
+            cols += [F.sum(v).over(whole_bucket).alias(f"{o}_total") for o, v in vnames.items()]
+        if position:
+            cols.append(F.col("__p").cast("long").alias(position))
+        cols += [F.col(f"{v}_r").alias(o) for o, v in vnames.items()]
+        return within.select(*cols), n
     per_bucket = keyed.groupBy("__b").agg(
         F.count(F.lit(1)).alias("__n"), *[F.sum(v).alias(f"{v}_t") for v in vnames.values()]
     )
@@ -176,7 +188,6 @@ def global_positions_with_count(
         extra.append((F.col("__on") + F.col("__p")).alias(position))
     for outname, v in vnames.items():
         extra.append((F.col(f"{v}_o") + F.col(f"{v}_r")).alias(outname))
-    keep = [c for c in df.columns]
     if totals:
         keep += ["n_total"] + [f"{o}_total" for o in vnames]
     return out.select(*[F.col(f"`{c}`") for c in keep], *extra), n

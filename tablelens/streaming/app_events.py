@@ -1,0 +1,74 @@
+"""The app-event ingest as a Structured Streaming job.
+
+The feed arrives as Parquet files of ``(msg_id, received_at, payload)``.
+Each micro-batch is parsed with the same expressions as the batch ingest
+(``tablelens.sources.app_events``). Redeliveries of an event reach the
+feed up to ten minutes after the first delivery, so events are
+de-duplicated on ``event_id`` within a watermark on ``received_at``:
+state for an event id is kept until the watermark passes it, then dropped,
+which bounds the state by the feed rate times the delay. Payloads that do
+not parse go to a quarantine sink from a second, stateless query.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+
+from tablelens.sources.app_events import EVENT_COLUMNS, parse_payloads
+
+FEED_SCHEMA = StructType([
+    StructField("msg_id", LongType()),
+    StructField("received_at", TimestampNTZType()),
+    StructField("payload", StringType()),
+])
+
+# Redeliveries arrive at most ten minutes late; keep state a little longer.
+REDELIVERY_DELAY = "15 minutes"
+
+
+def parsed_feed(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The feed as a stream of parsed rows (valid or not), read with an explicit schema."""
+    reader = spark.readStream.schema(FEED_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    raw = reader.parquet(source)
+    parsed = parse_payloads(raw)
+    # The watermark needs a zoned timestamp column.
+    return parsed.withColumn("__received", F.col("received_at").cast("timestamp"))
+
+
+def event_stream(spark: SparkSession, source: str, delay: str = REDELIVERY_DELAY,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Typed events, each event id once: the first delivery seen within the watermark delay."""
+    parsed = parsed_feed(spark, source, max_files_per_trigger).where("valid")
+    deduped = parsed.withWatermark("__received", delay).dropDuplicatesWithinWatermark(["event_id"])
+    return deduped.select(*EVENT_COLUMNS)
+
+
+def quarantine_stream(spark: SparkSession, source: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Feed rows whose payload is not a JSON object with a numeric event_id."""
+    parsed = parsed_feed(spark, source, max_files_per_trigger)
+    return parsed.where(~F.col("valid")).select("msg_id", "received_at", "payload")
+
+
+def start_ingest(spark: SparkSession, source: str, out: str, checkpoint: str,
+                 available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start the event and quarantine queries writing Parquet to ``out``.
+
+    ``checkpoint`` must be a shared folder; each query keeps its offsets and
+    state under it, so a restarted job resumes where it stopped. With
+    ``available_now`` the queries process what is in ``source`` and stop.
+    """
+    def run(df: DataFrame, name: str) -> StreamingQuery:
+        writer = (df.writeStream.format("parquet").outputMode("append")
+                  .option("path", f"{out}/{name}")
+                  .option("checkpointLocation", f"{checkpoint}/{name}"))
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+            processingTime="1 minute")
+        return writer.start()
+
+    return run(event_stream(spark, source), "events"), run(quarantine_stream(spark, source), "quarantine")

@@ -1,0 +1,33 @@
+"""The streaming app-event ingest yields the same events as the batch ingest."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+from tablelens.plans.app import app_events
+from tablelens.sources.app_events import parse_app_events
+from tablelens.sources.files import read_table
+from tablelens.streaming.app_events import start_ingest
+
+
+def test_stream_matches_batch(spark, sf001):
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    feed = os.path.join(run, "feed")
+    # Land the feed as eight files in receive order, so redeliveries can fall
+    # into a later micro-batch than their first delivery.
+    raw = read_table(spark, sf001, "app_events")
+    raw.repartitionByRange(8, "msg_id").sortWithinPartitions("msg_id").write.parquet(feed)
+    events_q, quarantine_q = start_ingest(spark, feed, os.path.join(run, "out"), os.path.join(run, "ckpt"))
+    events_q.awaitTermination()
+    quarantine_q.awaitTermination()
+    streamed = spark.read.parquet(os.path.join(run, "out", "events"))
+    batch = app_events(spark, sf001)
+    assert streamed.count() == streamed.select("event_id").distinct().count()
+    assert streamed.select("event_id").exceptAll(batch.select("event_id")).count() == 0
+    assert batch.select("event_id").exceptAll(streamed.select("event_id")).count() == 0
+    bad = spark.read.parquet(os.path.join(run, "out", "quarantine"))
+    batch_bad = parse_app_events(raw)[1]
+    assert bad.count() > 0
+    assert bad.select("msg_id").exceptAll(batch_bad.select("msg_id")).count() == 0
+    assert batch_bad.select("msg_id").exceptAll(bad.select("msg_id")).count() == 0
