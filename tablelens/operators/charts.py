@@ -205,19 +205,40 @@ def _kde_stats(clean: DataFrame, x: str, by: Sequence[str], gridsize: int, cut:
         "__b", F.col("__max") + F.lit(cut) * F.col("__h"))
 
 
-def _density_on_grid(points: DataFrame, x: str, weight: str, by: Sequence[str],
+# Beyond 38.6 bandwidths exp(-z^2 / 2) underflows to exactly 0.0 in double precision.
+_KERNEL_REACH = 39.0
+
+
+def _density_on_grid(points: DataFrame, stats: DataFrame, x: str, weight: str, by: Sequence[str],
                      gridsize: int) -> DataFrame:
-    """Sum of weighted Gaussian kernels at each grid point; ``points`` carries the group stats."""
-    k = F.explode(F.sequence(F.lit(0), F.lit(gridsize - 1))).alias("k")
+    """Sum of weighted Gaussian kernels at each grid point; ``points`` carries the group stats.
+
+    Each point is expanded only over the grid points within ``_KERNEL_REACH``
+    bandwidths of it: every term left out is exactly 0.0, so the sums equal
+    the full sums, and the work per point stops growing with the grid once
+    the grid is finer than the bandwidth. Grid points with no term get 0.
+    """
     keys = [*by, "__n", "__h", "__a", "__b"]
-    expanded = points.select(*keys, x, weight, k)
+    step = (F.col("__b") - F.col("__a")) / F.lit(gridsize - 1)
+    reach = F.lit(_KERNEL_REACH) * F.col("__h")
+    k_lo = F.greatest(F.lit(0), F.ceil((F.col(x) - reach - F.col("__a")) / step).cast("int"))
+    k_hi = F.least(F.lit(gridsize - 1), F.floor((F.col(x) + reach - F.col("__a")) / step).cast("int"))
+    ks = F.when(k_lo <= k_hi, F.sequence(k_lo, k_hi)).otherwise(F.array().cast("array<int>"))
+    # The expansion is CPU-bound on few input rows: spread the points over
+    # every core rather than the few partitions their size alone would get.
+    spread = points.repartition(points.sparkSession.sparkContext.defaultParallelism)
+    expanded = spread.select(*keys, x, weight, F.explode(ks).alias("k"))
     g = F.col("__a") + F.col("k") * (F.col("__b") - F.col("__a")) / F.lit(gridsize - 1)
     z = (g - F.col(x)) / F.col("__h")
-    summed = expanded.groupBy(*keys, "k").agg(F.sum(F.col(weight) * F.exp(F.lit(-0.5) * z * z)).alias("__s"))
+    summed = expanded.groupBy(*by, "k").agg(F.sum(F.col(weight) * F.exp(F.lit(-0.5) * z * z)).alias("__s"))
+    grid = stats.select(*keys).select(
+        *keys, F.explode(F.sequence(F.lit(0), F.lit(gridsize - 1))).alias("k"))
+    joined = grid.join(summed, on=[*by, "k"], how="left")
     gk = F.col("__a") + F.col("k") * (F.col("__b") - F.col("__a")) / F.lit(gridsize - 1)
-    return summed.select(
+    total = F.coalesce(F.col("__s"), F.lit(0.0))
+    return joined.select(
         *by, F.col("k").cast("int").alias("k"), gk.alias("x"),
-        (F.col("__s") / (F.col("__n") * F.col("__h") * F.lit(_SQRT_2PI))).alias("density"),
+        (total / (F.col("__n") * F.col("__h") * F.lit(_SQRT_2PI))).alias("density"),
     )
 
 
@@ -237,7 +258,7 @@ def kde(df: DataFrame, x: str, by: Sequence[str] = (), gridsize: int = 200, cut:
     stats = _kde_stats(clean, x, by, gridsize, cut, bw_adjust)
     counts = value_counts_by(clean, x, by)
     points = counts.join(stats, on=by) if by else attach_row(counts, stats)
-    return _density_on_grid(points, x, "__c", by, gridsize)
+    return _density_on_grid(points, stats, x, "__c", by, gridsize)
 
 
 def kde_binned(df: DataFrame, x: str, by: Sequence[str] = (), gridsize: int = 200,
@@ -270,7 +291,7 @@ def kde_binned(df: DataFrame, x: str, by: Sequence[str] = (), gridsize: int = 20
     )).alias("p"))
     lattice = pieces.groupBy(*keys, F.col("p.j").alias("j")).agg(F.sum("p.w").alias("__w"))
     lattice = lattice.withColumn("__c0", F.col("__min") + F.col("j") * F.col("__d"))
-    return _density_on_grid(lattice, "__c0", "__w", by, gridsize)
+    return _density_on_grid(lattice, stats, "__c0", "__w", by, gridsize)
 
 
 def ecdf(df: DataFrame, x: str, points: Sequence[float], by: Sequence[str] = ()) -> DataFrame:

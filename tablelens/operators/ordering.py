@@ -3,7 +3,9 @@
 A window with no ``partitionBy`` puts every row into one task. These
 operators instead split the order into buckets by range:
 
-1. Count the rows (an eager job). If they fit in one bucket, use one.
+1. Count the rows (an eager job). Use enough buckets to keep each under
+   ``rows_per_bucket`` and, for tables of more than ``MIN_ROWS_PER_BUCKET``
+   rows a task, at least one bucket per core of the session.
 2. Otherwise draw a Bernoulli sample of the sort keys, of about
    ``oversample`` rows per bucket (bounded: at most ``max_buckets`` buckets),
    and take bucket boundaries from it on the driver.
@@ -36,6 +38,8 @@ from pyspark.sql.types import (
 OrderKey = str | tuple
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+# Below this many rows per bucket, more buckets are not worth the sampling job.
+MIN_ROWS_PER_BUCKET = 20_000
 DEFAULT_MAX_BUCKETS = 1024
 DEFAULT_OVERSAMPLE = 32
 
@@ -133,7 +137,9 @@ def global_positions_with_count(
         ],
     )
     n = keyed.count()
-    n_buckets = min(max_buckets, max(1, -(-n // max(1, rows_per_bucket))))
+    parallel = df.sparkSession.sparkContext.defaultParallelism
+    wanted = max(-(-n // max(1, rows_per_bucket)), min(parallel, n // MIN_ROWS_PER_BUCKET))
+    n_buckets = min(max_buckets, max(1, wanted))
     bounds: list[tuple] = []
     if n_buckets > 1:
         fraction = min(1.0, oversample * n_buckets / n)

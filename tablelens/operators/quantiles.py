@@ -11,6 +11,11 @@ task's memory. ``exact_quantiles`` instead:
    order statistics at ``floor(q (n-1))`` and ``ceil(q (n-1))``, and
    interpolates linearly between them.
 
+When the number of distinct ``(group, value)`` pairs, counted by an eager
+job, is at most ``in_memory_limit``, step 2 is replaced by Spark's
+``percentile`` with the counts as frequencies: its memory is proportional
+to those pairs, so it is only used below that checked bound.
+
 The result equals NumPy's default (linear) quantile and DuckDB's
 ``quantile_cont``.
 """
@@ -24,6 +29,9 @@ from pyspark.sql import functions as F
 
 from tablelens.operators.ordering import global_positions_with_count
 
+# Largest number of distinct (group, value) pairs handed to Spark's in-memory percentile.
+IN_MEMORY_LIMIT = 1_000_000
+
 
 def _null_safe_on(left: DataFrame, right: DataFrame, by: Sequence[str]) -> Column:
     cond = None
@@ -48,6 +56,7 @@ def exact_quantiles(
     probs: Mapping[str, float],
     by: Sequence[str] = (),
     count_name: str | None = None,
+    in_memory_limit: int = IN_MEMORY_LIMIT,
     **order_kwargs,
 ) -> DataFrame:
     """One row per group with an exact, linearly interpolated quantile per entry of ``probs``.
@@ -58,6 +67,8 @@ def exact_quantiles(
     """
     by = list(by)
     counts = value_counts_by(df, value, by)
+    if in_memory_limit and counts.count() <= in_memory_limit:
+        return _percentile_of_counts(counts, value, probs, by, count_name)
     ordered, _ = global_positions_with_count(
         counts, [*by, value], running={"__cum": "__c"}, position=None, totals=True,
         **order_kwargs,
@@ -109,6 +120,19 @@ def exact_quantiles(
     return picked.select(*by, *outs)
 
 
+def _percentile_of_counts(counts: DataFrame, value: str, probs: Mapping[str, float],
+                          by: Sequence[str], count_name: str | None) -> DataFrame:
+    qs = F.array(*[F.lit(float(q)) for q in probs.values()])
+    out = counts.groupBy(*by).agg(
+        F.percentile(F.col(value).cast("double"), qs, F.col("__c")).alias("__q"),
+        F.sum("__c").alias("__n"),
+    )
+    cols = [*by, *[F.col("__q")[i].alias(n) for i, n in enumerate(probs)]]
+    if count_name:
+        cols.append(F.col("__n").alias(count_name))
+    return out.select(*cols)
+
+
 def approx_quantiles(
     df: DataFrame,
     value: str,

@@ -82,13 +82,15 @@ def distinct_merchants_per_account(spark: SparkSession, base: str) -> DataFrame:
 def approx_accounts_per_merchant(spark: SparkSession, base: str) -> DataFrame:
     """Exact distinct transactions and HyperLogLog++ distinct accounts per merchant.
 
-    Distinct counts ignore redelivered copies, so the raw table is read
-    without a de-duplication shuffle; the sketch (1% relative error) keeps
-    memory per merchant bounded, so the marketplace merchant costs no more.
+    Copies are removed by key first (a partial aggregate), so the count of
+    rows per merchant is the exact distinct count; the sketch (1% relative
+    error) keeps memory per merchant bounded, so the marketplace merchant
+    costs no more than any other.
     """
     txns = read_table(spark, base, "card_txns").where(F.col("merchant_id").isNotNull())
-    return txns.groupBy("merchant_id").agg(
-        F.count_distinct("txn_id").alias("n_txns"),
+    unique = txns.select("txn_id", "merchant_id", "account_id").dropDuplicates(["txn_id"])
+    return unique.groupBy("merchant_id").agg(
+        F.count(F.lit(1)).alias("n_txns"),
         F.approx_count_distinct("account_id", 0.01).alias("n_accounts_est"),
     )
 

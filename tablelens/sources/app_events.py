@@ -79,7 +79,9 @@ def parse_payloads(feed: DataFrame) -> DataFrame:
     parsed = feed.select("msg_id", "received_at", "payload", j.alias("j"))
     event_id = _as_bigint(F.col("j.event_id"))
     valid = F.col("j").isNotNull() & F.col(f"j.{_CORRUPT}").isNull() & event_id.isNotNull()
-    return parsed.select(
+    # One struct per row, expanded by ``inline``, so that filters on the
+    # parsed fields run after ``from_json`` instead of repeating it.
+    return parsed.select(F.inline(F.array(F.struct(
         "msg_id",
         F.col("received_at").cast("timestamp_ntz").alias("received_at"),
         "payload",
@@ -92,7 +94,7 @@ def parse_payloads(feed: DataFrame) -> DataFrame:
         _as_bigint(F.col("j.duration_ms")).alias("duration_ms"),
         F.col("j.props.os").alias("os"),
         F.col("j.props.app_version").alias("app_version"),
-    )
+    ))))
 
 
 EVENT_COLUMNS = [

@@ -45,10 +45,21 @@ def split_statement_lines(lines: DataFrame) -> DataFrame:
     Adds ``kind``: 'header' (line 1 of a file), 'blank' (empty or white space
     after removing a trailing carriage return), 'data' (parses) or 'bad'
     (anything else), and the typed fields of data lines.
+
+    Three projections: the fields are split once, then unquoted once, then
+    typed, so each regular expression runs once per line.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    fields = F.regexp_extract_all(text, F.lit(_FIELD), 1)
-    f1, f2, f3 = _field(fields, 0), _field(fields, 1), _field(fields, 2)
+    split = lines.select(
+        "file_name", "line_no", "line",
+        text.alias("__text"),
+        F.regexp_extract_all(text, F.lit(_FIELD), 1).alias("__f"),
+    )
+    fields = split.select(
+        "file_name", "line_no", "line", "__text", F.size("__f").alias("__nf"),
+        *[_field(F.col("__f"), i).alias(f"__f{i + 1}") for i in range(6)],
+    )
+    f1, f2, f3 = F.col("__f1"), F.col("__f2"), F.col("__f3")
     ts = F.coalesce(
         F.when(f1.rlike(_DATE_DMY), F.try_to_timestamp(f1, F.lit("dd.MM.yyyy HH:mm"))),
         F.when(f1.rlike(_DATE_ISO), F.try_to_timestamp(f1, F.lit("yyyy-MM-dd HH:mm:ss"))),
@@ -56,27 +67,32 @@ def split_statement_lines(lines: DataFrame) -> DataFrame:
     account = F.when(f2.rlike("^[0-9]+$"), f2.try_cast("bigint"))
     amount = F.when(
         f3.rlike(_AMOUNT),
-        (F.regexp_replace(F.regexp_replace(f3, "[ \u00a0]", ""), ",", ".")).try_cast("double"),
+        F.regexp_replace(F.regexp_replace(f3, "[ \u00a0]", ""), ",", ".").try_cast("double"),
+    )
+    typed = fields.select(
+        "file_name", "line_no", "line", "__text", "__nf",
+        ts.alias("op_ts"), account.alias("account_id"), amount.alias("amount"),
+        F.upper(F.trim(F.col("__f4"))).alias("currency"),
+        F.col("__f5").alias("description"),
+        F.when(F.col("__f6") != "", F.col("__f6")).alias("category"),
+    )
+    parsed = (
+        (F.col("__nf") == 6) & F.col("op_ts").isNotNull() & F.col("account_id").isNotNull()
+        & F.col("amount").isNotNull()
     )
-    parsed = (F.size(fields) == 6) & ts.isNotNull() & account.isNotNull() & amount.isNotNull()
     kind = (
         F.when(F.col("line_no") == 1, F.lit("header"))
-        .when(F.trim(F.regexp_replace(text, r"(?U)\s", " ")) == "", F.lit("blank"))
+        .when(F.trim(F.regexp_replace(F.col("__text"), r"(?U)\s", " ")) == "", F.lit("blank"))
         .when(parsed, F.lit("data"))
         .otherwise(F.lit("bad"))
     )
-    category = _field(fields, 5)
-    return lines.select(
-        "file_name",
-        "line_no",
-        "line",
-        kind.alias("kind"),
-        ts.alias("op_ts"),
-        account.alias("account_id"),
-        amount.alias("amount"),
-        F.upper(F.trim(_field(fields, 3))).alias("currency"),
-        _field(fields, 4).alias("description"),
-        F.when(category != "", category).alias("category"),
+    out = [kind.alias("kind"), "op_ts", "account_id", "amount", "currency", "description", "category"]
+    # One struct per line, expanded by ``inline``: a filter on the result
+    # (kind = 'data') then runs after the parse instead of being pushed
+    # below it, where Catalyst would inline and repeat every regex per test.
+    return typed.select(
+        F.inline(F.array(F.struct(F.col("file_name"), F.col("line_no"), F.col("line"),
+                                  *[F.col(c) if isinstance(c, str) else c for c in out])))
     )
 
 

@@ -258,15 +258,16 @@ def test_global_positions_with_hot_key(spark, rows_per_bucket):
     assert np.allclose(out["cs"], exp["v"].cumsum())
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1_000_000, 5])
-def test_exact_quantiles_hot_group(spark, rows_per_bucket):
+@pytest.mark.parametrize("rows_per_bucket,in_memory_limit", [(1_000_000, 0), (5, 0), (5, 10_000)])
+def test_exact_quantiles_hot_group(spark, rows_per_bucket, in_memory_limit):
     rng = np.random.default_rng(8)
     g = np.where(rng.random(900) < 0.7, "hot", rng.choice(["p", "q"], 900))
     x = np.round(rng.normal(10, 3, 900), 2)
     pdf = pd.DataFrame({"g": g, "x": x})
     probs = {"a": 0.0, "b": 0.1, "c": 0.5, "d": 0.99, "e": 1.0}
     got = quantiles.exact_quantiles(spark.createDataFrame(pdf), "x", probs, by=["g"],
-                                    rows_per_bucket=rows_per_bucket).toPandas().set_index("g")
+                                    rows_per_bucket=rows_per_bucket,
+                                    in_memory_limit=in_memory_limit).toPandas().set_index("g")
     for grp, part in pdf.groupby("g"):
         assert np.allclose(got.loc[grp, list(probs)], np.quantile(part["x"], list(probs.values())))
 
