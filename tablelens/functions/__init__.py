@@ -15,9 +15,12 @@ from tablelens.functions.columns import (
     ne,
     not_in,
     parse_decimal_text,
+    replace,
     round_even,
+    split_part,
     squeeze_spaces,
     strip,
+    to_datetime,
     upper_code,
 )
 
@@ -36,8 +39,11 @@ __all__ = [
     "ne",
     "not_in",
     "parse_decimal_text",
+    "replace",
     "round_even",
+    "split_part",
     "squeeze_spaces",
     "strip",
+    "to_datetime",
     "upper_code",
 ]

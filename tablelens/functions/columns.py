@@ -16,6 +16,7 @@ Rules used throughout the package:
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -112,6 +113,30 @@ def extract(c: ColumnOrName, pattern: str, group: int = 1) -> Column:
     return F.when(col.rlike(pat), F.regexp_extract(col, pat, group))
 
 
+def replace(c: ColumnOrName, pattern: str, replacement: str) -> Column:
+    """Replace every match of ``pattern`` (Unicode character classes) by ``replacement``."""
+    return F.regexp_replace(_col(c), "(?U)" + pattern, replacement)
+
+
+def split_part(c: ColumnOrName, sep: str, index: int) -> Column:
+    """The ``index``-th (0-based) piece of ``c`` split on the literal ``sep``; NULL past the end."""
+    return F.get(F.split(_col(c), re.escape(sep)), index)
+
+
+def to_datetime(c: ColumnOrName, fmt: str | None = None, errors: str = "coerce") -> Column:
+    """Parse text to ``timestamp_ntz`` with a Spark datetime pattern.
+
+    With ``errors='coerce'`` text that does not parse gives NULL; with
+    ``errors='raise'`` it fails the query (ANSI mode).
+    """
+    col = _col(c)
+    if errors == "coerce":
+        parsed = F.try_to_timestamp(col, F.lit(fmt)) if fmt else col.try_cast("timestamp")
+    else:
+        parsed = F.to_timestamp(col, fmt) if fmt else col.cast("timestamp")
+    return parsed.cast("timestamp_ntz")
+
+
 def parse_decimal_text(c: ColumnOrName) -> Column:
     """Number typed as text: spaces and no-break spaces dropped, ',' read as '.'.
 

@@ -11,6 +11,89 @@ from pyspark.sql import functions as F
 _FREQ = {"hour": "1 hour", "day": "1 day", "week": "7 days", "month": "1 month", "year": "1 year"}
 
 
+_SIMPLE = {
+    "count": lambda c: F.count(c),
+    "sum": lambda c: F.coalesce(F.sum(c), F.lit(0)),
+    "mean": lambda c: F.avg(c),
+    "min": lambda c: F.min(c),
+    "max": lambda c: F.max(c),
+    "std": lambda c: F.stddev_samp(c),
+    "var": lambda c: F.var_samp(c),
+    "nunique": lambda c: F.count_distinct(c),
+}
+
+
+def aggregate(df: DataFrame, by: Sequence[str] = (), dropna: bool = True,
+              **named: tuple[str, str]) -> DataFrame:
+    """Global or grouped statistics: ``name=(column, how)``.
+
+    ``how`` is one of size, count, sum, mean, min, max, std, var, nunique,
+    median. NaN counts as missing; a sum over only missing values is 0; a
+    group whose key is NULL is dropped unless ``dropna=False``. All simple
+    statistics come from one partial aggregate; medians are exact
+    (``tablelens.operators.quantiles``) and joined on the group key.
+    """
+    from tablelens.operators.quantiles import exact_quantiles
+
+    by = list(by)
+    base = df
+    if dropna and by:
+        for b in by:
+            base = base.where(F.col(b).isNotNull())
+    floats = {f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")}
+
+    def clean(c: str) -> Column:
+        return F.nanvl(F.col(c), F.lit(None).cast("double")) if c in floats else F.col(c)
+
+    simple, medians = [], {}
+    for name, (col, how) in named.items():
+        if how == "size":
+            simple.append(F.count(F.lit(1)).alias(name))
+        elif how == "median":
+            medians[name] = col
+        elif how in _SIMPLE:
+            simple.append(_SIMPLE[how](clean(col)).alias(name))
+        else:
+            raise ValueError(f"unknown statistic {how!r}")
+    out = base.groupBy(*by).agg(*simple) if simple else base.select(*by).distinct()
+    for name, col in medians.items():
+        med = exact_quantiles(base.select(*by, clean(col).alias(col)), col, {name: 0.5}, by=by)
+        if by:
+            out = out.join(med, on=[out[b].eqNullSafe(med[b]) for b in by], how="left").select(
+                out["*"], med[name])
+        else:
+            from tablelens.operators.charts import attach_row
+
+            out = attach_row(out, med)
+    return out.select(*by, *named.keys())
+
+
+def crosstab(df: DataFrame, row: str, col: str, levels: Sequence[str],
+             normalize: str | None = None) -> DataFrame:
+    """Counts of each ``col`` level per ``row`` value, 0 for empty cells.
+
+    ``normalize``: None for counts, 'index' for shares of each row,
+    'columns' for shares of each column, 'all' for shares of the total.
+    Levels are given, so the output schema is fixed.
+    """
+    counts = df.groupBy(row).agg(
+        *[F.count_if(F.col(col) == F.lit(lv)).alias(lv) for lv in levels])
+    lv_cols = [F.col(f"`{lv}`") for lv in levels]
+    if normalize is None:
+        return counts
+    if normalize == "index":
+        total = sum(lv_cols[1:], lv_cols[0])
+        return counts.select(row, *[(c / total).alias(lv) for c, lv in zip(lv_cols, levels)])
+    whole = Window.partitionBy()
+    if normalize == "columns":
+        return counts.select(row, *[(c / F.sum(c).over(whole)).alias(lv) for c, lv in zip(lv_cols, levels)])
+    if normalize == "all":
+        total = sum(lv_cols[1:], lv_cols[0])
+        grand = F.sum(total).over(whole)
+        return counts.select(row, *[(c / grand).alias(lv) for c, lv in zip(lv_cols, levels)])
+    raise ValueError("normalize must be None, 'index', 'columns' or 'all'")
+
+
 def arg_extreme(
     df: DataFrame,
     col: str,

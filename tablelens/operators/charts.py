@@ -80,47 +80,60 @@ def _edge_cols(edges: Sequence[float], b: Column) -> tuple[Column, Column]:
 def histogram(
     df: DataFrame,
     x: str,
-    bins: int = 20,
+    bins: int | Sequence[float] = 20,
     by: Sequence[str] = (),
     value_range: tuple[float, float] | None = None,
+    weights: str | None = None,
 ) -> DataFrame:
     """``(by..., bin, lo, hi, count, density)`` on edges shared by all groups.
 
-    Every group present gets every bin, empty ones with count 0. density is
-    ``count / (n * (hi - lo))`` with ``n`` the group's row count, so it
-    integrates to 1.
+    ``bins`` is a number of equal-width bins (edges from the data's range, or
+    ``value_range``) or an explicit ascending list of edges; values outside
+    explicit edges are left out. Every group present gets every bin, empty
+    ones with count 0. With ``weights``, count is the sum of the weight
+    column. density is ``count / (n * (hi - lo))`` with ``n`` the group's
+    total, so it integrates to 1.
     """
     by = list(by)
     clean = _clean(df, [x], by)
-    if value_range is None:
+    if weights:
+        clean = df.select(*by, F.nanvl(F.col(x).cast("double"), F.lit(None).cast("double")).alias(x),
+                          F.col(weights).cast("double").alias("__w")).where(
+            F.col(x).isNotNull() & F.col("__w").isNotNull())
+    if not isinstance(bins, int):
+        edges = [float(e) for e in bins]
+        clean = clean.where((F.col(x) >= edges[0]) & (F.col(x) <= edges[-1]))
+    elif value_range is None:
         mm = _min_max(clean, [x])[x]
         if mm is None:
             return clean.sparkSession.createDataFrame(
                 [], ", ".join([f"`{b}` string" for b in by] + [
                     "bin int", "lo double", "hi double", "count bigint", "density double"])
             )
-        lo, hi = mm
+        edges = equal_width_edges(*mm, bins)
     else:
         lo, hi = value_range
         clean = clean.where((F.col(x) >= lo) & (F.col(x) <= hi))
-    edges = equal_width_edges(lo, hi, bins)
-    counts = clean.groupBy(*by, bin_of(F.col(x), edges).alias("bin")).agg(
-        F.count(F.lit(1)).alias("count")
-    )
+        edges = equal_width_edges(lo, hi, bins)
+    n_bins = len(edges) - 1
+    measure = F.sum("__w") if weights else F.count(F.lit(1))
+    counts = clean.groupBy(*by, bin_of(F.col(x), edges).alias("bin")).agg(measure.alias("count"))
+    seq = F.sequence(F.lit(0), F.lit(n_bins - 1))
     if by:
-        grid = clean.select(*by).distinct().select(*by, F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+        grid = clean.select(*by).distinct().select(*by, F.explode(seq).alias("bin"))
     else:
-        grid = clean.sparkSession.range(1).select(F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+        grid = clean.sparkSession.range(1).select(F.explode(seq).alias("bin"))
     keys = [*by, "bin"]
+    zero = F.lit(0.0) if weights else F.lit(0)
     out = grid.join(counts, on=[grid[k].eqNullSafe(counts[k]) for k in keys], how="left").select(
-        *[grid[k] for k in keys], F.coalesce(counts["count"], F.lit(0)).alias("count")
+        *[grid[k] for k in keys], F.coalesce(counts["count"], zero).alias("count")
     )
     blo, bhi = _edge_cols(edges, F.col("bin"))
     out = out.withColumn("lo", blo).withColumn("hi", bhi)
     n = F.sum("count").over(Window.partitionBy(*by))
     out = out.withColumn("density", F.col("count") / (n * (F.col("hi") - F.col("lo"))))
-    return out.select(*by, F.col("bin").cast("int").alias("bin"), "lo", "hi",
-                      F.col("count").cast("long").alias("count"), "density")
+    count = F.col("count") if weights else F.col("count").cast("long")
+    return out.select(*by, F.col("bin").cast("int").alias("bin"), "lo", "hi", count.alias("count"), "density")
 
 
 def histogram2d(df: DataFrame, x: str, y: str, bins: int = 20) -> DataFrame:

@@ -19,23 +19,62 @@ def _present(df: DataFrame, name: str) -> Column:
     return c.isNotNull()
 
 
-def dropna(df: DataFrame, subset: Sequence[str], how: str = "any") -> DataFrame:
-    """Drop rows with a missing (NULL or NaN) value in ``subset`` (``how='all'``: in all of it)."""
-    tests = [_present(df, c) for c in subset]
+def dropna(df: DataFrame, subset: Sequence[str] | None = None, how: str = "any",
+           thresh: int | None = None) -> DataFrame:
+    """Drop rows with missing (NULL or NaN) values in ``subset`` (default: all columns).
+
+    ``how='any'`` drops a row with any missing value, ``how='all'`` only a row
+    missing all of them; ``thresh`` keeps rows with at least that many present.
+    """
+    cols = list(subset) if subset is not None else df.columns
+    tests = [_present(df, c) for c in cols]
+    if thresh is not None:
+        present = sum((t.cast("int") for t in tests), F.lit(0))
+        return df.where(present >= thresh)
     keep = tests[0]
     for t in tests[1:]:
         keep = (keep & t) if how == "any" else (keep | t)
     return df.where(keep)
 
 
-def drop_duplicates(df: DataFrame, subset: Sequence[str]) -> DataFrame:
-    """One row per ``subset`` key, for tables whose rows with equal keys are copies.
+def drop_duplicates(df: DataFrame, subset: Sequence[str], order_by: Sequence[OrderKey] | None = None,
+                    keep: str = "any") -> DataFrame:
+    """One row per ``subset`` key.
 
-    Planned as a partial aggregate, so repeated copies collapse in each map
-    task before the shuffle; a key with very many copies sends at most one
-    row per task.
+    ``keep='any'`` suits tables whose rows with equal keys are copies: it is
+    a partial aggregate, so copies collapse in each map task before the
+    shuffle. ``keep='first'`` or ``'last'`` keeps the first or last row in
+    ``order_by`` (``min``/``max`` of a struct, also partial); ``keep='none'``
+    drops every key that occurs more than once.
     """
-    return df.dropDuplicates(list(subset))
+    subset = list(subset)
+    if keep == "any":
+        return df.dropDuplicates(subset)
+    if keep == "none":
+        single = df.groupBy(*subset).agg(F.count(F.lit(1)).alias("__n")).where("__n = 1").drop("__n")
+        on = [df[c].eqNullSafe(single[c]) for c in subset]
+        return df.join(single, on=on, how="left_semi")
+    if keep not in ("first", "last") or not order_by:
+        raise ValueError("keep='first' or 'last' needs order_by; or use 'any' or 'none'")
+    keys = normalize_keys(order_by)
+    rest = [c for c in df.columns if c not in subset]
+    order_cols = [F.col(c) if a else -F.col(c) for c, a, _ in keys]
+    pick = F.min if keep == "first" else F.max
+    best = pick(F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order_cols)],
+                         *[F.col(c).alias(c) for c in rest])).alias("__b")
+    out = df.groupBy(*subset).agg(best)
+    return out.select(*subset, *[F.col(f"__b.{c}").alias(c) for c in rest]).select(*df.columns)
+
+
+def fillna(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
+    """Fill missing values (NULL, and NaN in float columns) with a constant per column."""
+    out = df
+    for c, v in values.items():
+        col = F.col(c)
+        if isinstance(df.schema[c].dataType, (DoubleType, FloatType)):
+            col = F.nanvl(col, F.lit(None).cast(df.schema[c].dataType))
+        out = out.withColumn(c, F.coalesce(col, F.lit(v)))
+    return out
 
 
 def fillna_by_group(
@@ -138,6 +177,22 @@ def cut(x: Column, edges: Sequence[float], right: bool = True) -> Column:
     return expr
 
 
+def cut_edges(lo: float, hi: float, bins: int) -> list[float]:
+    """Edges for ``cut`` into ``bins`` equal-width bins over ``[lo, hi]``.
+
+    The first edge is lowered by 0.1% of the range so that right-closed bins
+    hold the minimum; a zero range is widened by 0.1% of the value each side.
+    """
+    if lo == hi:
+        pad = 0.001 * abs(lo) if lo != 0 else 0.001
+        lo, hi = lo - pad, hi + pad
+        return [lo + i * ((hi - lo) / bins) for i in range(bins)] + [hi]
+    width = (hi - lo) / bins
+    edges = [lo + i * width for i in range(bins)] + [hi]
+    edges[0] = lo - 0.001 * (hi - lo)
+    return edges
+
+
 def qcut(df: DataFrame, col: str, q: int = 10, bin_name: str = "bin") -> DataFrame:
     """Equal-count bins of ``col`` on its exact quantile edges.
 

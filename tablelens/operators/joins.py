@@ -21,6 +21,7 @@ def merge(
     suffixes: tuple[str, str] = ("_x", "_y"),
     indicator: str | None = None,
     null_equal: bool = False,
+    validate: str | None = None,
 ) -> DataFrame:
     """Equi-join on ``on`` with pandas-style output.
 
@@ -29,8 +30,19 @@ def merge(
     a column with 'both', 'left_only' or 'right_only'. Catalyst picks the
     strategy: a broadcast join when one side is known to be small, else a
     sort-merge join; adaptive execution splits skewed partitions.
+
+    ``validate`` ('one_to_one', 'one_to_many', 'many_to_one') checks that the
+    key is unique on the side(s) it names before joining, with one small
+    eager aggregate per side, and raises ``ValueError`` otherwise.
     """
     on = list(on)
+    if validate:
+        sides = {"one_to_one": (left, right), "one_to_many": (left,), "many_to_one": (right,)}[validate]
+        for side in sides:
+            repeated = side.where(" AND ".join(f"`{k}` IS NOT NULL" for k in on)).groupBy(*on).count().where(
+                "count > 1").limit(1).count()
+            if repeated:
+                raise ValueError(f"merge keys {on} are not unique as {validate!r} requires")
     lmark, rmark = "__in_left", "__in_right"
     lt = left.withColumn(lmark, F.lit(True)).alias("l")
     rt = right.withColumn(rmark, F.lit(True)).alias("r")

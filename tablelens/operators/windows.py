@@ -56,6 +56,30 @@ def average_rank(
     return out
 
 
+def rank(df: DataFrame, col: str, by: Sequence[str], method: str = "average", ascending: bool = True,
+         out: str = "rank", pct: bool = False, order_by: Sequence[OrderKey] = ()) -> DataFrame:
+    """Rank of ``col`` within each group by ``method``: average, min, max, dense or first.
+
+    A missing value gets a NULL rank and is not counted. ``first`` breaks
+    ties by ``order_by``. ``pct`` divides by the group's number of ranked rows.
+    """
+    if method == "average":
+        return average_rank(df, col, by, ascending, rank=out, pct=out if pct else None)
+    value = F.col(col).asc_nulls_last() if ascending else F.col(col).desc_nulls_last()
+    w = Window.partitionBy(*by).orderBy(value)
+    first = Window.partitionBy(*by).orderBy(value, *_sort(order_by))
+    ties = F.count(F.lit(1)).over(Window.partitionBy(*by, col))
+    r = {
+        "min": F.rank().over(w),
+        "max": F.rank().over(w) + ties - 1,
+        "dense": F.dense_rank().over(w),
+        "first": F.row_number().over(first),
+    }[method].cast("double")
+    if pct:
+        r = r / F.count(F.col(col)).over(Window.partitionBy(*by))
+    return df.withColumn(out, F.when(F.col(col).isNotNull(), r))
+
+
 def shift(df: DataFrame, cols: Mapping[str, str], order_by: Sequence[OrderKey], by: Sequence[str],
           periods: int = 1) -> DataFrame:
     """``out = lag(col, periods)`` within each group in order; nothing is filled."""
@@ -74,12 +98,19 @@ def diff_and_pct_change(df: DataFrame, col: str, order_by: Sequence[OrderKey], b
 
 
 def cumulative(df: DataFrame, aggs: Mapping[str, Column], order_by: Sequence[OrderKey],
-               by: Sequence[str]) -> DataFrame:
-    """Running aggregates (sum, count, min, max, ...) from each group's first row to the current one."""
+               by: Sequence[str], mask_on: str | None = None) -> DataFrame:
+    """Running aggregates (sum, count, min, max, ...) from each group's first row to the current one.
+
+    With ``mask_on`` a row whose ``mask_on`` value is missing gets NULL
+    results (the running value skips it and resumes after it).
+    """
     w = Window.partitionBy(*by).orderBy(*_sort(order_by)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    return df.withColumns({n: a.over(w) for n, a in aggs.items()})
+    if mask_on is None:
+        return df.withColumns({n: a.over(w) for n, a in aggs.items()})
+    keep = F.col(mask_on).isNotNull()
+    return df.withColumns({n: F.when(keep, a.over(w)) for n, a in aggs.items()})
 
 
 def rolling_rows(df: DataFrame, aggs: Mapping[str, Column], n: int, order_by: Sequence[OrderKey],

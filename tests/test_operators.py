@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelens.functions import columns as C
-from tablelens.operators import aggregate, charts, clean, joins, ordering, profile, quantiles, windows
+from tablelens.operators import aggregate, charts, clean, joins, ordering, profile, quantiles, rows, windows
 
 EDGE_ROWS = [
     (1, "a", 1.0, 2.0, " Привет ", dt.datetime(2024, 1, 1)),
@@ -289,3 +289,103 @@ def test_slice_rows_page(spark):
     df = spark.range(50).withColumn("t", -F.col("id"))
     page = ordering.slice_rows(df, ["t"], 10, 13).orderBy("position").collect()
     assert [(r["position"], r["id"]) for r in page] == [(10, 39), (11, 38), (12, 37)]
+
+
+def test_select_columns_by_type_and_rename(edge):
+    out = rows.select_columns(edge, dtypes=["number"], drop=["id"], rename={"x": "x_value"})
+    assert out.columns == ["x_value", "y"]
+
+
+def test_astype_coerce_and_assign(edge):
+    out = rows.astype(edge.select("id", "s"), {"s": "double"}, errors="coerce")
+    assert by_id(out, "s") == [None, None, None, None, None, None, 7.0, None]
+    a = rows.assign(edge, z=F.col("x") * 2, w=F.col("z") + 1)
+    assert by_id(a, "w")[:2] == [3.0, 5.0]
+
+
+def test_sample_by_key_nested(spark):
+    df = spark.range(2000)
+    small = rows.sample_by_key(df, "id", 0.05)
+    big = rows.sample_by_key(df, "id", 0.2)
+    assert small.exceptAll(big).count() == 0
+    assert 40 < small.count() < 180
+    assert rows.sample_n_by_key(df, "id", 7).count() == 7
+
+
+def test_split_rows_and_columns(edge):
+    r = rows.split_rows(edge.select("id", "s"), "s", ",")
+    got = sorted((x["id"], x["position"], x["s"]) for x in r.collect() if x["id"] in (4, 6))
+    assert got == [(4, None, None), (6, 0, "a"), (6, 1, "b")]
+    c = rows.split_columns(edge.where("id = 6"), "s", ",", ["a", "b", "c"]).collect()[0]
+    assert (c["a"], c["b"], c["c"]) == ("a", "b", None)
+
+
+def test_dropna_thresh_fillna_and_keep(edge):
+    assert clean.dropna(edge, ["x", "y"], thresh=1).count() == 7
+    assert clean.dropna(edge, ["x", "y"], how="all").count() == 7
+    filled = clean.fillna(edge, {"x": 0.0})
+    assert by_id(filled, "x")[3] == 0.0
+    last = clean.drop_duplicates(edge, ["grp"], order_by=["id"], keep="last")
+    assert sorted(r["id"] for r in last.collect()) == [4, 6, 7, 8]
+    none = clean.drop_duplicates(edge, ["grp"], keep="none")
+    assert sorted(r["id"] for r in none.collect()) == [7, 8]
+
+
+def test_cut_edges_hold_minimum(edge):
+    e = clean.cut_edges(1.0, 100.0, 3)
+    out = edge.select("id", clean.cut(F.col("x"), e).alias("b"))
+    assert by_id(out, "b") == [0, 0, 0, None, 0, 2, 0, None]
+
+
+def test_aggregate_rules(edge):
+    out = {r["grp"]: r for r in aggregate.aggregate(edge, ["grp"], total=("x", "sum"), med=("x", "median"),
+                                                    rows=("x", "size")).collect()}
+    assert None not in out
+    assert (out["a"]["total"], out["b"]["total"], out["c"]["total"]) == (5.0, 104.0, 0.0)
+    assert out["a"]["med"] == 2.0 and out["c"]["med"] is None and out["a"]["rows"] == 4
+    keep = aggregate.aggregate(edge, ["grp"], dropna=False, n=("id", "count"))
+    assert keep.count() == 4
+
+
+def test_crosstab_normalize(spark):
+    df = spark.createDataFrame([("r1", "a"), ("r1", "b"), ("r2", "a"), ("r2", "a")], "r string, c string")
+    idx = {x["r"]: x for x in aggregate.crosstab(df, "r", "c", ["a", "b"], "index").collect()}
+    assert idx["r1"]["a"] == 0.5 and idx["r2"]["b"] == 0.0
+    cols = {x["r"]: x for x in aggregate.crosstab(df, "r", "c", ["a", "b"], "columns").collect()}
+    assert cols["r2"]["a"] == pytest.approx(2 / 3)
+
+
+def test_rank_methods(edge):
+    got = {m: by_id(windows.rank(edge.where("grp = 'a'"), "x", [], method=m, order_by=["id"]), "rank")
+           for m in ("min", "max", "dense", "first")}
+    assert got["min"] == [1.0, 2.0, 2.0, None]
+    assert got["max"] == [1.0, 3.0, 3.0, None]
+    assert got["dense"] == [1.0, 2.0, 2.0, None]
+    assert got["first"] == [1.0, 2.0, 3.0, None]
+
+
+def test_masked_running_sum(edge):
+    out = windows.cumulative(edge, {"s": F.sum("x")}, ["id"], [], mask_on="x")
+    assert by_id(out, "s") == [1.0, 3.0, 5.0, None, 9.0, 109.0, 112.0, None]
+
+
+def test_histogram_explicit_edges_and_weights(edge):
+    h = charts.histogram(edge, "x", bins=[1, 2, 4, 100]).orderBy("bin").collect()
+    assert [r["count"] for r in h] == [1, 3, 2]
+    w = charts.histogram(edge, "x", bins=[1, 2, 4, 100], weights="y").orderBy("bin").collect()
+    assert [r["count"] for r in w] == [2.0, 7.0, 1.0]
+
+
+def test_merge_validate(spark, edge):
+    right = spark.createDataFrame([("a", 1), ("a", 2)], "grp string, w int")
+    with pytest.raises(ValueError):
+        joins.merge(edge, right, ["grp"], validate="many_to_one")
+    assert joins.merge(edge, right.where("w = 1"), ["grp"], validate="many_to_one").count() == 4
+
+
+def test_text_helpers(edge):
+    out = edge.select("id", C.replace("s", r"\d", "#").alias("r"), C.split_part("s", "-", 1).alias("p"),
+                      C.to_datetime(F.lit("2024-01-05 10:00"), "yyyy-MM-dd HH:mm").alias("t"),
+                      C.to_datetime(F.lit("n/a"), "yyyy-MM-dd HH:mm").alias("bad"))
+    assert by_id(out, "r")[1] == "x-##" and by_id(out, "p")[1] == "12"
+    assert by_id(out, "t")[0] == dt.datetime(2024, 1, 5, 10, 0) and by_id(out, "bad")[0] is None
