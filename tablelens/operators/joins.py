@@ -81,7 +81,9 @@ def isin_table(df: DataFrame, other: DataFrame, on: Sequence[str], negate: bool
 
     A semi or anti join: each row of ``df`` appears at most once, however
     often its key repeats in ``other``. A NULL key is never "in" ``other``,
-    so ``negate=True`` keeps it.
+    so ``negate=True`` keeps it. Only the existence of a key matters, so
+    ``other`` is reduced to its distinct keys first, a partial aggregate
+    that shuffles at most one row per key and task.
     """
-    keys = other.select(*on)
+    keys = other.select(*on).distinct()
     return df.join(keys, on=list(on), how="left_anti" if negate else "left_semi")

@@ -44,6 +44,19 @@ DEFAULT_MAX_BUCKETS = 1024
 DEFAULT_OVERSAMPLE = 32
 
 
+def reusable(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved in the session's shared checkpoint folder.
+
+    The ordering operators read their input three times (count, sample,
+    numbering). A checkpoint runs the input plan once, cuts the lineage, and
+    gives a re-run task after a lost executor the same rows. Without a
+    configured ``spark.checkpoint.dir`` the input is recomputed instead.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 def normalize_keys(order_by: Sequence[OrderKey]) -> list[tuple[str, bool, bool]]:
     """Each key as ``(column, ascending, nulls_last)``; NULL sorts last by default."""
     out = []
@@ -136,6 +149,7 @@ def global_positions_with_count(
             for out, e in running.items()
         ],
     )
+    keyed = reusable(keyed)
     n = keyed.count()
     parallel = df.sparkSession.sparkContext.defaultParallelism
     wanted = max(-(-n // max(1, rows_per_bucket)), min(parallel, n // MIN_ROWS_PER_BUCKET))

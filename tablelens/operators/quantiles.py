@@ -27,7 +27,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.operators.ordering import global_positions_with_count
+from tablelens.operators.ordering import global_positions_with_count, reusable
 
 # Largest number of distinct (group, value) pairs handed to Spark's in-memory percentile.
 IN_MEMORY_LIMIT = 1_000_000
@@ -66,7 +66,7 @@ def exact_quantiles(
     number of values is returned as well.
     """
     by = list(by)
-    counts = value_counts_by(df, value, by)
+    counts = reusable(value_counts_by(df, value, by))
     if in_memory_limit and counts.count() <= in_memory_limit:
         return _percentile_of_counts(counts, value, probs, by, count_name)
     ordered, _ = global_positions_with_count(

@@ -114,15 +114,28 @@ def account_activity_summary(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def _monthly_purchases_per_account(spark: SparkSession, base: str) -> DataFrame:
+    """Purchase count and spend per account and month.
+
+    Aggregating before joining accounts shrinks the join input to accounts
+    times months, and an account with very many purchases is collapsed by
+    the partial aggregate before any shuffle.
+    """
+    rows = purchases(spark, base, ["account_id", "txn_ts"])
+    month = F.trunc(F.col("txn_ts").cast("date"), "month").alias("month")
+    return rows.groupBy("account_id", month).agg(
+        F.count(F.lit(1)).alias("n_txns"), F.sum("amount").alias("spend"))
+
+
 def monthly_segment_spend_share_frame(spark: SparkSession, base: str) -> DataFrame:
     """Monthly purchase count and spend per customer segment with its share of the month."""
-    rows = purchases(spark, base, ["account_id", "txn_ts"])
+    per_account = _monthly_purchases_per_account(spark, base)
     acc = unique_accounts(spark, base, ["segment"]).select(
         "account_id", F.lower(strip("segment")).alias("segment")
     ).where(F.col("segment").isNotNull() & (F.col("segment") != ""))
-    joined = rows.join(acc, "account_id")
-    monthly = joined.groupBy("segment", F.trunc(F.col("txn_ts").cast("date"), "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("n_txns"), F.sum("amount").alias("spend"))
+    joined = per_account.join(acc, "account_id")
+    monthly = joined.groupBy("segment", "month").agg(
+        F.sum("n_txns").alias("n_txns"), F.sum("spend").alias("spend"))
     share = F.round(F.col("spend") / F.sum("spend").over(Window.partitionBy("month")), 6)
     return monthly.withColumn("share", share).select("segment", "month", "n_txns", "spend", "share")
 
@@ -136,25 +149,29 @@ def monthly_segment_spend_share(spark: SparkSession, base: str, out: str | None
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def _purchases_by_branch(spark: SparkSession, base: str) -> DataFrame:
-    rows = purchases(spark, base, ["account_id", "txn_ts"])
+def _monthly_purchases_by_branch(spark: SparkSession, base: str) -> DataFrame:
+    """Per account and month: its branch, purchase count and spend."""
+    per_account = _monthly_purchases_per_account(spark, base)
     acc = unique_accounts(spark, base, ["branch_id"]).where(F.col("branch_id").isNotNull())
-    return rows.join(acc, "account_id")
+    return per_account.join(acc, "account_id")
 
 
 def branch_monthly_dashboard(spark: SparkSession, base: str) -> DataFrame:
-    """Every branch by every month: purchases, spend and active accounts, zeros for empty months."""
-    rows = purchases(spark, base, ["account_id", "txn_ts"])
-    bounds = agg.period_bounds(rows, "txn_ts", "month")
+    """Every branch by every month: purchases, spend and active accounts, zeros for empty months.
+
+    Purchases are first summed per account and month, so the number of
+    active accounts of a branch-month is the number of those rows.
+    """
+    per_account = _monthly_purchases_per_account(spark, base)
+    bounds = per_account.agg(F.min("month").alias("a"), F.max("month").alias("b")).collect()[0]
     branches = read_table(spark, base, "branches").select("branch_id", "region_name", "city")
-    month = F.trunc(F.col("txn_ts").cast("date"), "month")
-    by_branch = _purchases_by_branch(spark, base).groupBy("branch_id", month.alias("month")).agg(
-        F.count(F.lit(1)).alias("n_txns"), F.sum("amount").alias("spend"),
-        F.count_distinct("account_id").alias("n_accounts"))
-    if bounds is None:
+    by_branch = _monthly_purchases_by_branch(spark, base).groupBy("branch_id", "month").agg(
+        F.sum("n_txns").alias("n_txns"), F.sum("spend").alias("spend"),
+        F.count(F.lit(1)).alias("n_accounts"))
+    if bounds["a"] is None:
         return by_branch.join(branches, "branch_id").select(
             "branch_id", "month", "region_name", "city", "n_txns", "spend", "n_accounts")
-    months = F.sequence(F.lit(bounds[0].date()), F.lit(bounds[1].date()), F.expr("interval 1 month"))
+    months = F.sequence(F.lit(bounds["a"]), F.lit(bounds["b"]), F.expr("interval 1 month"))
     grid = branches.select("branch_id", "region_name", "city", F.explode(months).alias("month"))
     out = grid.join(by_branch, ["branch_id", "month"], "left")
     return out.select(
@@ -167,7 +184,7 @@ def branch_monthly_dashboard(spark: SparkSession, base: str) -> DataFrame:
 
 def branch_spend_hierarchy(spark: SparkSession, base: str) -> DataFrame:
     """Treemap nodes of purchase spend: all, region, city, branch, with totals and share of parent."""
-    spend = _purchases_by_branch(spark, base).groupBy("branch_id").agg(F.sum("amount").alias("spend"))
+    spend = _monthly_purchases_by_branch(spark, base).groupBy("branch_id").agg(F.sum("spend").alias("spend"))
     branches = read_table(spark, base, "branches").select("branch_id", "branch_code", "region_name", "city")
     leaves = branches.join(spend, "branch_id", "left").select(
         "region_name", "city", "branch_code", F.coalesce(F.col("spend"), F.lit(0.0)).alias("spend"))
