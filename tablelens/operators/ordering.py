@@ -118,38 +118,22 @@ def bucket_expression(cols: Sequence[Column], bounds: Sequence[Sequence]) -> Col
     return build(0, len(bounds))
 
 
-def global_positions_with_count(
+def _bucketed(
     df: DataFrame,
-    order_by: Sequence[OrderKey],
-    running: Mapping[str, Column | str] | None = None,
-    position: str | None = "position",
-    totals: bool = False,
+    keys: list[tuple[str, bool, bool]],
+    extra: Sequence[Column] = (),
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     max_buckets: int = DEFAULT_MAX_BUCKETS,
     oversample: int = DEFAULT_OVERSAMPLE,
     seed: int = 7,
-) -> tuple[DataFrame, int]:
-    """Add a 0-based ``position`` in the given order and inclusive running sums.
+) -> tuple[DataFrame, list[Column], int, list[tuple]]:
+    """``df`` with flattened sort keys ``__k*``, ``extra`` columns and its range bucket ``__b``.
 
-    ``running`` maps an output name to a column (or expression) whose running
-    sum, in order, is wanted. With ``totals=True`` each row also gets
-    ``<name>_total`` (and ``n_total``), the sum over the whole table.
-    Returns the frame and the row count.
+    Returns the frame, the key columns, the row count and the boundaries.
     """
-    keys = normalize_keys(order_by)
-    running = dict(running or {})
     flat = _flat_key_columns(df, keys)
     knames = [f"__k{i}" for i in range(len(flat))]
-    vnames = {out: f"__v_{i}" for i, out in enumerate(running)}
-    keyed = df.select(
-        "*",
-        *[c.alias(n) for c, n in zip(flat, knames)],
-        *[
-            (F.col(e) if isinstance(e, str) else e).alias(vnames[out])
-            for out, e in running.items()
-        ],
-    )
-    keyed = reusable(keyed)
+    keyed = reusable(df.select("*", *[c.alias(n) for c, n in zip(flat, knames)], *extra))
     n = keyed.count()
     parallel = df.sparkSession.sparkContext.defaultParallelism
     wanted = max(-(-n // max(1, rows_per_bucket)), min(parallel, n // MIN_ROWS_PER_BUCKET))
@@ -165,7 +149,31 @@ def global_positions_with_count(
             bounds = sorted(picks)
     kcols = [F.col(x) for x in knames]
     bucket = bucket_expression(kcols, bounds) if bounds else F.lit(0)
-    keyed = keyed.withColumn("__b", bucket)
+    return keyed.withColumn("__b", bucket), kcols, n, bounds
+
+
+def global_positions_with_count(
+    df: DataFrame,
+    order_by: Sequence[OrderKey],
+    running: Mapping[str, Column | str] | None = None,
+    position: str | None = "position",
+    totals: bool = False,
+    **bucket_kwargs,
+) -> tuple[DataFrame, int]:
+    """Add a 0-based ``position`` in the given order and inclusive running sums.
+
+    ``running`` maps an output name to a column (or expression) whose running
+    sum, in order, is wanted. With ``totals=True`` each row also gets
+    ``<name>_total`` (and ``n_total``), the sum over the whole table.
+    Returns the frame and the row count.
+    """
+    keys = normalize_keys(order_by)
+    running = dict(running or {})
+    vnames = {out: f"__v_{i}" for i, out in enumerate(running)}
+    extra = [
+        (F.col(e) if isinstance(e, str) else e).alias(vnames[out]) for out, e in running.items()
+    ]
+    keyed, kcols, n, bounds = _bucketed(df, keys, extra, **bucket_kwargs)
 
     in_bucket = Window.partitionBy("__b").orderBy(*kcols)
     upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -174,7 +182,7 @@ def global_positions_with_count(
         (F.row_number().over(in_bucket) - 1).alias("__p"),
         *[F.sum(v).over(upto).alias(f"{v}_r") for v in vnames.values()],
     )
-    keep = [c for c in df.columns]
+    keep = list(df.columns)
     if not bounds:
         # One bucket: no offsets; totals come from the bucket's own window.
         whole_bucket = Window.partitionBy("__b")
@@ -213,6 +221,79 @@ def global_positions_with_count(
     return out.select(*[F.col(f"`{c}`") for c in keep], *extra), n
 
 
+def grouped_running(
+    df: DataFrame,
+    by: Sequence[str],
+    order_by: Sequence[OrderKey],
+    running: Mapping[str, tuple[str, str]],
+    previous: Mapping[str, str] | None = None,
+    **bucket_kwargs,
+) -> DataFrame:
+    """Running aggregates and previous-row values within each ``by`` group, in ``order_by``.
+
+    ``running`` maps an output name to ``(column, how)`` with ``how`` in
+    count, sum, min, max: the aggregate over the group's rows up to and
+    including the current one. ``previous`` maps an output name to a column
+    whose value on the group's previous row is wanted (NULL on its first).
+
+    Rows are ordered by ``(by..., order_by...)`` and split into range
+    buckets, so a group with a large share of all rows spans many buckets
+    and tasks. Each bucket computes its own running values; a group that
+    continues from earlier buckets gets their totals (and last row) from a
+    table of the first and last group of every bucket, at most two rows per
+    bucket, which is broadcast. ``order_by`` must break ties within a group.
+    """
+    by = list(by)
+    previous = dict(previous or {})
+    keys = [(b, True, True) for b in by] + normalize_keys(order_by)
+    keyed, kcols, _, _ = _bucketed(df, keys, **bucket_kwargs)
+    seg = Window.partitionBy("__b", *by).orderBy(*kcols)
+    upto = seg.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    fns = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max}
+    within = keyed.select(
+        "*",
+        (F.row_number().over(seg) == 1).alias("__first"),
+        *[fns[how](F.col(c)).over(upto).alias(f"__w_{o}") for o, (c, how) in running.items()],
+        *[F.lag(F.col(c)).over(seg).alias(f"__l_{o}") for o, c in previous.items()],
+    )
+    # First and last group of each bucket: only they can span bucket boundaries.
+    group = F.struct(*[F.col(b) for b in by])
+    ends = keyed.groupBy("__b").agg(F.min(group).alias("__g0"), F.max(group).alias("__g1"))
+    edge_rows = keyed.join(F.broadcast(ends), "__b").where(
+        group.eqNullSafe(F.col("__g0")) | group.eqNullSafe(F.col("__g1")))
+    last_row = F.max(F.struct(*kcols, *[F.col(c).alias(f"__p_{o}") for o, c in previous.items()]))
+    segs = edge_rows.groupBy("__b", *by).agg(
+        *[fns[how](F.col(c)).alias(f"__s_{o}") for o, (c, how) in running.items()],
+        last_row.alias("__last"),
+    )
+    earlier = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    combine = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
+    carry = segs.select(
+        "__b", *by,
+        *[combine[how](F.col(f"__s_{o}")).over(earlier).alias(f"__c_{o}") for o, (_, how) in running.items()],
+        F.max("__last").over(earlier).alias("__clast"),
+    )
+    on = [within["__b"] == carry["__b"]] + [within[b].eqNullSafe(carry[b]) for b in by]
+    joined = within.join(F.broadcast(carry), on, "left").select(
+        within["*"], *[carry[f"__c_{o}"] for o in running], carry["__clast"])
+    outs = []
+    for o, (_, how) in running.items():
+        w, c = F.col(f"__w_{o}"), F.col(f"__c_{o}")
+        if how in ("count", "sum"):
+            val = F.when(w.isNull() & c.isNull(), F.lit(None)).otherwise(
+                F.coalesce(w, F.lit(0)) + F.coalesce(c, F.lit(0)))
+            if how == "count":
+                val = val.cast("long")
+        elif how == "max":
+            val = F.greatest(w, c)
+        else:
+            val = F.least(w, c)
+        outs.append(val.alias(o))
+    for o in previous:
+        outs.append(F.when(F.col("__first"), F.col(f"__clast.__p_{o}")).otherwise(F.col(f"__l_{o}")).alias(o))
+    return joined.select(*[F.col(f"`{c}`") for c in df.columns], *outs)
+
+
 def global_positions(df: DataFrame, order_by: Sequence[OrderKey], **kwargs) -> DataFrame:
     """``df`` with a 0-based ``position`` over one total order of all rows."""
     return global_positions_with_count(df, order_by, **kwargs)[0]

@@ -178,14 +178,17 @@ def txn_page_by_time(spark: SparkSession, base: str, start: int = 100, stop: int
     return page.select(F.col("position").cast("long"), "txn_id", "txn_ts", "amount", "channel")
 
 
-def gap_since_previous_txn(spark: SparkSession, base: str) -> DataFrame:
-    """Previous transaction of the same account, seconds since it, and the amount change."""
+def gap_since_previous_txn(spark: SparkSession, base: str, **order_kwargs) -> DataFrame:
+    """Previous transaction of the same account, seconds since it, and the amount change.
+
+    Ordered per account with the bucketed order, so an account with a large
+    share of all transactions still spreads over many tasks.
+    """
     txns = unique_txns(spark, base, ["account_id", "txn_ts", "amount"])
-    shifted = windows.shift(
-        txns,
-        {"prev_txn_id": "txn_id", "__prev_ts": "txn_ts", "__prev_amount": "amount"},
-        ["txn_ts", "txn_id"],
-        ["account_id"],
+    shifted = ordering.grouped_running(
+        txns, ["account_id"], ["txn_ts", "txn_id"], {},
+        previous={"prev_txn_id": "txn_id", "__prev_ts": "txn_ts", "__prev_amount": "amount"},
+        **order_kwargs,
     )
     return shifted.select(
         "txn_id",
@@ -363,15 +366,18 @@ def running_total_all_purchases(spark: SparkSession, base: str, **order_kwargs)
 _ACCOUNT_ORDER = ["txn_ts", "txn_id"]
 
 
-def running_spend_per_account(spark: SparkSession, base: str) -> DataFrame:
-    """Running count, spend and largest amount of each account's purchases in time order."""
+def running_spend_per_account(spark: SparkSession, base: str, **order_kwargs) -> DataFrame:
+    """Running count, spend and largest amount of each account's purchases in time order.
+
+    Ordered per account with the bucketed order, so an account with a large
+    share of all purchases still spreads over many tasks.
+    """
     rows = purchases(spark, base, ["account_id", "txn_ts"])
-    out = windows.cumulative(
-        rows,
-        {"running_count": F.count(F.lit(1)), "running_spend": F.sum("amount"),
-         "running_max": F.max("amount")},
-        _ACCOUNT_ORDER,
-        ["account_id"],
+    out = ordering.grouped_running(
+        rows, ["account_id"], _ACCOUNT_ORDER,
+        {"running_count": ("amount", "count"), "running_spend": ("amount", "sum"),
+         "running_max": ("amount", "max")},
+        **order_kwargs,
     )
     return out.select("txn_id", "account_id", "txn_ts", "amount", "running_count",
                       "running_spend", "running_max")

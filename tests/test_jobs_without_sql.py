@@ -282,3 +282,12 @@ def test_user_function_per_account_matches_pandas(spark, sf001):
     txns = cards.unique_txns(spark, sf001, ["account_id", "channel", "amount", "txn_ts"]).toPandas()
     expected = pd.concat([user_functions.channel_profile(g) for _, g in txns.groupby("account_id")])
     assert_same_rows(got, expected.reset_index(drop=True), key=["account_id", "channel"])
+
+
+@pytest.mark.parametrize("name", ["running_spend_per_account", "gap_since_previous_txn"])
+def test_per_account_order_with_many_buckets(spark, sf001, name):
+    from tablelens.plans.oracles import ORACLE_SQL
+
+    expected = duck_for(sf001).execute(ORACLE_SQL[name]).df()
+    got = getattr(cards, name)(spark, sf001, rows_per_bucket=1500).toPandas()
+    assert_same_rows(got, expected, key=["txn_id"])

@@ -389,3 +389,32 @@ def test_text_helpers(edge):
                       C.to_datetime(F.lit("n/a"), "yyyy-MM-dd HH:mm").alias("bad"))
     assert by_id(out, "r")[1] == "x-##" and by_id(out, "p")[1] == "12"
     assert by_id(out, "t")[0] == dt.datetime(2024, 1, 5, 10, 0) and by_id(out, "bad")[0] is None
+
+
+@pytest.mark.parametrize("rows_per_bucket", [1_000_000, 9, 40])
+def test_grouped_running_with_hot_group(spark, rows_per_bucket):
+    rng = np.random.default_rng(11)
+    n = 500
+    g = np.where(rng.random(n) < 0.4, 1, rng.integers(2, 30, n))
+    pdf = pd.DataFrame({"g": g, "t": rng.permutation(n), "id": np.arange(n),
+                        "v": np.round(rng.normal(5, 2, n), 2)})
+    pdf.loc[pdf.index % 17 == 0, "v"] = None
+    df = spark.createDataFrame(pdf.astype({"v": "float64"})).withColumn("v", C.nan_to_null("v")).repartition(4)
+    out = ordering.grouped_running(
+        df, ["g"], ["t", "id"],
+        {"n": ("v", "count"), "s": ("v", "sum"), "mx": ("v", "max"), "mn": ("v", "min")},
+        previous={"prev_id": "id", "prev_v": "v"}, rows_per_bucket=rows_per_bucket,
+    ).toPandas().sort_values("id").reset_index(drop=True)
+    e = pdf.sort_values(["g", "t", "id"]).copy()
+    grp = e.groupby("g")
+    e["n"] = grp["v"].transform(lambda x: x.notna().cumsum())
+    e["s"] = grp["v"].transform(lambda x: x.cumsum().ffill())
+    e["mx"] = grp["v"].transform(lambda x: x.cummax().ffill())
+    e["mn"] = grp["v"].transform(lambda x: x.cummin().ffill())
+    e["prev_id"] = grp["id"].shift(1)
+    e["prev_v"] = grp["v"].shift(1)
+    e = e.sort_values("id").reset_index(drop=True)
+    assert (out["n"].to_numpy() == e["n"].to_numpy()).all()
+    for c in ("s", "mx", "mn", "prev_v"):
+        assert np.allclose(out[c].astype(float), e[c].astype(float), equal_nan=True), c
+    assert np.array_equal(out["prev_id"].fillna(-1).to_numpy(), e["prev_id"].fillna(-1).to_numpy())
