@@ -294,6 +294,74 @@ def grouped_running(
     return joined.select(*[F.col(f"`{c}`") for c in df.columns], *outs)
 
 
+def grouped_rolling_rows(
+    df: DataFrame,
+    by: Sequence[str],
+    order_by: Sequence[OrderKey],
+    col: str,
+    n: int,
+    mean: str | None = "mean",
+    maximum: str | None = "max",
+    min_periods: int | None = None,
+    **bucket_kwargs,
+) -> DataFrame:
+    """Mean and maximum of ``col`` over each row and the ``n - 1`` rows before it in its group.
+
+    Results are NULL until the window holds ``min_periods`` rows (default
+    ``n``). Ordered like ``grouped_running``: rows of one group may span
+    many range buckets, and the first rows of a bucket take the group's
+    last ``n - 1`` values of earlier buckets from a table of at most
+    ``2 (n - 1)`` rows per bucket, which is broadcast.
+    """
+    by = list(by)
+    need = n if min_periods is None else min_periods
+    keys = [(b, True, True) for b in by] + normalize_keys(order_by)
+    keyed, kcols, _, _ = _bucketed(df, keys, **bucket_kwargs)
+    seg = Window.partitionBy("__b", *by).orderBy(*kcols)
+    frame = seg.rowsBetween(1 - n, 0)
+    v = F.col(col)
+    within = keyed.select(
+        "*",
+        F.count(F.lit(1)).over(frame).alias("__size"),
+        F.count(v).over(frame).alias("__cnt"),
+        F.sum(v).over(frame).alias("__sum"),
+        F.max(v).over(frame).alias("__max"),
+    )
+    group = F.struct(*[F.col(b) for b in by])
+    ends = keyed.groupBy("__b").agg(F.min(group).alias("__g0"), F.max(group).alias("__g1"))
+    edge_rows = keyed.join(F.broadcast(ends), "__b").where(
+        group.eqNullSafe(F.col("__g0")) | group.eqNullSafe(F.col("__g1")))
+    backwards = Window.partitionBy("__b", *by).orderBy(*[c.desc() for c in kcols])
+    tails = (
+        edge_rows.withColumn("__r", F.row_number().over(backwards))
+        .where(F.col("__r") <= n - 1)
+        .groupBy("__b", *by)
+        .agg(F.array_sort(F.collect_list(F.struct(*kcols, v.alias("__v")))).alias("__t"))
+        .select("__b", *by, F.transform("__t", lambda e: e["__v"]).alias("__t"))
+    )
+    earlier = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.flatten(F.collect_list("__t").over(earlier))
+    carry = tails.select("__b", *by, before.alias("__c"))
+    on = [within["__b"] == carry["__b"]] + [within[b].eqNullSafe(carry[b]) for b in by]
+    joined = within.join(F.broadcast(carry), on, "left").select(within["*"], carry["__c"])
+    c = F.coalesce(F.col("__c"), F.array().cast(f"array<{keyed.schema[col].dataType.simpleString()}>"))
+    k = F.least(F.greatest(F.lit(n) - F.col("__size"), F.lit(0)), F.size(c))
+    taken = F.when(k > 0, F.slice(c, F.size(c) - k + 1, k).cast("array<double>")).otherwise(
+        F.array().cast("array<double>"))
+    taken_vals = F.filter(taken, lambda x: x.isNotNull())
+    size = F.col("__size") + k
+    cnt = F.col("__cnt") + F.size(taken_vals)
+    total = F.coalesce(F.col("__sum").cast("double"), F.lit(0.0)) + F.aggregate(
+        taken_vals, F.lit(0.0), lambda acc, x: acc + x)
+    outs = []
+    if mean:
+        outs.append(F.when((size >= need) & (cnt > 0), total / cnt).alias(mean))
+    if maximum:
+        outs.append(F.when(size >= need, F.greatest(F.col("__max").cast("double"), F.array_max(taken_vals)))
+                    .alias(maximum))
+    return joined.select(*[F.col(f"`{x}`") for x in df.columns], *outs)
+
+
 def global_positions(df: DataFrame, order_by: Sequence[OrderKey], **kwargs) -> DataFrame:
     """``df`` with a 0-based ``position`` over one total order of all rows."""
     return global_positions_with_count(df, order_by, **kwargs)[0]

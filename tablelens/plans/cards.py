@@ -383,12 +383,15 @@ def running_spend_per_account(spark: SparkSession, base: str, **order_kwargs) ->
                       "running_spend", "running_max")
 
 
-def rolling_5_purchase_mean(spark: SparkSession, base: str) -> DataFrame:
-    """Mean and maximum of each account's last five purchases; NULL before the fifth."""
+def rolling_5_purchase_mean(spark: SparkSession, base: str, **order_kwargs) -> DataFrame:
+    """Mean and maximum of each account's last five purchases; NULL before the fifth.
+
+    Ordered per account with the bucketed order, so an account with a large
+    share of all purchases still spreads over many tasks.
+    """
     rows = purchases(spark, base, ["account_id", "txn_ts"])
-    out = windows.rolling_rows(
-        rows, {"mean_5": F.avg("amount"), "max_5": F.max("amount")}, 5, _ACCOUNT_ORDER, ["account_id"]
-    )
+    out = ordering.grouped_rolling_rows(rows, ["account_id"], _ACCOUNT_ORDER, "amount", 5,
+                                        mean="mean_5", maximum="max_5", **order_kwargs)
     return out.select("txn_id", "account_id", "mean_5", "max_5")
 
 

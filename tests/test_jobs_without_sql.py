@@ -284,7 +284,8 @@ def test_user_function_per_account_matches_pandas(spark, sf001):
     assert_same_rows(got, expected.reset_index(drop=True), key=["account_id", "channel"])
 
 
-@pytest.mark.parametrize("name", ["running_spend_per_account", "gap_since_previous_txn"])
+@pytest.mark.parametrize("name", ["running_spend_per_account", "gap_since_previous_txn",
+                                  "rolling_5_purchase_mean"])
 def test_per_account_order_with_many_buckets(spark, sf001, name):
     from tablelens.plans.oracles import ORACLE_SQL
 

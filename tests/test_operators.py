@@ -418,3 +418,22 @@ def test_grouped_running_with_hot_group(spark, rows_per_bucket):
     for c in ("s", "mx", "mn", "prev_v"):
         assert np.allclose(out[c].astype(float), e[c].astype(float), equal_nan=True), c
     assert np.array_equal(out["prev_id"].fillna(-1).to_numpy(), e["prev_id"].fillna(-1).to_numpy())
+
+
+@pytest.mark.parametrize("rows_per_bucket", [1_000_000, 7, 33])
+def test_grouped_rolling_rows_with_hot_group(spark, rows_per_bucket):
+    rng = np.random.default_rng(12)
+    n = 400
+    g = np.where(rng.random(n) < 0.4, 1, rng.integers(2, 25, n))
+    pdf = pd.DataFrame({"g": g, "t": rng.permutation(n), "id": np.arange(n),
+                        "v": np.round(rng.normal(5, 2, n), 2)})
+    df = spark.createDataFrame(pdf).repartition(3)
+    out = ordering.grouped_rolling_rows(df, ["g"], ["t", "id"], "v", 5, mean="m", maximum="mx",
+                                        rows_per_bucket=rows_per_bucket)
+    got = out.toPandas().sort_values("id").reset_index(drop=True)
+    e = pdf.sort_values(["g", "t", "id"]).copy()
+    e["m"] = e.groupby("g")["v"].transform(lambda x: x.rolling(5).mean())
+    e["mx"] = e.groupby("g")["v"].transform(lambda x: x.rolling(5).max())
+    e = e.sort_values("id").reset_index(drop=True)
+    assert np.allclose(got["m"].astype(float), e["m"], equal_nan=True)
+    assert np.allclose(got["mx"].astype(float), e["mx"], equal_nan=True)
