@@ -9,6 +9,7 @@ same shape can take their place.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,18 +52,34 @@ CHANNEL_PROFILE_SCHEMA = (
 
 
 def channel_profile(rows: pd.DataFrame) -> pd.DataFrame:
-    """One row per channel the account used: count, total, median amount, first and last use."""
-    rows = rows.assign(channel=rows["channel"].str.strip().str.lower())
-    g = rows.groupby("channel", dropna=False)
-    out = pd.DataFrame({
-        "n_txns": g.size(),
-        "total": g["amount"].sum(min_count=1),
-        "median_amount": g["amount"].median(),
-        "first_ts": g["txn_ts"].min(),
-        "last_ts": g["txn_ts"].max(),
-    }).reset_index()
-    out.insert(0, "account_id", rows["account_id"].iloc[0])
-    return out[["account_id", "channel", "n_txns", "total", "median_amount", "first_ts", "last_ts"]]
+    """One row per channel the account used: count, total, median amount, first and last use.
+
+    Works on the group's NumPy arrays (one sort by channel, then slices), so
+    the per-account cost stays small next to the transfer of the rows.
+    """
+    channel = rows["channel"].str.strip().str.lower().to_numpy(dtype=object)
+    key = np.where(pd.isna(channel), "", channel).astype(str)
+    order = np.argsort(key, kind="stable")
+    key = key[order]
+    amount = rows["amount"].to_numpy(dtype="float64")[order]
+    ts = rows["txn_ts"].to_numpy()[order]
+    starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+    ends = np.r_[starts[1:], len(key)]
+    out = []
+    for a, b in zip(starts, ends):
+        vals = amount[a:b]
+        present = vals[~np.isnan(vals)]
+        out.append((
+            rows["account_id"].iloc[0],
+            channel[order[a]],
+            b - a,
+            present.sum() if len(present) else None,
+            float(np.median(present)) if len(present) else None,
+            ts[a:b].min(),
+            ts[a:b].max(),
+        ))
+    return pd.DataFrame(out, columns=["account_id", "channel", "n_txns", "total", "median_amount",
+                                      "first_ts", "last_ts"])
 
 
 def user_function_per_account(spark: SparkSession, base: str) -> DataFrame:
