@@ -395,12 +395,16 @@ def rolling_5_purchase_mean(spark: SparkSession, base: str, **order_kwargs) -> D
     return out.select("txn_id", "account_id", "mean_5", "max_5")
 
 
-def rolling_7day_spend(spark: SparkSession, base: str) -> DataFrame:
-    """Purchase count, spend and mean of the account over (t - 7 days, t] for each purchase."""
+def rolling_7day_spend(spark: SparkSession, base: str, **order_kwargs) -> DataFrame:
+    """Purchase count, spend and mean of the account over (t - 7 days, t] for each purchase.
+
+    Computed as the difference of two running totals per account over the
+    bucketed order, so an account with a large share of all purchases still
+    spreads over many tasks; spend is summed exactly in kopecks.
+    """
     rows = purchases(spark, base, ["account_id", "txn_ts"])
-    out = windows.rolling_time(
-        rows, {"n_7d": F.count(F.lit(1)), "spend_7d": F.sum("amount")}, "txn_ts", 7, ["account_id"]
-    )
+    out = ordering.grouped_rolling_time(rows, ["account_id"], "txn_ts", "txn_id", "amount",
+                                        7 * 86400, count="n_7d", total="spend_7d", **order_kwargs)
     return out.select("txn_id", "account_id", "txn_ts", "n_7d", "spend_7d",
                       (F.col("spend_7d") / F.col("n_7d")).alias("mean_7d"))
 

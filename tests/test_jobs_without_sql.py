@@ -285,7 +285,7 @@ def test_user_function_per_account_matches_pandas(spark, sf001):
 
 
 @pytest.mark.parametrize("name", ["running_spend_per_account", "gap_since_previous_txn",
-                                  "rolling_5_purchase_mean"])
+                                  "rolling_5_purchase_mean", "rolling_7day_spend"])
 def test_per_account_order_with_many_buckets(spark, sf001, name):
     from tablelens.plans.oracles import ORACLE_SQL
 

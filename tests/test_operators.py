@@ -437,3 +437,21 @@ def test_grouped_rolling_rows_with_hot_group(spark, rows_per_bucket):
     e = e.sort_values("id").reset_index(drop=True)
     assert np.allclose(got["m"].astype(float), e["m"], equal_nan=True)
     assert np.allclose(got["mx"].astype(float), e["mx"], equal_nan=True)
+
+
+@pytest.mark.parametrize("rows_per_bucket", [1_000_000, 11])
+def test_grouped_rolling_time_ties_and_hot_group(spark, rows_per_bucket):
+    rng = np.random.default_rng(13)
+    n = 300
+    g = np.where(rng.random(n) < 0.5, 1, rng.integers(2, 10, n))
+    base = dt.datetime(2024, 1, 1)
+    # Whole days only, so many rows share a time and some lie exactly 3 days apart.
+    t = [base + dt.timedelta(days=int(d)) for d in rng.integers(0, 20, n)]
+    pdf = pd.DataFrame({"g": g, "t": t, "id": np.arange(n), "v": np.round(rng.normal(5, 2, n), 2)})
+    df = spark.createDataFrame(pdf).withColumn("t", F.col("t").cast("timestamp_ntz"))
+    got = ordering.grouped_rolling_time(df, ["g"], "t", "id", "v", 3 * 86400,
+                                        rows_per_bucket=rows_per_bucket).toPandas().set_index("id").sort_index()
+    for i, r in pdf.iterrows():
+        same = pdf[(pdf["g"] == r["g"]) & (pdf["t"] > r["t"] - dt.timedelta(days=3)) & (pdf["t"] <= r["t"])]
+        assert got.loc[i, "n"] == len(same)
+        assert got.loc[i, "total"] == pytest.approx(same["v"].sum())
