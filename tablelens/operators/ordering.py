@@ -419,6 +419,21 @@ def grouped_rolling_time(
     return df.join(window, key, "left")
 
 
+# Largest group that a plain per-group window may sort in one task.
+MAX_WINDOW_GROUP_ROWS = 1_000_000
+
+
+def largest_group(df: DataFrame, by: Sequence[str]) -> int:
+    """Row count of the largest ``by`` group (one small eager aggregate)."""
+    row = df.groupBy(*by).count().agg(F.max("count").alias("m")).collect()[0]
+    return int(row["m"] or 0)
+
+
+def fits_one_task(df: DataFrame, by: Sequence[str], limit: int = MAX_WINDOW_GROUP_ROWS) -> bool:
+    """Whether every ``by`` group has at most ``limit`` rows, so a plain window is safe."""
+    return limit > 0 and largest_group(df, by) <= limit
+
+
 def global_positions(df: DataFrame, order_by: Sequence[OrderKey], **kwargs) -> DataFrame:
     """``df`` with a 0-based ``position`` over one total order of all rows."""
     return global_positions_with_count(df, order_by, **kwargs)[0]

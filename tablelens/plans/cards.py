@@ -178,18 +178,22 @@ def txn_page_by_time(spark: SparkSession, base: str, start: int = 100, stop: int
     return page.select(F.col("position").cast("long"), "txn_id", "txn_ts", "amount", "channel")
 
 
-def gap_since_previous_txn(spark: SparkSession, base: str, **order_kwargs) -> DataFrame:
+def gap_since_previous_txn(spark: SparkSession, base: str,
+                           max_group_rows: int = ordering.MAX_WINDOW_GROUP_ROWS,
+                           **order_kwargs) -> DataFrame:
     """Previous transaction of the same account, seconds since it, and the amount change.
 
-    Ordered per account with the bucketed order, so an account with a large
-    share of all transactions still spreads over many tasks.
+    When the largest account has at most ``max_group_rows`` transactions
+    (checked by one small aggregate) a window per account runs; otherwise
+    the bucketed order spreads a huge account over many tasks.
     """
     txns = unique_txns(spark, base, ["account_id", "txn_ts", "amount"])
-    shifted = ordering.grouped_running(
-        txns, ["account_id"], ["txn_ts", "txn_id"], {},
-        previous={"prev_txn_id": "txn_id", "__prev_ts": "txn_ts", "__prev_amount": "amount"},
-        **order_kwargs,
-    )
+    prev = {"prev_txn_id": "txn_id", "__prev_ts": "txn_ts", "__prev_amount": "amount"}
+    if ordering.fits_one_task(txns, ["account_id"], max_group_rows):
+        shifted = windows.shift(txns, prev, _ACCOUNT_ORDER, ["account_id"])
+    else:
+        shifted = ordering.grouped_running(txns, ["account_id"], _ACCOUNT_ORDER, {}, previous=prev,
+                                           **order_kwargs)
     return shifted.select(
         "txn_id",
         "account_id",
@@ -366,45 +370,68 @@ def running_total_all_purchases(spark: SparkSession, base: str, **order_kwargs)
 _ACCOUNT_ORDER = ["txn_ts", "txn_id"]
 
 
-def running_spend_per_account(spark: SparkSession, base: str, **order_kwargs) -> DataFrame:
+def running_spend_per_account(spark: SparkSession, base: str,
+                              max_group_rows: int = ordering.MAX_WINDOW_GROUP_ROWS,
+                              **order_kwargs) -> DataFrame:
     """Running count, spend and largest amount of each account's purchases in time order.
 
-    Ordered per account with the bucketed order, so an account with a large
-    share of all purchases still spreads over many tasks.
+    A window per account when the largest account is small enough (checked),
+    else the bucketed order, which spreads a huge account over many tasks.
     """
     rows = purchases(spark, base, ["account_id", "txn_ts"])
-    out = ordering.grouped_running(
-        rows, ["account_id"], _ACCOUNT_ORDER,
-        {"running_count": ("amount", "count"), "running_spend": ("amount", "sum"),
-         "running_max": ("amount", "max")},
-        **order_kwargs,
-    )
+    if ordering.fits_one_task(rows, ["account_id"], max_group_rows):
+        out = windows.cumulative(
+            rows,
+            {"running_count": F.count(F.lit(1)), "running_spend": F.sum("amount"),
+             "running_max": F.max("amount")},
+            _ACCOUNT_ORDER, ["account_id"],
+        )
+    else:
+        out = ordering.grouped_running(
+            rows, ["account_id"], _ACCOUNT_ORDER,
+            {"running_count": ("amount", "count"), "running_spend": ("amount", "sum"),
+             "running_max": ("amount", "max")},
+            **order_kwargs,
+        )
     return out.select("txn_id", "account_id", "txn_ts", "amount", "running_count",
                       "running_spend", "running_max")
 
 
-def rolling_5_purchase_mean(spark: SparkSession, base: str, **order_kwargs) -> DataFrame:
+def rolling_5_purchase_mean(spark: SparkSession, base: str,
+                            max_group_rows: int = ordering.MAX_WINDOW_GROUP_ROWS,
+                            **order_kwargs) -> DataFrame:
     """Mean and maximum of each account's last five purchases; NULL before the fifth.
 
-    Ordered per account with the bucketed order, so an account with a large
-    share of all purchases still spreads over many tasks.
+    A window per account when the largest account is small enough (checked),
+    else the bucketed order, which spreads a huge account over many tasks.
     """
     rows = purchases(spark, base, ["account_id", "txn_ts"])
-    out = ordering.grouped_rolling_rows(rows, ["account_id"], _ACCOUNT_ORDER, "amount", 5,
-                                        mean="mean_5", maximum="max_5", **order_kwargs)
+    if ordering.fits_one_task(rows, ["account_id"], max_group_rows):
+        out = windows.rolling_rows(
+            rows, {"mean_5": F.avg("amount"), "max_5": F.max("amount")}, 5, _ACCOUNT_ORDER, ["account_id"])
+    else:
+        out = ordering.grouped_rolling_rows(rows, ["account_id"], _ACCOUNT_ORDER, "amount", 5,
+                                            mean="mean_5", maximum="max_5", **order_kwargs)
     return out.select("txn_id", "account_id", "mean_5", "max_5")
 
 
-def rolling_7day_spend(spark: SparkSession, base: str, **order_kwargs) -> DataFrame:
+def rolling_7day_spend(spark: SparkSession, base: str,
+                       max_group_rows: int = ordering.MAX_WINDOW_GROUP_ROWS,
+                       **order_kwargs) -> DataFrame:
     """Purchase count, spend and mean of the account over (t - 7 days, t] for each purchase.
 
-    Computed as the difference of two running totals per account over the
-    bucketed order, so an account with a large share of all purchases still
-    spreads over many tasks; spend is summed exactly in kopecks.
+    A time-range window per account when the largest account is small
+    enough (checked). Otherwise the difference of two running totals over
+    the bucketed order, which spreads a huge account over many tasks and
+    sums spend exactly in kopecks.
     """
     rows = purchases(spark, base, ["account_id", "txn_ts"])
-    out = ordering.grouped_rolling_time(rows, ["account_id"], "txn_ts", "txn_id", "amount",
-                                        7 * 86400, count="n_7d", total="spend_7d", **order_kwargs)
+    if ordering.fits_one_task(rows, ["account_id"], max_group_rows):
+        out = windows.rolling_time(
+            rows, {"n_7d": F.count(F.lit(1)), "spend_7d": F.sum("amount")}, "txn_ts", 7, ["account_id"])
+    else:
+        out = ordering.grouped_rolling_time(rows, ["account_id"], "txn_ts", "txn_id", "amount",
+                                            7 * 86400, count="n_7d", total="spend_7d", **order_kwargs)
     return out.select("txn_id", "account_id", "txn_ts", "n_7d", "spend_7d",
                       (F.col("spend_7d") / F.col("n_7d")).alias("mean_7d"))
 

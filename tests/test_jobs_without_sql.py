@@ -290,5 +290,5 @@ def test_per_account_order_with_many_buckets(spark, sf001, name):
     from tablelens.plans.oracles import ORACLE_SQL
 
     expected = duck_for(sf001).execute(ORACLE_SQL[name]).df()
-    got = getattr(cards, name)(spark, sf001, rows_per_bucket=1500).toPandas()
+    got = getattr(cards, name)(spark, sf001, max_group_rows=0, rows_per_bucket=1500).toPandas()
     assert_same_rows(got, expected, key=["txn_id"])
