@@ -127,24 +127,20 @@ def describe_categorical(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def value_counts(df: DataFrame, col: str, dropna: bool = False, normalize: bool = True) -> DataFrame:
     """Count, and share of all rows, of each value of ``col`` as stored.
 
-    A missing value is its own row unless ``dropna``. The total comes from
-    a window over the (small) table of counts.
+    A missing value is its own row unless ``dropna``. The total is a
+    one-row aggregate of the counts, broadcast to them, so a column with
+    many distinct values never meets in one task.
     """
+    from tablelens.operators.charts import attach_row
+
     base = df.where(F.col(col).isNotNull()) if dropna else df
     counts = base.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
     if normalize:
-        counts = counts.withColumn(
-            "share", F.col("n") / F.sum("n").over(_whole())
-        )
+        total = counts.agg(F.sum("n").alias("__total"))
+        counts = attach_row(counts, total).withColumn("share", F.col("n") / F.col("__total")).drop("__total")
     return counts
 
 
-def _whole():
-    from pyspark.sql import Window
-
-    return Window.partitionBy()
-
-
 def nunique(df: DataFrame, col: str, by: Sequence[str] = (), exact: bool = True,
             rsd: float = 0.01, name: str = "n_unique") -> DataFrame:
     """Distinct non-NULL values of ``col`` per group, exact or by HyperLogLog++."""
