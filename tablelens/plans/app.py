@@ -50,3 +50,48 @@ def daily_active_app_accounts(spark: SparkSession, base: str) -> DataFrame:
     ev = _dated(spark, base).withColumn("os", F.coalesce(F.col("os"), F.lit("unknown")))
     return ev.groupBy("day", "os").agg(F.count(F.lit(1)).alias("n_events"),
                                        F.count_distinct("account_id").alias("n_accounts"))
+
+
+# ---------------------------------------------------------------------------
+# SQL statements of the results (DuckDB dialect, views named like the tables).
+
+APP_EVENTS_SQL = """
+WITH v AS (SELECT msg_id, received_at, payload FROM app_events
+           WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'),
+t AS (SELECT msg_id, received_at, payload,
+             json_type(payload, '$.event_id') AS eid_type, json_type(payload, '$.ts') AS ts_type,
+             json_type(payload, '$.duration_ms') AS dur_type, json_type(payload, '$.account_id') AS acc_type
+      FROM v),
+e AS (SELECT CAST(payload->>'$.event_id' AS BIGINT) AS event_id,
+             CASE WHEN acc_type IN ('UBIGINT', 'BIGINT') THEN CAST(payload->>'$.account_id' AS BIGINT) END AS account_id,
+             CASE WHEN ts_type IN ('UBIGINT', 'BIGINT') THEN make_timestamp(CAST(payload->>'$.ts' AS BIGINT) * 1000)
+                  WHEN ts_type = 'VARCHAR' THEN try_strptime(payload->>'$.ts',
+                       ['%Y-%m-%dT%H:%M:%S.%fZ', '%Y-%m-%dT%H:%M:%SZ', '%d.%m.%Y %H:%M:%S']) END AS event_ts,
+             payload->>'$.event' AS event, payload->>'$.screen' AS screen,
+             CASE WHEN dur_type IN ('UBIGINT', 'BIGINT') THEN CAST(payload->>'$.duration_ms' AS BIGINT) END AS duration_ms,
+             payload->>'$.props.os' AS os, payload->>'$.props.app_version' AS app_version,
+             received_at, msg_id
+      FROM t WHERE eid_type IN ('UBIGINT', 'BIGINT'))
+SELECT * FROM e QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY msg_id) = 1
+"""
+
+INGEST_APP_EVENTS_JSON_SQL = APP_EVENTS_SQL
+
+APP_TRANSFER_FUNNEL_DAILY_SQL = f"""
+WITH e AS ({APP_EVENTS_SQL}),
+d AS (SELECT CAST(event_ts AS DATE) AS day, event, account_id FROM e WHERE event_ts IS NOT NULL),
+b AS (SELECT min(day) AS lo, max(day) AS hi FROM d),
+g AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM b),
+c AS (SELECT day, count_if(event = 'transfer_start') AS n_start, count_if(event = 'transfer_done') AS n_done,
+             count(DISTINCT account_id) AS n_accounts FROM d GROUP BY day)
+SELECT g.day, coalesce(n_start, 0) AS n_start, coalesce(n_done, 0) AS n_done, coalesce(n_accounts, 0) AS n_accounts,
+       CASE WHEN coalesce(n_start, 0) > 0 THEN n_done / n_start END AS conversion
+FROM g LEFT JOIN c ON g.day = c.day
+"""
+
+DAILY_ACTIVE_APP_ACCOUNTS_SQL = f"""
+WITH e AS ({APP_EVENTS_SQL})
+SELECT CAST(event_ts AS DATE) AS day, coalesce(os, 'unknown') AS os, count(*) AS n_events,
+       count(DISTINCT account_id) AS n_accounts
+FROM e WHERE event_ts IS NOT NULL GROUP BY ALL
+"""

@@ -8,7 +8,7 @@ with two independent engines.
 
 from __future__ import annotations
 
-from tablelens.plans import accounts, balances, cards, loans, merchants, retail, statements
+from tablelens.plans import accounts, app, balances, cards, loans, merchants, retail, statements
 
 ORACLE_SQL: dict[str, str] = {
     # card transactions
@@ -89,6 +89,10 @@ ORACLE_SQL: dict[str, str] = {
     "flag_repeated_statement_lines": statements.FLAG_REPEATED_STATEMENT_LINES_SQL,
     "statement_monthly_totals": statements.STATEMENT_MONTHLY_TOTALS_SQL,
     "combined_account_ledger": statements.COMBINED_ACCOUNT_LEDGER_SQL,
+    # app events
+    "ingest_app_events_json": app.INGEST_APP_EVENTS_JSON_SQL,
+    "app_transfer_funnel_daily": app.APP_TRANSFER_FUNNEL_DAILY_SQL,
+    "daily_active_app_accounts": app.DAILY_ACTIVE_APP_ACCOUNTS_SQL,
     # orders
     "segment_monthly_revenue": retail.SEGMENT_MONTHLY_REVENUE_SQL,
 }
