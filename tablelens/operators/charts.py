@@ -29,12 +29,11 @@ _SQRT_2PI = math.sqrt(2.0 * math.pi)
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row frame (ungrouped statistics) to every row.
 
-    The one-row side is broadcast and matched on a constant key.
+    The row is a scalar subquery: computed once, then used as a value in the
+    projection, with no join. An empty frame gives NULL columns.
     """
-    key = "__one"
-    return df.withColumn(key, F.lit(1)).join(
-        F.broadcast(one_row.withColumn(key, F.lit(1))), key
-    ).drop(key)
+    s = one_row.select(F.struct(*[F.col(f"`{c}`") for c in one_row.columns]).alias("__s")).scalar()
+    return df.select("*", *[s.getField(c).alias(c) for c in one_row.columns])
 
 
 def _clean(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
