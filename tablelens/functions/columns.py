@@ -144,7 +144,7 @@ def parse_decimal_text(c: ColumnOrName) -> Column:
     else ('n/a', '', '≈62 тыс.') gives NULL instead of an error.
     """
     cleaned = F.regexp_replace(
-        F.regexp_replace(_col(c), "[ \u00a0\u202f]", ""), ",", "."
+        F.regexp_replace(_col(c), "[ \u00a0]", ""), ",", "."
     )
     return F.when(
         cleaned.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"),

@@ -196,9 +196,9 @@ def branch_spend_hierarchy(spark: SparkSession, base: str) -> DataFrame:
 
 _A = f"a AS ({UNIQUE_ACCOUNTS_SQL})"
 _INCOME_SQL = (
-    "CASE WHEN regexp_full_match(replace(replace(replace(replace(income_text, ' ', ''), chr(160), ''), "
-    "chr(8239), ''), ',', '.'), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
-    "THEN CAST(replace(replace(replace(replace(income_text, ' ', ''), chr(160), ''), chr(8239), ''), ',', '.') AS DOUBLE) END"
+    "CASE WHEN regexp_full_match(replace(replace(replace(income_text, ' ', ''), chr(160), ''), "
+    "',', '.'), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+    "THEN CAST(replace(replace(replace(income_text, ' ', ''), chr(160), ''), ',', '.') AS DOUBLE) END"
 )
 
 PARSE_INCOME_TEXT_SQL = f"WITH {_A} SELECT account_id, income_text, {_INCOME_SQL} AS income FROM a"

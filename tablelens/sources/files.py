@@ -121,7 +121,9 @@ def read_csv(
     if decimal != ".":
         df = df.select(
             *[
-                (F.regexp_replace(F.regexp_replace(F.col(f.name), "[ \u00a0\u202f]", ""), decimal, ".")).try_cast(f.dataType.simpleString()).alias(f.name)
+                F.regexp_replace(F.regexp_replace(F.col(f.name), "[ \u00a0\u202f]", ""), decimal, ".")
+                .try_cast(f.dataType.simpleString())
+                .alias(f.name)
                 if f.name in numeric
                 else F.col(f.name)
                 for f in schema.fields
