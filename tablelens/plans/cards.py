@@ -468,6 +468,42 @@ def busy_merchant_purchases(spark: SparkSession, base: str, min_purchases: int =
                       F.col("merchant_txns").cast("long"))
 
 
+def merchant_mcc_mismatch(spark: SparkSession, base: str) -> DataFrame:
+    """Per merchant: transactions whose MCC differs from the merchant's registered MCC.
+
+    Over transactions (one per txn_id) of known merchants where both codes
+    are present: n_txns, n_mismatch and their ratio. The merchant directory
+    has a fixed size and is broadcast; the counts are partial aggregates, so
+    a merchant with a tenth of all transactions costs no more than others.
+    """
+    txns = unique_txns(spark, base, ["merchant_id", "mcc"]).where(
+        F.col("merchant_id").isNotNull() & F.col("mcc").isNotNull())
+    merchants = read_table(spark, base, "merchants").select(
+        "merchant_id", F.col("mcc").alias("merchant_mcc")).where(F.col("merchant_mcc").isNotNull())
+    joined = txns.join(F.broadcast(merchants), "merchant_id")
+    out = joined.groupBy("merchant_id", "merchant_mcc").agg(
+        F.count(F.lit(1)).alias("n_txns"),
+        F.count_if(F.col("mcc") != F.col("merchant_mcc")).alias("n_mismatch"),
+    )
+    return out.withColumn("mismatch_share", F.col("n_mismatch") / F.col("n_txns"))
+
+
+def late_booking_share_by_month(spark: SparkSession, base: str, hours: float = 72.0) -> DataFrame:
+    """Per month of use and channel: transactions booked more than ``hours`` after use, and their share.
+
+    Over transactions (one per txn_id) with a booking time; channel
+    stripped and lower-cased; month is the first day of the month of txn_ts.
+    """
+    txns = unique_txns(spark, base, ["channel", "txn_ts", "posted_at"]).where(
+        F.col("posted_at").isNotNull())
+    late = elapsed_seconds("posted_at", "txn_ts") > F.lit(hours * 3600.0)
+    out = txns.groupBy(
+        F.trunc(F.col("txn_ts").cast("date"), "month").alias("month"),
+        lower_code("channel").alias("channel"),
+    ).agg(F.count(F.lit(1)).alias("n_txns"), F.count_if(late).alias("n_late"))
+    return out.withColumn("late_share", F.col("n_late") / F.col("n_txns"))
+
+
 def amount_stats_by_mcc(spark: SparkSession, base: str) -> DataFrame:
     """Size, count, total, mean, min, max, std, var, median and mode of approved amounts per MCC."""
     from tablelens.operators.quantiles import exact_quantiles, mode_by
@@ -819,3 +855,20 @@ SELECT r.mcc, count(*) AS size, count(amount) AS n, coalesce(sum(amount), 0) AS
        quantile_cont(amount, 0.5) AS median, any_value(md.mode) AS mode
 FROM r LEFT JOIN md ON r.mcc = md.mcc GROUP BY r.mcc
 """
+
+MERCHANT_MCC_MISMATCH_SQL = f"""
+WITH {_T}
+SELECT t.merchant_id, m.mcc AS merchant_mcc, count(*) AS n_txns, count_if(t.mcc <> m.mcc) AS n_mismatch,
+       count_if(t.mcc <> m.mcc) / count(*) AS mismatch_share
+FROM t JOIN merchants m ON t.merchant_id = m.merchant_id
+WHERE t.mcc IS NOT NULL AND m.mcc IS NOT NULL
+GROUP BY t.merchant_id, m.mcc
+"""
+
+LATE_BOOKING_SHARE_BY_MONTH_SQL = f"""
+WITH {_T}
+SELECT CAST(date_trunc('month', txn_ts) AS DATE) AS month, lower(trim(channel)) AS channel, count(*) AS n_txns,
+       count_if(epoch_us(posted_at) - epoch_us(txn_ts) > 72 * 3600e6) AS n_late,
+       count_if(epoch_us(posted_at) - epoch_us(txn_ts) > 72 * 3600e6) / count(*) AS late_share
+FROM t WHERE posted_at IS NOT NULL GROUP BY ALL
+"""

@@ -47,6 +47,8 @@ ORACLE_SQL: dict[str, str] = {
     "largest_purchase_per_account": cards.LARGEST_PURCHASE_PER_ACCOUNT_SQL,
     "busy_merchant_purchases": cards.BUSY_MERCHANT_PURCHASES_SQL,
     "amount_stats_by_mcc": cards.AMOUNT_STATS_BY_MCC_SQL,
+    "merchant_mcc_mismatch": cards.MERCHANT_MCC_MISMATCH_SQL,
+    "late_booking_share_by_month": cards.LATE_BOOKING_SHARE_BY_MONTH_SQL,
     # merchants
     "amount_box_by_category": merchants.AMOUNT_BOX_BY_CATEGORY_SQL,
     "merchant_category_report": merchants.MERCHANT_CATEGORY_REPORT_SQL,

@@ -58,6 +58,8 @@ JOBS = {
     "largest_purchase_per_account": cards.largest_purchase_per_account,
     "busy_merchant_purchases": cards.busy_merchant_purchases,
     "amount_stats_by_mcc": cards.amount_stats_by_mcc,
+    "merchant_mcc_mismatch": cards.merchant_mcc_mismatch,
+    "late_booking_share_by_month": cards.late_booking_share_by_month,
     "amount_box_by_category": merchants.amount_box_by_category,
     "merchant_category_report": merchants.merchant_category_report,
     "merchant_rank_in_category": merchants.merchant_rank_in_category,
