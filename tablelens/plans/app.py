@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelens.functions.columns import elapsed_seconds
 from tablelens.operators import aggregate as agg
+from tablelens.operators import ordering, windows
 from tablelens.sources.app_events import parse_app_events
 from tablelens.sources.files import read_table, scratch_dir, write_table
 
@@ -45,6 +47,44 @@ def app_transfer_funnel_daily(spark: SparkSession, base: str) -> DataFrame:
                       conv.alias("conversion"))
 
 
+def app_session_lengths(spark: SparkSession, base: str, gap_minutes: float = 30.0,
+                        max_group_rows: int = ordering.MAX_WINDOW_GROUP_ROWS,
+                        **order_kwargs) -> DataFrame:
+    """App sessions per account and day: count, events and mean length in seconds.
+
+    Events with a time, in (event_ts, event_id) order per account; a session
+    starts at an account's first event or after more than ``gap_minutes``
+    without events, and belongs to the day it starts. Its length is the time
+    from its first to its last event. The previous event and the running
+    session number use a window per account when the largest account is
+    small enough (checked), else the bucketed order.
+    """
+    ev = app_events(spark, base).where(F.col("event_ts").isNotNull()).select(
+        "account_id", "event_id", "event_ts")
+    order = ["event_ts", "event_id"]
+    small = ordering.fits_one_task(ev, ["account_id"], max_group_rows)
+    if small:
+        prev = windows.shift(ev, {"__prev": "event_ts"}, order, ["account_id"])
+    else:
+        prev = ordering.grouped_running(ev, ["account_id"], order, {}, previous={"__prev": "event_ts"},
+                                        **order_kwargs)
+    gap = elapsed_seconds("event_ts", "__prev")
+    flagged = prev.withColumn("__new", F.when(
+        F.col("__prev").isNull() | (gap > F.lit(gap_minutes * 60.0)), F.lit(1)).otherwise(F.lit(0)))
+    if small:
+        numbered = windows.cumulative(flagged, {"__session": F.sum("__new")}, order, ["account_id"])
+    else:
+        numbered = ordering.grouped_running(flagged, ["account_id"], order,
+                                            {"__session": ("__new", "sum")}, **order_kwargs)
+    sessions = numbered.groupBy("account_id", "__session").agg(
+        F.min("event_ts").alias("__start"), F.max("event_ts").alias("__end"),
+        F.count(F.lit(1)).alias("__n"))
+    length = elapsed_seconds("__end", "__start")
+    return sessions.groupBy("account_id", F.to_date("__start").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_sessions"), F.sum("__n").alias("n_events"),
+        F.avg(length).alias("mean_session_s"))
+
+
 def daily_active_app_accounts(spark: SparkSession, base: str) -> DataFrame:
     """Events and distinct active accounts per day and operating system."""
     ev = _dated(spark, base).withColumn("os", F.coalesce(F.col("os"), F.lit("unknown")))
@@ -95,3 +135,18 @@ SELECT CAST(event_ts AS DATE) AS day, coalesce(os, 'unknown') AS os, count(*) AS
        count(DISTINCT account_id) AS n_accounts
 FROM e WHERE event_ts IS NOT NULL GROUP BY ALL
 """
+
+APP_SESSION_LENGTHS_SQL = f"""
+WITH e AS ({APP_EVENTS_SQL}),
+p AS (SELECT account_id, event_id, event_ts,
+             lag(event_ts) OVER (PARTITION BY account_id ORDER BY event_ts, event_id) AS prev
+      FROM e WHERE event_ts IS NOT NULL),
+f AS (SELECT *, CASE WHEN prev IS NULL OR epoch_us(event_ts) - epoch_us(prev) > 1800e6 THEN 1 ELSE 0 END AS new
+      FROM p),
+n AS (SELECT *, sum(new) OVER (PARTITION BY account_id ORDER BY event_ts, event_id
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM f),
+s AS (SELECT account_id, session, min(event_ts) AS a, max(event_ts) AS b, count(*) AS k FROM n GROUP BY ALL)
+SELECT account_id, CAST(a AS DATE) AS day, count(*) AS n_sessions, sum(k)::BIGINT AS n_events,
+       avg((epoch_us(b) - epoch_us(a)) / 1e6) AS mean_session_s
+FROM s GROUP BY ALL
+"""

@@ -95,6 +95,7 @@ ORACLE_SQL: dict[str, str] = {
     "ingest_app_events_json": app.INGEST_APP_EVENTS_JSON_SQL,
     "app_transfer_funnel_daily": app.APP_TRANSFER_FUNNEL_DAILY_SQL,
     "daily_active_app_accounts": app.DAILY_ACTIVE_APP_ACCOUNTS_SQL,
+    "app_session_lengths": app.APP_SESSION_LENGTHS_SQL,
     # orders
     "segment_monthly_revenue": retail.SEGMENT_MONTHLY_REVENUE_SQL,
 }

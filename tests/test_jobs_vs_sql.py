@@ -101,6 +101,7 @@ JOBS = {
     "ingest_app_events_json": app.ingest_app_events_json,
     "app_transfer_funnel_daily": app.app_transfer_funnel_daily,
     "daily_active_app_accounts": app.daily_active_app_accounts,
+    "app_session_lengths": app.app_session_lengths,
 }
 
 # Key columns that identify a row of each result, for stable sorting.

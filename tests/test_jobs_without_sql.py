@@ -292,3 +292,11 @@ def test_per_account_order_with_many_buckets(spark, sf001, name):
     expected = duck_for(sf001).execute(ORACLE_SQL[name]).df()
     got = getattr(cards, name)(spark, sf001, max_group_rows=0, rows_per_bucket=1500).toPandas()
     assert_same_rows(got, expected, key=["txn_id"])
+
+
+def test_app_sessions_with_many_buckets(spark, sf001):
+    from tablelens.plans.oracles import ORACLE_SQL
+
+    expected = duck_for(sf001).execute(ORACLE_SQL["app_session_lengths"]).df()
+    got = app.app_session_lengths(spark, sf001, max_group_rows=0, rows_per_bucket=300).toPandas()
+    assert_same_rows(got, expected, key=["account_id", "day"])
