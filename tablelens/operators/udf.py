@@ -51,10 +51,9 @@ def apply(
 
     udf = F.pandas_udf(run, returnType=return_type)
     out: Column = udf(*[F.col(c) for c in cols])
-    if (isinstance(return_type, str) and return_type in ("double", "float")) or (
-        not isinstance(return_type, str) and return_type.typeName() in ("double", "float")
-    ):
-        out = F.nanvl(out, F.lit(None).cast("double"))
+    type_name = return_type if isinstance(return_type, str) else return_type.typeName()
+    if type_name in ("double", "float"):
+        out = F.nanvl(out, F.lit(None).cast(type_name))
     return df.withColumn(name, out)
 
 

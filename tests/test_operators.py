@@ -455,3 +455,23 @@ def test_grouped_rolling_time_ties_and_hot_group(spark, rows_per_bucket):
         same = pdf[(pdf["g"] == r["g"]) & (pdf["t"] > r["t"] - dt.timedelta(days=3)) & (pdf["t"] <= r["t"])]
         assert got.loc[i, "n"] == len(same)
         assert got.loc[i, "total"] == pytest.approx(same["v"].sum())
+
+
+def test_apply_turns_nan_into_null(spark):
+    from tablelens.operators import udf
+
+    df = spark.createDataFrame([(1.0,), (0.0,), (None,)], "v double")
+    out = udf.apply(df, lambda s: 1.0 / s.where(s != 0), ["v"], "double", "inv")
+    assert [r["inv"] for r in out.orderBy(F.col("v").asc_nulls_last()).collect()] == [None, 1.0, None]
+
+
+def test_apply_groups_many_rows_per_group(spark):
+    from tablelens.operators import udf
+
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 5.0)], "g string, v double")
+
+    def spread(p: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"g": p["g"].iloc[0], "d": p["v"] - p["v"].mean()})
+
+    out = udf.apply_groups(df, ["g"], spread, "g string, d double").collect()
+    assert sorted((r["g"], r["d"]) for r in out) == [("a", -1.0), ("a", 1.0), ("b", 0.0)]
