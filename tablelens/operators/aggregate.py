@@ -142,15 +142,20 @@ def pivot_table(
     margins: bool = False,
     margins_name: str = "All",
     total_name: str = "all",
+    agg: str = "sum",
 ) -> DataFrame:
-    """Sum of ``values`` by ``index`` (rows) and ``columns`` (one column per level).
+    """``agg`` (sum, mean, count, min, max) of ``values`` by ``index`` (rows) and ``columns`` levels.
 
     Levels are given, not discovered, so the output schema is fixed and no
-    extra job runs. With ``margins`` a ``total_name`` column holds each row's
-    total and a ``margins_name`` row holds column totals, recomputed from the rows.
+    extra job runs. With ``margins`` (sums only) a ``total_name`` column
+    holds each row's total and a ``margins_name`` row holds column totals,
+    recomputed from the rows.
     """
     levels = list(levels)
-    wide = df.groupBy(index).pivot(columns, levels).agg(F.sum(values))
+    fns = {"sum": F.sum, "mean": F.avg, "count": F.count, "min": F.min, "max": F.max}
+    if margins and agg != "sum":
+        raise ValueError("margins are defined for sums only")
+    wide = df.groupBy(index).pivot(columns, levels).agg(fns[agg](values))
     wide = wide.select(
         F.col(index).cast("string").alias(index),
         *[F.coalesce(F.col(f"`{lv}`"), F.lit(fill_value)).alias(lv) for lv in levels],
@@ -189,9 +194,14 @@ def melt(df: DataFrame, id_vars: Sequence[str], value_vars: Sequence[str],
     return df.unpivot(list(id_vars), list(value_vars), var_name, value_name)
 
 
-def get_dummies(c: Column, levels: Sequence[str], prefix: str) -> list[Column]:
-    """A 0/1 int column per level; a missing or other value is 0 everywhere."""
-    return [c.eqNullSafe(F.lit(lv)).cast("int").alias(f"{prefix}{lv}") for lv in levels]
+def get_dummies(c: Column, levels: Sequence[str], prefix: str, drop_first: bool = False) -> list[Column]:
+    """A 0/1 int column per level; a missing or other value is 0 everywhere.
+
+    ``drop_first`` leaves out the first level (all zeros then mean that level
+    or an unlisted value).
+    """
+    kept = list(levels)[1:] if drop_first else list(levels)
+    return [c.eqNullSafe(F.lit(lv)).cast("int").alias(f"{prefix}{lv}") for lv in kept]
 
 
 def period_start(ts: Column, freq: str) -> Column:

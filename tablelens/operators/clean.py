@@ -229,10 +229,16 @@ def qcut(df: DataFrame, col: str, q: int = 10, bin_name: str = "bin") -> DataFra
     )
 
 
-def recode(c: Column, mapping: Mapping, default=None) -> Column:
-    """Look ``c`` up in ``mapping``; unmatched and NULL values give ``default``."""
+def recode(c: Column, mapping: Mapping, default=None, keep_unmatched: bool = False) -> Column:
+    """Look ``c`` up in ``mapping``.
+
+    Unmatched and NULL values give ``default``, or with ``keep_unmatched``
+    their own value.
+    """
     m = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
     found = F.try_element_at(m, c)
+    if keep_unmatched:
+        return F.coalesce(found, c)
     return found if default is None else F.coalesce(found, F.lit(default))
 
 

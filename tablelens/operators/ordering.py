@@ -520,8 +520,15 @@ def top_k(
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= F.lit(k))
 
 
-def concat(frames: Sequence[DataFrame]) -> DataFrame:
-    """Append frames by column name, keeping duplicates; a missing column is NULL."""
+def concat(frames: Sequence[DataFrame], join: str = "outer") -> DataFrame:
+    """Append frames by column name, keeping duplicates.
+
+    ``join='outer'`` keeps every column (NULL where a frame lacks it);
+    ``join='inner'`` keeps only the columns all frames share.
+    """
+    if join == "inner":
+        common = [c for c in frames[0].columns if all(c in f.columns for f in frames[1:])]
+        frames = [f.select(*common) for f in frames]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)

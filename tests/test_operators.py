@@ -475,3 +475,17 @@ def test_apply_groups_many_rows_per_group(spark):
 
     out = udf.apply_groups(df, ["g"], spread, "g string, d double").collect()
     assert sorted((r["g"], r["d"]) for r in out) == [("a", -1.0), ("a", 1.0), ("b", 0.0)]
+
+
+def test_recode_pivot_agg_dummies_concat(spark, edge):
+    out = edge.select("id", clean.recode(F.col("grp"), {"a": "A"}, keep_unmatched=True).alias("r"))
+    assert by_id(out, "r") == ["A", "A", "A", "A", "b", "b", None, "c"]
+    means = {r["grp"]: r for r in aggregate.pivot_table(edge.where("grp is not null"), "grp", "s", "x",
+                                                        ["x-12"], agg="mean", fill_value=None).collect()}
+    assert means["a"]["x-12"] == 2.0 and means["b"]["x-12"] is None
+    d = edge.select("id", *aggregate.get_dummies(F.col("grp"), ["a", "b"], "g_", drop_first=True))
+    assert d.columns == ["id", "g_b"]
+    left = edge.select("id", "grp")
+    right = edge.select("id", "x").withColumn("extra", F.lit(1))
+    assert ordering.concat([left, right], join="inner").columns == ["id"]
+    assert ordering.concat([left, right]).count() == 16
