@@ -83,11 +83,22 @@ def orphan_txns(spark: SparkSession, base: str) -> DataFrame:
 
 
 def txn_account_match(spark: SparkSession, base: str) -> DataFrame:
-    """Full outer match of transactions to accounts with the row's origin."""
+    """Full outer match of transactions to accounts with the row's origin.
+
+    Planned as transactions LEFT JOIN accounts, plus accounts whose key is
+    not among the transactions' distinct keys. Adaptive execution can split
+    a skewed left join (an account with a large share of all transactions)
+    but not a skewed full outer join.
+    """
     txns = unique_txns(spark, base, ["account_id"])
     acc = unique_accounts(spark, base, ["segment"])
-    out = joins.merge(txns, acc, on=["account_id"], how="outer", indicator="origin")
-    return out.select("txn_id", "account_id", "segment", "origin")
+    marked = acc.withColumn("__known", F.lit(True))
+    left = txns.join(marked, "account_id", "left").select(
+        "txn_id", "account_id", "segment",
+        F.when(F.col("__known"), F.lit("both")).otherwise(F.lit("left_only")).alias("origin"))
+    only_accounts = joins.isin_table(acc, txns, ["account_id"], negate=True).select(
+        F.lit(None).cast("bigint").alias("txn_id"), "account_id", "segment", F.lit("right_only").alias("origin"))
+    return left.unionByName(only_accounts)
 
 
 def account_activity_summary(spark: SparkSession, base: str) -> DataFrame:
