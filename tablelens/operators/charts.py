@@ -135,30 +135,34 @@ def histogram(
     return out.select(*by, F.col("bin").cast("int").alias("bin"), "lo", "hi", count.alias("count"), "density")
 
 
-def histogram2d(df: DataFrame, x: str, y: str, bins: int = 20) -> DataFrame:
+def histogram2d(df: DataFrame, x: str, y: str, bins: int = 20, by: Sequence[str] = ()) -> DataFrame:
     """Counts on a ``bins`` by ``bins`` grid, every cell included: a scatter plot for large data.
 
-    Each axis has its own edges from its minimum and maximum.
+    Each axis has its own edges from its minimum and maximum over all rows,
+    shared by the ``by`` groups; every group present gets every cell.
     """
-    clean = _clean(df, [x, y])
+    by = list(by)
+    clean = _clean(df, [x, y], by)
     mm = _min_max(clean, [x, y])
     if mm[x] is None:
         return clean.sparkSession.createDataFrame(
-            [], "x_bin int, y_bin int, x_lo double, x_hi double, y_lo double, y_hi double, count bigint")
+            [], ", ".join([f"`{b}` string" for b in by] + [
+                "x_bin int", "y_bin int", "x_lo double", "x_hi double", "y_lo double", "y_hi double",
+                "count bigint"]))
     ex, ey = equal_width_edges(*mm[x], bins), equal_width_edges(*mm[y], bins)
     counts = clean.groupBy(
-        bin_of(F.col(x), ex).alias("x_bin"), bin_of(F.col(y), ey).alias("y_bin")
+        *by, bin_of(F.col(x), ex).alias("x_bin"), bin_of(F.col(y), ey).alias("y_bin")
     ).agg(F.count(F.lit(1)).alias("count"))
     seq = F.sequence(F.lit(0), F.lit(bins - 1))
-    grid = (
-        clean.sparkSession.range(1)
-        .select(F.explode(seq).alias("x_bin"))
-        .select("x_bin", F.explode(seq).alias("y_bin"))
-    )
-    out = grid.join(counts, ["x_bin", "y_bin"], "left")
+    groups = clean.select(*by).distinct() if by else clean.sparkSession.range(1).select()
+    grid = groups.select(*by, F.explode(seq).alias("x_bin")).select(*by, "x_bin", F.explode(seq).alias("y_bin"))
+    keys = [*by, "x_bin", "y_bin"]
+    out = grid.join(counts, on=[grid[k].eqNullSafe(counts[k]) for k in keys], how="left").select(
+        *[grid[k] for k in keys], counts["count"])
     xlo, xhi = _edge_cols(ex, F.col("x_bin"))
     ylo, yhi = _edge_cols(ey, F.col("y_bin"))
     return out.select(
+        *by,
         F.col("x_bin").cast("int").alias("x_bin"), F.col("y_bin").cast("int").alias("y_bin"),
         xlo.alias("x_lo"), xhi.alias("x_hi"), ylo.alias("y_lo"), yhi.alias("y_hi"),
         F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),

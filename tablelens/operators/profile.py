@@ -148,6 +148,13 @@ def nunique(df: DataFrame, col: str, by: Sequence[str] = (), exact: bool = True,
     return df.groupBy(*by).agg(agg.alias(name))
 
 
+def _long(df: DataFrame, cols: Sequence[str], dtype: str) -> DataFrame:
+    """``(column_name, value)`` rows for ``cols``, values cast to ``dtype``."""
+    entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast(dtype).alias("value"))
+               for c in cols]
+    return df.select(F.inline(F.array(*entries)))
+
+
 def profile_columns(
     df: DataFrame,
     numeric: Sequence[str],
@@ -158,6 +165,8 @@ def profile_columns(
 
     Numeric columns get mean, sample std, min, exact quartiles and max; text
     columns get their most frequent value (smallest on a tie) and its count.
+    The columns of each kind are unpivoted into one long table and
+    summarized by column name together, so the table is read once per kind.
     """
     cols = list(order or df.columns)
     aggs = [F.count(F.lit(1)).alias("__rows")]
@@ -177,26 +186,15 @@ def profile_columns(
         for i, c in enumerate(cols)
     ]
     head = df.agg(*aggs).select(F.inline(F.array(*entries)))
-    num_parts = []
-    for c in numeric:
-        d = describe(df.select(F.col(c).cast("double").alias(c)), c)
-        num_parts.append(
-            d.select(F.lit(c).alias("column_name"), "mean", "std", "min", "p25", "p50", "p75", "max")
-        )
-    txt_parts = [
-        mode_by(df, c, name="top", freq="freq").select(F.lit(c).alias("column_name"), "top", "freq")
-        for c in text
-    ]
     out = head
-    if num_parts:
-        nums = num_parts[0]
-        for p in num_parts[1:]:
-            nums = nums.unionByName(p)
+    if numeric:
+        # One long (column_name, value) table, summarized by column in one pass.
+        long = _long(df, numeric, "double")
+        nums = describe(long, "value", by=["column_name"]).select(
+            "column_name", "mean", "std", "min", "p25", "p50", "p75", "max")
         out = out.join(nums, "column_name", "left")
-    if txt_parts:
-        txts = txt_parts[0]
-        for p in txt_parts[1:]:
-            txts = txts.unionByName(p)
+    if text:
+        txts = mode_by(_long(df, text, "string"), "value", ["column_name"], name="top", freq="freq")
         out = out.join(txts, "column_name", "left")
     return out.withColumn(
         "missing_share", 1 - F.try_divide(F.col("non_null").cast("double"), F.col("n_rows"))

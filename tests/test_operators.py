@@ -489,3 +489,12 @@ def test_recode_pivot_agg_dummies_concat(spark, edge):
     right = edge.select("id", "x").withColumn("extra", F.lit(1))
     assert ordering.concat([left, right], join="inner").columns == ["id"]
     assert ordering.concat([left, right]).count() == 16
+
+
+def test_histogram2d_by_group(spark):
+    df = spark.createDataFrame([("a", 0.0, 0.0), ("a", 1.0, 1.0), ("b", 1.0, 0.0)], "g string, x double, y double")
+    out = charts.histogram2d(df, "x", "y", bins=2, by=["g"]).collect()
+    assert len(out) == 8
+    got = {(r["g"], r["x_bin"], r["y_bin"]): r["count"] for r in out}
+    assert got[("a", 0, 0)] == 1 and got[("a", 1, 1)] == 1 and got[("b", 1, 0)] == 1
+    assert sum(got.values()) == 3
