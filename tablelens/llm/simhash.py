@@ -1,8 +1,8 @@
 """Near-duplicate texts by SimHash fingerprints that differ in a few bits.
 
-Fingerprints are embedded as the bit counts of 32 two-bit segments. The
-Manhattan distance between two such count vectors never exceeds the number of
-differing bits. The segments form seven groups; counts that lie at most four
+Fingerprints are embedded as the bit counts of two-bit segments. The Manhattan
+distance between two such count vectors never exceeds the number of differing
+bits. The segments form seven groups; counts that lie at most four
 apart in total agree exactly on three whole groups at least, so the grid of all
 35 choices of three groups brings every close pair into a common cell. Pairs
 from a cell are then verified on the fingerprints themselves.
@@ -64,21 +64,28 @@ def simhash(text: Column | str, shingle_words: int = 4) -> Column:
 
 
 def _cells(prints: DataFrame) -> DataFrame:
-    """``prints`` once for each cell of the grid that its count vector lies in."""
+    """``print`` once for each cell of the grid that its bit counts lie in.
+
+    Segments are counted at two offsets; a group without a differing bit agrees
+    on all counts inside it.
+    """
+
+    def counts(low: Column) -> Column:
+        """The bit counts of two-bit segments, two bits for each."""
+        high, pairs = F.shiftrightunsigned(low, 1), F.lit(0x5555555555555555)
+        return low.bitwiseXOR(high).bitwiseAND(pairs).bitwiseOR(F.shiftleft(low.bitwiseAND(high).bitwiseAND(pairs), 1))
+
     masks, at = [], 0
     for size in _GROUP_SEGMENTS:
-        masks.append(((1 << 2 * size) - 1) << 2 * at)
-        at += size
+        masks.append(tuple(((1 << 2 * n) - 1) << at for n in (size, size - 1)))
+        at += 2 * size
     signed = lambda x: x - (1 << 64) if x >> 63 else x
-    low, high = F.col("print"), F.shiftrightunsigned("print", 1)
-    pairs = F.lit(0x5555555555555555)
-    one, two = low.bitwiseXOR(high).bitwiseAND(pairs), low.bitwiseAND(high).bitwiseAND(pairs)
-    counts = one.bitwiseOR(F.shiftleft(two, 1))  # two bits for each segment's count
-    chosen = [
-        F.struct(F.lit(k).alias("grid"), F.col("counts").bitwiseAND(F.lit(signed(sum(c)))).alias("cell"))
+    cells = [
+        F.xxhash64(F.lit(k), *[F.col(name).bitwiseAND(F.lit(signed(sum(m[i] for m in c)))) for i, name in enumerate(("even", "odd"))])
         for k, c in enumerate(combinations(masks, _CHOSEN))
     ]
-    return prints.withColumn("counts", counts).select(*prints.columns, F.inline(F.array(*chosen)))
+    counted = prints.select("print", counts(F.col("print")).alias("even"), counts(F.shiftrightunsigned("print", 1)).alias("odd"))
+    return counted.select("print", F.explode(F.array(*cells)).alias("cell"))
 
 
 def print_components(prints: DataFrame) -> DataFrame:
@@ -90,21 +97,22 @@ def print_components(prints: DataFrame) -> DataFrame:
     near = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= MAX_DISTANCE
     prints = prints.select("print")
     cells = _cells(prints)
-    pivots = cells.groupBy("grid", "cell").agg(F.min("print").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    starred = cells.join(pivots, ["grid", "cell"]).where((F.col("print") != F.col("pivot")) & near("print", "pivot"))
+    pivots = cells.groupBy("cell").agg(F.min("print").alias("pivot"), F.count("*").alias("n")).where("n > 1")
+    shared = saved(cells.join(pivots.drop("n"), "cell"))
+    starred = shared.where((F.col("print") != F.col("pivot")) & near("print", "pivot"))
     stars = connected_components(starred.select(F.col("print").alias("a"), F.col("pivot").alias("b")))
     stars = saved(stars.withColumnRenamed("node", "print"))
 
-    rooted = saved(prints.join(stars, "print", "left").withColumn("root", F.coalesce("root", "print")))
-    cells = _cells(rooted)
-    roots = cells.groupBy("grid", "cell", "root").agg(F.count("*").alias("n"))
-    mixed = roots.groupBy("grid", "cell").agg(F.max_by("root", F.struct("n", "root")).alias("most"), F.count("*").alias("roots"))
-    cells = cells.join(mixed.where("roots > 1"), ["grid", "cell"])
-    one = cells.where("root <> most").select("grid", "cell", F.col("print").alias("p"), F.col("root").alias("a"))
-    other = cells.select("grid", "cell", F.col("print").alias("q"), F.col("root").alias("b"))
-    links = one.join(other, ["grid", "cell"]).where((F.col("a") != F.col("b")) & near("p", "q")).select("a", "b")
+    rooted = saved(shared.join(stars, "print", "left").select("cell", "print", F.coalesce("root", "print").alias("root")))
+    roots = rooted.groupBy("cell", "root").agg(F.count("*").alias("n"))
+    mixed = roots.groupBy("cell").agg(F.max_by("root", F.struct("n", "root")).alias("most"), F.count("*").alias("roots"))
+    rooted = rooted.join(mixed.where("roots > 1"), "cell")
+    one = rooted.where("root <> most").select("cell", F.col("print").alias("p"), F.col("root").alias("a"))
+    other = rooted.select("cell", F.col("print").alias("q"), F.col("root").alias("b"))
+    links = one.join(other, "cell").where((F.col("a") != F.col("b")) & near("p", "q")).select("a", "b")
     joined = connected_components(links).select(F.col("node").alias("root"), F.col("root").alias("low"))
-    return saved(rooted.join(joined, "root", "left").select("print", F.coalesce("low", "root").alias("root")))
+    named = prints.join(stars, "print", "left").withColumn("root", F.coalesce("root", "print"))
+    return saved(named.join(joined, "root", "left").select("print", F.coalesce("low", "root").alias("root")))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
