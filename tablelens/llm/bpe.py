@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import heapq
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import duckdb
 import numpy as np
@@ -24,10 +24,12 @@ from pyspark.sql import DataFrame
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Longer pieces, in bytes, are merged with a heap: the query would need a turn for each of their merges.
 LONG_PIECE = 400
+TEXTS_AT_ONCE = 1_000
 #: Units that a worker remembers before it starts anew.
 REMEMBERED = 400_000
 
 _CONTRACT = """
+CREATE OR REPLACE TABLE coded AS
 WITH RECURSIVE step(piece, tokens, turn) AS (
   SELECT piece, list(token ORDER BY pos), 0 FROM rows GROUP BY piece
   UNION ALL
@@ -39,12 +41,12 @@ WITH RECURSIVE step(piece, tokens, turn) AS (
                        unnest(range(1, len(tokens))) AS pos FROM step) JOIN merges USING (pair)
           GROUP BY piece)) USING (piece)
 )
-SELECT piece, arg_max(tokens, turn) AS ids FROM step GROUP BY piece ORDER BY piece
+SELECT piece, arg_max(tokens, turn) AS ids FROM step GROUP BY piece
 """
 _DECODE = """
-SELECT unit, unhex(string_agg(bytes, '' ORDER BY pos)) AS text
-FROM (SELECT unit, unnest(ids) AS id, unnest(range(len(ids))) AS pos FROM coded) JOIN vocabulary USING (id)
-GROUP BY unit ORDER BY unit
+SELECT piece, any_value(ids) AS ids, unhex(string_agg(bytes, '' ORDER BY pos)) AS text
+FROM (SELECT piece, ids, unnest(ids) AS id, unnest(range(len(ids))) AS pos FROM coded) JOIN vocabulary USING (id)
+GROUP BY piece ORDER BY piece
 """
 
 
@@ -59,6 +61,7 @@ class Coder:
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
+        self.tokens = {rank: token for token, rank in ranks.items()}
         self.pieces = regex.compile(PIECES)
         self.loose_space = regex.compile(r" (?!\S)|\x00")
         self.unit_start = regex.compile(r"(?= \S)")
@@ -87,38 +90,37 @@ class Coder:
             return self.unit_start.split(text)
         return text.replace(" ", "\0 ").split("\0")
 
-    def code(self, texts: Iterable[str]) -> Iterator[tuple[bytes, bytes]]:
+    def code(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
         """For each text its ids, as little-endian unsigned 32-bit integers, and the bytes they decode to."""
-        split = [self.units(t) for t in texts]
         if len(self.ids) > REMEMBERED:
             self.ids.clear()
             self.text.clear()
-        self._learn(list(set().union(*split).difference(self.ids)))
-        for own in split:
+        new: set[str] = set()
+        for text in texts:
+            new.update(self.units(text))
+        self._learn(new.difference(self.ids))
+        for text in texts:
+            own = self.units(text)
             yield b"".join(map(self.ids.__getitem__, own)), b"".join(map(self.text.__getitem__, own))
 
-    def _learn(self, units: list[str]) -> None:
-        split = [self.pieces.findall(u) for u in units]
-        merged = self._merge({p for own in split for p in own if p not in self.ids})
-        known = {**{p: self.ids[p] for own in split for p in own if p in self.ids}, **merged}
-        coded = [b"".join(map(known.__getitem__, own)) for own in split]
-        self.ids.update(zip(units, coded, strict=True))
-        flat = np.frombuffer(b"".join(coded), "<u4").astype(np.int32)
-        ends = np.cumsum([0, *(len(c) // 4 for c in coded)])
-        self._table("coded", unit=np.arange(len(units)), ids=pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat))
-        found = self.db.sql(_DECODE).to_arrow_table()
-        self.text.update(dict.fromkeys(units, b""))
-        self.text.update(zip([units[k] for k in found["unit"].to_pylist()], found["text"].to_pylist(), strict=True))
-
-    def _merge(self, pieces: set[str]) -> dict[str, bytes]:
-        """The ids of each piece."""
-        out, short = {}, {}
+    def _learn(self, units: set[str]) -> None:
+        """Remember the ids and bytes of ``units``: a space and letters are one piece, others are split."""
+        whole = {u for u in units if (u[1:] if u[:1] == " " else u).isalpha()}
+        split = {u: self.pieces.findall(u) for u in units - whole}
+        self._merge(whole.union(*split.values()).difference(self.ids))
+        for unit, own in split.items():
+            self.ids[unit], self.text[unit] = (b"".join(map(known.__getitem__, own)) for known in (self.ids, self.text))
+
+    def _merge(self, pieces: set[str]) -> None:
+        """Remember the ids of each piece and the bytes they decode to."""
+        short = {}
         for piece in pieces:
             raw = piece.encode("utf-8", "surrogatepass")
             if (rank := self.ranks.get(raw)) is not None:
-                out[piece] = rank.to_bytes(4, "little")
+                self.ids[piece], self.text[piece] = rank.to_bytes(4, "little"), self.tokens[rank]
             elif len(raw) > LONG_PIECE:
-                out[piece] = np.array(merge_long(raw, self.ranks), "<u4").tobytes()
+                ids = merge_long(raw, self.ranks)
+                self.ids[piece], self.text[piece] = np.array(ids, "<u4").tobytes(), b"".join(map(self.tokens.__getitem__, ids))
             else:
                 short[piece] = raw
         if short:
@@ -127,11 +129,13 @@ class Coder:
             tokens = self.single[np.frombuffer(b"".join(short.values()), np.uint8)]
             pos = np.arange(len(tokens)) - np.repeat(ends - sizes, sizes)
             self._table("rows", piece=np.repeat(np.arange(len(short)), sizes), token=tokens, pos=pos)
-            ids = self.db.sql(_CONTRACT).to_arrow_table()["ids"].combine_chunks()
+            self.db.execute(_CONTRACT)
+            found = self.db.sql(_DECODE).to_arrow_table()
+            ids = found["ids"].combine_chunks()
             flat = ids.flatten().to_numpy().astype("<u4").tobytes()
             cuts = (4 * np.append(0, np.cumsum(ids.value_lengths().to_numpy()))).tolist()
-            out.update(zip(short, (flat[a:b] for a, b in zip(cuts, cuts[1:])), strict=True))
-        return out
+            self.ids.update(zip(short, (flat[a:b] for a, b in zip(cuts, cuts[1:])), strict=True))
+            self.text.update(zip(short, found["text"].to_pylist(), strict=True))
 
 
 def merge_long(raw: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -190,7 +194,8 @@ def encode_and_decode(docs: DataFrame, rank_file: str) -> DataFrame:
         coder = _coder(name, ranks.value)
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            ids, decoded = zip(*coder.code(texts), strict=True) if texts else ((), ())
+            coded = [pair for k in range(0, len(texts), TEXTS_AT_ONCE) for pair in coder.code(texts[k : k + TEXTS_AT_ONCE])]
+            ids, decoded = zip(*coded, strict=True) if coded else ((), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"]
             )
