@@ -14,15 +14,10 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tablelens.llm.storage import saved
 
-#: The commonest words of English, German, French and Spanish running text.
-ANCHORS = (
-    "the of and to in is that it was for on are with as be by at this from or an "
-    "der die und den von das mit sich des auf für ist im dem nicht ein eine als auch es "
-    "de la le et les des en un du une que est pour qui dans par sur pas plus au "
-    "el los las y del se por con una su para al lo como o si"
-).split()
-
-_COMMON = rf"(?:{'|'.join(dict.fromkeys(ANCHORS))})(?![\p{{L}}\p{{N}}])"
+#: Very common words of English, German, French and Spanish running text.
+ANCHORS = "the of and to in is that der die und den das mit de la le et les des el los que del y".split()
+
+_COMMON = rf"(?:{'|'.join(ANCHORS)})(?![\p{{L}}\p{{N}}])"
 _GAP = r"[^\p{L}\p{N}]++"
 _NEXT = rf"(?:{_GAP}{_COMMON})*+{_GAP}([\p{{L}}\p{{N}}]++)"
 _AFTER_ANCHOR = rf"(?<![\p{{L}}\p{{N}}]){_COMMON}(?={_NEXT}{_NEXT})"
@@ -42,9 +37,8 @@ def spots(text: Column) -> Column:
         first, second = (F.regexp_extract_all(lower, F.lit(pattern), F.lit(k)) for k in (1, 2))
         return F.array_distinct(F.zip_with(first, second, lambda a, b: F.hash(a, b)))
 
-    found = chains(_AFTER_ANCHOR)
-    anywhere = F.when(lower.rlike(_AFTER_ANY), chains(_AFTER_ANY)).otherwise(F.array(F.hash(lower)))
-    return F.when(lower.rlike(_AFTER_ANCHOR), found).otherwise(anywhere)
+    some = lambda found, other: F.transform(F.array(found), lambda f: F.when(F.size(f) > 0, f).otherwise(other))[0]
+    return some(chains(_AFTER_ANCHOR), some(chains(_AFTER_ANY), F.array(F.hash(lower))))
 
 
 def fingerprint(spots: Column) -> Column:
@@ -101,22 +95,22 @@ def edit_check(docs: DataFrame) -> DataFrame:
     """
     order = neighbours(docs)
     text = F.coalesce("text", F.lit(""))
-    own = docs.select("doc_id", text.alias("text")).join(order, "doc_id")
+    own = docs.select("doc_id", text.alias("text"), spots(F.col("text")).alias("spots")).join(order, "doc_id")
     given = own.select(
         F.col("previous_id").alias("doc_id"),
         F.substring("text", F.lit(1), F.floor(F.col("previous_chars") / 2).cast("int")).alias("start"),
-        spots(F.col("text")).alias("next_spots"),
+        F.col("spots").alias("next_spots"),
     )
     chars = F.length("text")
     replaced = F.least(F.floor(chars / 2).cast("int"), F.length("start"))
     kept = F.substring("text", F.lit(1), chars - F.floor(chars / 2).cast("int"))
     edited = F.concat(kept, F.substring("start", F.lit(1), replaced))
-    both = own.select("doc_id", "text").join(given, "doc_id").select("doc_id", "text", "next_spots", edited.alias("edited"))
+    both = own.select("doc_id", "text", "spots").join(given, "doc_id").withColumn("edited", edited)
     return both.select(
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),
         "edited",
-        spots(F.col("text")).alias("spots"),
+        "spots",
         spots(F.col("edited")).alias("edited_spots"),
         "next_spots",
     )
