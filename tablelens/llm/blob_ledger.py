@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tablelens.llm.storage import saved
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -112,7 +114,7 @@ def find_secrets(docs: DataFrame, ledger: DataFrame | None = None, rules: tuple[
     rows = scan(texts, ledger, rules)
     if ledger is not None:
         rows = rows.unionByName(ledger.select("blob", "kind", "version", "spans"))
-    found = findings_by_blob(rows, rules)
+    found = saved(findings_by_blob(rows, rules))
     nothing = F.array().cast(found.schema["found"].dataType)
     return named.join(found, "blob", "left").select("doc_id", "blob", F.coalesce("found", nothing).alias("found"))
 
@@ -123,7 +125,7 @@ def redact(docs: DataFrame, ledger: DataFrame | None = None, mask: str = "[secre
     rows = scan(texts, ledger)
     if ledger is not None:
         rows = rows.unionByName(ledger.select("blob", "kind", "version", "spans"))
-    found = findings_by_blob(rows).select(F.col("blob").alias("_blob"), F.col("found").alias("_found"))
+    found = saved(findings_by_blob(rows)).select(F.col("blob").alias("_blob"), F.col("found").alias("_found"))
     joined = docs.join(found, blob_name(docs["text"]) == F.col("_blob"), "left")
     text = docs["text"]
 
