@@ -26,7 +26,7 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 LONG_PIECE = 400
 TEXTS_AT_ONCE = 1_000
 #: Units that a worker remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 
 _CONTRACT = """
 CREATE OR REPLACE TABLE coded AS

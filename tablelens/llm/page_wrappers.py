@@ -218,17 +218,24 @@ def _find(node: Node, path: list[str]) -> list[Node]:
 
 
 def template_texts(wrapper: Node, path: list[str]) -> set[str]:
-    """Text inside the articles that is the same on every page, while other text differs."""
+    """Text of the article blocks that are the same on every page, while other blocks differ."""
     same: set[str] = set()
     differs = False
-    todo = _find(wrapper, path)
-    while todo:
-        node = todo.pop()
-        todo += node.kids
-        if node.label == TEXT:
-            differs = differs or node.text is None
-            if node.text is not None and not node.optional:
-                same.add(" ".join(node.text.split()))
+
+    def texts(node: Node) -> list[Node]:
+        """The text of a block without the blocks inside it, which are judged on their own."""
+        nonlocal differs
+        own = [t for kid in node.kids for t in ([kid] if kid.label == TEXT else texts(kid))]
+        if node.tag in _INLINE:
+            return own
+        if any(t.text is None for t in own):
+            differs = True
+        elif not any(t.optional for t in own):
+            same.update(" ".join(t.text.split()) for t in own)
+        return []
+
+    for root in _find(wrapper, path):
+        texts(root)
     return same if differs else set()
 
 

@@ -101,7 +101,7 @@ def reshard(docs: DataFrame, shards: int, capacities: list[int] | None = None) -
     ``shard`` is the old shard, from 0; ``size`` is positive; ``mark`` tells rows
     with the same ``doc_id`` apart. Returns these with ``old_shard``, the new
     ``shard`` and ``slot``, which counts from 0 without gaps. Without
-    ``capacities`` the new shards hold equal bytes. Only the sizes of the shards
+    ``capacities`` the new shards hold equal bytes, up to one text. Only the sizes of the shards
     come to the driver.
     """
     count, total = docs.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()

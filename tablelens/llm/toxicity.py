@@ -153,9 +153,9 @@ def fit_toxicity(
         model = FactorizationMachine.fit(
             row, joined("terms"), value, rows["toxic"].to_numpy(float), max_terms=max_terms, factors=factors, steps=steps
         )
-        table = {"term": model.terms, "weight": model.weights, "vector": list(model.vectors)}
-        yield pd.DataFrame({"term": [-1], "weight": [model.bias], "vector": [[]]})
-        yield pd.DataFrame(table)
+        yield pd.DataFrame(
+            {"term": [-1, *model.terms], "weight": [model.bias, *model.weights], "vector": [[], *model.vectors.tolist()]}
+        )
 
     counted = texts.mapInPandas(terms, "terms array<int>, counts array<int>, words int, toxic int")
     rows = counted.repartition(1).mapInPandas(fit, "term long, weight double, vector array<double>").collect()
