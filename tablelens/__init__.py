@@ -7,7 +7,6 @@ The package is a set of plain functions over ``pyspark.sql.DataFrame``:
 * ``tablelens.operators`` - profile, clean, join, aggregate, reshape, order,
   window and chart-data operators.
 * ``tablelens.plans``     - ready-made jobs over the retail-banking tables.
-* ``tablelens.streaming`` - the app-event ingest as a Structured Streaming job.
 """
 
 __version__ = "0.1.0"

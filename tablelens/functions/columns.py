@@ -140,14 +140,14 @@ def to_datetime(c: ColumnOrName, fmt: str | None = None, errors: str = "coerce")
 def parse_decimal_text(c: ColumnOrName) -> Column:
     """Number typed as text: spaces and no-break spaces dropped, ',' read as '.'.
 
-    Accepts an optional sign, digits and at most one decimal point; anything
-    else ('n/a', '', '≈62 тыс.') gives NULL instead of an error.
+    Accepts an optional sign and digits, with at most one decimal point between
+    digits; anything else ('n/a', '', '≈62 тыс.') gives NULL instead of an error.
     """
     cleaned = F.regexp_replace(
         F.regexp_replace(_col(c), "[ \u00a0]", ""), ",", "."
     )
     return F.when(
-        cleaned.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"),
+        cleaned.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$"),
         cleaned.try_cast("double"),
     )
 

@@ -166,7 +166,7 @@ def pivot_table(
     for lv in levels:
         total = F.col(f"`{lv}`") if total is None else total + F.col(f"`{lv}`")
     wide = wide.withColumn(total_name, total)
-    totals = wide.agg(*[F.sum(F.col(f"`{c}`")).alias(c) for c in [*levels, total_name]])
+    totals = wide.agg(*[F.coalesce(F.sum(F.col(f"`{c}`")), F.lit(fill_value)).alias(c) for c in [*levels, total_name]])
     totals = totals.select(F.lit(margins_name).alias(index), *[F.col(f"`{c}`") for c in [*levels, total_name]])
     return wide.unionByName(totals)
 

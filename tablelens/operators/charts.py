@@ -10,6 +10,9 @@ and the last bin also holds ``hi``. A zero range is widened by 0.5 on each
 side. Edges are literals in the plan, and a value's bin is found by a
 balanced tree of exact comparisons against them, so floating-point rounding
 of ``(x - lo) / width`` never moves a value that lies on an edge.
+
+Statistics that rows are compared with have one row per chart group. They are
+broadcast, so that rows are not shuffled by a column with a few values.
 """
 
 from __future__ import annotations
@@ -273,7 +276,7 @@ def kde(df: DataFrame, x: str, by: Sequence[str] = (), gridsize: int = 200, cut:
     clean = _clean(df, [x], by)
     stats = _kde_stats(clean, x, by, gridsize, cut, bw_adjust)
     counts = value_counts_by(clean, x, by)
-    points = counts.join(stats, on=by) if by else attach_row(counts, stats)
+    points = counts.join(F.broadcast(stats), on=by) if by else attach_row(counts, stats)
     return _density_on_grid(points, stats, x, "__c", by, gridsize)
 
 
@@ -296,7 +299,7 @@ def kde_binned(df: DataFrame, x: str, by: Sequence[str] = (), gridsize: int = 20
     step = F.lit(0.5) * F.col("__h") * F.sqrt(
         F.lit(rel_error * 0.997 / 0.0499) * F.col("__h") / span)
     stats = stats.withColumn("__d", step)
-    rows = clean.join(stats, on=by) if by else attach_row(clean, stats)
+    rows = clean.join(F.broadcast(stats), on=by) if by else attach_row(clean, stats)
     t = (F.col(x) - F.col("__min")) / F.col("__d")
     j = F.floor(t)
     frac = t - j
@@ -348,7 +351,7 @@ def box_stats(df: DataFrame, x: str, by: Sequence[str] = (), whis: float = 1.5)
     qs = qs.withColumn("__lo", F.col("q1") - F.lit(whis) * F.col("iqr")).withColumn(
         "__hi", F.col("q3") + F.lit(whis) * F.col("iqr"))
     counts = value_counts_by(clean, x, by)
-    j = counts.join(qs, on=by) if by else attach_row(counts, qs)
+    j = counts.join(F.broadcast(qs), on=by) if by else attach_row(counts, qs)
     v = F.col(x)
     outside = (v < F.col("__lo")) | (v > F.col("__hi"))
     agg = j.groupBy(*by, "n", "q1", "median", "q3", "iqr").agg(
@@ -369,7 +372,7 @@ def outliers(df: DataFrame, x: str, by: Sequence[str] = (), whis: float = 1.5) -
     iqr = F.col("__q3") - F.col("__q1")
     fences = qs.select(*by, (F.col("__q1") - F.lit(whis) * iqr).alias("lo_fence"),
                        (F.col("__q3") + F.lit(whis) * iqr).alias("hi_fence"))
-    j = rows.join(fences, on=by) if by else attach_row(rows, fences)
+    j = rows.join(F.broadcast(fences), on=by) if by else attach_row(rows, fences)
     return j.where((F.col(x) < F.col("lo_fence")) | (F.col(x) > F.col("hi_fence")))
 
 
@@ -382,7 +385,7 @@ def violin(df: DataFrame, x: str, by: Sequence[str] = (), gridsize: int = 100,
     dens = dens.withColumn("width", F.col("density") / peak).drop("density")
     clean = _clean(df, [x], by)
     qs = exact_quantiles(clean, x, {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=by)
-    return dens.join(qs, on=by) if by else attach_row(dens, qs)
+    return dens.join(F.broadcast(qs), on=by) if by else attach_row(dens, qs)
 
 
 def estimate(df: DataFrame, y: str, by: Sequence[str], z: float = 1.96) -> DataFrame:

@@ -19,6 +19,14 @@ def _present(df: DataFrame, name: str) -> Column:
     return c.isNotNull()
 
 
+def _nan_as_null(df: DataFrame, name: str) -> Column:
+    """Column ``name`` with NaN as NULL."""
+    kind = df.schema[name].dataType
+    if isinstance(kind, (DoubleType, FloatType)):
+        return F.nanvl(F.col(name), F.lit(None).cast(kind))
+    return F.col(name)
+
+
 def dropna(df: DataFrame, subset: Sequence[str] | None = None, how: str = "any",
            thresh: int | None = None) -> DataFrame:
     """Drop rows with missing (NULL or NaN) values in ``subset`` (default: all columns).
@@ -58,7 +66,7 @@ def drop_duplicates(df: DataFrame, subset: Sequence[str], order_by: Sequence[Ord
         raise ValueError("keep='first' or 'last' needs order_by; or use 'any' or 'none'")
     keys = normalize_keys(order_by)
     rest = [c for c in df.columns if c not in subset]
-    order_cols = [F.col(c) if a else -F.col(c) for c, a, _ in keys]
+    order_cols = [F.struct(F.col(c).isNull(), F.col(c) if a else -F.col(c)) for c, a, _ in keys]  # NULL last
     pick = F.min if keep == "first" else F.max
     best = pick(F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order_cols)],
                          *[F.col(c).alias(c) for c in rest])).alias("__b")
@@ -102,7 +110,7 @@ def fillna_by_group(
         raise ValueError(f"unknown strategy {strategy!r}")
     joined = df.join(stat, on=[df[b].eqNullSafe(stat[b]) for b in by], how="left")
     joined = joined.select(df["*"], stat["__fill"])
-    return joined.withColumn(out, F.coalesce(F.col(col), F.col("__fill"))).drop("__fill")
+    return joined.withColumn(out, F.coalesce(_nan_as_null(df, col), F.col("__fill"))).drop("__fill")
 
 
 def fill_along(
@@ -115,7 +123,7 @@ def fill_along(
 ) -> DataFrame:
     """Forward (or backward) fill of ``cols`` within each ``by`` group in order.
 
-    Each value becomes the latest non-NULL value at or before the row
+    Each value becomes the latest value that is neither NULL nor NaN at or before the row
     (at or after it, for backward). Only existing rows are filled.
     """
     keys = normalize_keys(order_by)
@@ -129,7 +137,7 @@ def fill_along(
         fill = lambda c: F.first(c, ignorenulls=True).over(frame)
     else:
         raise ValueError("direction must be 'forward' or 'backward'")
-    return df.withColumns({f"{c}{suffix}": fill(c) for c in cols})
+    return df.withColumns({f"{c}{suffix}": fill(_nan_as_null(df, c)) for c in cols})
 
 
 def occurrences(

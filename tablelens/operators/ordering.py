@@ -362,63 +362,6 @@ def grouped_rolling_rows(
     return joined.select(*[F.col(f"`{x}`") for x in df.columns], *outs)
 
 
-_LAST = 9_223_372_036_854_775_807
-
-
-def grouped_rolling_time(
-    df: DataFrame,
-    by: Sequence[str],
-    ts: str,
-    key: str,
-    value: str,
-    seconds: float,
-    count: str = "n",
-    total: str = "total",
-    money_scale: int = 2,
-    **bucket_kwargs,
-) -> DataFrame:
-    """Count and sum of ``value`` over each row's group rows with time in ``(t - seconds, t]``.
-
-    Rows at exactly ``t`` all count, whatever their key. Every row gets two
-    probe rows in its group's order, at ``t`` and at ``t - seconds``, sorted
-    after the real rows of the same instant. ``grouped_running`` gives each
-    probe the count and sum of all rows at or before it, and the window is
-    the difference of the two probes. Sums are taken as
-    ``DECIMAL(38, money_scale)`` so the difference is exact. The bucketed
-    order spreads a group with a large share of the rows over many tasks.
-    ``key`` must be a non-negative integer identifying the row.
-    """
-    by = list(by)
-    width = int(round(seconds * 1_000_000))
-    t = F.unix_micros(F.col(ts).cast("timestamp"))
-    dec = f"decimal(38,{money_scale})"
-    real = df.select(*by, F.col(key).alias("__owner"), t.alias("__t"),
-                     F.col(value).cast(dec).alias("__v"))
-    stream = real.select(*by, "__t", F.col("__owner").alias("__tie"), F.lit(0).alias("__side"),
-                         "__owner", "__v", F.lit(1).alias("__one"))
-    for side, shift in ((1, 0), (2, width)):
-        probe = real.select(*by, (F.col("__t") - F.lit(shift)).alias("__t"),
-                            F.lit(_LAST).alias("__tie"), F.lit(side).alias("__side"), "__owner",
-                            F.lit(None).cast(dec).alias("__v"), F.lit(0).alias("__one"))
-        stream = stream.unionByName(probe)
-    cum = grouped_running(
-        stream, by, ["__t", "__tie", "__side", "__owner"],
-        {"__n": ("__one", "sum"), "__s": ("__v", "sum")}, **bucket_kwargs,
-    )
-    probes = cum.where(F.col("__side") > 0).groupBy("__owner").agg(
-        F.sum(F.when(F.col("__side") == 1, F.col("__n"))).alias("__n_hi"),
-        F.sum(F.when(F.col("__side") == 2, F.col("__n"))).alias("__n_lo"),
-        F.sum(F.when(F.col("__side") == 1, F.coalesce(F.col("__s"), F.lit(0)))).alias("__s_hi"),
-        F.sum(F.when(F.col("__side") == 2, F.coalesce(F.col("__s"), F.lit(0)))).alias("__s_lo"),
-    )
-    window = probes.select(
-        F.col("__owner").alias(key),
-        (F.coalesce(F.col("__n_hi"), F.lit(0)) - F.coalesce(F.col("__n_lo"), F.lit(0))).cast("long").alias(count),
-        (F.coalesce(F.col("__s_hi"), F.lit(0)) - F.coalesce(F.col("__s_lo"), F.lit(0))).cast("double").alias(total),
-    )
-    return df.join(window, key, "left")
-
-
 # Largest group that a plain per-group window may sort in one task.
 MAX_WINDOW_GROUP_ROWS = 1_000_000
 

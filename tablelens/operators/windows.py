@@ -130,9 +130,15 @@ def rolling_time(df: DataFrame, aggs: Mapping[str, Column], ts: str, days: float
     """Moving aggregates over rows with time in ``(t - days, t]``, ties at ``t`` included.
 
     A range frame on the timestamp in microseconds, so the bounds are exact.
+    Time is cut into periods as long as the window. Each row also serves as
+    context in the period after its own, so a task sorts one group's rows of
+    two periods, however many rows the group has in all.
     """
     micros = F.unix_micros(F.col(ts).cast("timestamp"))
     width = int(round(days * _MICROS_PER_DAY))
-    keyed = df.withColumn("__t", micros)
-    w = Window.partitionBy(*by).orderBy("__t").rangeBetween(1 - width, 0)
-    return keyed.withColumns({k: a.over(w) for k, a in aggs.items()}).drop("__t")
+    period = F.floor(F.col("__t") / F.lit(width))
+    keyed = df.withColumn("__t", micros).withColumn("__own", period)
+    keyed = keyed.withColumn("__period", F.explode(F.array_distinct(F.array(F.col("__own"), F.col("__own") + 1))))
+    w = Window.partitionBy(*by, "__period").orderBy("__t").rangeBetween(1 - width, 0)
+    out = keyed.withColumns({k: a.over(w) for k, a in aggs.items()})
+    return out.where(F.col("__period").eqNullSafe(F.col("__own"))).drop("__t", "__own", "__period")

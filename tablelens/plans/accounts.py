@@ -208,7 +208,7 @@ def branch_spend_hierarchy(spark: SparkSession, base: str) -> DataFrame:
 _A = f"a AS ({UNIQUE_ACCOUNTS_SQL})"
 _INCOME_SQL = (
     "CASE WHEN regexp_full_match(replace(replace(replace(income_text, ' ', ''), chr(160), ''), "
-    "',', '.'), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+    "',', '.'), '[+-]?[0-9]+(\\.[0-9]+)?') "
     "THEN CAST(replace(replace(replace(income_text, ' ', ''), chr(160), ''), ',', '.') AS DOUBLE) END"
 )
 

@@ -3,8 +3,8 @@
 The raw tables carry redelivered copies: rows of ``card_txns`` equal in
 ``txn_id``, of ``accounts`` equal in ``account_id``, and of
 ``balance_snapshots`` equal in ``(account_id, as_of, loaded_at)``, are
-identical. De-duplication is a partial aggregate on the key, so copies
-collapse inside each map task before the shuffle. Filters run before it,
+identical. De-duplication groups by all selected columns: a hash aggregate
+without a sort, in which copies collapse inside each map task before the shuffle. Filters run before it,
 which is valid because copies are identical, and keeps the shuffle small.
 """
 
@@ -44,7 +44,7 @@ def unique_txns(spark: SparkSession, base: str, columns: Sequence[str] | None =
     cols = list(columns) if columns else txns.columns
     if "txn_id" not in cols:
         cols = ["txn_id", *cols]
-    out = txns.select(*cols).dropDuplicates(["txn_id"])
+    out = txns.select(*cols).distinct()
     for c in ("amount", "cashback"):
         if c in cols:
             out = out.withColumn(c, nan_to_null(c))
@@ -59,7 +59,7 @@ def purchases(spark: SparkSession, base: str, columns: Sequence[str] = ()) -> Da
     txns = read_table(spark, base, "card_txns")
     keep = list(dict.fromkeys(["txn_id", "channel", "amount", *columns]))
     cond = is_purchase(F.col("status"), F.col("channel"), F.col("currency"), F.col("amount"))
-    out = txns.where(cond).select(*keep).dropDuplicates(["txn_id"])
+    out = txns.where(cond).select(*keep).distinct()
     return out.withColumn("channel", lower_code("channel")).withColumn("amount", nan_to_null("amount"))
 
 
@@ -68,7 +68,7 @@ def unique_accounts(spark: SparkSession, base: str, columns: Sequence[str] | Non
     acc = read_table(spark, base, "accounts")
     if columns:
         acc = acc.select(*dict.fromkeys(["account_id", *columns]))
-    return acc.dropDuplicates(["account_id"])
+    return acc.distinct()
 
 
 def latest_balances(spark: SparkSession, base: str, with_loads: bool = False) -> DataFrame:

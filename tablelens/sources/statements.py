@@ -25,8 +25,9 @@ STATEMENT_LINE_SCHEMA = StructType(
     ]
 )
 
-# One field: a double-quoted field ('""' inside), or text up to the next ';'.
-_FIELD = r'(?:^|;)("(?:[^"]|"")*"|[^;]*)'
+# One field: text up to the next ';' outside double quotes. Possessive, so that
+# a field of any length is matched without recursion.
+_FIELD = r'(?:^|;)((?:[^;"]++|"[^"]*+")*+)'
 _DATE_DMY = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4} [0-9]{2}:[0-9]{2}$"
 _DATE_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _AMOUNT = "^-?([0-9]{1,3}([ \u00a0][0-9]{3})+|[0-9]+),[0-9]{2}$"
@@ -34,9 +35,10 @@ _AMOUNT = "^-?([0-9]{1,3}([ \u00a0][0-9]{3})+|[0-9]+),[0-9]{2}$"
 
 def _field(fields, i: int):
     raw = F.get(fields, i)
-    quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
-    inner = F.regexp_replace(F.substring(raw, F.lit(2), F.length(raw) - 2), '""', '"')
-    return F.when(quoted, inner).otherwise(raw)
+    inner = F.substring(raw, F.lit(2), F.length(raw) - 2)
+    alone = ~F.replace(inner, F.lit('""'), F.lit("")).contains('"')
+    quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2) & alone
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(raw)
 
 
 def split_statement_lines(lines: DataFrame) -> DataFrame:
@@ -56,7 +58,9 @@ def split_statement_lines(lines: DataFrame) -> DataFrame:
         F.regexp_extract_all(text, F.lit(_FIELD), 1).alias("__f"),
     )
     fields = split.select(
-        "file_name", "line_no", "line", "__text", F.size("__f").alias("__nf"),
+        "file_name", "line_no", "line", "__text",
+        # A quote that is never closed leaves text outside all fields.
+        F.when(F.length(F.array_join("__f", ";")) == F.length("__text"), F.size("__f")).alias("__nf"),
         *[_field(F.col("__f"), i).alias(f"__f{i + 1}") for i in range(6)],
     )
     f1, f2, f3 = F.col("__f1"), F.col("__f2"), F.col("__f3")
@@ -77,7 +81,7 @@ def split_statement_lines(lines: DataFrame) -> DataFrame:
         F.when(F.col("__f6") != "", F.col("__f6")).alias("category"),
     )
     parsed = (
-        (F.col("__nf") == 6) & F.col("op_ts").isNotNull() & F.col("account_id").isNotNull()
+        F.coalesce(F.col("__nf") == 6, F.lit(False)) & F.col("op_ts").isNotNull() & F.col("account_id").isNotNull()
         & F.col("amount").isNotNull()
     )
     kind = (

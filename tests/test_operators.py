@@ -439,18 +439,18 @@ def test_grouped_rolling_rows_with_hot_group(spark, rows_per_bucket):
     assert np.allclose(got["mx"].astype(float), e["mx"], equal_nan=True)
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1_000_000, 11])
-def test_grouped_rolling_time_ties_and_hot_group(spark, rows_per_bucket):
+def test_rolling_time_ties_and_hot_group(spark):
     rng = np.random.default_rng(13)
     n = 300
     g = np.where(rng.random(n) < 0.5, 1, rng.integers(2, 10, n))
     base = dt.datetime(2024, 1, 1)
     # Whole days only, so many rows share a time and some lie exactly 3 days apart.
     t = [base + dt.timedelta(days=int(d)) for d in rng.integers(0, 20, n)]
-    pdf = pd.DataFrame({"g": g, "t": t, "id": np.arange(n), "v": np.round(rng.normal(5, 2, n), 2)})
+    pdf = pd.DataFrame({"g": g, "t": t, "id": np.arange(n), "v": rng.normal(0.005, 0.002, n)})
     df = spark.createDataFrame(pdf).withColumn("t", F.col("t").cast("timestamp_ntz"))
-    got = ordering.grouped_rolling_time(df, ["g"], "t", "id", "v", 3 * 86400,
-                                        rows_per_bucket=rows_per_bucket).toPandas().set_index("id").sort_index()
+    aggs = {"n": F.count(F.lit(1)), "total": F.sum("v")}
+    got = windows.rolling_time(df, aggs, "t", 3, ["g"]).toPandas().set_index("id").sort_index()
+    assert len(got) == n
     for i, r in pdf.iterrows():
         same = pdf[(pdf["g"] == r["g"]) & (pdf["t"] > r["t"] - dt.timedelta(days=3)) & (pdf["t"] <= r["t"])]
         assert got.loc[i, "n"] == len(same)
@@ -498,3 +498,20 @@ def test_histogram2d_by_group(spark):
     got = {(r["g"], r["x_bin"], r["y_bin"]): r["count"] for r in out}
     assert got[("a", 0, 0)] == 1 and got[("a", 1, 1)] == 1 and got[("b", 1, 0)] == 1
     assert sum(got.values()) == 3
+
+
+def test_missing_values_follow_one_rule(spark):
+    nan = float("nan")
+    df = spark.createDataFrame([("a", 1, 2.0), ("a", 2, nan), ("a", 3, None), (None, 4, 5.0), (None, 5, nan)], "g string, t int, v double")
+    filled = clean.fillna_by_group(df, "v", ["g"], "mean").orderBy("t").collect()
+    assert [r["v"] for r in filled] == [2.0, 2.0, 2.0, 5.0, 5.0]
+    carried = clean.fill_along(df, ["v"], ["t"], ["g"]).orderBy("t").collect()
+    assert [r["v"] for r in carried] == [2.0, 2.0, 2.0, 5.0, 5.0]
+    rows = spark.createDataFrame([("a", None, 1), ("a", 7, 2)], "k string, t int, v int")
+    assert clean.drop_duplicates(rows, ["k"], ["t"], keep="first").first()["v"] == 2
+
+
+def test_pivot_of_an_empty_table_has_zero_totals(spark):
+    df = spark.createDataFrame([], "m string, c string, v double")
+    wide = aggregate.pivot_table(df, "m", "c", "v", ["x"], margins=True).collect()
+    assert [tuple(r) for r in wide] == [("All", 0.0, 0.0)]

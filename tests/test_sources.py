@@ -71,3 +71,15 @@ def test_read_parquet_nan_to_null(spark):
     spark.createDataFrame([(float("nan"),), (1.0,)], "v double").write.parquet(path)
     got = files.read_parquet(spark, path, nan_to_null_cols=True).where(F.col("v").isNull()).count()
     assert got == 1
+
+
+def test_statement_fields_keep_quoted_separators_at_any_length(spark):
+    from tablelens.sources.statements import STATEMENT_LINE_SCHEMA, parse_statement_lines
+
+    start = "01.02.2024 10:00;12345678901234567;-5,00;rub;"
+    texts = {2: '"' + "x; " * 7_000 + '"', 3: 'Оплата "x; y"', 4: '"a ""b"" c"', 5: '"never closed', 6: '"' + '""' * 5_000 + '"'}
+    lines = [("f", 1, "header"), *[("f", k, f"{start}{t};") for k, t in texts.items()]]
+    ops, bad = parse_statement_lines(spark.createDataFrame(lines, STATEMENT_LINE_SCHEMA))
+    found = {r["line_no"]: r["description"] for r in ops.collect()}
+    assert found == {2: "x; " * 7_000, 3: 'Оплата "x; y"', 4: 'a "b" c', 6: '"' * 5_000}
+    assert [r["line_no"] for r in bad.collect()] == [5]
