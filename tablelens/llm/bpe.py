@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding by recursive queries.
 
 Each task splits its texts into units that start at a space and collects the
-units it has not met. Their pieces become rows of token and position in an
-in-process SQL database; a recursive query joins neighbouring tokens with the
-merge table and contracts each piece's leftmost pair of lowest rank until no
+units it has not met. An in-process SQL database holds the tokens of their
+pieces; a recursive query unfolds them into rows of token and position, joins
+neighbours with the merge table and contracts each piece's leftmost pair of lowest rank until no
 pair is left. An ordered aggregation over the tokens' bytes decodes the ids.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import heapq
+import re
 from collections.abc import Iterator
 
 import duckdb
@@ -31,7 +32,7 @@ REMEMBERED = 800_000
 _CONTRACT = """
 CREATE OR REPLACE TABLE coded AS
 WITH RECURSIVE step(piece, tokens, turn) AS (
-  SELECT piece, list(token ORDER BY pos), 0 FROM rows GROUP BY piece
+  SELECT piece, tokens, 0 FROM pieces
   UNION ALL
   SELECT step.piece, tokens[:spot - 1] || [best] || tokens[spot + 2:], turn + 1
   FROM step JOIN (
@@ -63,7 +64,7 @@ class Coder:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.pieces = regex.compile(PIECES)
-        self.loose_space = regex.compile(r" (?!\S)|\x00")
+        self.loose_space = re.compile(r" (?!\S)|\x00")
         self.unit_start = regex.compile(r"(?= \S)")
         self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.ids: dict[str, bytes] = {}
@@ -95,12 +96,9 @@ class Coder:
         if len(self.ids) > REMEMBERED:
             self.ids.clear()
             self.text.clear()
-        new: set[str] = set()
-        for text in texts:
-            new.update(self.units(text))
-        self._learn(new.difference(self.ids))
-        for text in texts:
-            own = self.units(text)
+        split = [self.units(text) for text in texts]
+        self._learn(set().union(*split).difference(self.ids))
+        for own in split:
             yield b"".join(map(self.ids.__getitem__, own)), b"".join(map(self.text.__getitem__, own))
 
     def _learn(self, units: set[str]) -> None:
@@ -124,11 +122,9 @@ class Coder:
             else:
                 short[piece] = raw
         if short:
-            sizes = np.fromiter(map(len, short.values()), np.int64, len(short))
-            ends = np.cumsum(sizes)
+            ends = np.cumsum([0, *map(len, short.values())], dtype=np.int32)
             tokens = self.single[np.frombuffer(b"".join(short.values()), np.uint8)]
-            pos = np.arange(len(tokens)) - np.repeat(ends - sizes, sizes)
-            self._table("rows", piece=np.repeat(np.arange(len(short)), sizes), token=tokens, pos=pos)
+            self._table("pieces", piece=np.arange(len(short)), tokens=pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens)))
             self.db.execute(_CONTRACT)
             found = self.db.sql(_DECODE).to_arrow_table()
             ids = found["ids"].combine_chunks()
