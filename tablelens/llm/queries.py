@@ -85,9 +85,9 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spot_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's fingerprint, that of a half-replaced copy, and how alike they and the next document are."""
+    """Every document's fingerprint and group of near copies, and how alike a half-replaced copy and the next document are."""
     checked = spotsigs.edit_check(_table(spark, folder, "documents"))
-    return checked.select(
+    measured = checked.select(
         "doc_id",
         "n_chars",
         F.sha2("edited", 256).alias("edited_sha256"),
@@ -95,7 +95,9 @@ def spot_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         spotsigs.fingerprint(F.col("edited_spots")).alias("edited_fingerprint"),
         spotsigs.likeness(F.col("spots"), F.col("edited_spots")).alias("near_edited"),
         spotsigs.likeness(F.col("spots"), F.col("next_spots")).alias("near_next"),
+        "spots",
     )
+    return spotsigs.near_copies(saved(measured)).drop("spots")
 
 
 def _fold(folds: int) -> Column:

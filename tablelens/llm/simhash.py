@@ -6,10 +6,6 @@ bits. The segments form seven groups; counts that lie at most four
 apart in total agree exactly on three whole groups at least, so the grid of all
 35 choices of three groups brings every close pair into a common cell. Pairs
 from a cell are then verified on the fingerprints themselves.
-
-Large groups of near copies share their cells. Each cell first links its
-members to one of them, which costs one link a member; only members that are
-still in different components are compared with the rest of their cell.
 """
 
 from __future__ import annotations
@@ -22,7 +18,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tablelens.llm.graph import connected_components
+from tablelens.llm.graph import bucket_components
 from tablelens.llm.storage import saved
 
 #: Seed of the shingle hashes.
@@ -94,25 +90,11 @@ def print_components(prints: DataFrame) -> DataFrame:
     Prints are linked if they differ in at most ``MAX_DISTANCE`` bits, also
     through others; ``root`` is the smallest print reached.
     """
-    near = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= MAX_DISTANCE
-    prints = prints.select("print")
-    cells = _cells(prints)
-    pivots = cells.groupBy("cell").agg(F.min("print").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    shared = saved(cells.join(pivots.drop("n"), "cell"))
-    starred = shared.where((F.col("print") != F.col("pivot")) & near("print", "pivot"))
-    stars = connected_components(starred.select(F.col("print").alias("a"), F.col("pivot").alias("b")))
-    stars = saved(stars.withColumnRenamed("node", "print"))
-
-    rooted = saved(shared.join(stars, "print", "left").select("cell", "print", F.coalesce("root", "print").alias("root")))
-    roots = rooted.groupBy("cell", "root").agg(F.count("*").alias("n"))
-    mixed = roots.groupBy("cell").agg(F.max_by("root", F.struct("n", "root")).alias("most"), F.count("*").alias("roots"))
-    rooted = rooted.join(mixed.where("roots > 1"), "cell")
-    one = rooted.where("root <> most").select("cell", F.col("print").alias("p"), F.col("root").alias("a"))
-    other = rooted.select("cell", F.col("print").alias("q"), F.col("root").alias("b"))
-    links = one.join(other, "cell").where((F.col("a") != F.col("b")) & near("p", "q")).select("a", "b")
-    joined = connected_components(links).select(F.col("node").alias("root"), F.col("root").alias("low"))
-    named = prints.join(stars, "print", "left").withColumn("root", F.coalesce("root", "print"))
-    return saved(named.join(joined, "root", "left").select("print", F.coalesce("low", "root").alias("root")))
+    nodes = prints.select(F.col("print").alias("node"))
+    members = _cells(prints).select(F.col("print").alias("node"), F.col("cell").alias("bucket"))
+    near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_DISTANCE
+    found = bucket_components(nodes, members, lambda pairs: pairs.where(near))
+    return found.withColumnRenamed("node", "print")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4) -> DataFrame:

@@ -4,24 +4,27 @@ After each common word (an anchor), the next two words that are not common form
 a signature. Navigation and lists hold few common words and so leave little
 trace; running text leaves a set that small edits barely change. Two texts are as
 alike as the Jaccard similarity of their sets. The ratio of the set sizes bounds
-that similarity, so a fingerprint starts with the size and pairs whose sizes are
-too far apart are never compared.
+that similarity: the search for near copies deals the sets out by size and only
+compares sets of neighbouring sizes that share one of their rarest signatures.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tablelens.llm.graph import bucket_components
 from tablelens.llm.storage import saved
 
 #: Very common words of English, German, French and Spanish running text.
 ANCHORS = "the of and to in is that der die und den das mit de la le et les des el los que del y".split()
 
+_WORD, _GAP = r"[\p{L}\p{N}]++", r"[^\p{L}\p{N}]++"
 _COMMON = rf"(?:{'|'.join(ANCHORS)})(?![\p{{L}}\p{{N}}])"
-_GAP = r"[^\p{L}\p{N}]++"
-_NEXT = rf"(?:{_GAP}{_COMMON})*+{_GAP}([\p{{L}}\p{{N}}]++)"
-_AFTER_ANCHOR = rf"(?<![\p{{L}}\p{{N}}]){_COMMON}(?={_NEXT}{_NEXT})"
-_AFTER_ANY = rf"(?<![\p{{L}}\p{{N}}])(?=([\p{{L}}\p{{N}}]++){_GAP}([\p{{L}}\p{{N}}]++))"
+_SKIP = rf"(?:{_GAP}{_COMMON})*+{_GAP}"
+_AFTER_ANCHOR = rf"[^\p{{L}}\p{{N}}]{_COMMON}(?={_SKIP}({_WORD}{_SKIP}{_WORD}))"
+_AFTER_ANY = rf"[^\p{{L}}\p{{N}}](?=({_WORD}{_GAP}{_WORD}))"
 
 
 def spots(text: Column) -> Column:
@@ -31,11 +34,12 @@ def spots(text: Column) -> Column:
     neighbouring words; one with a single word or none, the text itself. NULL
     is an empty text.
     """
-    lower = F.lower(F.coalesce(text, F.lit("")))
+    lower = F.concat(F.lit(" "), F.lower(F.coalesce(text, F.lit(""))))
 
     def chains(pattern: str) -> Column:
-        first, second = (F.regexp_extract_all(lower, F.lit(pattern), F.lit(k)) for k in (1, 2))
-        return F.array_distinct(F.zip_with(first, second, lambda a, b: F.hash(a, b)))
+        """Hashes of the first and last word of each stretch that ``pattern`` captures."""
+        words = F.transform(F.regexp_extract_all(lower, F.lit(pattern)), lambda found: F.split(found, _GAP))
+        return F.array_distinct(F.transform(words, lambda w: F.hash(w[0], F.element_at(w, -1))))
 
     some = lambda found, other: F.transform(F.array(found), lambda f: F.when(F.size(f) > 0, f).otherwise(other))[0]
     return some(chains(_AFTER_ANCHOR), some(chains(_AFTER_ANY), F.array(F.hash(lower))))
@@ -53,6 +57,46 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
     return F.when(small < least * large, 0.0).otherwise(common / (small + large - common))
 
 
+def _rarest(sets: DataFrame, least: float) -> DataFrame:
+    """``node``, ``size`` and ``spot`` for the signatures of which two alike sets share at least one.
+
+    Sets that are alike in ``least`` of their signatures can't differ in all of
+    the rarest ones, if these are one more than the rest. Signatures that no
+    other set has come first and lead nowhere, so only shared ones are returned.
+    """
+    single = sets.select("node", F.size("spots").alias("size"), F.explode("spots").alias("spot"))
+    held = single.groupBy("spot").agg(F.count("*").alias("n")).where("n > 1")
+    common = F.array_sort(F.collect_list(F.struct("n", "spot")))
+    ranked = single.join(held, "spot").groupBy("node", "size").agg(common.alias("common"))
+    needed = F.size("common") - F.ceil(F.col("size") * least - 1e-9).cast("int") + 1
+    rare = F.slice("common", F.lit(1), F.greatest(needed, F.lit(0)))
+    return ranked.select("node", "size", F.explode(rare).alias("rare")).select("node", "size", "rare.spot")
+
+
+def near_copies(signed: DataFrame, least: float = 0.8) -> DataFrame:
+    """``signed`` with ``group_id``: the smallest ``doc_id`` of the row's group of near copies.
+
+    ``signed`` has ``doc_id`` and ``spots``. Rows are linked if their sets have a
+    Jaccard similarity of ``least`` or more, also through others. Equal sets are
+    compared as one. A group without any ``doc_id`` has NULL.
+    """
+    key = F.xxhash64(F.array_sort("spots"))
+    sets = saved(signed.groupBy(key.alias("node")).agg(F.min("doc_id").alias("first_id"), F.any_value("spots").alias("spots")))
+    length = F.floor(F.log("size") / -math.log(least) + 1e-9)
+    members = _rarest(sets, least).select("node", "spot", F.explode(F.array(length, length + 1)).alias("length"))
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        a, b = (sets.select(F.col("node").alias(n), F.col("spots").alias(f"spots_{n}")) for n in "ab")
+        met = pairs.distinct().join(a, "a").join(b, "b")
+        return met.where(likeness(F.col("spots_a"), F.col("spots_b"), least) >= least).select(*pairs.columns)
+
+    roots = bucket_components(sets, members.select("node", F.struct("length", "spot").alias("bucket")), alike)
+    named = sets.select("node", "first_id").join(roots, "node")
+    first = named.groupBy("root").agg(F.min("first_id").alias("group_id"))
+    groups = saved(named.join(first, "root").select(F.col("node").alias("_node"), "group_id"))
+    return signed.join(groups, key == F.col("_node")).select(*[signed[c] for c in signed.columns], "group_id")
+
+
 def neighbours(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_chars``, ``next_id``, ``previous_id`` and ``previous_chars`` in descending order of ``doc_id``.
 
