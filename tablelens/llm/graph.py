@@ -39,28 +39,32 @@ def _state(stars: DataFrame) -> tuple:
     return tuple(stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
 
-def bucket_components(nodes: DataFrame, members: DataFrame, holding: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def bucket_components(nodes: DataFrame, members: DataFrame, holding: Callable[[DataFrame], DataFrame], note: str = "node") -> DataFrame:
     """``node`` and ``root``, the smallest node it is linked to, for every row of ``nodes``.
 
     ``members`` puts each ``node`` into one or more of the buckets in which it
     can meet its partners. ``holding`` gets pairs ``a``, ``b`` from common
-    buckets and returns those that are links, further columns included.
+    buckets, with the members' ``note`` as ``note_a`` and ``note_b``, and returns
+    those that are links, further columns but the notes included.
 
-    Large groups share their buckets. Each bucket first links its members to one
-    of them, which costs one comparison a member; only members that are still in
-    different components are compared with the rest of their bucket.
+    Large groups share their buckets. Each bucket first links its members to the
+    one with the smallest note, which costs one comparison a member; only members
+    that are still in different components are compared with the rest.
     """
-    pivots = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n")).where("n > 1")
+    pivot = [F.min_by("node", note).alias("pivot"), F.min(note).alias("least")] if note != "node" else [F.min("node").alias("pivot")]
+    least = "least" if note != "node" else "pivot"
+    pivots = members.groupBy("bucket").agg(*pivot, F.count("*").alias("n")).where("n > 1")
     shared = saved(members.join(pivots.drop("n"), "bucket"))
-    starred = holding(shared.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")))
+    side = lambda node, noted, k: [F.col(node).alias(k), F.col(noted).alias(f"note_{k}")]
+    starred = holding(shared.where("node <> pivot").select(*side("node", note, "a"), *side("pivot", least, "b")))
     stars = saved(connected_components(starred))
 
-    rooted = saved(shared.join(stars, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root")))
+    rooted = saved(shared.join(stars, "node", "left").select("bucket", *dict.fromkeys(("node", note)), F.coalesce("root", "node").alias("root")))
     roots = rooted.groupBy("bucket", "root").agg(F.count("*").alias("n"))
     mixed = roots.groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("most"), F.count("*").alias("roots"))
     rooted = rooted.join(mixed.where("roots > 1"), "bucket")
-    one = rooted.where("root <> most").select("bucket", F.col("node").alias("a"), F.col("root").alias("root_a"))
-    other = rooted.select("bucket", F.col("node").alias("b"), F.col("root").alias("root_b"))
+    one = rooted.where("root <> most").select("bucket", *side("node", note, "a"), F.col("root").alias("root_a"))
+    other = rooted.select("bucket", *side("node", note, "b"), F.col("root").alias("root_b"))
     links = holding(one.join(other, "bucket").where("root_a <> root_b").drop("bucket"))
     joined = connected_components(links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
     joined = joined.select(F.col("node").alias("root"), F.col("root").alias("low"))

@@ -58,11 +58,12 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
 
 
 def _rarest(sets: DataFrame, least: float) -> DataFrame:
-    """``node``, ``size`` and ``spot`` for the signatures of which two alike sets share at least one.
+    """``node``, ``spot`` and ``place`` for the signatures of which two alike sets share at least one.
 
     Sets that are alike in ``least`` of their signatures can't differ in all of
     the rarest ones, if these are one more than the rest. Signatures that no
     other set has come first and lead nowhere, so only shared ones are returned.
+    ``place`` has the number of rarer signatures, ``before``, and the set's ``size``.
     """
     single = sets.select("node", F.size("spots").alias("size"), F.explode("spots").alias("spot"))
     held = single.groupBy("spot").agg(F.count("*").alias("n")).where("n > 1")
@@ -70,7 +71,9 @@ def _rarest(sets: DataFrame, least: float) -> DataFrame:
     ranked = single.join(held, "spot").groupBy("node", "size").agg(common.alias("common"))
     needed = F.size("common") - F.ceil(F.col("size") * least - 1e-9).cast("int") + 1
     rare = F.slice("common", F.lit(1), F.greatest(needed, F.lit(0)))
-    return ranked.select("node", "size", F.explode(rare).alias("rare")).select("node", "size", "rare.spot")
+    before = F.col("size") - F.size("common") + F.col("at")
+    placed = ranked.select("node", "size", "common", F.posexplode(rare).alias("at", "rare"))
+    return placed.select("node", "rare.spot", F.struct(before.alias("before"), "size").alias("place"))
 
 
 def near_copies(signed: DataFrame, least: float = 0.8) -> DataFrame:
@@ -82,15 +85,20 @@ def near_copies(signed: DataFrame, least: float = 0.8) -> DataFrame:
     """
     key = F.xxhash64(F.array_sort("spots"))
     sets = saved(signed.groupBy(key.alias("node")).agg(F.min("doc_id").alias("first_id"), F.any_value("spots").alias("spots")))
-    length = F.floor(F.log("size") / -math.log(least) + 1e-9)
-    members = _rarest(sets, least).select("node", "spot", F.explode(F.array(length, length + 1)).alias("length"))
+    length = F.floor(F.log("place.size") / -math.log(least) + 1e-9)
+    members = _rarest(sets, least).select("node", "spot", "place", F.explode(F.array(length, length + 1)).alias("length"))
 
     def alike(pairs: DataFrame) -> DataFrame:
         a, b = (sets.select(F.col("node").alias(n), F.col("spots").alias(f"spots_{n}")) for n in "ab")
+        # At their rarest common signature, two sets can share no more than what follows it in both.
+        a_size, b_size = F.col("note_a.size"), F.col("note_b.size")
+        follow = F.least(a_size - F.col("note_a.before"), b_size - F.col("note_b.before"))
+        pairs = pairs.where(follow >= least / (1 + least) * (a_size + b_size) - 1e-9).drop("note_a", "note_b")
         met = pairs.distinct().join(a, "a").join(b, "b")
         return met.where(likeness(F.col("spots_a"), F.col("spots_b"), least) >= least).select(*pairs.columns)
 
-    roots = bucket_components(sets, members.select("node", F.struct("length", "spot").alias("bucket")), alike)
+    members = members.select("node", "place", F.struct("length", "spot").alias("bucket"))
+    roots = bucket_components(sets, members, alike, note="place")
     named = sets.select("node", "first_id").join(roots, "node")
     first = named.groupBy("root").agg(F.min("first_id").alias("group_id"))
     groups = saved(named.join(first, "root").select(F.col("node").alias("_node"), "group_id"))
