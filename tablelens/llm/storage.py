@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Spark's setting for removing an execution's shuffle files as soon as it ends.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder; a temporary one only where none is configured."""
@@ -22,9 +25,16 @@ def saved(df: DataFrame) -> DataFrame:
     """``df`` written as Parquet to the shared folder and read again.
 
     This cuts the lineage, survives the loss of executors, and tells Spark the
-    table's real size, so that it broadcasts small tables and only those.
+    table's real size, so that it broadcasts small tables and only those. The
+    shuffle files of the write are removed when it ends: a job of many steps
+    then needs the disk of its largest step, not of all together.
     """
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(_CLEAN_UP, "false")
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_UP, before)
     return spark.read.schema(df.schema).parquet(path)
