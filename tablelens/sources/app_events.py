@@ -5,38 +5,16 @@ Each feed row is ``(msg_id, received_at, payload)`` with one JSON object in
 text ending in 'Z', as epoch milliseconds, or as 'dd.mm.yyyy HH:MM:SS' text,
 all in UTC. The feed redelivers some payloads under a new ``msg_id``.
 
-Payloads are parsed with an explicit schema (no inference scan). Every
-field is read as text first, so one client's odd value (``"n/a"`` for a
-number) cannot turn a whole record into a parse error; values are then
-typed with guarded casts.
+Payloads are parsed strictly: single quotes, bare ``NaN``, repeated keys or
+anything after the object make the payload invalid. Each field is then read by
+its path and type, so one client's odd value (``"n/a"`` for a number) only
+costs that field.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-_CORRUPT = "_corrupt_record"
-
-# Fields read from each payload; anything else in the object is ignored.
-PAYLOAD_SCHEMA = StructType(
-    [
-        StructField("event_id", StringType()),
-        StructField("account_id", StringType()),
-        StructField("ts", StringType()),
-        StructField("event", StringType()),
-        StructField("screen", StringType()),
-        StructField("duration_ms", StringType()),
-        StructField(
-            "props",
-            StructType(
-                [StructField("os", StringType()), StructField("app_version", StringType())]
-            ),
-        ),
-        StructField(_CORRUPT, StringType()),
-    ]
-)
 
 _INT_TEXT = "^-?[0-9]+$"
 
@@ -68,32 +46,39 @@ def parse_event_time(ts: Column) -> Column:
 def parse_payloads(feed: DataFrame) -> DataFrame:
     """One row per feed row: typed event fields plus ``valid``.
 
-    ``valid`` is true when the payload is a JSON object with a numeric
-    ``event_id``. Runs as a projection, without a shuffle.
+    ``valid`` is true when the payload is a JSON object whose ``event_id`` is a
+    whole number, not a text. Runs as a projection, without a shuffle.
     """
-    j = F.from_json(
-        F.col("payload"),
-        PAYLOAD_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
-    )
-    parsed = feed.select("msg_id", "received_at", "payload", j.alias("j"))
-    event_id = _as_bigint(F.col("j.event_id"))
-    valid = F.col("j").isNotNull() & F.col(f"j.{_CORRUPT}").isNull() & event_id.isNotNull()
+    # The parser stops at the end of the first value. A checksum after the payload
+    # is found in its place only if the payload is one value and nothing else.
+    mark = F.xxhash64("payload")
+    json = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(","), mark.cast("string"), F.lit("]")))
+    parsed = feed.select("msg_id", "received_at", "payload", mark.alias("mark"), json.alias("json"))
+
+    def text(path: str) -> Column:
+        return F.try_variant_get("json", f"$[0].{path}", "string")
+
+    def number(path: str) -> Column:
+        kind = F.schema_of_variant(F.try_variant_get("json", f"$[0].{path}", "variant"))
+        return F.when(kind == "BIGINT", F.try_variant_get("json", f"$[0].{path}", "bigint"))
+
+    alone = F.try_variant_get("json", "$[1]", "bigint") == F.col("mark")
+    event_id = number("event_id")
     # One struct per row, expanded by ``inline``, so that filters on the
-    # parsed fields run after ``from_json`` instead of repeating it.
+    # parsed fields run after the parser instead of repeating it.
     return parsed.select(F.inline(F.array(F.struct(
         "msg_id",
         F.col("received_at").cast("timestamp_ntz").alias("received_at"),
         "payload",
-        valid.alias("valid"),
+        (F.coalesce(alone, F.lit(False)) & event_id.isNotNull()).alias("valid"),
         event_id.alias("event_id"),
-        _as_bigint(F.col("j.account_id")).alias("account_id"),
-        parse_event_time(F.col("j.ts")).alias("event_ts"),
-        F.col("j.event").alias("event"),
-        F.col("j.screen").alias("screen"),
-        _as_bigint(F.col("j.duration_ms")).alias("duration_ms"),
-        F.col("j.props.os").alias("os"),
-        F.col("j.props.app_version").alias("app_version"),
+        _as_bigint(text("account_id")).alias("account_id"),
+        parse_event_time(text("ts")).alias("event_ts"),
+        text("event").alias("event"),
+        text("screen").alias("screen"),
+        number("duration_ms").alias("duration_ms"),
+        text("props.os").alias("os"),
+        text("props.app_version").alias("app_version"),
     ))))
 
 

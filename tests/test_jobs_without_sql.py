@@ -300,3 +300,19 @@ def test_app_sessions_with_many_buckets(spark, sf001):
     expected = duck_for(sf001).execute(ORACLE_SQL["app_session_lengths"]).df()
     got = app.app_session_lengths(spark, sf001, max_group_rows=0, rows_per_bucket=300).toPandas()
     assert_same_rows(got, expected, key=["account_id", "day"])
+
+
+def test_event_payloads_are_parsed_strictly(spark):
+    # Payloads made up for this test.
+    good = {
+        '{"event_id": 1, "duration_ms": 5, "props": {"os": "ios"}} ': (1, 5, "ios"),
+        '{"event_id": 2, "duration_ms": "5", "props": "x"}': (2, None, None),
+        '{"event_id": 3, "duration_ms": null}': (3, None, None),
+    }
+    bad = ['{"event_id": "11"}', "{'event_id': 12}", '{"event_id": 13} x', '{"event_id": 14},{"event_id": 15}',
+           '{"event_id": 16}]', '{"event_id": NaN}', '{"event_id": null}', '[{"event_id": 17}]', "null", "", None]
+    rows = [(i, p) for i, p in enumerate([*good, *bad])]
+    feed = spark.createDataFrame(rows, "msg_id long, payload string").withColumn("received_at", F.current_timestamp())
+    events, quarantine = parse_app_events(feed)
+    assert {(e.event_id, e.duration_ms, e.os) for e in events.collect()} == set(good.values())
+    assert {q.payload for q in quarantine.collect()} == set(bad)
