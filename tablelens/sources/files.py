@@ -67,6 +67,10 @@ def read_table(
     return read_parquet(spark, table_path(base, name), columns=columns)
 
 
+#: Stands for NULL while a line is parsed, so that an empty text is not taken for it.
+_NO_TEXT = "\0"
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -79,7 +83,8 @@ def read_csv(
 ) -> DataFrame:
     """Typed table from delimited text with an explicit schema.
 
-    Quotes are escaped by doubling (``""``). With ``decimal=','`` the numeric
+    Quotes are escaped by doubling (``""``). A field without any character is
+    NULL; a quoted field without content is an empty text. With ``decimal=','`` the numeric
     columns are read as text, spaces removed and ',' turned into '.', then
     cast with ``try_cast``, so a malformed number becomes NULL.
     """
@@ -102,6 +107,7 @@ def read_csv(
         .option("header", str(header).lower())
         .option("quote", '"')
         .option("escape", '"')
+        .option("nullValue", _NO_TEXT)
         .option("encoding", encoding)
         .option("mode", "PERMISSIVE")
         .schema(read_schema)
@@ -148,7 +154,8 @@ def write_table(
     """Write ``df`` as a folder of ``fmt`` files from the executors.
 
     ``mode='errorifexists'`` (the default) fails when ``path`` exists;
-    pass ``mode='overwrite'`` to replace it. CSV gets a header line.
+    pass ``mode='overwrite'`` to replace it. CSV gets a header line and keeps
+    outer spaces; texts with line breaks need another format, as each line is a row.
     Returns ``path``.
     """
     if fmt not in ("parquet", "csv", "json"):
@@ -158,6 +165,7 @@ def write_table(
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
         writer = writer.option("header", "true").option("escape", '"')
+        writer = writer.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
     if fmt in ("csv", "json"):
         writer = writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     writer.save(path)

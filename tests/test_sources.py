@@ -83,3 +83,10 @@ def test_statement_fields_keep_quoted_separators_at_any_length(spark):
     found = {r["line_no"]: r["description"] for r in ops.collect()}
     assert found == {2: "x; " * 7_000, 3: 'Оплата "x; y"', 4: 'a "b" c', 6: '"' * 5_000}
     assert [r["line_no"] for r in bad.collect()] == [5]
+
+
+def test_csv_round_trip_keeps_spaces_and_empty_texts(spark, tmp_path):
+    rows = [(1, "  both  "), (2, ""), (3, None), (4, 'a "quoted", part'), (5, " "), (6, "back\\slash")]
+    df = spark.createDataFrame(rows, "id int, t string")
+    path = files.write_table(df, str(tmp_path / "out"), fmt="csv")
+    assert sorted(tuple(r) for r in files.read_csv(spark, path, df.schema).collect()) == rows
