@@ -26,12 +26,21 @@ class Rule:
     least: int = 1
 
 
+_BREAK = r"(?:\s|\\[nr])++"  # also as written in JSON
+_LINE_END = r"""={0,2}+(?=[\x20\t]*+(?:[\r\n\\"'<]|\z))"""
+#: A private key up to its END line or, without one, up to its last line of Base64.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{0,40}PRIVATE KEY-----"
+    rf"|(?:{_BREAK}(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+    rf"(?:(?:{_BREAK}(?:[A-Za-z0-9+/]{{40,}}+=*+|[A-Za-z0-9+/]{{16,}}+{_LINE_END}))++(?:{_BREAK}[A-Za-z0-9+/]++{_LINE_END})?+)?+)"
+)
 #: In the order in which spans that start together are listed.
 RULES = (
     Rule("assign", 1, r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", 1, r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", 1, r"[0-9a-f]{24,}"),
-    Rule("pem", 1, r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("pem", 2, _PRIVATE_KEY),
     Rule("vendor", 1, r"(?:gh[pousr]_|xox[abprs]-|eyJ)[A-Za-z0-9_.-]{20,}"),
 )
 _DONE = "array<struct<kind:string,version:int>>"
