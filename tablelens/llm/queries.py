@@ -7,11 +7,12 @@ document (or page) with the operator's findings.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tablelens.llm import blob_ledger, bpe, interpolation, mixing, page_wrappers, repetition, resharding, simhash, spotsigs, toxicity
-from tablelens.llm.storage import saved
+from tablelens.llm.storage import saved, shared_folder
 
 BASE_KINDS = ("assign", "access", "hex")
 
@@ -62,23 +63,23 @@ def byte_pair_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents moved from shards by source to eight shards of nearly equal bytes."""
+    """All documents moved from shards by source to eight shards of nearly equal bytes, as the new shards' files hold them."""
     docs = _table(spark, folder, "documents")
-    text = F.coalesce("text", F.lit(""))
-    sized = saved(
-        docs.select(
-            "doc_id",
-            F.pmod(F.xxhash64("source"), F.lit(8)).cast("int").alias("shard"),
-            (F.octet_length(text) + 1).cast("long").alias("size"),
-            F.crc32(text.cast("binary")).alias("mark"),
-        )
-    )
-    return resharding.reshard(sized, 8).select(
+    docs = docs.withColumn("mark", F.xxhash64(*docs.columns))
+    size = (F.octet_length(F.coalesce("text", F.lit(""))) + 1).cast("long")
+    old = F.pmod(F.xxhash64("source"), F.lit(8)).cast("int")
+    placed = saved(resharding.reshard(saved(docs.select("doc_id", old.alias("shard"), size.alias("size"), "mark")), 8))
+    shards = f"{shared_folder(spark)}/shards-{uuid.uuid4().hex}"
+    written = resharding.rewrite_affected(docs, placed, shards)
+    rows = spark.read.schema(docs.schema.add("slot", "long").add("new_shard", "integer")).parquet(shards)
+    if len(written) < 8:  # the other shards stay where they are
+        rows = rows.unionByName(resharding.placed_rows(docs, placed.where(~F.col("shard").isin(written))))
+    return rows.select(
         "doc_id",
-        "size",
-        F.col("mark").alias("text_crc32"),
+        size.alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("bytes").alias("law"),
-        "shard",
+        F.col("new_shard").alias("shard"),
         F.col("slot").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"),
     )

@@ -123,15 +123,30 @@ def reshard(docs: DataFrame, shards: int, capacities: list[int] | None = None) -
     return _before(rows, F.lit(1)).select("doc_id", "size", "mark", "old_shard", "shard", F.col("before").alias("slot"))
 
 
+def placed_rows(docs: DataFrame, placed: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``placed`` (from :func:`reshard`) lists, with ``new_shard`` and ``slot``.
+
+    Rows are matched by ``doc_id`` and, where ``docs`` has it, ``mark``. Rows that
+    agree in these must be copies of each other: each place gets one of them.
+    """
+    key = [c for c in ("doc_id", "mark") if c in docs.columns]
+    place = F.struct(F.col("shard").alias("new_shard"), "slot")
+    places = placed.groupBy(*[F.col(c).alias(f"_{c}") for c in key]).agg(F.collect_list(place).alias("_places"))
+    met = docs.join(places, [docs[c].eqNullSafe(F.col(f"_{c}")) for c in key])
+    single = F.size("_places") == 1
+    once = met.where(single).unionByName(met.where(~single).dropDuplicates(key))
+    return once.select(*docs.columns, F.inline("_places"))
+
+
 def rewrite_affected(docs: DataFrame, placed: DataFrame, folder: str) -> list[int]:
     """Write the new shards that gained or lost a row to ``folder``, one subfolder each; returns them.
 
-    ``docs`` holds the rows by ``doc_id``; ``placed`` comes from :func:`reshard`.
-    Untouched shards keep their files.
+    ``docs`` holds the rows as :func:`placed_rows` takes them; ``placed`` comes
+    from :func:`reshard`. Untouched shards keep their files.
     """
     moved = placed.where("shard <> old_shard")
     touched = moved.select(F.explode(F.array("shard", "old_shard")).alias("shard")).distinct()
     affected = sorted(r[0] for r in touched.collect())
-    target = placed.where(F.col("shard").isin(affected)).select("doc_id", F.col("shard").alias("new_shard"), "slot")
-    docs.join(target, "doc_id").repartition("new_shard", F.floor(F.col("slot") / 100_000)).write.partitionBy("new_shard").parquet(folder)
+    rows = placed_rows(docs, placed.where(F.col("shard").isin(affected)))
+    rows.repartition("new_shard", F.floor(F.col("slot") / 100_000)).write.partitionBy("new_shard").parquet(folder)
     return affected
