@@ -11,17 +11,25 @@ compares sets of neighbouring sizes that share one of their rarest signatures.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tablelens.llm.graph import bucket_components
 from tablelens.llm.storage import saved
 
-#: Very common words of English, German, French and Spanish running text.
-ANCHORS = "the of and to in is that der die und den das mit de la le et les des el los que del y".split()
+#: The commonest words of English, German, French and Spanish running text.
+ANCHORS = (
+    "the of and to in is that it was for on are with as be by at this from or an "
+    "der die und den von das mit sich des auf für ist im dem nicht ein eine als auch es "
+    "de la le et les des en un du une que est pour qui dans par sur pas plus au "
+    "el los las y del se por con una su para al lo como o si"
+).split()
+#: A text has too few signatures below this number and one more for so many characters.
+FEWEST, CHARS_EACH = 5, 150
 
 _WORD, _GAP = r"[\p{L}\p{N}]++", r"[^\p{L}\p{N}]++"
-_COMMON = rf"(?:{'|'.join(ANCHORS)})(?![\p{{L}}\p{{N}}])"
+_COMMON = rf"(?:{'|'.join(dict.fromkeys(ANCHORS))})(?![\p{{L}}\p{{N}}])"
 _SKIP = rf"(?:{_GAP}{_COMMON})*+{_GAP}"
 _AFTER_ANCHOR = rf"[^\p{{L}}\p{{N}}]{_COMMON}(?={_SKIP}({_WORD}{_SKIP}{_WORD}))"
 _AFTER_ANY = rf"[^\p{{L}}\p{{N}}](?=({_WORD}{_GAP}{_WORD}))"
@@ -30,7 +38,7 @@ _AFTER_ANY = rf"[^\p{{L}}\p{{N}}](?=({_WORD}{_GAP}{_WORD}))"
 def spots(text: Column) -> Column:
     """The set of signatures of a text, as hashes.
 
-    A text in which no anchor has two words after it uses all pairs of
+    A text with too few anchors for its length also has all pairs of
     neighbouring words; one with a single word or none, the text itself. NULL
     is an empty text.
     """
@@ -41,8 +49,13 @@ def spots(text: Column) -> Column:
         words = F.transform(F.regexp_extract_all(lower, F.lit(pattern)), lambda found: F.split(found, _GAP))
         return F.array_distinct(F.transform(words, lambda w: F.hash(w[0], F.element_at(w, -1))))
 
-    some = lambda found, other: F.transform(F.array(found), lambda f: F.when(F.size(f) > 0, f).otherwise(other))[0]
-    return some(chains(_AFTER_ANCHOR), some(chains(_AFTER_ANY), F.array(F.hash(lower))))
+    def unless(enough: Callable[[Column], Column], found: Column, other: Callable[[Column], Column]) -> Column:
+        """``found``, computed once, where it is enough; else what ``other`` makes of it."""
+        return F.transform(F.array(found), lambda f: F.when(enough(f), f).otherwise(other(f)))[0]
+
+    needed = FEWEST + F.length(lower) / CHARS_EACH
+    found = unless(lambda f: F.size(f) >= needed, chains(_AFTER_ANCHOR), lambda f: F.array_union(f, chains(_AFTER_ANY)))
+    return unless(lambda f: F.size(f) > 0, found, lambda f: F.array(F.hash(lower)))
 
 
 def fingerprint(spots: Column) -> Column:
