@@ -34,7 +34,7 @@ SURE_PAGES = 10
 MAX_DEPTH = 100
 
 _TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|textarea|select)\b[^>]*+>.*?(?:</\1\s*>|\Z)"""
+    r"""<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|textarea|select)(?=[\s/>])[^>]*+>(?:(?<=/>)|.*?(?:</\1\s*>|\Z))"""
     r"""|<[!?][^>]*+>?|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+)["']?>?|([^<]++|<)""",
     re.S | re.I,
 )
@@ -87,8 +87,10 @@ def parse(page: str) -> Node:
     """The elements of a page as a tree; tags left open are closed where browsers close them."""
     root = Node("#page")
     stack = [root]
+    deeper: list[str] = []  # open elements below MAX_DEPTH
 
     def close(depth: int) -> None:
+        deeper.clear()
         while len(stack) > depth:
             done = stack.pop()
             done.chars = sum(k.chars for k in done.kids)
@@ -106,13 +108,15 @@ def parse(page: str) -> Node:
             tag = tag.lower()
             tags = [n.tag for n in stack]
             if slash:
-                if tag in tags:
+                if tag in deeper:
+                    del deeper[len(deeper) - 1 - deeper[::-1].index(tag) :]
+                elif tag in tags:
                     close(len(tags) - 1 - tags[::-1].index(tag))
                 continue
             ended = _SIBLINGS.get(tag, set())
             if tag not in _INLINE:
                 ended = ended | {"p"}
-            for depth in range(len(tags) - 1, 0, -1):
+            for depth in range(len(tags) - 1, 0, -1) if not deeper else ():
                 if tags[depth] in ended:
                     close(depth)
                     break
@@ -121,8 +125,11 @@ def parse(page: str) -> Node:
             names = sorted({w for value in _NAMES.findall(attributes or "") for w in re.findall("[a-z]+", value.lower())})
             node = Node(".".join([tag, *names]))
             stack[-1].kids.append(node)
-            if tag not in _VOID and len(stack) < MAX_DEPTH:
-                stack.append(node)
+            if tag not in _VOID:
+                if len(stack) < MAX_DEPTH:
+                    stack.append(node)
+                else:
+                    deeper.append(tag)
     close(0)
     return root
 
