@@ -63,11 +63,11 @@ class Node:
     kids: list[Node] = field(default_factory=list)
     text: str | None = None  # None in a text node: a slot
     many: bool = False
-    optional: bool = False
+    pages: int = 1  # that surely have it
     chars: int = 0  # of all text below, over all pages
 
     def packed(self) -> list:
-        return [self.label, [k.packed() for k in self.kids], self.text, self.many, self.optional, self.chars]
+        return [self.label, [k.packed() for k in self.kids], self.text, self.many, self.pages, self.chars]
 
     @classmethod
     def unpacked(cls, row: list) -> Node:
@@ -139,7 +139,7 @@ def fold(kids: list[Node]) -> list[Node]:
     out: list[Node] = []
     for kid in kids:
         if out and out[-1].label == kid.label != TEXT:
-            out[-1] = unify(out[-1], kid)
+            out[-1] = unify(out[-1], kid, False)
             out[-1].many = True
         else:
             out.append(kid)
@@ -155,28 +155,30 @@ def fold(kids: list[Node]) -> list[Node]:
             end += width
         group = [out[at + k] for k in range(width)]
         for i in range(at + width, end, width):
-            group = [unify(a, b) for a, b in zip(group, out[i : i + width], strict=True)]
-        out[at:end] = [Node(GROUP, group, many=True, chars=sum(k.chars for k in group))]
+            group = [unify(a, b, False) for a, b in zip(group, out[i : i + width], strict=True)]
+        out[at:end] = [Node(GROUP, group, many=True, pages=max(k.pages for k in group), chars=sum(k.chars for k in group))]
     return out
 
 
-def unify(a: Node, b: Node) -> Node:
-    """The expression that matches what either of two nodes with the same label matches."""
+def unify(a: Node, b: Node, apart: bool = True) -> Node:
+    """The expression that matches what either of two nodes with the same label matches.
+
+    ``apart``: they come from different pages.
+    """
     kids: list[Node] = []
     labels = [[k.label for k in n.kids] for n in (a, b)]
     if labels[0] == labels[1]:
-        kids = [unify(x, y) for x, y in zip(a.kids, b.kids, strict=True)]
+        kids = [unify(x, y, apart) for x, y in zip(a.kids, b.kids, strict=True)]
     else:
         for what, i, j, k, n in SequenceMatcher(None, *labels, autojunk=False).get_opcodes():
             if what == "equal":
-                kids += [unify(x, y) for x, y in zip(a.kids[i:j], b.kids[k:n], strict=True)]
+                kids += [unify(x, y, apart) for x, y in zip(a.kids[i:j], b.kids[k:n], strict=True)]
             else:
-                for kid in a.kids[i:j] + b.kids[k:n]:
-                    kid.optional = True
-                    kids.append(kid)
+                kids += a.kids[i:j] + b.kids[k:n]
         kids = fold(kids)
     same = a.text if a.text == b.text else None
-    return Node(a.label, kids, same, a.many or b.many, a.optional or b.optional, a.chars + b.chars)
+    pages = a.pages + b.pages if apart else max(a.pages, b.pages)
+    return Node(a.label, kids, same, a.many or b.many, pages, a.chars + b.chars)
 
 
 def folded(node: Node) -> Node:
@@ -237,7 +239,7 @@ def template_texts(wrapper: Node, path: list[str]) -> set[str]:
             return own
         if any(t.text is None for t in own):
             differs = True
-        elif not any(t.optional for t in own):
+        elif all(t.pages == wrapper.pages for t in own):
             same.update(" ".join(t.text.split()) for t in own)
         return []
 
@@ -279,6 +281,8 @@ def _wrappers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for host, page in zip(batch["host"], batch["html"], strict=True):
             own = folded(parse(page or ""))
+            if not own.kids:
+                continue  # a blank page says nothing about the others
             pages, wrapper = found.get(host, (0, None))
             found[host] = pages + 1, unify(wrapper, own) if wrapper else own
     part = TaskContext.get().partitionId()
