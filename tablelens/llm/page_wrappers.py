@@ -2,10 +2,9 @@
 
 Pages of one host share a template. Their token streams are aligned one after
 another into a union-free regular expression: tags and text that match stay,
-text that differs becomes a slot, tags that only some pages have become
-optional, and runs of the same tags become a repeated group. The finished
-wrapper tells where a host keeps its articles and which text belongs to the
-template; it then reads every page of the host.
+text that differs becomes a slot, every part counts the pages that have it,
+and runs of the same tags become a repeated group. The finished wrapper tells
+which text belongs to the template; every page of the host is then read without it.
 
 Wrappers are small. Each task builds one for every host it sees, and these are
 merged in two rounds, so that no task holds all pages of a large host.
@@ -47,11 +46,14 @@ _INLINE = set(
 #: Elements that end at the next one of their kind.
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ARTICLE = {"article", "main"}
-#: Tags, and words in classes and ids, of what surrounds or interrupts an article.
-_AROUND = set(
-    "nav footer aside form button head menu navigation navbar breadcrumb breadcrumbs sidebar ad ads advert adverts "
-    "advertisement sponsor sponsored promo banner cookie cookies consent notice notices popup modal newsletter subscribe share "
-    "sharing social related comment comments disqus pagination widget".split()
+_HEADINGS = {f"h{k}": k for k in range(1, 7)}
+#: Elements that surround or interrupt an article.
+_AROUND = set("nav footer aside form button head menu".split())
+#: Whole classes, ids and roles of such elements.
+_REPLIES = set("comment comments disqus related".split())
+_AROUND_NAMES = _AROUND | _REPLIES | set(
+    "navigation navbar breadcrumb breadcrumbs sidebar ad ads advert adverts advertisement sponsor sponsored promo banner cookie "
+    "cookies consent notice notices popup modal newsletter subscribe share sharing social pagination widget".split()
 )
 
 
@@ -65,6 +67,7 @@ class Node:
     many: bool = False
     pages: int = 1  # that surely have it
     chars: int = 0  # of all text below, over all pages
+    core: bool = False  # in a single page: holds an article, so that its names don't matter
 
     def packed(self) -> list:
         return [self.label, [k.packed() for k in self.kids], self.text, self.many, self.pages, self.chars]
@@ -77,22 +80,32 @@ class Node:
     def tag(self) -> str:
         return self.label.partition(".")[0]
 
-    def around(self, inside: bool) -> bool:
-        """Whether this is a menu, advert or the like; headers are, outside an article."""
-        words = set(re.findall("[a-z]+", self.label)) if self.label not in (TEXT, GROUP) else set()
-        return bool(words & _AROUND) or (not inside and "header" in words)
+    @property
+    def names(self) -> set[str]:
+        return set(self.label.split(".")[1:])
+
+    def around(self, by_name: bool) -> bool:
+        """Whether this is a menu, advert or the like."""
+        return self.tag in _AROUND and self.tag != "form" or by_name and not self.core and bool({self.tag, *self.names} & _AROUND_NAMES)
+
 
+def parse(page: str, by_name: bool = True) -> Node:
+    """The elements of a page as a tree; menus, adverts and the like are left empty.
 
-def parse(page: str) -> Node:
-    """The elements of a page as a tree; tags left open are closed where browsers close them."""
-    root = Node("#page")
+    Tags left open are closed where browsers close them. Without ``by_name``,
+    only tags tell what to empty, not classes and ids.
+    """
+    root = Node("#page", core=True)
     stack = [root]
     deeper: list[str] = []  # open elements below MAX_DEPTH
+    articles = False
 
     def close(depth: int) -> None:
         deeper.clear()
         while len(stack) > depth:
             done = stack.pop()
+            if done.around(by_name):
+                done.kids = []
             done.chars = sum(k.chars for k in done.kids)
 
     for m in _TOKEN.finditer(page):
@@ -122,9 +135,15 @@ def parse(page: str) -> Node:
                     break
                 if tags[depth] not in _INLINE and tags[depth] != "p":
                     break
-            names = sorted({w for value in _NAMES.findall(attributes or "") for w in re.findall("[a-z]+", value.lower())})
-            node = Node(".".join([tag, *names]))
+            words = [w for value in _NAMES.findall(attributes or "") for w in value.strip("\"'").lower().split()]
+            names = sorted({re.sub("[^a-z_-]+", "", w).strip("_-") for w in words} - {""})
+            node = Node(".".join([tag, *names]), core=tag in {"html", "body"})
             stack[-1].kids.append(node)
+            # Comments and teasers are often articles too; they don't keep the part that they are in.
+            if tag in _ARTICLE and not (articles and any(n.names & _REPLIES for n in stack)):
+                articles = True
+                for outer in (*stack, node):
+                    outer.core = True
             if tag not in _VOID:
                 if len(stack) < MAX_DEPTH:
                     stack.append(node)
@@ -190,43 +209,19 @@ def folded(node: Node) -> Node:
 def _roots(node: Node, found: list[Node]) -> list[Node]:
     """The outermost article elements below ``node``."""
     for kid in node.kids:
-        if kid.tag in _ARTICLE and not kid.around(False):
+        if kid.tag in _ARTICLE:
             found.append(kid)
-        elif not kid.around(False):
+        else:
             _roots(kid, found)
     return found
 
 
-def article_path(wrapper: Node) -> list[str]:
-    """The labels that lead to a host's articles.
+def _articles(node: Node) -> list[Node]:
+    """What holds the text of a page or wrapper: its article elements or, without any, all of it."""
+    return _roots(node, []) or [node]
 
-    These are its article elements or, without any, the smallest element that
-    holds most of the text outside menus and adverts.
-    """
-    path, node = [], wrapper
-    roots = _roots(wrapper, [])
-    if roots:
-        return [max(roots, key=lambda n: n.chars).tag]
-    size = lambda n: 0 if n.around(False) else sum(map(size, n.kids)) if n.kids else n.chars
-    while True:
-        kids = [k for k in node.kids if k.label != TEXT]
-        best = max(kids, key=size, default=None)
-        if best is None or best.many or best.tag in _INLINE | {"p"} or size(best) < 0.6 * size(node):
-            return path
-        if best.label != GROUP:
-            path.append(best.label)
-        node = best
-
-
-def _find(node: Node, path: list[str]) -> list[Node]:
-    if not path:
-        return [node]
-    if path[0] in _ARTICLE:
-        return _roots(node, [])
-    return [n for k in node.kids if k.label == path[0] for n in _find(k, path[1:])]
-
-
-def template_texts(wrapper: Node, path: list[str]) -> set[str]:
+
+def template_texts(wrapper: Node) -> set[str]:
     """Text of the article blocks that are the same on every page, while other blocks differ."""
     same: set[str] = set()
     differs = False
@@ -243,36 +238,50 @@ def template_texts(wrapper: Node, path: list[str]) -> set[str]:
             same.update(" ".join(t.text.split()) for t in own)
         return []
 
-    for root in _find(wrapper, path):
+    for root in _articles(wrapper):
         texts(root)
     return same if differs else set()
 
 
-def article_text(page: Node, path: list[str], template: set[str]) -> str:
-    """The blocks of a page's articles, one a line; white space inside a block is one space."""
-    blocks = [[]]
+def article_text(page: Node, template: set[str]) -> str:
+    """The blocks of a page's articles, one a line; white space inside a block is one space.
+
+    A header at the start is the site's, and left out, if a heading of the same
+    or a higher rank comes right after it.
+    """
+    blocks: list[tuple[list[str], int, int]] = []  # texts, number of the header around them, rank of the heading
+    headers = 0
 
-    def walk(node: Node) -> None:
+    def walk(node: Node, header: int, rank: int) -> None:
+        nonlocal headers
         if node.label == TEXT:
-            if not template or " ".join(node.text.split()) not in template:
-                blocks[-1].append(node.text)
-        elif not node.around(True):
-            block = node.tag not in _INLINE
-            if block:
-                blocks.append([])
-            elif node.tag == "br":
-                blocks[-1].append(" ")
-            for kid in node.kids:
-                walk(kid)
-            if block:
-                blocks.append([])
-
-    for root in _find(page, path):
-        blocks.append([])
-        for kid in root.kids:
-            walk(kid)
-    lines = (" ".join("".join(b).split()) for b in blocks)
-    return "\n".join(line for line in lines if line)
+            blocks[-1][0].append(node.text)
+            return
+        if not header and node.tag not in ("html", "body") and "header" in {node.tag, *node.names}:
+            header = headers = headers + 1
+        rank = _HEADINGS.get(node.tag, rank)
+        block = node.tag not in _INLINE
+        if block:
+            blocks.append(([], header, rank))
+        elif node.tag == "br":
+            blocks[-1][0].append(" ")
+        for kid in node.kids:
+            if block and blocks[-1][1:] != (header, rank):
+                blocks.append(([], header, rank))
+            walk(kid, header, rank)
+        if block:
+            blocks.append(([], 0, 7))
+
+    roots = _articles(page)
+    for root in roots:
+        walk(root, 0, 7)
+    blocks = [b for b in blocks if any(t.strip() for t in b[0])]
+    if roots == [page] and blocks and blocks[0][1]:
+        end = next((k for k, b in enumerate(blocks) if b[1] != blocks[0][1]), 0)
+        if end and blocks[end][2] < 7 and blocks[end][2] <= min(b[2] for b in blocks[:end]):
+            blocks = blocks[end:]
+    own = [b[0] for b in blocks if not all(" ".join(t.split()) in template for t in b[0] if t.strip())]
+    return "\n".join(" ".join("".join(b).split()) for b in own)
 
 
 def _wrappers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -309,21 +318,16 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def _rules(rows: pd.Series, wrappers: pd.Series) -> pd.Series:
-    """Each wrapper's article path and template text, as JSON."""
-    out = []
-    for pages, packed in zip(rows, wrappers, strict=True):
-        wrapper = Node.unpacked(json.loads(packed))
-        path = article_path(wrapper)
-        out.append(json.dumps([path, sorted(template_texts(wrapper, path)) if pages >= SURE_PAGES else []]))
-    return pd.Series(out, dtype=object)
+    """Each wrapper's template text, as JSON."""
+    found = (template_texts(Node.unpacked(json.loads(w))) if n >= SURE_PAGES else () for n, w in zip(rows, wrappers, strict=True))
+    return pd.Series([json.dumps(sorted(f)) for f in found], dtype=object)
 
 
-def read_page(page: str | None, rules: str | None) -> str:
-    """The main text of a page; a page that doesn't follow its host's wrapper gets one of its own."""
+def read_page(page: str | None, template: str | None) -> str:
+    """The main text of a page; where nothing is left of it, without regard to its host's template and then to names."""
     tree = parse(page or "")
-    path, template = json.loads(rules) if rules else (None, [])
-    text = article_text(tree, path, set(template)) if path is not None else ""
-    return text or article_text(tree, article_path(folded(parse(page or ""))), set())
+    text = article_text(tree, set(json.loads(template or "[]"))) or article_text(tree, set())
+    return text or article_text(parse(page or "", by_name=False), set())
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
