@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelens.operators.ordering import bucket_expression
+from tablelens.operators.joins import merge
 from tablelens.operators.quantiles import exact_quantiles, value_counts_by
 
 _SQRT_2PI = math.sqrt(2.0 * math.pi)
@@ -56,10 +56,21 @@ def equal_width_edges(lo: float, hi: float, bins: int) -> list[float]:
     return [lo + i * width for i in range(bins)] + [hi]
 
 
+def _reached(x: Column, bounds: Sequence[float]) -> Column:
+    """How many of the sorted ``bounds`` are at or below ``x``, by exact comparison in a binary search."""
+
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(x < F.lit(bounds[middle]), search(low, middle)).otherwise(search(middle + 1, high))
+
+    return search(0, len(bounds))
+
+
 def bin_of(x: Column, edges: Sequence[float]) -> Column:
     """Bin index of ``x`` (assumed within the edges) by exact comparison; NULL stays NULL."""
-    inner = [(float(e),) for e in edges[1:-1]]
-    return F.when(x.isNotNull(), bucket_expression([x], inner) if inner else F.lit(0))
+    return F.when(x.isNotNull(), _reached(x, [float(e) for e in edges[1:-1]]))
 
 
 def _min_max(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float, float] | None]:
@@ -323,14 +334,12 @@ def ecdf(df: DataFrame, x: str, points: Sequence[float], by: Sequence[str] = ())
     by = list(by)
     pts = sorted(float(p) for p in points)
     clean = _clean(df, [x], by)
-    neg_bounds = [(-p,) for p in reversed(pts)]
-    at_or_above = bucket_expression([-F.col(x)], neg_bounds)
-    first_idx = F.lit(len(pts)) - at_or_above
+    first_idx = F.lit(len(pts)) - _reached(-F.col(x), [-p for p in reversed(pts)])
     counts = clean.groupBy(*by, first_idx.alias("__i")).agg(F.count(F.lit(1)).alias("__c"))
-    totals = clean.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
+    totals = counts.groupBy(*by).agg(F.sum("__c").alias("n"))
     grid_pts = F.array(*[F.lit(p) for p in pts])
     grid = totals.select(*by, "n", F.posexplode(grid_pts).alias("__i", "point"))
-    joined = grid.join(counts, on=[*by, "__i"], how="left") if by else grid.join(counts, on=["__i"], how="left")
+    joined = merge(grid, counts, [*by, "__i"], "left", null_equal=True)
     w = Window.partitionBy(*by).orderBy("__i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = joined.withColumn("n_le", F.sum(F.coalesce(F.col("__c"), F.lit(0))).over(w))
     return out.select(*by, "point", "n", F.col("n_le").cast("long").alias("n_le"),
@@ -351,7 +360,7 @@ def box_stats(df: DataFrame, x: str, by: Sequence[str] = (), whis: float = 1.5)
     qs = qs.withColumn("__lo", F.col("q1") - F.lit(whis) * F.col("iqr")).withColumn(
         "__hi", F.col("q3") + F.lit(whis) * F.col("iqr"))
     counts = value_counts_by(clean, x, by)
-    j = counts.join(F.broadcast(qs), on=by) if by else attach_row(counts, qs)
+    j = merge(counts, qs, by, null_equal=True) if by else attach_row(counts, qs)
     v = F.col(x)
     outside = (v < F.col("__lo")) | (v > F.col("__hi"))
     agg = j.groupBy(*by, "n", "q1", "median", "q3", "iqr").agg(
@@ -372,7 +381,7 @@ def outliers(df: DataFrame, x: str, by: Sequence[str] = (), whis: float = 1.5) -
     iqr = F.col("__q3") - F.col("__q1")
     fences = qs.select(*by, (F.col("__q1") - F.lit(whis) * iqr).alias("lo_fence"),
                        (F.col("__q3") + F.lit(whis) * iqr).alias("hi_fence"))
-    j = rows.join(F.broadcast(fences), on=by) if by else attach_row(rows, fences)
+    j = merge(rows, fences, by, null_equal=True) if by else attach_row(rows, fences)
     return j.where((F.col(x) < F.col("lo_fence")) | (F.col(x) > F.col("hi_fence")))
 
 
@@ -385,7 +394,7 @@ def violin(df: DataFrame, x: str, by: Sequence[str] = (), gridsize: int = 100,
     dens = dens.withColumn("width", F.col("density") / peak).drop("density")
     clean = _clean(df, [x], by)
     qs = exact_quantiles(clean, x, {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=by)
-    return dens.join(F.broadcast(qs), on=by) if by else attach_row(dens, qs)
+    return merge(dens, qs, by, null_equal=True) if by else attach_row(dens, qs)
 
 
 def estimate(df: DataFrame, y: str, by: Sequence[str], z: float = 1.96) -> DataFrame:

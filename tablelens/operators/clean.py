@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from tablelens.operators.ordering import OrderKey, _sort_column, global_positions, normalize_keys
+from tablelens.operators.ordering import OrderKey, _sort_column, grouped_running, normalize_keys, top_k
 from tablelens.operators.quantiles import exact_quantiles, mode_by
 
 
@@ -65,13 +65,9 @@ def drop_duplicates(df: DataFrame, subset: Sequence[str], order_by: Sequence[Ord
     if keep not in ("first", "last") or not order_by:
         raise ValueError("keep='first' or 'last' needs order_by; or use 'any' or 'none'")
     keys = normalize_keys(order_by)
-    rest = [c for c in df.columns if c not in subset]
-    order_cols = [F.struct(F.col(c).isNull(), F.col(c) if a else -F.col(c)) for c, a, _ in keys]  # NULL last
-    pick = F.min if keep == "first" else F.max
-    best = pick(F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order_cols)],
-                         *[F.col(c).alias(c) for c in rest])).alias("__b")
-    out = df.groupBy(*subset).agg(best)
-    return out.select(*subset, *[F.col(f"__b.{c}").alias(c) for c in rest]).select(*df.columns)
+    if keep == "last":
+        keys = [(c, not ascending, not nulls_last) for c, ascending, nulls_last in keys]
+    return top_k(df, keys, 1, by=subset, rank="__rank").drop("__rank")
 
 
 def fillna(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
@@ -145,29 +141,22 @@ def occurrences(
     subset: Sequence[str],
     order_by: Sequence[OrderKey],
     occurrence: str = "occurrence",
-    **order_kwargs,
+    partitions: int | None = None,
 ) -> DataFrame:
     """1-based occurrence number of each row among rows with equal ``subset``.
 
-    Uses one global order of ``(subset..., order_by...)`` split into buckets
-    by range (``global_positions``), and the position of each group's first
-    row, so a value repeated in a third of the rows still spreads over many
-    tasks. ``order_by`` must break every tie within a group.
+    Counts along one order of the whole table (``grouped_running``), so a value
+    repeated in a third of the rows still spreads over many tasks. ``order_by``
+    must break every tie within a group.
     """
-    keys = [(c, True, True) for c in subset] + normalize_keys(order_by)
-    pos = global_positions(df, keys, position="__pos", **order_kwargs)
-    firsts = pos.groupBy(*subset).agg(F.min("__pos").alias("__first"))
-    joined = pos.join(firsts, on=[pos[c].eqNullSafe(firsts[c]) for c in subset])
-    joined = joined.select(pos["*"], firsts["__first"])
-    return joined.withColumn(
-        occurrence, (F.col("__pos") - F.col("__first") + 1).cast("int")
-    ).drop("__pos", "__first")
+    counted = grouped_running(df.withColumn("__one", F.lit(1)), subset, order_by, {occurrence: ("__one", "count")}, partitions=partitions)
+    return counted.withColumn(occurrence, F.col(occurrence).cast("int")).drop("__one")
 
 
 def duplicated(df: DataFrame, subset: Sequence[str], order_by: Sequence[OrderKey],
-               flag: str = "is_repeat", **order_kwargs) -> DataFrame:
+               flag: str = "is_repeat", partitions: int | None = None) -> DataFrame:
     """Flag rows that repeat an earlier row (in ``order_by``) with equal ``subset``."""
-    out = occurrences(df, subset, order_by, **order_kwargs)
+    out = occurrences(df, subset, order_by, partitions=partitions)
     return out.withColumn(flag, F.col("occurrence") > 1)
 
 

@@ -1,60 +1,34 @@
-"""Operators over one total order of a whole table.
-
-A window with no ``partitionBy`` puts every row into one task. These
-operators instead split the order into buckets by range:
-
-1. Count the rows (an eager job). Use enough buckets to keep each under
-   ``rows_per_bucket`` and, for tables of more than ``MIN_ROWS_PER_BUCKET``
-   rows a task, at least one bucket per core of the session.
-2. Otherwise draw a Bernoulli sample of the sort keys, of about
-   ``oversample`` rows per bucket (bounded: at most ``max_buckets`` buckets),
-   and take bucket boundaries from it on the driver.
-3. Assign each row its bucket with a balanced tree of comparisons against
-   the boundaries, which are literals in the plan, so a task that is re-run
-   after a lost executor puts every row in the same bucket again.
-4. Number and sum the rows inside each bucket with a window partitioned by
-   bucket, and add the bucket's offset: the count and sums of all earlier
-   buckets, from a table of one row per bucket that is broadcast.
-
-Ties on a hot sort key are split across buckets by the later keys, so one
-value holding a third of the rows still spreads over many tasks. Sort keys
-must form a total order for positions to be deterministic.
+"""Operators over one total order of a whole table, or of every group in it.
+
+A window with no ``partitionBy`` puts every row into one task, and one
+partitioned by an account puts a busy account into one. These operators
+instead let Spark sort the table into ranges of the whole order
+(``repartitionByRange``), save the ranges with their numbers, and combine two
+steps: a window inside each range, and what earlier ranges hand on, from a
+small table of one or two rows a range.
+
+Ties on a hot sort key are split across ranges by the later keys, so one
+value or group holding a third of the rows still spreads over many tasks.
+Sort keys must form a total order for positions to be deterministic. NULL
+sorts last by default, NaN after all numbers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DateType,
-    StringType,
-    TimestampNTZType,
-    TimestampType,
-)
-
-OrderKey = str | tuple
-
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
-# Below this many rows per bucket, more buckets are not worth the sampling job.
-MIN_ROWS_PER_BUCKET = 20_000
-DEFAULT_MAX_BUCKETS = 1024
-DEFAULT_OVERSAMPLE = 32
 
+from tablelens.functions.columns import nan_to_null
+from tablelens.sources.files import saved
 
-def reusable(df: DataFrame) -> DataFrame:
-    """``df`` computed once and saved in the session's shared checkpoint folder.
+OrderKey = str | tuple
 
-    The ordering operators read their input three times (count, sample,
-    numbering). A checkpoint runs the input plan once, cuts the lineage, and
-    gives a re-run task after a lost executor the same rows. Without a
-    configured ``spark.checkpoint.dir`` the input is recomputed instead.
-    """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+_RANGE = "__range"
+_AGGREGATES = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max}
+#: How the values of earlier ranges add up.
+_COMBINED = {**_AGGREGATES, "count": F.sum}
 
 
 def normalize_keys(order_by: Sequence[OrderKey]) -> list[tuple[str, bool, bool]]:
@@ -70,155 +44,82 @@ def normalize_keys(order_by: Sequence[OrderKey]) -> list[tuple[str, bool, bool]]
     return out
 
 
-def _flat_key_columns(df: DataFrame, keys: list[tuple[str, bool, bool]]) -> list[Column]:
-    """Non-NULL, ascending-comparable columns whose tuple order is the wanted order."""
-    cols: list[Column] = []
-    for name, ascending, nulls_last in keys:
-        dtype = df.schema[name].dataType
-        c = F.col(name)
-        if isinstance(dtype, (TimestampType, TimestampNTZType)):
-            v, zero = F.unix_micros(c.cast("timestamp")), F.lit(0)
-        elif isinstance(dtype, DateType):
-            v, zero = F.unix_date(c), F.lit(0)
-        elif isinstance(dtype, BooleanType):
-            v, zero = c.cast("int"), F.lit(0)
-        elif isinstance(dtype, StringType):
-            if not ascending:
-                raise ValueError(f"descending order on text column {name!r} is not supported")
-            v, zero = c, F.lit("")
-        else:
-            v, zero = c, F.lit(0)
-        null_flag = c.isNull().cast("int") if nulls_last else c.isNotNull().cast("int")
-        value = F.coalesce(v, zero)
-        cols.append(null_flag)
-        cols.append(value if ascending else -value)
-    return cols
+def sort_columns(order_by: Sequence[OrderKey]) -> list[Column]:
+    """Spark's sort expressions for the keys."""
+    return [_sort_column(c, a, nl) for c, a, nl in normalize_keys(order_by)]
 
 
-def _tuple_less(cols: Sequence[Column], bound: Sequence) -> Column:
-    """``tuple(cols) < bound`` in lexicographic order."""
-    expr = None
-    for c, v in reversed(list(zip(cols, bound))):
-        lit = F.lit(v)
-        expr = (c < lit) if expr is None else (c < lit) | ((c == lit) & expr)
-    return expr
+def in_ranges(df: DataFrame, order: Sequence[Column], partitions: int | None = None) -> DataFrame:
+    """``df`` saved in ranges of ``order``, numbered in that order by ``__range``.
 
-
-def bucket_expression(cols: Sequence[Column], bounds: Sequence[Sequence]) -> Column:
-    """Number of ``bounds`` that are <= the row's key tuple, by binary search."""
-
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_tuple_less(cols, bounds[mid]), build(lo, mid)).otherwise(
-            build(mid + 1, hi)
-        )
-
-    return build(0, len(bounds))
+    Rows that are equal in all keys share a range. Spark chooses the bounds from
+    a sample and merges small ranges, unless ``partitions`` fixes their number.
+    """
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    return saved(ranged.withColumn(_RANGE, F.spark_partition_id()))
 
 
-def _bucketed(
-    df: DataFrame,
-    keys: list[tuple[str, bool, bool]],
-    extra: Sequence[Column] = (),
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    max_buckets: int = DEFAULT_MAX_BUCKETS,
-    oversample: int = DEFAULT_OVERSAMPLE,
-    seed: int = 7,
-) -> tuple[DataFrame, list[Column], int, list[tuple]]:
-    """``df`` with flattened sort keys ``__k*``, ``extra`` columns and its range bucket ``__b``.
-
-    Returns the frame, the key columns, the row count and the boundaries.
-    """
-    flat = _flat_key_columns(df, keys)
-    knames = [f"__k{i}" for i in range(len(flat))]
-    keyed = reusable(df.select("*", *[c.alias(n) for c, n in zip(flat, knames)], *extra))
-    n = keyed.count()
-    parallel = df.sparkSession.sparkContext.defaultParallelism
-    wanted = max(-(-n // max(1, rows_per_bucket)), min(parallel, n // MIN_ROWS_PER_BUCKET))
-    n_buckets = min(max_buckets, max(1, wanted))
-    bounds: list[tuple] = []
-    if n_buckets > 1:
-        fraction = min(1.0, oversample * n_buckets / n)
-        sample = sorted(
-            tuple(r) for r in keyed.select(*knames).sample(False, fraction, seed).collect()
-        )
-        if sample:
-            picks = {sample[(i * len(sample)) // n_buckets] for i in range(1, n_buckets)}
-            bounds = sorted(picks)
-    kcols = [F.col(x) for x in knames]
-    bucket = bucket_expression(kcols, bounds) if bounds else F.lit(0)
-    return keyed.withColumn("__b", bucket), kcols, n, bounds
-
-
-def global_positions_with_count(
+def global_positions(
     df: DataFrame,
     order_by: Sequence[OrderKey],
     running: Mapping[str, Column | str] | None = None,
     position: str | None = "position",
     totals: bool = False,
-    **bucket_kwargs,
-) -> tuple[DataFrame, int]:
+    partitions: int | None = None,
+) -> DataFrame:
     """Add a 0-based ``position`` in the given order and inclusive running sums.
 
     ``running`` maps an output name to a column (or expression) whose running
     sum, in order, is wanted. With ``totals=True`` each row also gets
     ``<name>_total`` (and ``n_total``), the sum over the whole table.
-    Returns the frame and the row count.
     """
-    keys = normalize_keys(order_by)
-    running = dict(running or {})
-    vnames = {out: f"__v_{i}" for i, out in enumerate(running)}
-    extra = [
-        (F.col(e) if isinstance(e, str) else e).alias(vnames[out]) for out, e in running.items()
-    ]
-    keyed, kcols, n, bounds = _bucketed(df, keys, extra, **bucket_kwargs)
-
-    in_bucket = Window.partitionBy("__b").orderBy(*kcols)
-    upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = keyed.select(
-        "*",
-        (F.row_number().over(in_bucket) - 1).alias("__p"),
-        *[F.sum(v).over(upto).alias(f"{v}_r") for v in vnames.values()],
-    )
-    keep = list(df.columns)
-    if not bounds:
-        # One bucket: no offsets; totals come from the bucket's own window.
-        whole_bucket = Window.partitionBy("__b")
-        cols = [F.col(f"`{c}`") for c in keep]
-        if totals:
-            cols.append(F.lit(n).cast("long").alias("n_total"))
-            cols += [F.sum(v).over(whole_bucket).alias(f"{o}_total") for o, v in vnames.items()]
-        if position:
-            cols.append(F.col("__p").cast("long").alias(position))
-        cols += [F.col(f"{v}_r").alias(o) for o, v in vnames.items()]
-        return within.select(*cols), n
-    per_bucket = keyed.groupBy("__b").agg(
-        F.count(F.lit(1)).alias("__n"), *[F.sum(v).alias(f"{v}_t") for v in vnames.values()]
-    )
-    before = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
-    offsets = per_bucket.select(
-        "__b",
-        F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__on"),
-        *[F.coalesce(F.sum(f"{v}_t").over(before), F.lit(0)).alias(f"{v}_o") for v in vnames.values()],
-        *(
-            [F.sum("__n").over(everything).alias("n_total")]
-            + [F.sum(f"{v}_t").over(everything).alias(f"{out}_total") for out, v in vnames.items()]
-            if totals
-            else []
-        ),
+    order = sort_columns(order_by)
+    running = {o: F.col(e) if isinstance(e, str) else e for o, e in (running or {}).items()}
+    ranged = in_ranges(df.select("*", *[e.alias(f"__v_{o}") for o, e in running.items()]), order, partitions)
+    inside = Window.partitionBy(_RANGE).orderBy(*order)
+    upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = ranged.select("*", F.row_number().over(inside).alias("__p"), *[F.sum(f"__v_{o}").over(upto).alias(f"__w_{o}") for o in running])
+
+    sums = ranged.groupBy(_RANGE).agg(F.count("*").alias("__n"), *[F.sum(f"__v_{o}").alias(f"__s_{o}") for o in running])
+    before, whole = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
+    offsets = sums.select(
+        _RANGE,
+        F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__n_before"),
+        F.sum("__n").over(whole).alias("n_total"),
+        *[F.coalesce(F.sum(f"__s_{o}").over(before), F.lit(0)).alias(f"__before_{o}") for o in running],
+        *[F.sum(f"__s_{o}").over(whole).alias(f"{o}_total") for o in running],
     )
-    out = within.join(F.broadcast(offsets), "__b")
-    extra = []
-    if position:
-        extra.append((F.col("__on") + F.col("__p")).alias(position))
-    for outname, v in vnames.items():
-        extra.append((F.col(f"{v}_o") + F.col(f"{v}_r")).alias(outname))
+    out = [F.col(f"`{c}`") for c in df.columns]
     if totals:
-        keep += ["n_total"] + [f"{o}_total" for o in vnames]
-    return out.select(*[F.col(f"`{c}`") for c in keep], *extra), n
+        out += ["n_total", *[f"{o}_total" for o in running]]
+    if position:
+        out.append((F.col("__n_before") + F.col("__p") - 1).alias(position))
+    out += [(F.col(f"__before_{o}") + F.col(f"__w_{o}")).alias(o) for o in running]
+    return summed.join(F.broadcast(offsets), _RANGE).select(*out)  # one row a range
+
+
+def _handed_on(
+    ranged: DataFrame,
+    by: Sequence[str],
+    rows: DataFrame,
+    values: Callable[[DataFrame], DataFrame],
+    outputs: Mapping[str, Column],
+) -> DataFrame:
+    """``rows`` with ``outputs`` from the earlier ranges of their group, NULL where it has none.
+
+    Only the first and the last group of a range can reach into others.
+    ``values`` turns their rows into one row for each range and group, of which
+    ``outputs`` take window expressions over the group's ranges.
+    """
+    group = F.struct(*by)
+    ends = ranged.groupBy(_RANGE).agg(F.min(group).alias("__first"), F.max(group).alias("__last"))
+    reaching = ranged.join(F.broadcast(ends), _RANGE).where(
+        group.eqNullSafe(F.col("__first")) | group.eqNullSafe(F.col("__last")))
+    keys = {b: f"__by{i}" for i, b in enumerate(by)}
+    carry = values(reaching).select(
+        F.col(_RANGE).alias("__at"), *[F.col(b).alias(k) for b, k in keys.items()], *[c.alias(o) for o, c in outputs.items()])
+    on = [F.col(_RANGE) == F.col("__at"), *[F.col(b).eqNullSafe(F.col(k)) for b, k in keys.items()]]
+    return rows.join(F.broadcast(carry), on, "left").drop("__at", *keys.values())  # at most two rows a range
 
 
 def grouped_running(
@@ -227,7 +128,7 @@ def grouped_running(
     order_by: Sequence[OrderKey],
     running: Mapping[str, tuple[str, str]],
     previous: Mapping[str, str] | None = None,
-    **bucket_kwargs,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Running aggregates and previous-row values within each ``by`` group, in ``order_by``.
 
@@ -235,63 +136,63 @@ def grouped_running(
     count, sum, min, max: the aggregate over the group's rows up to and
     including the current one. ``previous`` maps an output name to a column
     whose value on the group's previous row is wanted (NULL on its first).
-
-    Rows are ordered by ``(by..., order_by...)`` and split into range
-    buckets, so a group with a large share of all rows spans many buckets
-    and tasks. Each bucket computes its own running values; a group that
-    continues from earlier buckets gets their totals (and last row) from a
-    table of the first and last group of every bucket, at most two rows per
-    bucket, which is broadcast. ``order_by`` must break ties within a group.
+    ``order_by`` must break ties within a group.
     """
-    by = list(by)
     previous = dict(previous or {})
-    keys = [(b, True, True) for b in by] + normalize_keys(order_by)
-    keyed, kcols, _, _ = _bucketed(df, keys, **bucket_kwargs)
-    seg = Window.partitionBy("__b", *by).orderBy(*kcols)
-    upto = seg.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    fns = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max}
-    within = keyed.select(
-        "*",
-        (F.row_number().over(seg) == 1).alias("__first"),
-        *[fns[how](F.col(c)).over(upto).alias(f"__w_{o}") for o, (c, how) in running.items()],
-        *[F.lag(F.col(c)).over(seg).alias(f"__l_{o}") for o, c in previous.items()],
-    )
-    # First and last group of each bucket: only they can span bucket boundaries.
-    group = F.struct(*[F.col(b) for b in by])
-    ends = keyed.groupBy("__b").agg(F.min(group).alias("__g0"), F.max(group).alias("__g1"))
-    edge_rows = keyed.join(F.broadcast(ends), "__b").where(
-        group.eqNullSafe(F.col("__g0")) | group.eqNullSafe(F.col("__g1")))
-    last_row = F.max(F.struct(*kcols, *[F.col(c).alias(f"__p_{o}") for o, c in previous.items()]))
-    segs = edge_rows.groupBy("__b", *by).agg(
-        *[fns[how](F.col(c)).alias(f"__s_{o}") for o, (c, how) in running.items()],
-        last_row.alias("__last"),
-    )
-    earlier = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    combine = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
-    carry = segs.select(
-        "__b", *by,
-        *[combine[how](F.col(f"__s_{o}")).over(earlier).alias(f"__c_{o}") for o, (_, how) in running.items()],
-        F.max("__last").over(earlier).alias("__clast"),
+    order = sort_columns(order_by)
+    ranged = in_ranges(df, [*[F.col(b).asc_nulls_first() for b in by], *order], partitions)
+    inside = Window.partitionBy(_RANGE, *by).orderBy(*order)
+    out = _running(ranged, by, inside, inside.rowsBetween(Window.unboundedPreceding, Window.currentRow), running, previous)
+    return out.select(*[F.col(f"`{c}`") for c in df.columns], *running, *previous)
+
+
+def as_of(df: DataFrame, by: Sequence[str], time: str, known: Mapping[str, tuple[str, str]], partitions: int | None = None) -> DataFrame:
+    """What the rows of a group knew of each other: aggregates over the rows with an earlier ``time``.
+
+    ``known`` maps an output name to ``(column, how)`` as in
+    :func:`grouped_running`. Rows at the same time don't see each other. To
+    look one table up in another, append both, with NULL in the columns that a
+    table does not have: aggregates pass over NULL. ``time`` is a whole number,
+    such as microseconds. A count is 0 and other aggregates are NULL where
+    nothing came earlier; rows without a time see nothing.
+    """
+    ranged = in_ranges(df, [*[F.col(b).asc_nulls_first() for b in by], F.col(time).asc_nulls_first()], partitions)
+    inside = Window.partitionBy(_RANGE, *by).orderBy(F.col(time).asc_nulls_first())
+    out = _running(ranged, by, inside, inside.rangeBetween(Window.unboundedPreceding, -1), known, {})
+    seen = [F.when(F.col(time).isNotNull(), F.col(o)).alias(o) if how != "count" else
+            F.when(F.col(time).isNotNull(), F.coalesce(o, F.lit(0))).otherwise(0).alias(o) for o, (_, how) in known.items()]
+    return out.select(*[F.col(f"`{c}`") for c in df.columns], *seen)
+
+
+def _running(ranged: DataFrame, by: Sequence[str], inside, frame, running: Mapping[str, tuple[str, str]], previous: Mapping[str, str]) -> DataFrame:
+    """``ranged`` with the ``running`` aggregates over ``frame`` and the ``previous`` values, earlier ranges included."""
+    def summed(rows: DataFrame, over) -> DataFrame:
+        return rows.select("*", *[_AGGREGATES[how](c).over(over).alias(f"__w_{o}") for o, (c, how) in running.items()])
+
+    def whole(rows: DataFrame) -> DataFrame:
+        """The last row of each range and group, with the sums over all of it."""
+        upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return summed(rows, upto).withColumn("__more", F.lead(F.lit(True)).over(inside)).where("__more IS NULL")
+
+    ranges = Window.partitionBy(*by).orderBy(_RANGE)
+    earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
+    handed = {f"__c_{o}": _COMBINED[how](f"__w_{o}").over(earlier) for o, (_, how) in running.items()}
+    handed |= {f"__q_{o}": F.lag(c).over(ranges) for o, c in previous.items()}
+    within = summed(ranged, frame).select(
+        "*", (F.row_number().over(inside) == 1).alias("__opens"), *[F.lag(c).over(inside).alias(f"__l_{o}") for o, c in previous.items()])
+    out = _handed_on(ranged, by, within, whole, handed)
+
+    def both(o: str, how: str) -> Column:
+        here, there = F.col(f"__w_{o}"), F.col(f"__c_{o}")
+        if how in ("min", "max"):
+            return (F.least if how == "min" else F.greatest)(here, there)
+        return F.coalesce(here + there, here, there)
+
+    return out.select(
+        *[F.col(f"`{c}`") for c in ranged.columns],
+        *[both(o, how).alias(o) for o, (_, how) in running.items()],
+        *[F.when(F.col("__opens"), F.col(f"__q_{o}")).otherwise(F.col(f"__l_{o}")).alias(o) for o in previous],
     )
-    on = [within["__b"] == carry["__b"]] + [within[b].eqNullSafe(carry[b]) for b in by]
-    joined = within.join(F.broadcast(carry), on, "left").select(
-        within["*"], *[carry[f"__c_{o}"] for o in running], carry["__clast"])
-    outs = []
-    for o, (_, how) in running.items():
-        w, c = F.col(f"__w_{o}"), F.col(f"__c_{o}")
-        if how in ("count", "sum"):
-            val = F.when(w.isNull() & c.isNull(), F.lit(None)).otherwise(
-                F.coalesce(w, F.lit(0)) + F.coalesce(c, F.lit(0)))
-            if how == "count":
-                val = val.cast("long")
-        elif how == "max":
-            val = F.greatest(w, c)
-        else:
-            val = F.least(w, c)
-        outs.append(val.alias(o))
-    for o in previous:
-        outs.append(F.when(F.col("__first"), F.col(f"__clast.__p_{o}")).otherwise(F.col(f"__l_{o}")).alias(o))
-    return joined.select(*[F.col(f"`{c}`") for c in df.columns], *outs)
 
 
 def grouped_rolling_rows(
@@ -303,83 +204,40 @@ def grouped_rolling_rows(
     mean: str | None = "mean",
     maximum: str | None = "max",
     min_periods: int | None = None,
-    **bucket_kwargs,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Mean and maximum of ``col`` over each row and the ``n - 1`` rows before it in its group.
 
     Results are NULL until the window holds ``min_periods`` rows (default
-    ``n``). Ordered like ``grouped_running``: rows of one group may span
-    many range buckets, and the first rows of a bucket take the group's
-    last ``n - 1`` values of earlier buckets from a table of at most
-    ``2 (n - 1)`` rows per bucket, which is broadcast.
+    ``n``). The first rows of a range take the values that they lack from the
+    group's last ``n - 1`` rows of earlier ranges.
     """
-    by = list(by)
     need = n if min_periods is None else min_periods
-    keys = [(b, True, True) for b in by] + normalize_keys(order_by)
-    keyed, kcols, _, _ = _bucketed(df, keys, **bucket_kwargs)
-    seg = Window.partitionBy("__b", *by).orderBy(*kcols)
-    frame = seg.rowsBetween(1 - n, 0)
-    v = F.col(col)
-    within = keyed.select(
-        "*",
-        F.count(F.lit(1)).over(frame).alias("__size"),
-        F.count(v).over(frame).alias("__cnt"),
-        F.sum(v).over(frame).alias("__sum"),
-        F.max(v).over(frame).alias("__max"),
-    )
-    group = F.struct(*[F.col(b) for b in by])
-    ends = keyed.groupBy("__b").agg(F.min(group).alias("__g0"), F.max(group).alias("__g1"))
-    edge_rows = keyed.join(F.broadcast(ends), "__b").where(
-        group.eqNullSafe(F.col("__g0")) | group.eqNullSafe(F.col("__g1")))
-    backwards = Window.partitionBy("__b", *by).orderBy(*[c.desc() for c in kcols])
-    tails = (
-        edge_rows.withColumn("__r", F.row_number().over(backwards))
-        .where(F.col("__r") <= n - 1)
-        .groupBy("__b", *by)
-        .agg(F.array_sort(F.collect_list(F.struct(*kcols, v.alias("__v")))).alias("__t"))
-        .select("__b", *by, F.transform("__t", lambda e: e["__v"]).alias("__t"))
-    )
-    earlier = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.flatten(F.collect_list("__t").over(earlier))
-    carry = tails.select("__b", *by, before.alias("__c"))
-    on = [within["__b"] == carry["__b"]] + [within[b].eqNullSafe(carry[b]) for b in by]
-    joined = within.join(F.broadcast(carry), on, "left").select(within["*"], carry["__c"])
-    c = F.coalesce(F.col("__c"), F.array().cast(f"array<{keyed.schema[col].dataType.simpleString()}>"))
-    k = F.least(F.greatest(F.lit(n) - F.col("__size"), F.lit(0)), F.size(c))
-    taken = F.when(k > 0, F.slice(c, F.size(c) - k + 1, k).cast("array<double>")).otherwise(
-        F.array().cast("array<double>"))
-    taken_vals = F.filter(taken, lambda x: x.isNotNull())
-    size = F.col("__size") + k
-    cnt = F.col("__cnt") + F.size(taken_vals)
-    total = F.coalesce(F.col("__sum").cast("double"), F.lit(0.0)) + F.aggregate(
-        taken_vals, F.lit(0.0), lambda acc, x: acc + x)
+    order = sort_columns(order_by)
+    ranged = in_ranges(df, [*[F.col(b).asc_nulls_first() for b in by], *order], partitions)
+    inside = Window.partitionBy(_RANGE, *by).orderBy(*order)
+    # Rows without a value hold a place in the window, so values are wrapped.
+    value = F.struct(F.col(col).cast("double").alias("v"))
+    last_rows = F.collect_list(value).over(inside.rowsBetween(1 - n, 0))
+
+    def tails(rows: DataFrame) -> DataFrame:
+        ends = rows.select("*", last_rows.alias("__tail"), F.lead(F.lit(True)).over(inside).alias("__more"))
+        return ends.where("__more IS NULL")
+
+    # Every earlier range of a group holds one of its rows at least.
+    earlier = Window.partitionBy(*by).orderBy(_RANGE).rowsBetween(1 - n, -1)
+    out = _handed_on(ranged, by, ranged.withColumn("__here", last_rows), tails, {"__there": F.flatten(F.collect_list("__tail").over(earlier))})
+    seen = F.concat(F.coalesce("__there", F.array().cast("array<struct<v:double>>")), "__here")
+    rows = F.slice(seen, F.greatest(F.size(seen) - n + 1, F.lit(1)), n)
+    out = out.withColumn("__rows", rows).withColumn("__values", F.filter(F.col("__rows")["v"], lambda v: v.isNotNull()))
+    full = F.size("__rows") >= need
+    total = F.aggregate("__values", F.lit(0.0), lambda s, v: s + v)
     outs = []
     if mean:
-        outs.append(F.when((size >= need) & (cnt > 0), total / cnt).alias(mean))
+        outs.append(F.when(full & (F.size("__values") > 0), total / F.size("__values")).alias(mean))
     if maximum:
-        outs.append(F.when(size >= need, F.greatest(F.col("__max").cast("double"), F.array_max(taken_vals)))
-                    .alias(maximum))
-    return joined.select(*[F.col(f"`{x}`") for x in df.columns], *outs)
-
-
-# Largest group that a plain per-group window may sort in one task.
-MAX_WINDOW_GROUP_ROWS = 1_000_000
-
-
-def largest_group(df: DataFrame, by: Sequence[str]) -> int:
-    """Row count of the largest ``by`` group (one small eager aggregate)."""
-    row = df.groupBy(*by).count().agg(F.max("count").alias("m")).collect()[0]
-    return int(row["m"] or 0)
-
-
-def fits_one_task(df: DataFrame, by: Sequence[str], limit: int = MAX_WINDOW_GROUP_ROWS) -> bool:
-    """Whether every ``by`` group has at most ``limit`` rows, so a plain window is safe."""
-    return limit > 0 and largest_group(df, by) <= limit
-
-
-def global_positions(df: DataFrame, order_by: Sequence[OrderKey], **kwargs) -> DataFrame:
-    """``df`` with a 0-based ``position`` over one total order of all rows."""
-    return global_positions_with_count(df, order_by, **kwargs)[0]
+        outs.append(F.when(full, F.array_max("__values")).alias(maximum))
+    return out.select(*[F.col(f"`{x}`") for x in df.columns], *outs)
 
 
 def global_average_rank(
@@ -388,26 +246,25 @@ def global_average_rank(
     ascending: bool = True,
     rank: str = "rank",
     pct: str | None = "pct",
-    **kwargs,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Rank of ``col`` over all rows, ties sharing the mean of their positions.
 
     Works on the table of distinct values and their counts, so the ordering
     job is over distinct values; the ranks are then joined back by value
     (adaptive execution splits a hot value's partition). Rows with a missing
-    value get NULL rank.
+    value (NULL or NaN) get NULL rank.
     """
-    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("__c"))
-    ranked, _ = global_positions_with_count(
-        counts, [(col, ascending, True)], running={"__cum": "__c"}, position=None,
-        totals=True, **kwargs
-    )
+    value = nan_to_null(col) if df.schema[col].dataType.typeName() in ("double", "float") else F.col(col)
+    counts = df.select(value.alias("__value")).where("__value IS NOT NULL").groupBy("__value").agg(F.count("*").alias("__c"))
+    ranked = global_positions(
+        counts, [("__value", ascending)], running={"__cum": "__c"}, position=None, totals=True, partitions=partitions)
     ranked = ranked.select(
-        col,
+        "__value",
         (F.col("__cum") - F.col("__c") + (F.col("__c") + 1) / 2.0).alias(rank),
         F.col("__cum_total").alias("__rows"),
     )
-    out = df.join(ranked, on=col, how="left")
+    out = df.join(ranked, F.col(col) == F.col("__value"), "left").drop("__value")
     if pct:
         out = out.withColumn(pct, F.col(rank) / F.col("__rows"))
     return out.drop("__rows")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from tablelens.operators.joins import merge
 from tablelens.operators.quantiles import approx_quantiles, exact_quantiles, mode_by
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -76,7 +77,7 @@ def describe(
         qs = exact_quantiles(clean, col, pcts, by=by)
     else:
         qs = approx_quantiles(clean, col, pcts, by=by, accuracy=accuracy)
-    out = stats.join(qs, on=by, how="left") if by else _attach_single(stats, qs)
+    out = merge(stats, qs, by, "left", null_equal=True) if by else _attach_single(stats, qs)
     return out.select(*by, "count", "mean", "std", "min", *pcts.keys(), "max")
 
 

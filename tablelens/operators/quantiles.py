@@ -5,17 +5,12 @@ task's memory. ``exact_quantiles`` instead:
 
 1. counts each distinct ``(group, value)`` pair, a partial aggregate that
    collapses repeats before the shuffle;
-2. numbers those pairs in one total order with the bucket method of
-   ``tablelens.operators.ordering``, so a hot group spreads over many tasks;
+2. sums the counts in order within each group, in ranges of the whole order
+   (``tablelens.operators.ordering``), so a hot group spreads over many tasks;
 3. keeps, per group and quantile, only the one or two pairs that hold the
    order statistics at ``floor(q (n-1))`` and ``ceil(q (n-1))``, and
    interpolates linearly between them.
 
-When the number of distinct ``(group, value)`` pairs, counted by an eager
-job, is at most ``in_memory_limit``, step 2 is replaced by Spark's
-``percentile`` with the counts as frequencies: its memory is proportional
-to those pairs, so it is only used below that checked bound.
-
 The result equals NumPy's default (linear) quantile and DuckDB's
 ``quantile_cont``.
 """
@@ -23,26 +18,20 @@ The result equals NumPy's default (linear) quantile and DuckDB's
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.operators.ordering import global_positions_with_count, reusable
-
-# Largest number of distinct (group, value) pairs handed to Spark's in-memory percentile.
-IN_MEMORY_LIMIT = 1_000_000
-
-
-def _null_safe_on(left: DataFrame, right: DataFrame, by: Sequence[str]) -> Column:
-    cond = None
-    for b in by:
-        c = left[b].eqNullSafe(right[b])
-        cond = c if cond is None else cond & c
-    return cond
+from tablelens.functions.columns import nan_to_null
+from tablelens.operators.joins import merge
+from tablelens.operators.ordering import grouped_running
 
 
 def value_counts_by(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """``(by..., value, __c)``: how often each non-NULL value occurs per group."""
+    """``(by..., value, __c)``: how often each value, NULL and NaN left out, occurs per group."""
+    if df.schema[value].dataType.typeName() in ("double", "float"):
+        df = df.select(*by, nan_to_null(value).alias(value))
     return (
         df.where(F.col(value).isNotNull())
         .groupBy(*by, value)
@@ -56,81 +45,45 @@ def exact_quantiles(
     probs: Mapping[str, float],
     by: Sequence[str] = (),
     count_name: str | None = None,
-    in_memory_limit: int = IN_MEMORY_LIMIT,
-    **order_kwargs,
+    partitions: int | None = None,
 ) -> DataFrame:
     """One row per group with an exact, linearly interpolated quantile per entry of ``probs``.
 
-    ``probs`` maps output column name to a probability in [0, 1]. NULL values
+    ``probs`` maps output column name to a probability in [0, 1]. NULL and NaN
     are ignored; a group with no values gives no row. With ``count_name`` the
-    number of values is returned as well.
+    number of values is returned as well. Positions are computed in whole
+    numbers: a tenth of ten steps is exactly one step.
     """
     by = list(by)
-    counts = reusable(value_counts_by(df, value, by))
-    if in_memory_limit and counts.count() <= in_memory_limit:
-        return _percentile_of_counts(counts, value, probs, by, count_name)
-    ordered, _ = global_positions_with_count(
-        counts, [*by, value], running={"__cum": "__c"}, position=None, totals=True,
-        **order_kwargs,
-    )
+    counts = value_counts_by(df, value, by)
+    ordered = grouped_running(counts, by, [value], {"__cum": ("__c", "sum")}, partitions=partitions)
+    sizes = ordered.groupBy(*by).agg(F.max("__cum").alias("__n"))
     if by:
-        groups = ordered.groupBy(*by).agg(
-            F.min(F.col("__cum") - F.col("__c")).alias("__base"),
-            F.sum("__c").alias("__n"),
-        )
-        g = groups.alias("g")
-        o = ordered.alias("o")
-        joined = o.join(g, _null_safe_on(o, g, by)).select(
-            *[F.col(f"o.{b}").alias(b) for b in by],
-            F.col(f"o.{value}").alias(value),
-            "o.__c",
-            "o.__cum",
-            "g.__base",
-            "g.__n",
-        )
+        joined = merge(ordered, sizes, by, null_equal=True)
     else:
-        joined = ordered.select(
-            value, "__c", "__cum", F.lit(0).cast("long").alias("__base"),
-            F.col("__cum_total").alias("__n"),
-        )
-    start = F.col("__cum") - F.col("__c") - F.col("__base")
-    end = F.col("__cum") - F.col("__base")
-    covers_any = None
-    aggs = [F.first("__n").alias("__n")]
-    for name, q in probs.items():
-        pos = F.lit(float(q)) * (F.col("__n") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        c_lo = (start <= lo) & (lo < end)
-        c_hi = (start <= hi) & (hi < end)
-        both = c_lo | c_hi
-        covers_any = both if covers_any is None else covers_any | both
-        aggs.append(F.max(F.when(c_lo, F.col(value))).alias(f"__lo_{name}"))
-        aggs.append(F.max(F.when(c_hi, F.col(value))).alias(f"__hi_{name}"))
-    picked = joined.where(covers_any).groupBy(*by).agg(*aggs)
-    outs = []
-    for name, q in probs.items():
-        pos = F.lit(float(q)) * (F.col("__n") - 1)
-        frac = pos - F.floor(pos)
-        lo_v, hi_v = F.col(f"__lo_{name}"), F.col(f"__hi_{name}")
-        outs.append(
-            F.when(frac == 0, lo_v).otherwise(lo_v + (hi_v - lo_v) * frac).cast("double").alias(name)
-        )
-    if count_name:
-        outs.append(F.col("__n").alias(count_name))
-    return picked.select(*by, *outs)
+        joined = ordered.withColumn("__n", sizes.scalar())
 
+    def position(q: float) -> tuple:
+        """The quantile's place among the sorted values: the whole number below it, and the rest."""
+        share = Fraction(q).limit_denominator(1_000_000)
+        steps = F.lit(share.numerator).cast("long") * (F.col("__n") - 1)
+        return F.floor(steps / share.denominator), steps % share.denominator / share.denominator
 
-def _percentile_of_counts(counts: DataFrame, value: str, probs: Mapping[str, float],
-                          by: Sequence[str], count_name: str | None) -> DataFrame:
-    qs = F.array(*[F.lit(float(q)) for q in probs.values()])
-    out = counts.groupBy(*by).agg(
-        F.percentile(F.col(value).cast("double"), qs, F.col("__c")).alias("__q"),
-        F.sum("__c").alias("__n"),
-    )
-    cols = [*by, *[F.col("__q")[i].alias(n) for i, n in enumerate(probs)]]
+    aggs, outs = [F.first("__n").alias("__n")], []
+    holds = lambda at: (F.col("__cum") - F.col("__c") <= at) & (at < F.col("__cum"))
+    needed = F.lit(False)
+    for name, q in probs.items():
+        below, rest = position(q)
+        above = below + F.when(rest > 0, 1).otherwise(0)
+        needed = needed | holds(below) | holds(above)
+        aggs += [F.max(F.when(holds(below), F.col(value))).alias(f"__lo_{name}"),
+                 F.max(F.when(holds(above), F.col(value))).alias(f"__hi_{name}")]
+        low, high = F.col(f"__lo_{name}"), F.col(f"__hi_{name}")
+        outs.append(F.when(rest == 0, low).otherwise(low + (high - low) * rest).cast("double").alias(name))
     if count_name:
-        cols.append(F.col("__n").alias(count_name))
-    return out.select(*cols)
+        outs.append(F.col("__n").alias(count_name))
+    picked = joined.where(needed).groupBy(*by).agg(*aggs)
+    return (picked if by else picked.where("__n IS NOT NULL")).select(*by, *outs)
 
 
 def approx_quantiles(

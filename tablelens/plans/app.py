@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.columns import elapsed_seconds
 from tablelens.operators import aggregate as agg
-from tablelens.operators import ordering, windows
+from tablelens.operators import ordering
 from tablelens.sources.app_events import parse_app_events
 from tablelens.sources.files import read_table, scratch_dir, write_table
 
@@ -48,34 +48,24 @@ def app_transfer_funnel_daily(spark: SparkSession, base: str) -> DataFrame:
 
 
 def app_session_lengths(spark: SparkSession, base: str, gap_minutes: float = 30.0,
-                        max_group_rows: int = ordering.MAX_WINDOW_GROUP_ROWS,
-                        **order_kwargs) -> DataFrame:
+                        partitions: int | None = None) -> DataFrame:
     """App sessions per account and day: count, events and mean length in seconds.
 
     Events with a time, in (event_ts, event_id) order per account; a session
     starts at an account's first event or after more than ``gap_minutes``
     without events, and belongs to the day it starts. Its length is the time
-    from its first to its last event. The previous event and the running
-    session number use a window per account when the largest account is
-    small enough (checked), else the bucketed order.
+    from its first to its last event.
     """
     ev = app_events(spark, base).where(F.col("event_ts").isNotNull()).select(
         "account_id", "event_id", "event_ts")
     order = ["event_ts", "event_id"]
-    small = ordering.fits_one_task(ev, ["account_id"], max_group_rows)
-    if small:
-        prev = windows.shift(ev, {"__prev": "event_ts"}, order, ["account_id"])
-    else:
-        prev = ordering.grouped_running(ev, ["account_id"], order, {}, previous={"__prev": "event_ts"},
-                                        **order_kwargs)
+    prev = ordering.grouped_running(ev, ["account_id"], order, {}, previous={"__prev": "event_ts"},
+                                    partitions=partitions)
     gap = elapsed_seconds("event_ts", "__prev")
     flagged = prev.withColumn("__new", F.when(
         F.col("__prev").isNull() | (gap > F.lit(gap_minutes * 60.0)), F.lit(1)).otherwise(F.lit(0)))
-    if small:
-        numbered = windows.cumulative(flagged, {"__session": F.sum("__new")}, order, ["account_id"])
-    else:
-        numbered = ordering.grouped_running(flagged, ["account_id"], order,
-                                            {"__session": ("__new", "sum")}, **order_kwargs)
+    numbered = ordering.grouped_running(flagged, ["account_id"], order,
+                                        {"__session": ("__new", "sum")}, partitions=partitions)
     sessions = numbered.groupBy("account_id", "__session").agg(
         F.min("event_ts").alias("__start"), F.max("event_ts").alias("__end"),
         F.count(F.lit(1)).alias("__n"))

@@ -162,11 +162,11 @@ def sample_card_txns(spark: SparkSession, base: str, seed: int = 42, fraction: f
     )
 
 
-def txns_sorted_by_amount(spark: SparkSession, base: str, **order_kwargs) -> DataFrame:
+def txns_sorted_by_amount(spark: SparkSession, base: str) -> DataFrame:
     """Every transaction numbered in one order: amount descending, missing last, then txn_id."""
     txns = unique_txns(spark, base, ["amount", "currency"])
     ranked = ordering.global_positions(
-        txns, [("amount", False, True), ("txn_id", True, True)], **order_kwargs
+        txns, [("amount", False, True), ("txn_id", True, True)]
     )
     return ranked.select("position", "txn_id", "amount", "currency")
 
@@ -178,22 +178,11 @@ def txn_page_by_time(spark: SparkSession, base: str, start: int = 100, stop: int
     return page.select(F.col("position").cast("long"), "txn_id", "txn_ts", "amount", "channel")
 
 
-def gap_since_previous_txn(spark: SparkSession, base: str,
-                           max_group_rows: int = ordering.MAX_WINDOW_GROUP_ROWS,
-                           **order_kwargs) -> DataFrame:
-    """Previous transaction of the same account, seconds since it, and the amount change.
-
-    When the largest account has at most ``max_group_rows`` transactions
-    (checked by one small aggregate) a window per account runs; otherwise
-    the bucketed order spreads a huge account over many tasks.
-    """
+def gap_since_previous_txn(spark: SparkSession, base: str, partitions: int | None = None) -> DataFrame:
+    """Previous transaction of the same account, seconds since it, and the amount change."""
     txns = unique_txns(spark, base, ["account_id", "txn_ts", "amount"])
     prev = {"prev_txn_id": "txn_id", "__prev_ts": "txn_ts", "__prev_amount": "amount"}
-    if ordering.fits_one_task(txns, ["account_id"], max_group_rows):
-        shifted = windows.shift(txns, prev, _ACCOUNT_ORDER, ["account_id"])
-    else:
-        shifted = ordering.grouped_running(txns, ["account_id"], _ACCOUNT_ORDER, {}, previous=prev,
-                                           **order_kwargs)
+    shifted = ordering.grouped_running(txns, ["account_id"], _ACCOUNT_ORDER, {}, previous=prev, partitions=partitions)
     return shifted.select(
         "txn_id",
         "account_id",
@@ -352,17 +341,17 @@ def amount_outlier_rows(spark: SparkSession, base: str) -> DataFrame:
     return rows.select("txn_id", "channel", "amount", "lo_fence", "hi_fence")
 
 
-def global_amount_rank(spark: SparkSession, base: str, **order_kwargs) -> DataFrame:
+def global_amount_rank(spark: SparkSession, base: str) -> DataFrame:
     """Average rank of every purchase amount over the whole table, and rank / n."""
-    ranked = ordering.global_average_rank(purchases(spark, base), "amount", **order_kwargs)
+    ranked = ordering.global_average_rank(purchases(spark, base), "amount")
     return ranked.select("txn_id", "amount", "rank", "pct")
 
 
-def running_total_all_purchases(spark: SparkSession, base: str, **order_kwargs) -> DataFrame:
+def running_total_all_purchases(spark: SparkSession, base: str) -> DataFrame:
     """Position and running spend of every purchase in one (txn_ts, txn_id) order."""
     rows = purchases(spark, base, ["txn_ts"])
     out = ordering.global_positions(
-        rows, ["txn_ts", "txn_id"], running={"running_spend": "amount"}, **order_kwargs
+        rows, ["txn_ts", "txn_id"], running={"running_spend": "amount"}
     )
     return out.select("txn_id", "txn_ts", "position", "amount", "running_spend")
 
@@ -370,48 +359,22 @@ def running_total_all_purchases(spark: SparkSession, base: str, **order_kwargs)
 _ACCOUNT_ORDER = ["txn_ts", "txn_id"]
 
 
-def running_spend_per_account(spark: SparkSession, base: str,
-                              max_group_rows: int = ordering.MAX_WINDOW_GROUP_ROWS,
-                              **order_kwargs) -> DataFrame:
-    """Running count, spend and largest amount of each account's purchases in time order.
-
-    A window per account when the largest account is small enough (checked),
-    else the bucketed order, which spreads a huge account over many tasks.
-    """
-    rows = purchases(spark, base, ["account_id", "txn_ts"])
-    if ordering.fits_one_task(rows, ["account_id"], max_group_rows):
-        out = windows.cumulative(
-            rows,
-            {"running_count": F.count(F.lit(1)), "running_spend": F.sum("amount"),
-             "running_max": F.max("amount")},
-            _ACCOUNT_ORDER, ["account_id"],
-        )
-    else:
-        out = ordering.grouped_running(
-            rows, ["account_id"], _ACCOUNT_ORDER,
-            {"running_count": ("amount", "count"), "running_spend": ("amount", "sum"),
-             "running_max": ("amount", "max")},
-            **order_kwargs,
-        )
+def running_spend_per_account(spark: SparkSession, base: str, partitions: int | None = None) -> DataFrame:
+    """Running count, spend and largest amount of each account's purchases in time order."""
+    out = ordering.grouped_running(
+        purchases(spark, base, ["account_id", "txn_ts"]), ["account_id"], _ACCOUNT_ORDER,
+        {"running_count": ("amount", "count"), "running_spend": ("amount", "sum"), "running_max": ("amount", "max")},
+        partitions=partitions,
+    )
     return out.select("txn_id", "account_id", "txn_ts", "amount", "running_count",
                       "running_spend", "running_max")
 
 
-def rolling_5_purchase_mean(spark: SparkSession, base: str,
-                            max_group_rows: int = ordering.MAX_WINDOW_GROUP_ROWS,
-                            **order_kwargs) -> DataFrame:
-    """Mean and maximum of each account's last five purchases; NULL before the fifth.
-
-    A window per account when the largest account is small enough (checked),
-    else the bucketed order, which spreads a huge account over many tasks.
-    """
+def rolling_5_purchase_mean(spark: SparkSession, base: str, partitions: int | None = None) -> DataFrame:
+    """Mean and maximum of each account's last five purchases; NULL before the fifth."""
     rows = purchases(spark, base, ["account_id", "txn_ts"])
-    if ordering.fits_one_task(rows, ["account_id"], max_group_rows):
-        out = windows.rolling_rows(
-            rows, {"mean_5": F.avg("amount"), "max_5": F.max("amount")}, 5, _ACCOUNT_ORDER, ["account_id"])
-    else:
-        out = ordering.grouped_rolling_rows(rows, ["account_id"], _ACCOUNT_ORDER, "amount", 5,
-                                            mean="mean_5", maximum="max_5", **order_kwargs)
+    out = ordering.grouped_rolling_rows(rows, ["account_id"], _ACCOUNT_ORDER, "amount", 5,
+                                        mean="mean_5", maximum="max_5", partitions=partitions)
     return out.select("txn_id", "account_id", "mean_5", "max_5")
 
 

@@ -38,10 +38,10 @@ def ingest_statement_csv(spark: SparkSession, base: str, out: str | None = None,
     return spark.read.schema(ops.schema).parquet(f"{path}/operations")
 
 
-def flag_repeated_statement_lines(spark: SparkSession, base: str, **order_kwargs) -> DataFrame:
+def flag_repeated_statement_lines(spark: SparkSession, base: str, partitions: int | None = None) -> DataFrame:
     """Flag lines that repeat an earlier line of the same file byte for byte, with the occurrence number."""
     lines = read_statement_lines(spark, base)
-    out = clean.duplicated(lines, ["file_name", "line"], ["line_no"], flag="is_repeat", **order_kwargs)
+    out = clean.duplicated(lines, ["file_name", "line"], ["line_no"], flag="is_repeat", partitions=partitions)
     return out.select("file_name", "line_no", "is_repeat", "occurrence")
 
 

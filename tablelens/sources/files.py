@@ -185,3 +185,14 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
             "spark.checkpoint.dir is not set; configure a shared folder for job output"
         )
     return f"{base.rstrip('/')}/tablelens/{name}-{uuid.uuid4().hex}"
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once: written as Parquet to the cluster's shared folder and read again.
+
+    This cuts the lineage, gives a task that is run again after a lost executor
+    the same rows, and tells Spark the table's real size.
+    """
+    path = scratch_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

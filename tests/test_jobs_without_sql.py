@@ -219,7 +219,7 @@ def test_ingest_statement_writes_both_tables(spark, sf001):
 
 def test_repeated_lines_with_many_buckets(spark, sf001):
     few = statements.flag_repeated_statement_lines(spark, sf001).toPandas()
-    many = statements.flag_repeated_statement_lines(spark, sf001, rows_per_bucket=97).toPandas()
+    many = statements.flag_repeated_statement_lines(spark, sf001, partitions=60).toPandas()
     assert_same_rows(many, few, key=["file_name", "line_no"])
 
 
@@ -290,7 +290,7 @@ def test_per_account_order_with_many_buckets(spark, sf001, name):
     from tablelens.plans.oracles import ORACLE_SQL
 
     expected = duck_for(sf001).execute(ORACLE_SQL[name]).df()
-    got = getattr(cards, name)(spark, sf001, max_group_rows=0, rows_per_bucket=1500).toPandas()
+    got = getattr(cards, name)(spark, sf001, partitions=20).toPandas()
     assert_same_rows(got, expected, key=["txn_id"])
 
 
@@ -298,7 +298,7 @@ def test_app_sessions_with_many_buckets(spark, sf001):
     from tablelens.plans.oracles import ORACLE_SQL
 
     expected = duck_for(sf001).execute(ORACLE_SQL["app_session_lengths"]).df()
-    got = app.app_session_lengths(spark, sf001, max_group_rows=0, rows_per_bucket=300).toPandas()
+    got = app.app_session_lengths(spark, sf001, partitions=20).toPandas()
     assert_same_rows(got, expected, key=["account_id", "day"])
 
 

@@ -91,7 +91,7 @@ def test_forward_fill_keeps_null_group(edge):
 
 
 def test_duplicated_first_kept(edge):
-    out = clean.duplicated(edge, ["grp", "x"], ["id"], rows_per_bucket=2)
+    out = clean.duplicated(edge, ["grp", "x"], ["id"], partitions=4)
     assert by_id(out, "is_repeat") == [False, False, True, False, False, False, False, False]
 
 
@@ -127,7 +127,7 @@ def test_corr_matches_numpy(edge):
 
 
 def test_average_rank_global_and_grouped(edge):
-    g = ordering.global_average_rank(edge, "x", rows_per_bucket=2)
+    g = ordering.global_average_rank(edge, "x", partitions=4)
     assert by_id(g, "rank") == [1.0, 2.5, 2.5, None, 5.0, 6.0, 4.0, None]
     w = windows.average_rank(edge, "x", ["grp"])
     assert by_id(w, "rank")[:3] == [1.0, 2.5, 2.5]
@@ -242,8 +242,8 @@ def test_info_counts_nan_as_missing(spark):
     assert got["odd name.x"]["non_null"] == 2 and got["odd name.x"]["dtype"] == "string"
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1_000_000, 7, 50])
-def test_global_positions_with_hot_key(spark, rows_per_bucket):
+@pytest.mark.parametrize("partitions", [None, 1, 60])
+def test_global_positions_with_hot_key(spark, partitions):
     rng = np.random.default_rng(5)
     n = 600
     v = np.round(rng.exponential(5, n), 1)
@@ -251,23 +251,22 @@ def test_global_positions_with_hot_key(spark, rows_per_bucket):
     pdf = pd.DataFrame({"id": np.arange(n), "v": v})
     df = spark.createDataFrame(pdf).repartition(5)
     out = ordering.global_positions(df, [("v", False), "id"], running={"cs": "v"},
-                                    rows_per_bucket=rows_per_bucket).toPandas().sort_values("position")
+                                    partitions=partitions).toPandas().sort_values("position")
     exp = pdf.sort_values(["v", "id"], ascending=[False, True]).reset_index(drop=True)
     assert list(out["position"]) == list(range(n))
     assert list(out["id"]) == list(exp["id"])
     assert np.allclose(out["cs"], exp["v"].cumsum())
 
 
-@pytest.mark.parametrize("rows_per_bucket,in_memory_limit", [(1_000_000, 0), (5, 0), (5, 10_000)])
-def test_exact_quantiles_hot_group(spark, rows_per_bucket, in_memory_limit):
+@pytest.mark.parametrize("partitions", [None, 1, 60])
+def test_exact_quantiles_hot_group(spark, partitions):
     rng = np.random.default_rng(8)
     g = np.where(rng.random(900) < 0.7, "hot", rng.choice(["p", "q"], 900))
     x = np.round(rng.normal(10, 3, 900), 2)
     pdf = pd.DataFrame({"g": g, "x": x})
     probs = {"a": 0.0, "b": 0.1, "c": 0.5, "d": 0.99, "e": 1.0}
     got = quantiles.exact_quantiles(spark.createDataFrame(pdf), "x", probs, by=["g"],
-                                    rows_per_bucket=rows_per_bucket,
-                                    in_memory_limit=in_memory_limit).toPandas().set_index("g")
+                                    partitions=partitions).toPandas().set_index("g")
     for grp, part in pdf.groupby("g"):
         assert np.allclose(got.loc[grp, list(probs)], np.quantile(part["x"], list(probs.values())))
 
@@ -391,8 +390,8 @@ def test_text_helpers(edge):
     assert by_id(out, "t")[0] == dt.datetime(2024, 1, 5, 10, 0) and by_id(out, "bad")[0] is None
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1_000_000, 9, 40])
-def test_grouped_running_with_hot_group(spark, rows_per_bucket):
+@pytest.mark.parametrize("partitions", [None, 1, 40])
+def test_grouped_running_with_hot_group(spark, partitions):
     rng = np.random.default_rng(11)
     n = 500
     g = np.where(rng.random(n) < 0.4, 1, rng.integers(2, 30, n))
@@ -403,7 +402,7 @@ def test_grouped_running_with_hot_group(spark, rows_per_bucket):
     out = ordering.grouped_running(
         df, ["g"], ["t", "id"],
         {"n": ("v", "count"), "s": ("v", "sum"), "mx": ("v", "max"), "mn": ("v", "min")},
-        previous={"prev_id": "id", "prev_v": "v"}, rows_per_bucket=rows_per_bucket,
+        previous={"prev_id": "id", "prev_v": "v"}, partitions=partitions,
     ).toPandas().sort_values("id").reset_index(drop=True)
     e = pdf.sort_values(["g", "t", "id"]).copy()
     grp = e.groupby("g")
@@ -420,8 +419,8 @@ def test_grouped_running_with_hot_group(spark, rows_per_bucket):
     assert np.array_equal(out["prev_id"].fillna(-1).to_numpy(), e["prev_id"].fillna(-1).to_numpy())
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1_000_000, 7, 33])
-def test_grouped_rolling_rows_with_hot_group(spark, rows_per_bucket):
+@pytest.mark.parametrize("partitions", [None, 1, 50])
+def test_grouped_rolling_rows_with_hot_group(spark, partitions):
     rng = np.random.default_rng(12)
     n = 400
     g = np.where(rng.random(n) < 0.4, 1, rng.integers(2, 25, n))
@@ -429,7 +428,7 @@ def test_grouped_rolling_rows_with_hot_group(spark, rows_per_bucket):
                         "v": np.round(rng.normal(5, 2, n), 2)})
     df = spark.createDataFrame(pdf).repartition(3)
     out = ordering.grouped_rolling_rows(df, ["g"], ["t", "id"], "v", 5, mean="m", maximum="mx",
-                                        rows_per_bucket=rows_per_bucket)
+                                        partitions=partitions)
     got = out.toPandas().sort_values("id").reset_index(drop=True)
     e = pdf.sort_values(["g", "t", "id"]).copy()
     e["m"] = e.groupby("g")["v"].transform(lambda x: x.rolling(5).mean())

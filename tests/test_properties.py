@@ -54,17 +54,17 @@ def test_melt_undoes_pivot(spark, cells):
 
 @SETTINGS
 @given(vals=st.lists(st.integers(min_value=0, max_value=5), min_size=2, max_size=80),
-       parts=st.integers(min_value=1, max_value=6), per_bucket=st.integers(min_value=2, max_value=30))
-def test_order_independent_of_partitioning(spark, vals, parts, per_bucket):
+       parts=st.integers(min_value=1, max_value=6), ranges=st.integers(min_value=1, max_value=12))
+def test_order_independent_of_partitioning(spark, vals, parts, ranges):
     df = spark.createDataFrame([(i, float(v), "g" if i % 3 else "h") for i, v in enumerate(vals)],
                                "id long, v double, g string")
     a = ordering.global_positions(df, [("v", False), "id"], running={"s": "v"},
-                                  rows_per_bucket=per_bucket).select("id", "position", "s")
+                                  partitions=ranges).select("id", "position", "s")
     b = ordering.global_positions(df.repartition(parts), [("v", False), "id"], running={"s": "v"},
-                                  rows_per_bucket=per_bucket).select("id", "position", "s")
+                                  partitions=ranges).select("id", "position", "s")
     assert sorted(a.collect()) == sorted(b.collect())
     q = quantiles.exact_quantiles(df.repartition(parts), "v", {"m": 0.5, "p9": 0.9}, by=["g"],
-                                  rows_per_bucket=per_bucket, in_memory_limit=0).collect()
+                                  partitions=ranges).collect()
     for r in q:
         part = [float(v) for i, v in enumerate(vals) if ("g" if i % 3 else "h") == r["g"]]
         assert (r["m"], r["p9"]) == pytest.approx(tuple(np.quantile(part, [0.5, 0.9])))
