@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 _MICROS_PER_SECOND = 1_000_000.0
+MICROS_PER_DAY = 86_400_000_000
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -36,6 +37,11 @@ def nan_to_null(c: ColumnOrName) -> Column:
     return F.nanvl(_col(c), F.lit(None).cast("double"))
 
 
+def micros(c: ColumnOrName) -> Column:
+    """A wall-clock time as whole microseconds."""
+    return F.unix_micros(_col(c).cast("timestamp"))
+
+
 def strip(c: ColumnOrName) -> Column:
     """Remove leading and trailing Unicode white space (tabs, no-break spaces)."""
     return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")

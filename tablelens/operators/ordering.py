@@ -170,7 +170,9 @@ def _running(ranged: DataFrame, by: Sequence[str], inside, frame, running: Mappi
         return rows.select("*", *[_AGGREGATES[how](c).over(over).alias(f"__w_{o}") for o, (c, how) in running.items()])
 
     def whole(rows: DataFrame) -> DataFrame:
-        """The last row of each range and group, with the sums over all of it."""
+        """The aggregates over each range and group, with the values of its last row."""
+        if not previous:
+            return rows.groupBy(_RANGE, *by).agg(*[_AGGREGATES[how](c).alias(f"__w_{o}") for o, (c, how) in running.items()])
         upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return summed(rows, upto).withColumn("__more", F.lead(F.lit(True)).over(inside)).where("__more IS NULL")
 
@@ -178,8 +180,10 @@ def _running(ranged: DataFrame, by: Sequence[str], inside, frame, running: Mappi
     earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
     handed = {f"__c_{o}": _COMBINED[how](f"__w_{o}").over(earlier) for o, (_, how) in running.items()}
     handed |= {f"__q_{o}": F.lag(c).over(ranges) for o, c in previous.items()}
-    within = summed(ranged, frame).select(
-        "*", (F.row_number().over(inside) == 1).alias("__opens"), *[F.lag(c).over(inside).alias(f"__l_{o}") for o, c in previous.items()])
+    within = summed(ranged, frame)
+    if previous:
+        opens = (F.row_number().over(inside) == 1).alias("__opens")
+        within = within.select("*", opens, *[F.lag(c).over(inside).alias(f"__l_{o}") for o, c in previous.items()])
     out = _handed_on(ranged, by, within, whole, handed)
 
     def both(o: str, how: str) -> Column:

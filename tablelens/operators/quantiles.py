@@ -19,13 +19,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import nan_to_null
 from tablelens.operators.joins import merge
 from tablelens.operators.ordering import grouped_running
+from tablelens.sources.files import saved
 
 
 def value_counts_by(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -54,36 +57,49 @@ def exact_quantiles(
     number of values is returned as well. Positions are computed in whole
     numbers: a tenth of ten steps is exactly one step.
     """
+    size, places, rests = F.col("__n"), {}, {}
+    for name, q in probs.items():
+        share = Fraction(q).limit_denominator(1_000_000)
+        steps = F.lit(share.numerator).cast("long") * (size - 1)
+        below = F.floor(steps / share.denominator).cast("long")
+        rests[name] = steps % share.denominator / share.denominator
+        places[f"__lo_{name}"] = below
+        places[f"__hi_{name}"] = below + F.when(rests[name] > 0, 1).otherwise(0)
+    found = values_at(df, value, places, by, "__n", partitions)
+    outs = []
+    for name, rest in rests.items():
+        low, high = F.col(f"__lo_{name}"), F.col(f"__hi_{name}")
+        outs.append(F.when(rest == 0, low).otherwise(low + (high - low) * rest).cast("double").alias(name))
+    if count_name:
+        outs.append(size.alias(count_name))
+    return found.select(*by, *outs)
+
+
+def values_at(
+    df: DataFrame,
+    value: str,
+    places: Mapping[str, Column],
+    by: Sequence[str] = (),
+    size: str = "n",
+    partitions: int | None = None,
+) -> DataFrame:
+    """One row per group with the values at given places of its sorted values, and their number as ``size``.
+
+    ``places`` maps an output name to a 0-based place, which may depend on the
+    column ``size``. A place outside the group gives NULL.
+    """
     by = list(by)
-    counts = value_counts_by(df, value, by)
+    counts = saved(value_counts_by(df, value, by))
     ordered = grouped_running(counts, by, [value], {"__cum": ("__c", "sum")}, partitions=partitions)
-    sizes = ordered.groupBy(*by).agg(F.max("__cum").alias("__n"))
+    sizes = counts.groupBy(*by).agg(F.sum("__c").alias(size)).select(*by, size, *[at.alias(p) for p, at in places.items()])
     if by:
         joined = merge(ordered, sizes, by, null_equal=True)
     else:
-        joined = ordered.withColumn("__n", sizes.scalar())
-
-    def position(q: float) -> tuple:
-        """The quantile's place among the sorted values: the whole number below it, and the rest."""
-        share = Fraction(q).limit_denominator(1_000_000)
-        steps = F.lit(share.numerator).cast("long") * (F.col("__n") - 1)
-        return F.floor(steps / share.denominator), steps % share.denominator / share.denominator
-
-    aggs, outs = [F.first("__n").alias("__n")], []
-    holds = lambda at: (F.col("__cum") - F.col("__c") <= at) & (at < F.col("__cum"))
-    needed = F.lit(False)
-    for name, q in probs.items():
-        below, rest = position(q)
-        above = below + F.when(rest > 0, 1).otherwise(0)
-        needed = needed | holds(below) | holds(above)
-        aggs += [F.max(F.when(holds(below), F.col(value))).alias(f"__lo_{name}"),
-                 F.max(F.when(holds(above), F.col(value))).alias(f"__hi_{name}")]
-        low, high = F.col(f"__lo_{name}"), F.col(f"__hi_{name}")
-        outs.append(F.when(rest == 0, low).otherwise(low + (high - low) * rest).cast("double").alias(name))
-    if count_name:
-        outs.append(F.col("__n").alias(count_name))
-    picked = joined.where(needed).groupBy(*by).agg(*aggs)
-    return (picked if by else picked.where("__n IS NOT NULL")).select(*by, *outs)
+        row = sizes.select(F.struct("*").alias("row")).scalar()
+        joined = ordered.select("*", *[row.getField(c).alias(c) for c in sizes.columns])
+    holds = lambda place: (F.col("__cum") - F.col("__c") <= F.col(place)) & (F.col(place) < F.col("__cum"))
+    found = joined.where(reduce(or_, map(holds, places)))
+    return found.groupBy(*by, size).agg(*[F.max(F.when(holds(p), F.col(value))).alias(p) for p in places])
 
 
 def approx_quantiles(

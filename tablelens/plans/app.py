@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tablelens.functions.columns import elapsed_seconds
 from tablelens.operators import aggregate as agg
 from tablelens.operators import ordering
-from tablelens.sources.app_events import parse_app_events
-from tablelens.sources.files import read_table, scratch_dir, write_table
+from tablelens.sources.app_events import parse_app_events, parse_payloads
+from tablelens.sources.files import read_table, scratch_dir, table_path, use_utc, write_table
 
 
 def app_events(spark: SparkSession, base: str) -> DataFrame:
@@ -82,6 +83,46 @@ def daily_active_app_accounts(spark: SparkSession, base: str) -> DataFrame:
                                        F.count_distinct("account_id").alias("n_accounts"))
 
 
+def app_last_seen(spark: SparkSession, base: str, files_per_batch: int | None = None) -> DataFrame:
+    """When each account was last seen in the app, with which event and version, from the feed as a stream.
+
+    Takes every file of the feed that is there, then stops; a scheduled run with
+    the same folders would go on from there. Redelivered events are told by
+    their ``event_id``. There is no watermark, so an event counts however late
+    it comes, and the result does not depend on how the feed is cut into
+    batches. Each batch writes the accounts that it changed; the last row
+    written for an account is its current one.
+    """
+    path, work = table_path(base, "app_events"), scratch_dir(spark, "app_last_seen")
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    use_utc(spark)
+    files = f"{path[:-1]}[{path[-1]}]"  # a stream takes one file only by a pattern
+    events = parse_payloads(reader.parquet(files)).where("valid AND event_ts IS NOT NULL AND account_id IS NOT NULL")
+    latest = F.max(F.struct("event_ts", "event_id", "event", "os", "app_version")).alias("last")
+    seen = events.dropDuplicates(["event_id"]).groupBy("account_id").agg(
+        F.count("*").alias("n_events"), F.min("event_ts").alias("first_seen"), latest)
+    seen = seen.select("account_id", "n_events", "first_seen", F.col("last.event_ts").alias("last_seen"),
+                       F.col("last.event").alias("last_event"), "last.os", "last.app_version")
+
+    def keep(changed: DataFrame, batch: int) -> None:
+        changed.withColumn("batch", F.lit(batch).cast("long")).write.mode("overwrite").parquet(f"{work}/seen/part={batch}")
+
+    stores = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(stores)
+    # Events seen so far outgrow memory; this store keeps them on disk.
+    spark.conf.set(stores, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        stream = seen.writeStream.outputMode("update").foreachBatch(keep).option("checkpointLocation", f"{work}/progress")
+        stream.trigger(availableNow=True).start().awaitTermination()
+    finally:
+        spark.conf.set(stores, before)
+    kept = spark.read.schema(StructType([*seen.schema, StructField("batch", LongType())])).parquet(f"{work}/seen")
+    current = kept.groupBy("account_id").agg(F.max_by(F.struct(*seen.columns[1:]), "batch").alias("now"))
+    return current.select("account_id", "now.*")
+
+
 # ---------------------------------------------------------------------------
 # SQL statements of the results (DuckDB dialect, views named like the tables).
 
@@ -140,3 +181,11 @@ SELECT account_id, CAST(a AS DATE) AS day, count(*) AS n_sessions, sum(k)::BIGIN
        avg((epoch_us(b) - epoch_us(a)) / 1e6) AS mean_session_s
 FROM s GROUP BY ALL
 """
+
+APP_LAST_SEEN_SQL = f"""
+WITH e AS ({APP_EVENTS_SQL})
+SELECT account_id, count(*) AS n_events, min(event_ts) AS first_seen, max(event_ts) AS last_seen,
+       (arg_max({{'v': event}}, (event_ts, event_id))).v AS last_event, (arg_max({{'v': os}}, (event_ts, event_id))).v AS os,
+       (arg_max({{'v': app_version}}, (event_ts, event_id))).v AS app_version
+FROM e WHERE event_ts IS NOT NULL AND account_id IS NOT NULL GROUP BY 1
+"""

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
-from tablelens.functions.columns import hash_order_key, nan_to_null, strip
+from tablelens.functions.columns import MICROS_PER_DAY, hash_order_key, micros, nan_to_null, strip
 from tablelens.operators import aggregate as agg
 from tablelens.operators import charts, clean
 from tablelens.operators.clean import cut
+from tablelens.operators.ordering import as_of, concat
 from tablelens.operators.quantiles import exact_quantiles
+from tablelens.plans.inputs import PURCHASES_SQL, purchases
 from tablelens.sources.files import read_table
 
 # Applicant measures a scoring model needs.
@@ -150,6 +152,51 @@ def loan_age_band_profile(spark: SparkSession, base: str) -> DataFrame:
                       _approval_rate().alias("approval_rate"), "income_p25", "income_median", "income_p75")
 
 
+def loan_applicant_snapshot(spark: SparkSession, base: str, partitions: int | None = None) -> DataFrame:
+    """What was known of each applicant when they applied: latest balance, spend of 90 days, earlier applications.
+
+    Balances have two times: the day that they hold for and the time that they
+    were loaded. Applications, purchases and loads are appended, and one pass in
+    time order (``as_of``) tells each application what came before it. The 90
+    days are the difference of two running totals: at the application, and 90
+    days before it. Totals are decimals, which makes the difference exact.
+    """
+    loans = read_table(spark, base, "loan_applications", ["application_id", "account_id", "applied_at", "decision"])
+    loans = loans.withColumn("time", micros("applied_at"))
+    applicants = loans.select("account_id").distinct()
+    bought = purchases(spark, base, ["account_id", "txn_ts"]).join(applicants, "account_id", "left_semi").select(
+        "account_id", micros("txn_ts").alias("time"), F.col("amount").cast("decimal(28,6)").alias("amount"))
+
+    loads = read_table(spark, base, "balance_snapshots", ["account_id", "as_of", "loaded_at", "balance"]).distinct()
+    loaded = Window.partitionBy("account_id", "as_of").orderBy("loaded_at")
+    loads = loads.join(applicants, "account_id", "left_semi").select(
+        "account_id", micros("loaded_at").alias("loaded"), F.lead(micros("loaded_at")).over(loaded).alias("until"),
+        F.struct("as_of", nan_to_null("balance").alias("balance")).alias("latest")).where("latest.balance IS NOT NULL")
+    # A balance counts from the moment that it is loaded: an application at that moment sees it.
+    standing = loads.where("until IS NULL").select("account_id", (F.col("loaded") - 1).alias("time"), "latest")
+
+    now = loans.select("account_id", "time", "application_id", F.lit(1).alias("application"))
+    then = loans.select("account_id", (F.col("time") - 90 * MICROS_PER_DAY).alias("time"), F.col("application_id").alias("window_of"))
+    known = as_of(concat([now, then, bought, standing]), ["account_id"], "time", {
+        "n": ("amount", "count"), "spend": ("amount", "sum"), "seen": ("latest", "max"), "earlier": ("application", "count"),
+    }, partitions=partitions)
+    started = known.where("window_of IS NOT NULL").select(
+        F.col("window_of").alias("application_id"), F.col("n").alias("n_start"), F.col("spend").alias("spend_start"))
+    known = known.where("application_id IS NOT NULL").select("application_id", "n", "spend", "seen", "earlier").join(started, "application_id")
+
+    # Balances that were replaced later: an application can only see one on the days between both loads.
+    day = lambda t: F.floor(F.col(t) / MICROS_PER_DAY)
+    replaced = loads.where("until IS NOT NULL").withColumn("day", F.explode(F.sequence(day("loaded"), day("until"))))
+    met = loans.withColumn("day", day("time")).join(replaced, ["account_id", "day"]).where("loaded <= time AND time < until")
+    met = met.groupBy("application_id").agg(F.max("latest").alias("replaced"))
+    out = loans.join(known, "application_id").join(met, "application_id", "left").withColumn("latest", F.greatest("seen", "replaced"))
+    spend = F.coalesce("spend", F.lit(0)) - F.coalesce("spend_start", F.lit(0))
+    return out.select(
+        "application_id", "account_id", "applied_at", "decision", F.col("latest.as_of").alias("balance_date"), "latest.balance",
+        (F.col("n") - F.col("n_start")).alias("n_purchases_90d"), spend.cast("double").alias("spend_90d"),
+        F.col("earlier").alias("n_earlier_apps"))
+
+
 # ---------------------------------------------------------------------------
 # SQL statements of the results (DuckDB dialect, views named like the tables).
 
@@ -282,3 +329,16 @@ def _pair_grid_sql() -> str:
 
 
 LOAN_PAIR_GRID_SQL = _pair_grid_sql()
+
+LOAN_APPLICANT_SNAPSHOT_SQL = f"""
+WITH v AS (SELECT application_id, as_of, arg_max(b, loaded_at) AS valid
+           FROM loan_applications l JOIN (SELECT *, {{'b': CASE WHEN isnan(balance) THEN NULL ELSE balance END}} AS b FROM balance_snapshots) s
+             ON s.account_id = l.account_id AND loaded_at <= applied_at GROUP BY ALL),
+k AS (SELECT application_id, max(as_of) AS balance_date, arg_max(valid.b, as_of) AS balance FROM v WHERE valid.b IS NOT NULL GROUP BY 1),
+p AS (SELECT application_id, count(*) AS n, sum(amount) AS spend FROM loan_applications l JOIN ({PURCHASES_SQL}) t
+        ON t.account_id = l.account_id AND txn_ts < applied_at AND txn_ts >= applied_at - INTERVAL 90 DAY GROUP BY 1)
+SELECT l.application_id, account_id, applied_at, decision, balance_date, balance, coalesce(n, 0) AS n_purchases_90d,
+       coalesce(spend, 0) AS spend_90d,
+       (SELECT count(*) FROM loan_applications e WHERE e.account_id = l.account_id AND e.applied_at < l.applied_at) AS n_earlier_apps
+FROM loan_applications l LEFT JOIN k USING (application_id) LEFT JOIN p USING (application_id)
+"""

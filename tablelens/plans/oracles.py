@@ -8,7 +8,7 @@ with two independent engines.
 
 from __future__ import annotations
 
-from tablelens.plans import accounts, app, balances, cards, loans, merchants, retail, statements
+from tablelens.plans import accounts, app, balances, cards, categories, customers, loans, merchants, retail, statements
 
 ORACLE_SQL: dict[str, str] = {
     # card transactions
@@ -86,7 +86,9 @@ ORACLE_SQL: dict[str, str] = {
     "weekly_loan_decisions": loans.WEEKLY_LOAN_DECISIONS_SQL,
     "loan_age_band_profile": loans.LOAN_AGE_BAND_PROFILE_SQL,
     "loan_pair_grid": loans.LOAN_PAIR_GRID_SQL,
+    "loan_applicant_snapshot": loans.LOAN_APPLICANT_SNAPSHOT_SQL,
     # statements
+    "statement_card_overlap": statements.STATEMENT_CARD_OVERLAP_SQL,
     "ingest_statement_csv": statements.INGEST_STATEMENT_CSV_SQL,
     "flag_repeated_statement_lines": statements.FLAG_REPEATED_STATEMENT_LINES_SQL,
     "statement_monthly_totals": statements.STATEMENT_MONTHLY_TOTALS_SQL,
@@ -96,6 +98,18 @@ ORACLE_SQL: dict[str, str] = {
     "app_transfer_funnel_daily": app.APP_TRANSFER_FUNNEL_DAILY_SQL,
     "daily_active_app_accounts": app.DAILY_ACTIVE_APP_ACCOUNTS_SQL,
     "app_session_lengths": app.APP_SESSION_LENGTHS_SQL,
+    "app_last_seen": app.APP_LAST_SEEN_SQL,
+    # categories
+    "category_affinity": categories.CATEGORY_AFFINITY_SQL,
+    "daily_spend_anomalies": categories.DAILY_SPEND_ANOMALIES_SQL,
+    "monthly_category_stack": categories.MONTHLY_CATEGORY_STACK_SQL,
+    # customers
+    "active_customers_trend": customers.ACTIVE_CUSTOMERS_TREND_SQL,
+    "customer_rfm_scores": customers.CUSTOMER_RFM_SCORES_SQL,
+    "customer_timeline": customers.CUSTOMER_TIMELINE_SQL,
+    "purchase_cohort_retention": customers.PURCHASE_COHORT_RETENTION_SQL,
+    "region_segment_mean_purchase": customers.REGION_SEGMENT_MEAN_PURCHASE_SQL,
+    "spend_concentration_curve": customers.SPEND_CONCENTRATION_CURVE_SQL,
     # orders
     "segment_monthly_revenue": retail.SEGMENT_MONTHLY_REVENUE_SQL,
 }

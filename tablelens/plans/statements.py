@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import nan_to_null
 from tablelens.operators import clean
 from tablelens.operators.ordering import concat
+from tablelens.plans.inputs import UNIQUE_TXNS_SQL, unique_txns
 from tablelens.sources.files import read_parquet, read_table, scratch_dir, table_path, write_table
 from tablelens.sources.statements import STATEMENT_LINE_SCHEMA, parse_statement_lines
 
 
-def read_statement_lines(spark: SparkSession, base: str) -> DataFrame:
-    """The raw line table, read with its explicit schema."""
-    return read_parquet(spark, table_path(base, "statement_lines"), schema=STATEMENT_LINE_SCHEMA)
+def read_statement_lines(spark: SparkSession, base: str, table: str = "statement_lines") -> DataFrame:
+    """The raw lines of an export, read with their explicit schema."""
+    return read_parquet(spark, table_path(base, table), schema=STATEMENT_LINE_SCHEMA)
 
 
 def statement_operations(spark: SparkSession, base: str) -> DataFrame:
@@ -69,6 +70,33 @@ def combined_account_ledger(spark: SparkSession, base: str) -> DataFrame:
     return out.select("source", "txn_id", "account_id", "op_ts", "amount", "currency", "description")
 
 
+def exported_operations(spark: SparkSession, base: str) -> DataFrame:
+    """Parsed operations of both statement exports, with the export's name as ``source``."""
+    parsed = [parse_statement_lines(read_statement_lines(spark, base, t))[0].select(F.lit(t).alias("source"), "*")
+              for t in ("statement_lines", "card_statement_lines")]
+    return concat(parsed)
+
+
+def kopecks(amount: str) -> Column:
+    """An amount in whole kopecks, to compare amounts for equality; NULL for NaN."""
+    return F.round(nan_to_null(amount) * 100).cast("decimal(38,0)")
+
+
+def statement_card_overlap(spark: SparkSession, base: str) -> DataFrame:
+    """Statement operations that card transactions report too: same account, minute and amount, with the sign turned.
+
+    Both sides are joined on all three, so that only true matches meet.
+    Adaptive execution splits a key with very many of them.
+    """
+    ops = exported_operations(spark, base).select(
+        "source", "file_name", "line_no", "account_id", "op_ts", "amount",
+        F.date_trunc("minute", "op_ts").alias("minute"), kopecks("amount").alias("kopecks"))
+    cards = unique_txns(spark, base, ["account_id", "txn_ts", "amount"]).select(
+        "txn_id", "account_id", "txn_ts", F.date_trunc("minute", "txn_ts").alias("minute"), (-kopecks("amount")).alias("kopecks"))
+    return ops.join(cards, ["account_id", "minute", "kopecks"]).select(
+        "source", "file_name", "line_no", "txn_id", "account_id", "op_ts", "txn_ts", "amount")
+
+
 # ---------------------------------------------------------------------------
 # SQL statements of the results (DuckDB dialect, views named like the tables).
 
@@ -121,3 +149,11 @@ UNION ALL
 SELECT 'card', txn_id, account_id, txn_ts, CASE WHEN isnan(amount) THEN NULL ELSE amount END, currency, description
 FROM card_txns
 """
+
+STATEMENT_CARD_OVERLAP_SQL = f"""
+WITH o AS (SELECT 'statement_lines' AS source, * FROM ({STATEMENT_OPERATIONS_SQL}) a
+           UNION ALL SELECT 'card_statement_lines', * FROM ({STATEMENT_OPERATIONS_SQL.replace("FROM statement_lines", "FROM card_statement_lines")}) b)
+SELECT source, file_name, line_no, txn_id, o.account_id, op_ts, txn_ts, o.amount
+FROM o JOIN ({UNIQUE_TXNS_SQL}) t ON t.account_id = o.account_id AND date_trunc('minute', op_ts) = date_trunc('minute', txn_ts)
+  AND round(100 * t.amount) = -round(100 * o.amount)
+"""

@@ -55,7 +55,7 @@ def odd() -> str:
 
 
 TABLES = ["branches", "merchants", "accounts", "card_txns", "balance_snapshots", "loan_applications",
-          "statement_lines", "app_events", "orders", "customer"]
+          "statement_lines", "card_statement_lines", "app_events", "orders", "customer"]
 
 
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:

@@ -13,6 +13,8 @@ from tablelens.plans import (
     app,
     balances,
     cards,
+    categories,
+    customers,
     loans,
     merchants,
     retail,
@@ -102,6 +104,18 @@ JOBS = {
     "app_transfer_funnel_daily": app.app_transfer_funnel_daily,
     "daily_active_app_accounts": app.daily_active_app_accounts,
     "app_session_lengths": app.app_session_lengths,
+    "app_last_seen": app.app_last_seen,
+    "active_customers_trend": customers.active_customers_trend,
+    "category_affinity": categories.category_affinity,
+    "customer_rfm_scores": customers.customer_rfm_scores,
+    "customer_timeline": customers.customer_timeline,
+    "daily_spend_anomalies": categories.daily_spend_anomalies,
+    "loan_applicant_snapshot": loans.loan_applicant_snapshot,
+    "monthly_category_stack": categories.monthly_category_stack,
+    "purchase_cohort_retention": customers.purchase_cohort_retention,
+    "region_segment_mean_purchase": customers.region_segment_mean_purchase,
+    "spend_concentration_curve": customers.spend_concentration_curve,
+    "statement_card_overlap": statements.statement_card_overlap,
 }
 
 # Key columns that identify a row of each result, for stable sorting.
