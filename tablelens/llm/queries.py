@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tablelens.llm import blob_ledger, bpe, interpolation, mixing, page_wrappers, repetition, resharding, simhash, spotsigs, toxicity
+from tablelens.llm import blob_ledger, bpe, importance, interpolation, mixing, orchard, page_wrappers, repetition, resharding, set_join, simhash, spotsigs, toxicity
 from tablelens.llm.storage import saved, shared_folder
 
 BASE_KINDS = ("assign", "access", "hex")
@@ -133,3 +133,18 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page and its number of characters."""
     articles = page_wrappers.extract_articles(_table(spark, folder, "pages"))
     return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def target_resample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its rank if it is among the tenth drawn."""
+    return importance.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def shingle_set_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of word shingles and the smallest document id among those that share nearly all of them."""
+    return set_join.similar_sets(_table(spark, folder, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster and distance from its centroid, with the inertia of the cluster and of all."""
+    return orchard.cluster(_table(spark, folder, "embeddings"))
