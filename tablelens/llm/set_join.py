@@ -67,18 +67,19 @@ def _shingles(text: str | None, shingle_words: int, known: _Hashes) -> np.ndarra
     return np.unique(mixed)
 
 
-def _sets(batches: Iterator[pa.RecordBatch], shingle_words: int, whole: bool) -> Iterator[pa.RecordBatch]:
-    """``doc_id``, ``node`` (a hash of the set), ``size`` and, if ``whole``, the set's ``members``."""
+def _sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
+    """``doc_id``, ``node`` (a hash of the set), ``size``, ``members`` and those of them in the lowest eighth of all hashes."""
     known = _Hashes()
     for batch in batches:
         found = [_shingles(t, shingle_words, known) for t in batch.column(1).to_pylist()]
+        lowest = [f[: np.searchsorted(f, np.uint64(1 << 61))] for f in found]
         columns = {
             "doc_id": batch.column(0),
             "node": pa.array([xxhash.xxh64_intdigest(f.tobytes()) >> 1 for f in found], pa.int64()),
             "size": pa.array([len(f) for f in found], pa.int32()),
+            "members": pa.array([f.view(np.int64) for f in found], pa.list_(pa.int64())),
+            "lowest": pa.array([f.view(np.int64) for f in lowest], pa.list_(pa.int64())),
         }
-        if whole:
-            columns["members"] = pa.array([f.view(np.int64) for f in found], pa.list_(pa.int64()))
         yield pa.RecordBatch.from_pydict(columns)
 
 
@@ -179,13 +180,13 @@ def similar_sets(docs: DataFrame, shingle_words: int = 3, percent: int = PERCENT
     have an empty set and are linked with nothing. Rows without ``doc_id`` take
     part but never give a component its name.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
-    kinds = "doc_id long, node long, size int"
-    signed = saved(rows.mapInArrow(partial(_sets, shingle_words=shingle_words, whole=False), kinds))
-    sets = rows.mapInArrow(partial(_sets, shingle_words=shingle_words, whole=True), f"{kinds}, members array<long>")
-    sets = saved(sets.where("size > 0").groupBy("node", "size").agg(F.any_value("members").alias("members")))
+    kinds = "doc_id long, node long, size int, members array<long>, lowest array<long>"
+    rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(partial(_sets, shingle_words=shingle_words), kinds)
+    signed = saved(rows.withColumn("row", F.monotonically_increasing_id()))
+    nodes = saved(signed.where("size > 0").groupBy("node").agg(F.min("row").alias("row"), F.min("doc_id").alias("first_id")))
+    sets = signed.join(nodes.select("row"), "row", "left_semi")  # equal sets are compared as one
 
-    often = sets.select("members").mapInArrow(_repeated, "member long, n long").groupBy("member").agg(F.sum("n").alias("n"))
+    often = signed.select("members").mapInArrow(_repeated, "member long, n long").groupBy("member").agg(F.sum("n").alias("n"))
     often = often.orderBy(F.desc("n"), "member").limit(COMMON_MEMBERS).toPandas()
     known = often["member"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(known)
@@ -201,18 +202,24 @@ def similar_sets(docs: DataFrame, shingle_words: int = 3, percent: int = PERCENT
     scanned = dict(lists.join(held, "bucket").groupBy("size").agg(F.sum("n")).collect())
     boundary = cheapest_boundary(dict(small.groupBy("size").agg(F.count("*")).collect()), scanned, percent)
 
+    def shared(pairs: DataFrame, column: str) -> DataFrame:
+        """``pairs`` with ``both`` and ``either``: how much of the ``column`` two sets share, and hold together."""
+        side = lambda k: pairs.join(sets.select(F.col("node").alias(k), F.col(column).alias(f"_{k}")), k)
+        met = side("a").join(side("b"), pairs.columns)
+        both = F.size(F.array_intersect("_a", "_b"))
+        return met.select(*pairs.columns, both.alias("both"), (F.size("_a") + F.size("_b") - both).alias("either"))
+
     def linked(pairs: DataFrame) -> DataFrame:
-        sizes = (F.col("note_a"), F.col("note_b"))
-        met = pairs.where(100 * F.least(*sizes) >= percent * F.greatest(*sizes)).drop("note_a", "note_b").distinct()
-        for side in "ab":
-            met = met.join(sets.select(F.col("node").alias(side), F.col("members").alias(f"members_{side}")), side)
-        both = F.size(F.array_intersect("members_a", "members_b"))
-        either = F.size("members_a") + F.size("members_b") - both
-        return met.where(100 * both >= percent * either).select(*pairs.drop("note_a", "note_b").columns)
-
-    roots = bucket_components(sets.select("node"), entered(sets, boundary), linked, note="size")
-    named = signed.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("first_id")).join(roots, "node")
+        small, large = F.least("note_a", "note_b"), F.greatest("note_a", "note_b")
+        # Linked sets differ in so few members that an eighth of all can't hold more differences.
+        most = F.floor((100 - percent) * (small + large) / (100 + percent)).alias("most")
+        met = saved(pairs.where(100 * small >= percent * large).select("*", most).drop("note_a", "note_b").distinct())
+        near = saved(shared(met, "lowest").where("either - both <= most").select(*met.columns))
+        return shared(near, "members").where(100 * F.col("both") >= percent * F.col("either")).drop("both", "either", "most")
+
+    roots = bucket_components(nodes, entered(sets, boundary), linked, note="size")
+    named = nodes.join(roots, "node")
     groups = saved(named.join(named.groupBy("root").agg(F.min("first_id").alias("component_id")), "root").select("node", "component_id"))
-    out = signed.join(groups, "node", "left")
+    out = signed.select("doc_id", "node", "size").join(groups, "node", "left")
     component = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return out.select("doc_id", F.col("size").cast("long").alias("n_shingles"), component.alias("component_id"))
