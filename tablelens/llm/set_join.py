@@ -21,6 +21,7 @@ from itertools import combinations
 from math import comb
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
@@ -67,18 +68,36 @@ def _shingles(text: str | None, shingle_words: int, known: _Hashes) -> np.ndarra
     return np.unique(mixed)
 
 
+def _parity(members: np.ndarray) -> np.ndarray:
+    """Bits, about one for each member, that tell whether an odd number of members falls on them."""
+    bits = 64 << max(0, len(members) // 64).bit_length()
+    return np.packbits(np.bincount((members & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1)
+
+
+@F.pandas_udf("long")
+def _parity_differences(a: pd.Series, b: pd.Series) -> pd.Series:
+    """In how many bits two sets' parities differ: never more than the members in which the sets do."""
+
+    def differing(x: bytes, y: bytes) -> int:
+        x, y = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+        while len(y) > len(x):
+            y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+        return int(np.bitwise_count(x ^ y).sum())
+
+    return pd.Series(list(map(differing, a, b)), dtype="int64")
+
+
 def _sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
-    """``doc_id``, ``node`` (a hash of the set), ``size``, ``members`` and those of them in the lowest eighth of all hashes."""
+    """``doc_id``, ``node`` (a hash of the set), ``size``, ``members`` and their ``parity``."""
     known = _Hashes()
     for batch in batches:
         found = [_shingles(t, shingle_words, known) for t in batch.column(1).to_pylist()]
-        lowest = [f[: np.searchsorted(f, np.uint64(1 << 61))] for f in found]
         columns = {
             "doc_id": batch.column(0),
             "node": pa.array([xxhash.xxh64_intdigest(f.tobytes()) >> 1 for f in found], pa.int64()),
             "size": pa.array([len(f) for f in found], pa.int32()),
             "members": pa.array([f.view(np.int64) for f in found], pa.list_(pa.int64())),
-            "lowest": pa.array([f.view(np.int64) for f in lowest], pa.list_(pa.int64())),
+            "parity": pa.array([_parity(f).tobytes() for f in found], pa.binary()),
         }
         yield pa.RecordBatch.from_pydict(columns)
 
@@ -180,7 +199,7 @@ def similar_sets(docs: DataFrame, shingle_words: int = 3, percent: int = PERCENT
     have an empty set and are linked with nothing. Rows without ``doc_id`` take
     part but never give a component its name.
     """
-    kinds = "doc_id long, node long, size int, members array<long>, lowest array<long>"
+    kinds = "doc_id long, node long, size int, members array<long>, parity binary"
     rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(partial(_sets, shingle_words=shingle_words), kinds)
     signed = saved(rows.withColumn("row", F.monotonically_increasing_id()))
     nodes = saved(signed.where("size > 0").groupBy("node").agg(F.min("row").alias("row"), F.min("doc_id").alias("first_id")))
@@ -202,20 +221,20 @@ def similar_sets(docs: DataFrame, shingle_words: int = 3, percent: int = PERCENT
     scanned = dict(lists.join(held, "bucket").groupBy("size").agg(F.sum("n")).collect())
     boundary = cheapest_boundary(dict(small.groupBy("size").agg(F.count("*")).collect()), scanned, percent)
 
-    def shared(pairs: DataFrame, column: str) -> DataFrame:
-        """``pairs`` with ``both`` and ``either``: how much of the ``column`` two sets share, and hold together."""
-        side = lambda k: pairs.join(sets.select(F.col("node").alias(k), F.col(column).alias(f"_{k}")), k)
-        met = side("a").join(side("b"), pairs.columns)
-        both = F.size(F.array_intersect("_a", "_b"))
-        return met.select(*pairs.columns, both.alias("both"), (F.size("_a") + F.size("_b") - both).alias("either"))
+    def with_both(pairs: DataFrame, column: str) -> DataFrame:
+        """``pairs`` with the ``column`` of both sets as ``of_a`` and ``of_b``."""
+        side = lambda k: pairs.join(sets.select(F.col("node").alias(k), F.col(column).alias(f"of_{k}")), k)
+        return side("a").join(side("b"), pairs.columns)
 
     def linked(pairs: DataFrame) -> DataFrame:
         small, large = F.least("note_a", "note_b"), F.greatest("note_a", "note_b")
-        # Linked sets differ in so few members that an eighth of all can't hold more differences.
         most = F.floor((100 - percent) * (small + large) / (100 + percent)).alias("most")
         met = saved(pairs.where(100 * small >= percent * large).select("*", most).drop("note_a", "note_b").distinct())
-        near = saved(shared(met, "lowest").where("either - both <= most").select(*met.columns))
-        return shared(near, "members").where(100 * F.col("both") >= percent * F.col("either")).drop("both", "either", "most")
+        # Linked sets differ in ``most`` members at most. Few other pairs get past this test of small columns.
+        near = with_both(met, "parity").where(_parity_differences("of_a", "of_b") <= F.col("most"))
+        near = with_both(saved(near.drop("of_a", "of_b", "most")), "members")
+        both = F.size(F.array_intersect("of_a", "of_b"))
+        return near.where(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).drop("of_a", "of_b")
 
     roots = bucket_components(nodes, entered(sets, boundary), linked, note="size")
     named = nodes.join(roots, "node")

@@ -76,6 +76,15 @@ def test_sets_meet_whatever_the_boundary(documents, monkeypatch, boundary):
     assert Counter(map(tuple, found.collect())) == components(small, 90)
 
 
+def test_parity_never_differs_in_more_than_the_members():
+    rng = np.random.default_rng(9)
+    for size in (1, 60, 70, 500, 2000):
+        a = np.unique(rng.integers(0, 1 << 63, size).astype(np.uint64))
+        b = np.union1d(a[rng.random(len(a)) < 0.9], rng.integers(0, 1 << 63, size // 5).astype(np.uint64))
+        differences = set_join._parity_differences.func(*([[set_join._parity(x).tobytes()] for x in (a, b)]))[0]
+        assert 0 <= differences <= len(np.setxor1d(a, b))
+
+
 def test_boundary_follows_the_cost():
     counts = {10: 100, 20: 100}
     assert set_join.cheapest_boundary(counts, {10: 10**9, 20: 10}) in range(11, 20)
