@@ -74,7 +74,6 @@ def _parity(members: np.ndarray) -> np.ndarray:
     return np.packbits(np.bincount((members & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1)
 
 
-@F.pandas_udf("long")
 def _parity_differences(a: pd.Series, b: pd.Series) -> pd.Series:
     """In how many bits two sets' parities differ: never more than the members in which the sets do."""
 
@@ -231,7 +230,8 @@ def similar_sets(docs: DataFrame, shingle_words: int = 3, percent: int = PERCENT
         most = F.floor((100 - percent) * (small + large) / (100 + percent)).alias("most")
         met = saved(pairs.where(100 * small >= percent * large).select("*", most).drop("note_a", "note_b").distinct())
         # Linked sets differ in ``most`` members at most. Few other pairs get past this test of small columns.
-        near = with_both(met, "parity").where(_parity_differences("of_a", "of_b") <= F.col("most"))
+        differing = F.pandas_udf(_parity_differences, "long")
+        near = with_both(met, "parity").where(differing("of_a", "of_b") <= F.col("most"))
         near = with_both(saved(near.drop("of_a", "of_b", "most")), "members")
         both = F.size(F.array_intersect("of_a", "of_b"))
         return near.where(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).drop("of_a", "of_b")

@@ -81,7 +81,7 @@ def test_parity_never_differs_in_more_than_the_members():
     for size in (1, 60, 70, 500, 2000):
         a = np.unique(rng.integers(0, 1 << 63, size).astype(np.uint64))
         b = np.union1d(a[rng.random(len(a)) < 0.9], rng.integers(0, 1 << 63, size // 5).astype(np.uint64))
-        differences = set_join._parity_differences.func(*([[set_join._parity(x).tobytes()] for x in (a, b)]))[0]
+        differences = set_join._parity_differences(*([[set_join._parity(x).tobytes()] for x in (a, b)]))[0]
         assert 0 <= differences <= len(np.setxor1d(a, b))
 
 
