@@ -163,18 +163,25 @@ def _list_keys(members: np.ndarray, common: tuple[np.ndarray, np.ndarray], perce
 
 
 def _buckets(batches: Iterator[pa.RecordBatch], boundary: int, common: tuple, percent: int) -> Iterator[pa.RecordBatch]:
-    """``node``, ``size`` and ``bucket`` for every subset and list that a set is entered under."""
+    """``node``, ``size`` and ``bucket`` for every subset and list that a set is entered under.
+
+    ``before`` is the number of members that come before a list's in the set's order.
+    """
     for batch in batches:
-        nodes, sizes, buckets = [], [], []
+        nodes, sizes, places, buckets = [], [], [], []
         for node, members in zip(batch.column(0).to_pylist(), _arrays(batch.column(1)), strict=True):
             keys = list(_subset_keys(members, boundary, percent)) if len(members) <= boundary else []
+            places += [0] * len(keys)
             if partner_sizes(len(members), percent)[-1] > boundary:
-                keys += _list_keys(members, common, percent).tolist()
+                lists = _list_keys(members, common, percent).tolist()
+                places += range(len(lists))
+                keys += lists
             nodes += [node] * len(keys)
             sizes += [len(members)] * len(keys)
             buckets += keys
         signed = np.array(buckets, np.uint64).view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()), pa.array(signed)], ["node", "size", "bucket"])
+        columns = [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()), pa.array(places, pa.int32()), pa.array(signed)]
+        yield pa.RecordBatch.from_arrays(columns, ["node", "size", "before", "bucket"])
 
 
 def cheapest_boundary(counts: dict[int, int], scanned: dict[int, int], percent: int = PERCENT) -> int:
@@ -212,7 +219,7 @@ def similar_sets(docs: DataFrame, shingle_words: int = 3, percent: int = PERCENT
 
     def entered(rows: DataFrame, boundary: int) -> DataFrame:
         work = partial(_buckets, boundary=boundary, common=common, percent=percent)
-        return rows.select("node", "members").mapInArrow(work, "node long, size int, bucket long")
+        return rows.select("node", "members").mapInArrow(work, "node long, size int, before int, bucket long")
 
     small = sets.where(F.col("size") <= 100 * MOST_SMALL // percent)
     lists = saved(entered(small, 0))
@@ -226,9 +233,12 @@ def similar_sets(docs: DataFrame, shingle_words: int = 3, percent: int = PERCENT
         return side("a").join(side("b"), pairs.columns)
 
     def linked(pairs: DataFrame) -> DataFrame:
-        small, large = F.least("note_a", "note_b"), F.greatest("note_a", "note_b")
-        most = F.floor((100 - percent) * (small + large) / (100 + percent)).alias("most")
-        met = saved(pairs.where(100 * small >= percent * large).select("*", most).drop("note_a", "note_b").distinct())
+        sizes = [F.col("note_a.size"), F.col("note_b.size")]
+        most = F.floor((100 - percent) * sum(sizes) / (100 + percent)).alias("most")
+        # At their first common member, two sets can share no more than what follows it in both.
+        follow = F.least(*[F.col(f"{note}.size") - F.col(f"{note}.before") for note in ("note_a", "note_b")])
+        met = pairs.where((100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (2 * follow >= sum(sizes) - most))
+        met = saved(met.select("*", most).drop("note_a", "note_b").distinct())
         # Linked sets differ in ``most`` members at most. Few other pairs get past this test of small columns.
         differing = F.pandas_udf(_parity_differences, "long")
         near = with_both(met, "parity").where(differing("of_a", "of_b") <= F.col("most"))
@@ -236,7 +246,9 @@ def similar_sets(docs: DataFrame, shingle_words: int = 3, percent: int = PERCENT
         both = F.size(F.array_intersect("of_a", "of_b"))
         return near.where(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).drop("of_a", "of_b")
 
-    roots = bucket_components(nodes, entered(sets, boundary), linked, note="size")
+    # Copies with different edits may only be linked through their common source, which has no rare members of its own.
+    members = entered(sets, boundary).select("node", "bucket", F.struct("before", "size").alias("place"))
+    roots = bucket_components(nodes, members, linked, note="place")
     named = nodes.join(roots, "node")
     groups = saved(named.join(named.groupBy("root").agg(F.min("first_id").alias("component_id")), "root").select("node", "component_id"))
     out = signed.select("doc_id", "node", "size").join(groups, "node", "left")
