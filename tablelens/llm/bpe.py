@@ -26,8 +26,8 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 #: Longer pieces, in bytes, are merged with a heap: the query would need a turn for each of their merges.
 LONG_PIECE = 400
 TEXTS_AT_ONCE = 1_000
-#: Units that a worker remembers before it starts anew.
-REMEMBERED = 800_000
+#: Units that a worker remembers before it starts anew: about 100 MB, which it keeps until it ends.
+REMEMBERED = 250_000
 
 _CONTRACT = """
 CREATE OR REPLACE TABLE coded AS
