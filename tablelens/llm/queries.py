@@ -10,6 +10,7 @@ import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tablelens.llm import blob_ledger, bpe, importance, interpolation, mixing, orchard, page_wrappers, repetition, resharding, set_join, simhash, spotsigs, toxicity
 from tablelens.llm.storage import saved, shared_folder
@@ -71,7 +72,8 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = saved(resharding.reshard(saved(docs.select("doc_id", old.alias("shard"), size.alias("size"), "mark")), 8))
     shards = f"{shared_folder(spark)}/shards-{uuid.uuid4().hex}"
     written = resharding.rewrite_affected(docs, placed, shards)
-    rows = spark.read.schema(docs.schema.add("slot", "long").add("new_shard", "integer")).parquet(shards)
+    schema = StructType([*docs.schema, StructField("slot", LongType()), StructField("new_shard", IntegerType())])
+    rows = spark.read.schema(schema).parquet(shards)
     if len(written) < 8:  # the other shards stay where they are
         rows = rows.unionByName(resharding.placed_rows(docs, placed.where(~F.col("shard").isin(written))))
     return rows.select(

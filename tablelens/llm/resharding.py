@@ -147,6 +147,6 @@ def rewrite_affected(docs: DataFrame, placed: DataFrame, folder: str) -> list[in
     moved = placed.where("shard <> old_shard")
     touched = moved.select(F.explode(F.array("shard", "old_shard")).alias("shard")).distinct()
     affected = sorted(r[0] for r in touched.collect())
-    rows = placed_rows(docs, placed.where(F.col("shard").isin(affected)))
-    rows.repartition("new_shard", F.floor(F.col("slot") / 100_000)).write.partitionBy("new_shard").parquet(folder)
+    # Every task writes a file for each shard: the texts are not shuffled once more only to have fewer files.
+    placed_rows(docs, placed.where(F.col("shard").isin(affected))).write.partitionBy("new_shard").parquet(folder)
     return affected
