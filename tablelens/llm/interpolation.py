@@ -37,7 +37,7 @@ _END = b"\n"  # no word holds white space
 def _pack(values: np.ndarray) -> bytes:
     """Numbers as compressed bytes, all lowest bytes first: small numbers take little room."""
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
-    return zstandard.compress(planes.tobytes(), 1)
+    return zstandard.compress(planes.tobytes(), 6)
 
 
 def _unpack(packed: bytes, kind: str) -> np.ndarray:
@@ -92,7 +92,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 _CHUNK = pa.schema(
     [
         ("chunk", pa.string()),
-        ("rows", pa.list_(pa.int64())),
+        ("rows", pa.list_(pa.string())),
         ("training", pa.list_(pa.bool_())),
         ("sizes", pa.list_(pa.int32())),
         ("tokens", pa.binary()),
@@ -237,8 +237,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
     smoothed word frequencies) and ``score`` (log10 of the model's probability).
     ASCII letters are lower-cased; NULL is an empty text, which holds an end.
     """
-    kinds = "chunk string, rows array<long>, training array<boolean>, sizes array<int>, tokens binary, words binary"
-    chunks = saved(docs.select("row", F.coalesce("training", F.lit(False)).alias("training"), "text").mapInArrow(_chunks, kinds))
+    kinds = "chunk string, rows array<string>, training array<boolean>, sizes array<int>, tokens binary, words binary"
+    # Keys travel as text: lists of numbers with a NULL among them would lose digits.
+    chunks = saved(docs.select(F.col("row").cast("string"), F.coalesce("training", F.lit(False)).alias("training"), "text").mapInArrow(_chunks, kinds))
     trained = F.arrays_zip("training", "sizes")
     trained = F.aggregate(F.filter(trained, lambda t: t["training"]), F.lit(0).cast("long"), lambda s, t: s + t["sizes"])
     texts = F.size(F.filter("training", lambda t: t)).cast("long")
@@ -247,12 +248,13 @@ def score_texts(docs: DataFrame) -> DataFrame:
     buckets = 1 << max(6, math.ceil(math.log2(max(total, 1) / BUCKET_KEYS)))
     asked = chunks.mapInPandas(partial(_ask, buckets=buckets), "bucket int, chunk string, keys binary, counts binary")
     sums = asked.groupBy("bucket").applyInPandas(_answer, "bucket int, chunk string, sums binary, distinct long")
-    kinds = "rows array<long>, training array<boolean>, sizes array<int>, word binary, pair binary, distinct long"
+    kinds = "rows array<string>, training array<boolean>, sizes array<int>, word binary, pair binary, distinct long"
     counted = saved(chunks.groupBy("chunk").cogroup(sums.groupBy("chunk")).applyInPandas(_counted, kinds))
     words = counted.agg(F.sum("distinct")).first()[0] or 0
     cells = counted.mapInPandas(partial(_held_out, ends=ends), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     weights = learn_weights(cells["cell"].to_numpy(np.int64), cells["n"].to_numpy(float), tokens, words)
     score = partial(_scores, ends=ends, tokens=tokens, words=words, weights=weights)
-    return counted.mapInPandas(
-        score, "row long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    scores = counted.mapInPandas(
+        score, "row string, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
+    return scores.withColumn("row", F.col("row").cast("long"))
