@@ -209,7 +209,6 @@ def similar_sets(docs: DataFrame, shingle_words: int = 3, percent: int = PERCENT
     rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(partial(_sets, shingle_words=shingle_words), kinds)
     signed = saved(rows.withColumn("row", F.monotonically_increasing_id()))
     nodes = saved(signed.where("size > 0").groupBy("node").agg(F.min("row").alias("row"), F.min("doc_id").alias("first_id")))
-    sets = signed.join(nodes.select("row"), "row", "left_semi")  # equal sets are compared as one
 
     often = signed.select("members").mapInArrow(_repeated, "member long, n long").groupBy("member").agg(F.sum("n").alias("n"))
     often = often.orderBy(F.desc("n"), "member").limit(COMMON_MEMBERS).toPandas()
@@ -219,17 +218,23 @@ def similar_sets(docs: DataFrame, shingle_words: int = 3, percent: int = PERCENT
 
     def entered(rows: DataFrame, boundary: int) -> DataFrame:
         work = partial(_buckets, boundary=boundary, common=common, percent=percent)
-        return rows.select("node", "members").mapInArrow(work, "node long, size int, before int, bucket long")
+        # Equal sets are one node, entered once.
+        return rows.select("node", "members").mapInArrow(work, "node long, size int, before int, bucket long").distinct()
 
-    small = sets.where(F.col("size") <= 100 * MOST_SMALL // percent)
+    small = signed.where(F.col("size").between(1, 100 * MOST_SMALL // percent))
     lists = saved(entered(small, 0))
     held = lists.groupBy("bucket").agg(F.count("*").alias("n"))
     scanned = dict(lists.join(held, "bucket").groupBy("size").agg(F.sum("n")).collect())
-    boundary = cheapest_boundary(dict(small.groupBy("size").agg(F.count("*")).collect()), scanned, percent)
+    counts = small.select("node", "size").distinct().groupBy("size").agg(F.count("*"))
+    boundary = cheapest_boundary(dict(counts.collect()), scanned, percent)
 
     def with_both(pairs: DataFrame, column: str) -> DataFrame:
-        """``pairs`` with the ``column`` of both sets as ``of_a`` and ``of_b``."""
-        side = lambda k: pairs.join(sets.select(F.col("node").alias(k), F.col(column).alias(f"of_{k}")), k)
+        """``pairs`` with the ``column`` of both sets as ``of_a`` and ``of_b``, read from one row of each."""
+
+        def side(k: str) -> DataFrame:
+            rows = pairs.join(nodes.select(F.col("node").alias(k), F.col("row")), k)
+            return saved(rows).join(signed.select("row", F.col(column).alias(f"of_{k}")), "row").drop("row")
+
         return side("a").join(side("b"), pairs.columns)
 
     def linked(pairs: DataFrame) -> DataFrame:
@@ -247,7 +252,7 @@ def similar_sets(docs: DataFrame, shingle_words: int = 3, percent: int = PERCENT
         return near.where(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).drop("of_a", "of_b")
 
     # Copies with different edits may only be linked through their common source, which has no rare members of its own.
-    members = entered(sets, boundary).select("node", "bucket", F.struct("before", "size").alias("place"))
+    members = entered(signed.where("size > 0"), boundary).select("node", "bucket", F.struct("before", "size").alias("place"))
     roots = bucket_components(nodes, members, linked, note="place")
     named = nodes.join(roots, "node")
     groups = saved(named.join(named.groupBy("root").agg(F.min("first_id").alias("component_id")), "root").select("node", "component_id"))
