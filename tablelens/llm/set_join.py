@@ -10,7 +10,7 @@ counted on the sets themselves.
 
 Which members go into the lists is free as long as all sets agree on it: members
 that many sets hold, such as those of a licence text, come last. Members are told
-apart by 64-bit hashes.
+apart by hashes of 48 bits.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ PERCENT = 90
 MOST_SMALL = 40
 #: So many of the commonest members are known to all tasks when they order a set's members.
 COMMON_MEMBERS = 1 << 18
-_HELD = 1 << 21
+_HELD, _ROWS_AT_ONCE = 1 << 20, 1000
 _EVEN, _ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -43,7 +43,7 @@ class _Hashes(dict):
     """Hashes of words, remembered for a bounded number of them."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= _HELD // 8:
+        if len(self) >= _HELD // 4:
             self.clear()
         self[word] = found = xxhash.xxh64_intdigest(word)
         return found
@@ -65,7 +65,7 @@ def _shingles(text: str | None, shingle_words: int, known: _Hashes) -> np.ndarra
     mixed = np.full(count, run, np.uint64)
     for k in range(run):
         mixed = _mixed(mixed * _ODD + hashes[k : k + count])
-    return np.unique(mixed)
+    return np.unique(mixed >> np.uint64(16))
 
 
 def _parity(members: np.ndarray) -> np.ndarray:
@@ -86,27 +86,38 @@ def _parity_differences(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(list(map(differing, a, b)), dtype="int64")
 
 
+def _packed(members: np.ndarray) -> bytes:
+    """Six bytes for each member."""
+    return members.view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    members = np.zeros((len(packed) // 6, 8), np.uint8)
+    members[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return members.view(np.uint64).ravel()
+
+
+def _in_common(a: pd.Series, b: pd.Series) -> pd.Series:
+    """How many members two sets share."""
+    shared = (len(np.intersect1d(_unpacked(x), _unpacked(y), assume_unique=True)) for x, y in zip(a, b))
+    return pd.Series(shared, dtype="int64")
+
+
 def _sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     """``doc_id``, ``node`` (a hash of the set), ``size``, ``members`` and their ``parity``."""
     known = _Hashes()
-    for batch in batches:
+    for batch in (b.slice(k, _ROWS_AT_ONCE) for b in batches for k in range(0, b.num_rows, _ROWS_AT_ONCE)):
         found = [_shingles(t, shingle_words, known) for t in batch.column(1).to_pylist()]
         columns = {
             "doc_id": batch.column(0),
             "node": pa.array([xxhash.xxh64_intdigest(f.tobytes()) >> 1 for f in found], pa.int64()),
             "size": pa.array([len(f) for f in found], pa.int32()),
-            "members": pa.array([f.view(np.int64) for f in found], pa.list_(pa.int64())),
+            "members": pa.array(map(_packed, found), pa.binary()),
             "parity": pa.array([_parity(f).tobytes() for f in found], pa.binary()),
         }
         yield pa.RecordBatch.from_pydict(columns)
 
 
-def _arrays(column: pa.Array) -> Iterator[np.ndarray]:
-    """The members of each set of a column."""
-    values, ends = column.flatten().to_numpy().view(np.uint64), np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False))
-    return (values[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist()))
-
-
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Members that several sets of one stretch of rows hold."""
 
@@ -116,8 +127,8 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     held, size = [], 0
     for batch in batches:
-        for members in _arrays(batch.column(0)):
-            held.append(members)
+        for packed in batch.column(0).to_pylist():
+            held.append(_unpacked(packed))
             size += len(members)
             if size >= _HELD:
                 yield found()
@@ -167,21 +178,23 @@ def _buckets(batches: Iterator[pa.RecordBatch], boundary: int, common: tuple, pe
 
     ``before`` is the number of members that come before a list's in the set's order.
     """
-    for batch in batches:
-        nodes, sizes, places, buckets = [], [], [], []
-        for node, members in zip(batch.column(0).to_pylist(), _arrays(batch.column(1)), strict=True):
-            keys = list(_subset_keys(members, boundary, percent)) if len(members) <= boundary else []
-            places += [0] * len(keys)
-            if partner_sizes(len(members), percent)[-1] > boundary:
-                lists = _list_keys(members, common, percent).tolist()
-                places += range(len(lists))
-                keys += lists
-            nodes += [node] * len(keys)
-            sizes += [len(members)] * len(keys)
-            buckets += keys
-        signed = np.array(buckets, np.uint64).view(np.int64)
-        columns = [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()), pa.array(places, pa.int32()), pa.array(signed)]
-        yield pa.RecordBatch.from_arrays(columns, ["node", "size", "before", "bucket"])
+    for batch in (b.slice(k, _ROWS_AT_ONCE) for b in batches for k in range(0, b.num_rows, _ROWS_AT_ONCE)):
+        sizes, entries, places, buckets = [], [], [], []
+        for members in map(_unpacked, batch.column(1).to_pylist()):
+            subsets = _subset_keys(members, boundary, percent) if len(members) <= boundary else ()
+            lists = _list_keys(members, common, percent) if partner_sizes(len(members), percent)[-1] > boundary else members[:0]
+            subsets = np.fromiter(subsets, np.uint64)
+            buckets += [subsets, lists]
+            places += [np.zeros(len(subsets), np.int32), np.arange(len(lists), dtype=np.int32)]
+            entries.append(len(subsets) + len(lists))
+            sizes.append(len(members))
+        columns = {
+            "node": np.repeat(batch.column(0).to_numpy(), entries),
+            "size": np.repeat(np.array(sizes, np.int32), entries),
+            "before": np.concatenate(places),
+            "bucket": np.concatenate(buckets).view(np.int64),
+        }
+        yield pa.RecordBatch.from_pydict(columns)
 
 
 def cheapest_boundary(counts: dict[int, int], scanned: dict[int, int], percent: int = PERCENT) -> int:
@@ -205,7 +218,7 @@ def similar_sets(docs: DataFrame, shingle_words: int = 3, percent: int = PERCENT
     have an empty set and are linked with nothing. Rows without ``doc_id`` take
     part but never give a component its name.
     """
-    kinds = "doc_id long, node long, size int, members array<long>, parity binary"
+    kinds = "doc_id long, node long, size int, members binary, parity binary"
     rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(partial(_sets, shingle_words=shingle_words), kinds)
     signed = saved(rows.withColumn("row", F.monotonically_increasing_id()))
     nodes = saved(signed.where("size > 0").groupBy("node").agg(F.min("row").alias("row"), F.min("doc_id").alias("first_id")))
@@ -247,9 +260,11 @@ def similar_sets(docs: DataFrame, shingle_words: int = 3, percent: int = PERCENT
         # Linked sets differ in ``most`` members at most. Few other pairs get past this test of small columns.
         differing = F.pandas_udf(_parity_differences, "long")
         near = with_both(met, "parity").where(differing("of_a", "of_b") <= F.col("most"))
-        near = with_both(saved(near.drop("of_a", "of_b", "most")), "members")
-        both = F.size(F.array_intersect("of_a", "of_b"))
-        return near.where(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).drop("of_a", "of_b")
+        near = with_both(saved(near.drop("of_a", "of_b")), "members")
+        # What is left of both sets without their common members must be as little.
+        held = (F.octet_length("of_a") + F.octet_length("of_b")) / 6
+        common = F.pandas_udf(_in_common, "long")
+        return near.where(held - 2 * common("of_a", "of_b") <= F.col("most")).drop("of_a", "of_b", "most")
 
     # Copies with different edits may only be linked through their common source, which has no rare members of its own.
     members = entered(signed.where("size > 0"), boundary).select("node", "bucket", F.struct("before", "size").alias("place"))
