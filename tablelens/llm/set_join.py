@@ -129,7 +129,7 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for packed in batch.column(0).to_pylist():
             held.append(_unpacked(packed))
-            size += len(members)
+            size += len(held[-1])
             if size >= _HELD:
                 yield found()
                 held, size = [], 0
