@@ -153,7 +153,7 @@ def parse_decimal_text(c: ColumnOrName) -> Column:
         F.regexp_replace(_col(c), "[ \u00a0]", ""), ",", "."
     )
     return F.when(
-        cleaned.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$"),
+        cleaned.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z"),
         cleaned.try_cast("double"),
     )
 

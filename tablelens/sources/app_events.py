@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_INT_TEXT = "^-?[0-9]+$"
+_INT_TEXT = r"^-?[0-9]+\z"
 
 
 def _as_bigint(text: Column) -> Column:
@@ -31,11 +31,11 @@ def parse_event_time(ts: Column) -> Column:
     """
     millis = F.when(ts.rlike(_INT_TEXT), ts.try_cast("bigint"))
     iso = F.when(
-        ts.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z$"),
+        ts.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z\z"),
         (F.regexp_replace(ts, "Z$", "")).try_cast("timestamp_ntz"),
     )
     dmy = F.when(
-        ts.rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+        ts.rlike(r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
         F.try_to_timestamp(ts, F.lit("dd.MM.yyyy HH:mm:ss")),
     )
     return F.coalesce(

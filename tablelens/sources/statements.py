@@ -28,9 +28,9 @@ STATEMENT_LINE_SCHEMA = StructType(
 # One field: text up to the next ';' outside double quotes. Possessive, so that
 # a field of any length is matched without recursion.
 _FIELD = r'(?:^|;)((?:[^;"]++|"[^"]*+")*+)'
-_DATE_DMY = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4} [0-9]{2}:[0-9]{2}$"
-_DATE_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_AMOUNT = "^-?([0-9]{1,3}([ \u00a0][0-9]{3})+|[0-9]+),[0-9]{2}$"
+_DATE_DMY = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4} [0-9]{2}:[0-9]{2}\z"
+_DATE_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_AMOUNT = "^-?([0-9]{1,3}([ \u00a0][0-9]{3})+|[0-9]+),[0-9]{2}\\z"
 
 
 def _field(fields, i: int):
@@ -68,7 +68,7 @@ def split_statement_lines(lines: DataFrame) -> DataFrame:
         F.when(f1.rlike(_DATE_DMY), F.try_to_timestamp(f1, F.lit("dd.MM.yyyy HH:mm"))),
         F.when(f1.rlike(_DATE_ISO), F.try_to_timestamp(f1, F.lit("yyyy-MM-dd HH:mm:ss"))),
     ).cast("timestamp_ntz")
-    account = F.when(f2.rlike("^[0-9]+$"), f2.try_cast("bigint"))
+    account = F.when(f2.rlike(r"^[0-9]+\z"), f2.try_cast("bigint"))
     amount = F.when(
         f3.rlike(_AMOUNT),
         F.regexp_replace(F.regexp_replace(f3, "[ \u00a0]", ""), ",", ".").try_cast("double"),

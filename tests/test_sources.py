@@ -90,3 +90,12 @@ def test_csv_round_trip_keeps_spaces_and_empty_texts(spark, tmp_path):
     df = spark.createDataFrame(rows, "id int, t string")
     path = files.write_table(df, str(tmp_path / "out"), fmt="csv")
     assert sorted(tuple(r) for r in files.read_csv(spark, path, df.schema).collect()) == rows
+
+
+def test_a_line_break_at_the_end_makes_a_value_invalid(spark):
+    from tablelens.functions.columns import parse_decimal_text
+    from tablelens.sources.app_events import parse_event_time
+
+    df = spark.createDataFrame([("100", "1704067200000"), ("100\n", "1704067200000\n")], "income string, ts string")
+    found = df.select(parse_decimal_text("income"), parse_event_time(df["ts"])).collect()
+    assert None not in tuple(found[0]) and tuple(found[1]) == (None, None)
