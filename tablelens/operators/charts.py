@@ -183,19 +183,19 @@ def histogram2d(df: DataFrame, x: str, y: str, bins: int = 20, by: Sequence[str]
     )
 
 
-def pair_grid(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
+def pair_grid(df: DataFrame, cols: Sequence[str], bins: int = 10, by: Sequence[str] = ()) -> DataFrame:
     """Pair-plot counts: a 2-D grid for each pair ``x`` before ``y`` and a histogram per column.
 
-    ``(x_col, y_col, x_bin, y_bin, count)``. Each column has its own edges
-    over all its non-missing values. Pair cells are listed when non-empty;
+    ``(by..., x_col, y_col, x_bin, y_bin, count)``. Each column has its own edges
+    over all its non-missing values, shared by all groups of ``by``. Pair cells are listed when non-empty;
     the diagonal (``y_col = x_col``, ``y_bin`` NULL) lists every bin. Each row
     is expanded into its cells with ``inline`` and counted in one aggregate.
     """
-    cols = list(cols)
-    clean = df.select(*[F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c) for c in cols])
+    cols, by = list(cols), list(by)
+    clean = df.select(*by, *[F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c) for c in cols])
     mm = _min_max(clean, cols)
     edges = {c: equal_width_edges(*mm[c], bins) for c in cols if mm[c] is not None}
-    binned = clean.select(*[
+    binned = clean.select(*by, *[
         (bin_of(F.col(c), edges[c]) if c in edges else F.lit(None)).cast("int").alias(f"b_{c}")
         for c in cols
     ])
@@ -208,18 +208,17 @@ def pair_grid(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
             cells.append(F.when(F.col(f"b_{a}").isNotNull() & F.col(f"b_{b}").isNotNull(), F.struct(
                 F.lit(a).alias("x_col"), F.lit(b).alias("y_col"), F.col(f"b_{a}").alias("x_bin"),
                 F.col(f"b_{b}").alias("y_bin"))))
-    exploded = binned.select(F.explode(F.filter(F.array(*cells), lambda s: s.isNotNull())).alias("c"))
-    counts = exploded.groupBy("c.x_col", "c.y_col", "c.x_bin", "c.y_bin").agg(
+    exploded = binned.select(*by, F.explode(F.filter(F.array(*cells), lambda s: s.isNotNull())).alias("c"))
+    counts = exploded.groupBy(*by, "c.x_col", "c.y_col", "c.x_bin", "c.y_bin").agg(
         F.count(F.lit(1)).alias("count"))
-    spark = df.sparkSession
-    diag = spark.createDataFrame([(c, c, b) for c in edges for b in range(bins)],
-                                 "x_col string, y_col string, x_bin int")
-    diag_counts = counts.where(F.col("y_bin").isNull())
-    diag = diag.join(diag_counts.drop("y_bin"), ["x_col", "y_col", "x_bin"], "left").select(
-        "x_col", "y_col", "x_bin", F.lit(None).cast("int").alias("y_bin"),
+    bars = F.array(*[F.struct(F.lit(c), F.lit(c), F.lit(b)) for c in edges for b in range(bins)])
+    groups = df.select(*by).distinct() if by else df.sparkSession.range(1)
+    bars = groups.select(*by, F.inline(bars.cast("array<struct<x_col:string,y_col:string,x_bin:int>>")))
+    diag = merge(bars, counts.where(F.col("y_bin").isNull()), [*by, "x_col", "y_col", "x_bin"], "left", null_equal=True).select(
+        *by, "x_col", "y_col", "x_bin", F.lit(None).cast("int").alias("y_bin"),
         F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
     pairs = counts.where(F.col("y_bin").isNotNull()).select(
-        "x_col", "y_col", "x_bin", "y_bin", F.col("count").cast("long").alias("count"))
+        *by, "x_col", "y_col", "x_bin", "y_bin", F.col("count").cast("long").alias("count"))
     return pairs.unionByName(diag)
 
 

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from tablelens.functions.columns import nan_to_null
 from tablelens.operators.joins import merge
 from tablelens.operators.quantiles import approx_quantiles, exact_quantiles, mode_by
+from tablelens.sources.files import saved
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -81,6 +83,36 @@ def describe(
     return out.select(*by, "count", "mean", "std", "min", *pcts.keys(), "max")
 
 
+def describe_columns(
+    df: DataFrame,
+    cols: Sequence[str],
+    by: Sequence[str] = (),
+    percentiles: dict[str, float] | None = None,
+    name: str = "column_name",
+) -> DataFrame:
+    """n, mean, sample std, min, exact quantiles, max and mode of every numeric column of ``cols`` per group.
+
+    One row per group and column, named in ``name``, also where a group has no
+    value for it. NULL and NaN are left out; the smallest of equally frequent
+    values is the mode. Everything comes from one table of value counts.
+    """
+    keys, pcts = [*by, name], percentiles or QUARTILES
+    entries = [F.struct(F.lit(c).alias(name), nan_to_null(F.col(f"`{c}`").cast("double")).alias("value")) for c in cols]
+    counts = saved(df.select(*by, F.inline(F.array(*entries))).groupBy(*keys, "value").agg(F.count("*").alias("n")))
+    known = F.when(F.col("value").isNotNull(), F.col("n"))
+    stats = counts.groupBy(*keys).agg(
+        F.coalesce(F.sum(known), F.lit(0)).alias("total"), (F.sum(F.col("value") * F.col("n")) / F.sum(known)).alias("mean"),
+        F.min("value").alias("min"), F.max("value").alias("max"),
+        F.min(F.when(F.col("value").isNotNull(), F.struct((-F.col("n")).alias("rank"), "value"))).getField("value").alias("mode"))
+    stats = saved(stats)
+    squares = merge(counts, stats.select(*keys, "mean"), keys, null_equal=True).groupBy(*keys).agg(
+        F.sum(F.col("n") * F.pow(F.col("value") - F.col("mean"), F.lit(2))).alias("squares"))
+    out = merge(stats, squares, keys, null_equal=True)
+    out = merge(out, exact_quantiles(counts, "value", pcts, keys, weight="n"), keys, "left", null_equal=True)
+    std = F.when(F.col("total") > 1, F.sqrt(F.col("squares") / (F.col("total") - 1)))
+    return out.select(*keys, F.col("total").alias("n"), "mean", std.alias("std"), "min", *pcts, "max", "mode")
+
+
 def _attach_single(left: DataFrame, right: DataFrame) -> DataFrame:
     """Put the columns of two one-row frames side by side."""
     from tablelens.operators.charts import attach_row
@@ -125,8 +157,8 @@ def describe_categorical(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
-def value_counts(df: DataFrame, col: str, dropna: bool = False, normalize: bool = True) -> DataFrame:
-    """Count, and share of all rows, of each value of ``col`` as stored.
+def value_counts(df: DataFrame, col: str | Sequence[str], dropna: bool = False, normalize: bool = True) -> DataFrame:
+    """Count, and share of all rows, of each value of ``col`` as stored, or of each combination of several columns.
 
     A missing value is its own row unless ``dropna``. The total is a
     one-row aggregate of the counts, broadcast to them, so a column with
@@ -134,8 +166,9 @@ def value_counts(df: DataFrame, col: str, dropna: bool = False, normalize: bool
     """
     from tablelens.operators.charts import attach_row
 
-    base = df.where(F.col(col).isNotNull()) if dropna else df
-    counts = base.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
+    cols = [col] if isinstance(col, str) else list(col)
+    base = df.na.drop(subset=cols) if dropna else df
+    counts = base.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
     if normalize:
         total = counts.agg(F.sum("n").alias("__total"))
         counts = attach_row(counts, total).withColumn("share", F.col("n") / F.col("__total")).drop("__total")

@@ -31,14 +31,17 @@ from tablelens.operators.ordering import grouped_running
 from tablelens.sources.files import saved
 
 
-def value_counts_by(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """``(by..., value, __c)``: how often each value, NULL and NaN left out, occurs per group."""
+def value_counts_by(df: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+    """``(by..., value, __c)``: how often each value, NULL and NaN left out, occurs per group.
+
+    ``weight`` names a column that says how many values a row stands for.
+    """
     if df.schema[value].dataType.typeName() in ("double", "float"):
-        df = df.select(*by, nan_to_null(value).alias(value))
+        df = df.withColumn(value, nan_to_null(value))
     return (
         df.where(F.col(value).isNotNull())
         .groupBy(*by, value)
-        .agg(F.count(F.lit(1)).alias("__c"))
+        .agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("__c"))
     )
 
 
@@ -49,6 +52,7 @@ def exact_quantiles(
     by: Sequence[str] = (),
     count_name: str | None = None,
     partitions: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per group with an exact, linearly interpolated quantile per entry of ``probs``.
 
@@ -65,7 +69,7 @@ def exact_quantiles(
         rests[name] = steps % share.denominator / share.denominator
         places[f"__lo_{name}"] = below
         places[f"__hi_{name}"] = below + F.when(rests[name] > 0, 1).otherwise(0)
-    found = values_at(df, value, places, by, "__n", partitions)
+    found = values_at(df, value, places, by, "__n", partitions, weight)
     outs = []
     for name, rest in rests.items():
         low, high = F.col(f"__lo_{name}"), F.col(f"__hi_{name}")
@@ -82,14 +86,16 @@ def values_at(
     by: Sequence[str] = (),
     size: str = "n",
     partitions: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per group with the values at given places of its sorted values, and their number as ``size``.
 
     ``places`` maps an output name to a 0-based place, which may depend on the
-    column ``size``. A place outside the group gives NULL.
+    column ``size``. A place outside the group gives NULL. ``weight`` names a
+    column that says how many values a row stands for.
     """
     by = list(by)
-    counts = saved(value_counts_by(df, value, by))
+    counts = saved(value_counts_by(df, value, by, weight))
     ordered = grouped_running(counts, by, [value], {"__cum": ("__c", "sum")}, partitions=partitions)
     sizes = counts.groupBy(*by).agg(F.sum("__c").alias(size)).select(*by, size, *[at.alias(p) for p, at in places.items()])
     if by:

@@ -101,6 +101,14 @@ def txn_account_match(spark: SparkSession, base: str) -> DataFrame:
     return left.unionByName(only_accounts)
 
 
+def account_attribute_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Count and share of accounts for every combination of segment, gender and tariff."""
+    attributes = ["segment", "gender", "tariff"]
+    known = lambda c: F.when(~lower_code(c).isin("", "n/a"), lower_code(c)).otherwise("unknown")
+    accounts = unique_accounts(spark, base, attributes).select(*[known(c).alias(c) for c in attributes])
+    return profile.value_counts(accounts, attributes)
+
+
 def account_activity_summary(spark: SparkSession, base: str) -> DataFrame:
     """One row per account: segment, purchase count, spend, first and last purchase, merchants, latest balance."""
     acc = unique_accounts(spark, base, ["segment"]).select(
@@ -330,3 +338,9 @@ def _profile_sql() -> str:
 
 
 PROFILE_ACCOUNTS_SQL = _profile_sql()
+
+ACCOUNT_ATTRIBUTE_MIX_SQL = f"""
+WITH a AS (SELECT {", ".join(f"coalesce(nullif(nullif(lower(trim({c})), ''), 'n/a'), 'unknown') AS {c}" for c in ("segment", "gender", "tariff"))}
+           FROM ({UNIQUE_ACCOUNTS_SQL}) u)
+SELECT segment, gender, tariff, count(*) AS n, count(*) / sum(count(*)) OVER () AS share FROM a GROUP BY ALL
+"""

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import MICROS_PER_DAY, lower_code, micros, nan_to_null
+from tablelens.operators.charts import pair_grid
 from tablelens.operators.ordering import as_of, concat, global_positions
 from tablelens.operators.quantiles import values_at
+from tablelens.plans.accounts import ACCOUNT_ACTIVITY_SUMMARY_SQL, account_activity_summary
 from tablelens.plans.inputs import PURCHASES_SQL, UNIQUE_ACCOUNTS_SQL, UNIQUE_TXNS_SQL, purchases, unique_accounts, unique_txns
 from tablelens.sources.files import read_table, saved
 
@@ -147,6 +149,14 @@ def spend_concentration_curve(spark: SparkSession, base: str, partitions: int |
     return rows.unionByName(none).select("pct", "n_customers", F.col("total").alias("spend"), share.alias("share"), "smallest_spend")
 
 
+def customer_pair_grid_by_segment(spark: SparkSession, base: str) -> DataFrame:
+    """Pair-plot counts of purchases, spend and balance per segment, on a logarithmic scale that keeps the sign."""
+    measures = ["n_purchases", "spend", "last_balance"]
+    segment = F.when(F.col("segment") != "", F.col("segment")).otherwise("unknown").alias("segment")
+    scaled = [F.round(F.signum(c) * F.log10(1 + F.abs(c)), 6).alias(c) for c in measures]
+    return pair_grid(saved(account_activity_summary(spark, base).select(segment, *scaled)), measures, by=["segment"])
+
+
 # ---------------------------------------------------------------------------
 # SQL statements of the results (DuckDB dialect, views named like the tables).
 
@@ -213,3 +223,21 @@ SELECT pct, g.k AS n_customers, coalesce(sum(spend), 0) AS spend, coalesce(sum(s
        min(spend) AS smallest_spend
 FROM g LEFT JOIN r ON r.k <= g.k GROUP BY pct, g.k
 """
+
+CUSTOMER_PAIR_GRID_BY_SEGMENT_SQL = f"""
+WITH a AS (SELECT row_number() OVER () AS r, coalesce(nullif(segment, ''), 'unknown') AS segment,
+                  unnest([{{'i': 1, 'c': 'n_purchases', 'x': n_purchases::DOUBLE}}, {{'i': 2, 'c': 'spend', 'x': spend}},
+                          {{'i': 3, 'c': 'last_balance', 'x': last_balance}}], recursive := true)
+           FROM ({ACCOUNT_ACTIVITY_SUMMARY_SQL}) s),
+v AS (SELECT r, segment, i, c, round(sign(x) * log10(1 + abs(x)), 6) AS v FROM a),
+e AS (SELECT c, min(v) - CASE WHEN min(v) = max(v) THEN 0.5 ELSE 0 END AS lo, max(v) + CASE WHEN min(v) = max(v) THEN 0.5 ELSE 0 END AS hi
+      FROM v GROUP BY c HAVING count(v) > 0),
+b AS (SELECT r, segment, i, c, (SELECT count(*) FROM range(1, 10) g(k) WHERE lo + k * ((hi - lo) / 10) <= v)::INT AS bin
+      FROM v JOIN e USING (c) WHERE v IS NOT NULL)
+SELECT x.segment, x.c AS x_col, y.c AS y_col, x.bin AS x_bin, y.bin AS y_bin, count(*) AS count
+FROM b x JOIN b y ON x.r = y.r AND x.i < y.i GROUP BY ALL
+UNION ALL
+SELECT s.segment, e.c, e.c, k::INT, NULL, count(b.r)
+FROM (SELECT DISTINCT segment FROM v) s CROSS JOIN e CROSS JOIN range(10) g(k)
+LEFT JOIN b ON b.segment = s.segment AND b.c = e.c AND b.bin = k GROUP BY ALL
+"""

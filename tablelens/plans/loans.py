@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType
 
 from tablelens.functions.columns import MICROS_PER_DAY, hash_order_key, micros, nan_to_null, strip
 from tablelens.operators import aggregate as agg
-from tablelens.operators import charts, clean
+from tablelens.operators import charts, clean, profile
 from tablelens.operators.clean import cut
 from tablelens.operators.ordering import as_of, concat
 from tablelens.operators.quantiles import exact_quantiles
@@ -78,6 +78,13 @@ def loan_pair_grid(spark: SparkSession, base: str) -> DataFrame:
     return charts.pair_grid(_loans(spark, base), cols, bins=10)
 
 
+def loan_measures_by_decision(spark: SparkSession, base: str) -> DataFrame:
+    """Spread, quantiles and most frequent value of every measure for approved, rejected and pending applications."""
+    loans = _loans(spark, base).withColumn("decision", F.coalesce("decision", F.lit("pending")))
+    quantiles = {"p25": 0.25, "median": 0.5, "p75": 0.75, "p90": 0.9}
+    return profile.describe_columns(loans, [*SCORING_MEASURES, "rate_pct"], ["decision"], quantiles, name="measure")
+
+
 def _purpose(c):
     p = F.lower(strip(c))
     return F.when(p.isNull() | (p == ""), F.lit("unknown")).otherwise(p)
@@ -342,3 +349,15 @@ SELECT l.application_id, account_id, applied_at, decision, balance_date, balance
        (SELECT count(*) FROM loan_applications e WHERE e.account_id = l.account_id AND e.applied_at < l.applied_at) AS n_earlier_apps
 FROM loan_applications l LEFT JOIN k USING (application_id) LEFT JOIN p USING (application_id)
 """
+
+_MEASURE_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT coalesce(decision, 'pending') AS decision, '{c}' AS measure, CASE WHEN isnan({c}::DOUBLE) THEN NULL ELSE {c}::DOUBLE END AS v FROM loan_applications"
+    for c in [*SCORING_MEASURES, "rate_pct"])
+LOAN_MEASURES_BY_DECISION_SQL = f"""
+WITH m AS ({_MEASURE_ROWS_SQL}),
+k AS (SELECT decision, measure, v AS mode FROM m WHERE v IS NOT NULL GROUP BY decision, measure, v
+      QUALIFY row_number() OVER (PARTITION BY decision, measure ORDER BY count(*) DESC, v) = 1)
+SELECT decision, measure, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min, quantile_cont(v, 0.25) AS p25,
+       quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS p75, quantile_cont(v, 0.9) AS p90, max(v) AS max, any_value(mode) AS mode
+FROM m LEFT JOIN k USING (decision, measure) GROUP BY decision, measure
+"""

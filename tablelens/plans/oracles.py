@@ -8,7 +8,7 @@ with two independent engines.
 
 from __future__ import annotations
 
-from tablelens.plans import accounts, app, balances, cards, categories, customers, loans, merchants, retail, statements
+from tablelens.plans import accounts, app, balances, cards, cash, categories, customers, loans, merchants, retail, statements
 
 ORACLE_SQL: dict[str, str] = {
     # card transactions
@@ -110,6 +110,14 @@ ORACLE_SQL: dict[str, str] = {
     "purchase_cohort_retention": customers.PURCHASE_COHORT_RETENTION_SQL,
     "region_segment_mean_purchase": customers.REGION_SEGMENT_MEAN_PURCHASE_SQL,
     "spend_concentration_curve": customers.SPEND_CONCENTRATION_CURVE_SQL,
+    "customer_pair_grid_by_segment": customers.CUSTOMER_PAIR_GRID_BY_SEGMENT_SQL,
+    "account_attribute_mix": accounts.ACCOUNT_ATTRIBUTE_MIX_SQL,
+    "loan_measures_by_decision": loans.LOAN_MEASURES_BY_DECISION_SQL,
+    # cash
+    "monthly_balance_bridge": cash.MONTHLY_BALANCE_BRIDGE_SQL,
+    "monthly_cash_flow": cash.MONTHLY_CASH_FLOW_SQL,
+    "overdraft_episodes": cash.OVERDRAFT_EPISODES_SQL,
+    "refund_origins": cash.REFUND_ORIGINS_SQL,
     # orders
     "segment_monthly_revenue": retail.SEGMENT_MONTHLY_REVENUE_SQL,
 }

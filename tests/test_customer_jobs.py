@@ -21,13 +21,17 @@ from tablelens.plans import app, categories, customers, loans, statements
 TS = pa.timestamp("us")
 SCHEMAS = {
     "card_txns": {"txn_id": pa.int64(), "account_id": pa.int64(), "merchant_id": pa.int64(), "txn_ts": TS, "amount": pa.float64(),
-                  "currency": pa.string(), "channel": pa.string(), "status": pa.string(), "cashback": pa.float64()},
-    "accounts": {"account_id": pa.int64(), "branch_id": pa.int32(), "opened_at": TS, "segment": pa.string()},
+                  "currency": pa.string(), "channel": pa.string(), "status": pa.string(), "cashback": pa.float64(),
+                  "posted_at": TS},
+    "accounts": {"account_id": pa.int64(), "branch_id": pa.int32(), "opened_at": TS, "segment": pa.string(),
+                 "gender": pa.string(), "tariff": pa.string()},
     "branches": {"branch_id": pa.int32(), "region_name": pa.string()},
     "merchants": {"merchant_id": pa.int64(), "category": pa.string()},
-    "balance_snapshots": {"account_id": pa.int64(), "as_of": pa.date32(), "loaded_at": TS, "balance": pa.float64()},
+    "balance_snapshots": {"account_id": pa.int64(), "as_of": pa.date32(), "loaded_at": TS, "balance": pa.float64(),
+                          "overdraft_used": pa.float64(), "currency": pa.string()},
     "loan_applications": {"application_id": pa.int64(), "account_id": pa.int64(), "applied_at": TS, "amount_requested": pa.float64(),
-                          "decision": pa.string()},
+                          "decision": pa.string(), "term_months": pa.int32(), "age": pa.int32(), "income_declared": pa.float64(),
+                          "employment_years": pa.float64(), "existing_debt": pa.float64(), "rate_pct": pa.float64()},
     "statement_lines": {"file_name": pa.string(), "line_no": pa.int32(), "line": pa.string()},
     "card_statement_lines": {"file_name": pa.string(), "line_no": pa.int32(), "line": pa.string()},
     "app_events": {"msg_id": pa.int64(), "received_at": TS, "payload": pa.string()},

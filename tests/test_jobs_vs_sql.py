@@ -13,6 +13,7 @@ from tablelens.plans import (
     app,
     balances,
     cards,
+    cash,
     categories,
     customers,
     loans,
@@ -116,6 +117,13 @@ JOBS = {
     "region_segment_mean_purchase": customers.region_segment_mean_purchase,
     "spend_concentration_curve": customers.spend_concentration_curve,
     "statement_card_overlap": statements.statement_card_overlap,
+    "account_attribute_mix": accounts.account_attribute_mix,
+    "customer_pair_grid_by_segment": customers.customer_pair_grid_by_segment,
+    "loan_measures_by_decision": loans.loan_measures_by_decision,
+    "monthly_balance_bridge": cash.monthly_balance_bridge,
+    "monthly_cash_flow": cash.monthly_cash_flow,
+    "overdraft_episodes": cash.overdraft_episodes,
+    "refund_origins": cash.refund_origins,
 }
 
 # Key columns that identify a row of each result, for stable sorting.
