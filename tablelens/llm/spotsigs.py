@@ -11,7 +11,6 @@ compares sets of neighbouring sizes that share one of their rarest signatures.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -25,42 +24,59 @@ ANCHORS = (
     "de la le et les des en un du une que est pour qui dans par sur pas plus au "
     "el los las y del se por con una su para al lo como o si"
 ).split()
-#: A text has too few signatures below this number and one more for so many characters.
-FEWEST, CHARS_EACH = 5, 150
+#: So many words in a row without an anchor are signed by pairs of neighbouring words.
+UNMARKED = 6
+#: Members of a set that its fingerprint shows.
+SKETCH = 32
+
+
+def _any_of(words: list[str]) -> str:
+    """A pattern for any of the words that reads each letter once."""
+    tails: dict[str, list[str]] = {}
+    for word in dict.fromkeys(words):
+        tails.setdefault(word[:1], []).append(word[1:])
+    ends = tails.pop("", None) is not None
+    longer = "|".join(letter + _any_of(rest) for letter, rest in tails.items())
+    return f"(?:{longer}){'?' * ends}" if longer else ""
+
 
 _WORD, _GAP = r"[\p{L}\p{N}]++", r"[^\p{L}\p{N}]++"
-_COMMON = rf"(?:{'|'.join(dict.fromkeys(ANCHORS))})(?![\p{{L}}\p{{N}}])"
+_COMMON = rf"{_any_of(ANCHORS)}(?![\p{{L}}\p{{N}}])"
 _SKIP = rf"(?:{_GAP}{_COMMON})*+{_GAP}"
 _AFTER_ANCHOR = rf"[^\p{{L}}\p{{N}}]{_COMMON}(?={_SKIP}({_WORD}{_SKIP}{_WORD}))"
-_AFTER_ANY = rf"[^\p{{L}}\p{{N}}](?=({_WORD}{_GAP}{_WORD}))"
+_STRETCH = rf"(?:{_GAP}(?!{_COMMON}){_WORD}){{{UNMARKED},}}+"
 
 
 def spots(text: Column) -> Column:
     """The set of signatures of a text, as hashes.
 
-    A text with too few anchors for its length also has all pairs of
-    neighbouring words; one with a single word or none, the text itself. NULL
-    is an empty text.
+    Stretches of ``UNMARKED`` or more words without an anchor, as in lists or
+    other languages, give all their pairs of neighbouring words. Each signature
+    depends on the words near it alone, so an edit changes only those around it.
+    A text without any signature is its own one. NULL is an empty text.
     """
     lower = F.concat(F.lit(" "), F.lower(F.coalesce(text, F.lit(""))))
 
-    def chains(pattern: str) -> Column:
-        """Hashes of the first and last word of each stretch that ``pattern`` captures."""
-        words = F.transform(F.regexp_extract_all(lower, F.lit(pattern)), lambda found: F.split(found, _GAP))
-        return F.array_distinct(F.transform(words, lambda w: F.hash(w[0], F.element_at(w, -1))))
+    def pairs(stretch: Column) -> Column:
+        words = F.split(F.ltrim(stretch), _GAP)
+        return F.transform(F.slice(words, F.lit(1), F.size(words) - 1), lambda word, k: F.hash(word, words[k + 1]))
 
-    def unless(enough: Callable[[Column], Column], found: Column, other: Callable[[Column], Column]) -> Column:
-        """``found``, computed once, where it is enough; else what ``other`` makes of it."""
-        return F.transform(F.array(found), lambda f: F.when(enough(f), f).otherwise(other(f)))[0]
-
-    needed = FEWEST + F.length(lower) / CHARS_EACH
-    found = unless(lambda f: F.size(f) >= needed, chains(_AFTER_ANCHOR), lambda f: F.array_union(f, chains(_AFTER_ANY)))
-    return unless(lambda f: F.size(f) > 0, found, lambda f: F.array(F.hash(lower)))
+    chains = F.transform(F.regexp_extract_all(lower, F.lit(_AFTER_ANCHOR)), lambda found: F.split(found, _GAP))
+    ends = F.transform(chains, lambda words: F.hash(words[0], F.element_at(words, -1)))
+    stretches = F.flatten(F.transform(F.regexp_extract_all(lower, F.lit(_STRETCH), F.lit(0)), pairs))
+    found = F.array_distinct(F.concat(ends, stretches))
+    return F.transform(F.array(found), lambda f: F.when(F.size(f) > 0, f).otherwise(F.array(F.hash(lower))))[0]
 
 
 def fingerprint(spots: Column) -> Column:
-    """The size of a set of signatures and a digest of its members."""
-    return F.format_string("%06d-%016x", F.size(spots), F.xxhash64(F.array_sort(spots)))
+    """The size of a set of signatures, a digest of its members, and the ``SKETCH`` smallest ones.
+
+    Among the smallest members of two sets together, the share that both have
+    estimates how alike the sets are; for small sets it is exact.
+    """
+    members = F.array_sort(spots)
+    least = F.transform(F.slice(members, 1, SKETCH), lambda m: F.substring(F.hex(m.cast("long") + F.lit(1 << 32)), -8, 8))
+    return F.concat(F.format_string("%06d-%016x-", F.size(spots), F.xxhash64(members)), F.array_join(least, ""))
 
 
 def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
@@ -118,35 +134,25 @@ def near_copies(signed: DataFrame, least: float = 0.8) -> DataFrame:
     return signed.join(groups, key == F.col("_node")).select(*[signed[c] for c in signed.columns], "group_id")
 
 
-def neighbours(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_chars``, ``next_id``, ``previous_id`` and ``previous_chars`` in descending order of ``doc_id``.
+def neighbours(rows: DataFrame) -> DataFrame:
+    """``rows`` (``key``, ``n_chars``) with ``next`` and ``previous``, in descending order of ``key``.
 
-    The order is a ring: the last document is followed by the first. Documents
-    are sorted in ranges; only each range's ends are compared across ranges.
+    The order is a ring: the last row is followed by the first. Keys are unique;
+    they are sorted in ranges, of which only the ends are compared across ranges.
     """
-    ids = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max(F.length(F.coalesce("text", F.lit("")))).alias("n_chars"))
-    ranged = saved(ids.repartitionByRange(F.desc("doc_id")).withColumn("range", F.spark_partition_id()))
-    ring = Window.orderBy("range")
+    ranged = saved(rows.select("key", "n_chars").repartitionByRange(F.desc("key")).withColumn("range", F.spark_partition_id()))
+    row = F.struct("key", "n_chars")
+    ring = Window.orderBy("range")  # one row a range
     whole = ring.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    row = F.struct("doc_id", "n_chars")
-    ends = ranged.groupBy("range").agg(F.max(row).alias("top"), F.min(row).alias("low"))
-    ends = ends.select(
+    ends = ranged.groupBy("range").agg(F.max(row).alias("top"), F.min(row).alias("low")).select(
         "range",
         F.coalesce(F.lead("top").over(ring), F.first("top").over(whole)).alias("after"),
         F.coalesce(F.lag("low").over(ring), F.last("low").over(whole)).alias("before"),
     )
-    inside = Window.partitionBy("range").orderBy(F.desc("doc_id"))
-    near = ranged.select("*", F.lead("doc_id").over(inside).alias("next_id"), F.lag(row).over(inside).alias("previous"))
-    previous = F.coalesce("previous", "before")
-    return saved(
-        near.join(ends, "range").select(
-            "doc_id",
-            "n_chars",
-            F.coalesce("next_id", F.col("after")["doc_id"]).alias("next_id"),
-            previous["doc_id"].alias("previous_id"),
-            previous["n_chars"].alias("previous_chars"),
-        )
-    )
+    inside = Window.partitionBy("range").orderBy(F.desc("key"))
+    near = ranged.select("*", F.lead(row).over(inside).alias("next"), F.lag(row).over(inside).alias("previous"))
+    return near.join(ends, "range").select(
+        "key", "n_chars", F.coalesce("next", "after").alias("next"), F.coalesce("previous", "before").alias("previous"))
 
 
 def edit_check(docs: DataFrame) -> DataFrame:
@@ -155,27 +161,22 @@ def edit_check(docs: DataFrame) -> DataFrame:
     The edited text ends in the start of the next document (by descending
     ``doc_id``) in place of as many of its own characters. Returns ``doc_id``,
     ``n_chars``, ``edited`` (the text), ``spots``, ``edited_spots`` and
-    ``next_spots``. Rows without a ``doc_id`` have no place in the order and are
-    left out; a repeated ``doc_id`` meets every row of the next one.
+    ``next_spots``. Rows with the same ``doc_id`` follow each other by a checksum
+    of their text, and those without one come last. Rows equal in both have one
+    place in the order, and each of them gets the same result.
     """
-    order = neighbours(docs)
     text = F.coalesce("text", F.lit(""))
-    own = docs.select("doc_id", text.alias("text"), spots(F.col("text")).alias("spots")).join(order, "doc_id")
-    given = own.select(
-        F.col("previous_id").alias("doc_id"),
-        F.substring("text", F.lit(1), F.floor(F.col("previous_chars") / 2).cast("int")).alias("start"),
-        F.col("spots").alias("next_spots"),
-    )
-    chars = F.length("text")
-    replaced = F.least(F.floor(chars / 2).cast("int"), F.length("start"))
-    kept = F.substring("text", F.lit(1), chars - F.floor(chars / 2).cast("int"))
-    edited = F.concat(kept, F.substring("start", F.lit(1), replaced))
-    both = own.select("doc_id", "text", "spots").join(given, "doc_id").withColumn("edited", edited)
-    return both.select(
-        "doc_id",
-        F.length("text").cast("long").alias("n_chars"),
-        "edited",
-        "spots",
-        spots(F.col("edited")).alias("edited_spots"),
-        "next_spots",
-    )
+    texts = docs.select(F.struct("doc_id", F.xxhash64(text).alias("mark")).alias("key"), text.alias("text"))
+    signed = texts.select("key", F.length("text").alias("n_chars"), spots(F.col("text")).alias("spots"))
+    signed = saved(signed.groupBy("key").agg(F.any_value("n_chars").alias("n_chars"), F.any_value("spots").alias("spots")))
+    order = saved(neighbours(signed))
+    placed = texts.join(order, "key")
+    start = F.substring("text", F.lit(1), F.floor(F.col("previous.n_chars") / 2).cast("int"))
+    given = placed.select(F.col("previous.key").alias("key"), start.alias("start")).groupBy("key").agg(F.any_value("start").alias("start"))
+    half = F.floor(F.col("n_chars") / 2).cast("int")
+    kept = F.substring("text", F.lit(1), F.col("n_chars") - half)
+    edited = placed.join(given, "key").select("key", "n_chars", F.col("next.key").alias("next"), F.concat(kept, "start").alias("edited"))
+    edited = edited.withColumn("edited_spots", spots(F.col("edited")))
+    after = signed.select(F.col("key").alias("next"), F.col("spots").alias("next_spots"))
+    return edited.join(signed.select("key", "spots"), "key").join(after, "next").select(
+        F.col("key.doc_id").alias("doc_id"), F.col("n_chars").cast("long").alias("n_chars"), "edited", "spots", "edited_spots", "next_spots")
