@@ -2,9 +2,10 @@
 
 Pages of one host share a template. Their token streams are aligned one after
 another into a union-free regular expression: tags and text that match stay,
-text that differs becomes a slot, every part counts the pages that have it,
+text that differs becomes a slot, parts that only some pages have become optional,
 and runs of the same tags become a repeated group. The finished wrapper tells
-which text belongs to the template; every page of the host is then read without it.
+which text around the slots belongs to the template; every page of the host is
+then read without it. Text inside an article element always stays.
 
 Wrappers are small. Each task builds one for every host it sees, and these are
 merged in two rounds, so that no task holds all pages of a large host.
@@ -14,7 +15,9 @@ from __future__ import annotations
 
 import html
 import json
+import math
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
@@ -27,8 +30,7 @@ from tablelens.llm.storage import saved
 
 TEXT = "#text"
 GROUP = "#group"
-#: Template text is told from articles once a host has this many pages.
-SURE_PAGES = 10
+OPTIONAL = "#optional"
 #: Deeper elements count as part of the element at this depth.
 MAX_DEPTH = 100
 
@@ -55,6 +57,15 @@ _AROUND_NAMES = _AROUND | _REPLIES | set(
     "navigation navbar breadcrumb breadcrumbs sidebar ad ads advert adverts advertisement sponsor sponsored promo banner cookie "
     "cookies consent notice notices popup modal newsletter subscribe share sharing social pagination widget".split()
 )
+#: Parts of hyphenated names that mean the same, unless the name tells a state.
+_AROUND_PARTS = _REPLIES | set(
+    "nav navbar navigation menu breadcrumb breadcrumbs footer sidebar ad ads advert advertisement sponsor sponsored cookie cookies consent "
+    "newsletter pagination social skip".split()
+)
+_STATES = set("has with without no is content article post entry".split())
+_SITE_HEADERS = {"site-header", "global-header", "top-header", "header-top"}
+#: A form with less text for each of its fields is there to be filled in.
+FORM_CHARS = 100
 
 
 @dataclass(slots=True)
@@ -68,13 +79,21 @@ class Node:
     pages: int = 1  # that surely have it
     chars: int = 0  # of all text below, over all pages
     core: bool = False  # in a single page: holds an article, so that its names don't matter
+    fields: int = 0  # in a single page: fields and buttons of forms
+    common: dict[str, int] = field(default_factory=dict)  # in a root: checksum and characters of the texts that all pages have
+
+    def texts(self) -> Iterator[Node]:
+        if self.label == TEXT:
+            yield self
+        for kid in self.kids:
+            yield from kid.texts()
 
     def packed(self) -> list:
-        return [self.label, [k.packed() for k in self.kids], self.text, self.many, self.pages, self.chars]
+        return [self.label, [k.packed() for k in self.kids], self.text, self.many, self.pages, self.chars, self.common]
 
     @classmethod
     def unpacked(cls, row: list) -> Node:
-        return cls(row[0], [cls.unpacked(k) for k in row[1]], *row[2:])
+        return cls(row[0], [cls.unpacked(k) for k in row[1]], *row[2:-1], common=row[-1])
 
     @property
     def tag(self) -> str:
@@ -84,9 +103,28 @@ class Node:
     def names(self) -> set[str]:
         return set(self.label.split(".")[1:])
 
-    def around(self, by_name: bool) -> bool:
-        """Whether this is a menu, advert or the like."""
-        return self.tag in _AROUND and self.tag != "form" or by_name and not self.core and bool({self.tag, *self.names} & _AROUND_NAMES)
+    def named_around(self) -> bool:
+        """Whether the name is that of a menu, advert or the like."""
+        if self.names & (_AROUND_NAMES | _SITE_HEADERS):
+            return True
+        parts = [set(re.split("[-_]+", name)) for name in self.names]
+        return any(p & _AROUND_PARTS and not p & _STATES for p in parts)
+
+    def emptied(self, by_name: bool, most: float) -> None:
+        """Empty the menus, adverts and the like below; those told by name only if they don't hold ``most`` characters."""
+        for kid in self.kids:
+            if kid.tag == "form":
+                around = by_name and not kid.core and kid.chars < FORM_CHARS * kid.fields
+            else:
+                around = kid.tag in _AROUND
+            if by_name and not kid.core and kid.named_around():
+                around = around or kid.chars <= most or bool(kid.names & _REPLIES)
+            if around:
+                kid.kids, kid.chars = [], 0
+            elif kid.kids:
+                kid.emptied(by_name, most)
+        if self.label != TEXT:
+            self.chars = sum(k.chars for k in self.kids)
 
 
 def parse(page: str, by_name: bool = True) -> Node:
@@ -104,12 +142,12 @@ def parse(page: str, by_name: bool = True) -> Node:
         deeper.clear()
         while len(stack) > depth:
             done = stack.pop()
-            if done.around(by_name):
-                done.kids = []
             done.chars = sum(k.chars for k in done.kids)
+            done.fields += sum(k.fields for k in done.kids)
 
     for m in _TOKEN.finditer(page):
-        _, slash, tag, attributes, text = m.groups()
+        hidden, slash, tag, attributes, text = m.groups()
+        stack[-1].fields += (hidden or "").lower() in ("select", "textarea")
         if text is not None:
             text = html.unescape(text)
             if stack[-1].kids and stack[-1].kids[-1].label == TEXT:
@@ -138,6 +176,7 @@ def parse(page: str, by_name: bool = True) -> Node:
             words = [w for value in _NAMES.findall(attributes or "") for w in value.strip("\"'").lower().split()]
             names = sorted({re.sub("[^a-z_-]+", "", w).strip("_-") for w in words} - {""})
             node = Node(".".join([tag, *names]), core=tag in {"html", "body"})
+            node.fields = int(tag in {"input", "button", "label"} and "hidden" not in (attributes or "").lower())
             stack[-1].kids.append(node)
             # Comments and teasers are often articles too; they don't keep the part that they are in.
             if tag in _ARTICLE and not (articles and any(n.names & _REPLIES for n in stack)):
@@ -150,6 +189,8 @@ def parse(page: str, by_name: bool = True) -> Node:
                 else:
                     deeper.append(tag)
     close(0)
+    # Beside an article element, no part is kept for its size.
+    root.emptied(by_name, math.inf if articles else root.chars / 2)
     return root
 
 
@@ -197,7 +238,8 @@ def unify(a: Node, b: Node, apart: bool = True) -> Node:
         kids = fold(kids)
     same = a.text if a.text == b.text else None
     pages = a.pages + b.pages if apart else max(a.pages, b.pages)
-    return Node(a.label, kids, same, a.many or b.many, pages, a.chars + b.chars)
+    common = {t: n for t, n in a.common.items() if t in b.common}
+    return Node(a.label, kids, same, a.many or b.many, pages, a.chars + b.chars, common=common)
 
 
 def folded(node: Node) -> Node:
@@ -206,11 +248,38 @@ def folded(node: Node) -> Node:
     return Node(node.label, fold(kids), node.text, chars=node.chars)
 
 
-def _roots(node: Node, found: list[Node]) -> list[Node]:
-    """The outermost article elements below ``node``."""
+def wrapper_of(page: Node) -> Node:
+    """The expression that matches a single page."""
+    wrapper = folded(page)
+    for text in page.texts():
+        key = str(zlib.crc32(text.text.strip().encode("utf-8", "replace")))
+        wrapper.common[key] = wrapper.common.get(key, 0) + text.chars
+    return wrapper
+
+
+def pruned(node: Node, pages: int) -> Node:
+    """A wrapper of so many pages in which parts that some pages lack are only marked, so that it can't grow with its pages."""
+    kids: list[Node] = []
     for kid in node.kids:
+        if kid.pages == pages:
+            kids.append(pruned(kid, pages))
+        elif not kids or kids[-1].label != OPTIONAL:
+            kids.append(Node(OPTIONAL, pages=0))
+    node.kids = kids
+    return node
+
+
+def _has_title(node: Node) -> bool:
+    return node.tag == "h1" or any(map(_has_title, node.kids))
+
+
+def _roots(node: Node, found: list[Node]) -> list[Node]:
+    """The outermost article elements below ``node``, each after the title and text that lead into it."""
+    for k, kid in enumerate(node.kids):
         if kid.tag in _ARTICLE:
-            found.append(kid)
+            before = node.kids[:k] if not found and not _has_title(kid) else []
+            title = next((n for n, b in enumerate(before) if "header" not in {b.tag, *b.names} and _has_title(b)), k)
+            found += [*before[title:], kid]
         else:
             _roots(kid, found)
     return found
@@ -222,25 +291,31 @@ def _articles(node: Node) -> list[Node]:
 
 
 def template_texts(wrapper: Node) -> set[str]:
-    """Text of the article blocks that are the same on every page, while other blocks differ."""
-    same: set[str] = set()
-    differs = False
+    """Text that is the same on every page and comes before or after all that differs, outside article elements.
+
+    Pages that have most of their text in common are copies of each other, and show no template.
+    """
+    blocks: list[set[str] | None] = []  # None: differs
 
-    def texts(node: Node) -> list[Node]:
+    def texts(node: Node, inside: bool) -> list[Node]:
         """The text of a block without the blocks inside it, which are judged on their own."""
-        nonlocal differs
-        own = [t for kid in node.kids for t in ([kid] if kid.label == TEXT else texts(kid))]
+        if node.label == OPTIONAL:
+            blocks.append(None)
+        own = [t for kid in node.kids for t in ([kid] if kid.label == TEXT else texts(kid, inside))]
         if node.tag in _INLINE:
             return own
         if any(t.text is None for t in own):
-            differs = True
+            blocks.append(None)
         elif all(t.pages == wrapper.pages for t in own):
-            same.update(" ".join(t.text.split()) for t in own)
+            blocks.append(set() if inside else {" ".join(t.text.split()) for t in own})
         return []
 
     for root in _articles(wrapper):
-        texts(root)
-    return same if differs else set()
+        texts(root, root.tag in _ARTICLE)
+    differ = [k for k, b in enumerate(blocks) if b is None]
+    if not differ or 2 * wrapper.pages * sum(wrapper.common.values()) >= wrapper.chars:
+        return set()
+    return set().union(*blocks[: differ[0]], *blocks[differ[-1] + 1 :])
 
 
 def article_text(page: Node, template: set[str]) -> str:
@@ -249,7 +324,9 @@ def article_text(page: Node, template: set[str]) -> str:
     A header at the start is the site's, and left out, if a heading of the same
     or a higher rank comes right after it.
     """
-    blocks: list[tuple[list[str], int, int]] = []  # texts, number of the header around them, rank of the heading
+    # Texts, number of the header around them, rank of the heading.
+    blocks: list[tuple[list[str], int, int]] = [([], 0, 7)]
+    sure: set[int] = set()  # texts of article elements
     headers = 0
 
     def walk(node: Node, header: int, rank: int) -> None:
@@ -274,13 +351,16 @@ def article_text(page: Node, template: set[str]) -> str:
 
     roots = _articles(page)
     for root in roots:
+        before = len(blocks)
         walk(root, 0, 7)
+        if root.tag in _ARTICLE:
+            sure.update(id(b[0]) for b in blocks[before:])
     blocks = [b for b in blocks if any(t.strip() for t in b[0])]
     if roots == [page] and blocks and blocks[0][1]:
         end = next((k for k, b in enumerate(blocks) if b[1] != blocks[0][1]), 0)
         if end and blocks[end][2] < 7 and blocks[end][2] <= min(b[2] for b in blocks[:end]):
             blocks = blocks[end:]
-    own = [b[0] for b in blocks if not all(" ".join(t.split()) in template for t in b[0] if t.strip())]
+    own = [b[0] for b in blocks if id(b[0]) in sure or not all(" ".join(t.split()) in template for t in b[0] if t.strip())]
     return "\n".join(" ".join("".join(b).split()) for b in own)
 
 
@@ -289,13 +369,13 @@ def _wrappers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     found: dict[str, tuple[int, Node]] = {}
     for batch in batches:
         for host, page in zip(batch["host"], batch["html"], strict=True):
-            own = folded(parse(page or ""))
+            own = wrapper_of(parse(page or ""))
             if not own.kids:
                 continue  # a blank page says nothing about the others
             pages, wrapper = found.get(host, (0, None))
             found[host] = pages + 1, unify(wrapper, own) if wrapper else own
     part = TaskContext.get().partitionId()
-    rows = [(host, part, n, json.dumps(w.packed())) for host, (n, w) in found.items()]
+    rows = [(host, part, n, json.dumps(pruned(w, n).packed())) for host, (n, w) in found.items()]
     yield pd.DataFrame(rows, columns=["host", "part", "pages", "wrapper"])
 
 
@@ -303,7 +383,7 @@ def _merged(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.sort_values("part")
     first, *others = (Node.unpacked(json.loads(w)) for w in rows["wrapper"])
     for other in others:
-        first = unify(first, other)
+        first = pruned(unify(first, other), first.pages + other.pages)
     return pd.DataFrame(
         {"host": [rows["host"].iloc[0]], "part": [rows["part"].iloc[0]], "pages": [rows["pages"].sum()], "wrapper": [json.dumps(first.packed())]}
     )
@@ -317,9 +397,9 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     return some.groupBy("host").applyInPandas(_merged, kinds).select("host", "pages", "wrapper")
 
 
-def _rules(rows: pd.Series, wrappers: pd.Series) -> pd.Series:
+def _rules(wrappers: pd.Series) -> pd.Series:
     """Each wrapper's template text, as JSON."""
-    found = (template_texts(Node.unpacked(json.loads(w))) if n >= SURE_PAGES else () for n, w in zip(rows, wrappers, strict=True))
+    found = (template_texts(Node.unpacked(json.loads(w))) for w in wrappers)
     return pd.Series([json.dumps(sorted(f)) for f in found], dtype=object)
 
 
@@ -339,7 +419,7 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
     rules = F.pandas_udf(_rules, "string")
-    hosts = saved(infer_wrappers(pages).select("host", rules("pages", "wrapper").alias("rules")))
+    hosts = saved(infer_wrappers(pages).select("host", rules("wrapper").alias("rules")))
 
     @F.pandas_udf("string")
     def read(page: pd.Series, rules: pd.Series) -> pd.Series:
