@@ -25,7 +25,7 @@ ANCHORS = (
     "el los las y del se por con una su para al lo como o si"
 ).split()
 #: So many words in a row without an anchor are signed by pairs of neighbouring words.
-UNMARKED = 6
+UNMARKED = 7
 #: Members of a set that its fingerprint shows.
 SKETCH = 32
 
@@ -58,8 +58,9 @@ def spots(text: Column) -> Column:
     lower = F.concat(F.lit(" "), F.lower(F.coalesce(text, F.lit(""))))
 
     def pairs(stretch: Column) -> Column:
-        words = F.split(F.ltrim(stretch), _GAP)
-        return F.transform(F.slice(words, F.lit(1), F.size(words) - 1), lambda word, k: F.hash(word, words[k + 1]))
+        split = F.array(F.split(F.ltrim(stretch), _GAP))  # once, not for each word
+        part = lambda words, start: F.slice(words, F.lit(start), F.size(words) - 1)
+        return F.transform(split, lambda words: F.zip_with(part(words, 1), part(words, 2), lambda a, b: F.hash(a, b)))[0]
 
     chains = F.transform(F.regexp_extract_all(lower, F.lit(_AFTER_ANCHOR)), lambda found: F.split(found, _GAP))
     ends = F.transform(chains, lambda words: F.hash(words[0], F.element_at(words, -1)))
