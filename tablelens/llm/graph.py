@@ -54,7 +54,8 @@ def bucket_components(nodes: DataFrame, members: DataFrame, holding: Callable[[D
     pivot = [F.min_by("node", note).alias("pivot"), F.min(note).alias("least")] if note != "node" else [F.min("node").alias("pivot")]
     least = "least" if note != "node" else "pivot"
     pivots = members.groupBy("bucket").agg(*pivot, F.count("*").alias("n")).where("n > 1")
-    shared = saved(members.join(pivots.drop("n"), "bucket"))
+    # A node's many buckets don't show in Spark's estimate of the size, which would have it collect them all for a broadcast.
+    shared = saved(members.join(pivots.drop("n").hint("merge"), "bucket"))
     side = lambda node, noted, k: [F.col(node).alias(k), F.col(noted).alias(f"note_{k}")]
     starred = holding(shared.where("node <> pivot").select(*side("node", note, "a"), *side("pivot", least, "b")))
     stars = saved(connected_components(starred))
