@@ -66,7 +66,7 @@ def bucket_components(nodes: DataFrame, members: DataFrame, holding: Callable[[D
     rooted = rooted.join(mixed.where("roots > 1"), "bucket")
     one = rooted.where("root <> most").select("bucket", *side("node", note, "a"), F.col("root").alias("root_a"))
     other = rooted.select("bucket", *side("node", note, "b"), F.col("root").alias("root_b"))
-    links = holding(one.join(other, "bucket").where("root_a <> root_b").drop("bucket"))
+    links = holding(one.join(other.hint("merge"), "bucket").where("root_a <> root_b").drop("bucket"))
     joined = connected_components(links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
     joined = joined.select(F.col("node").alias("root"), F.col("root").alias("low"))
     named = nodes.select("node").join(stars, "node", "left").withColumn("root", F.coalesce("root", "node"))
