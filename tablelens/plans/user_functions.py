@@ -2,8 +2,7 @@
 
 Two ways to bring pandas code to the whole table: ``describe_kind`` runs on
 Arrow batches of a column (a vectorised Pandas UDF), and
-``channel_profile`` runs once per account on that account's rows
-(``applyInPandas``). Both are examples of the pattern; any function with the
+``channel_profile`` runs once per account on that account's rows. Both are examples of the pattern; any function with the
 same shape can take their place.
 """
 
@@ -53,32 +52,33 @@ CHANNEL_PROFILE_SCHEMA = (
 def channel_profile(rows: pd.DataFrame) -> pd.DataFrame:
     """One row per channel the account used: count, total, median amount, first and last use.
 
-    Works on the group's NumPy arrays (one sort by channel, then slices), so
-    the per-account cost stays small next to the transfer of the rows.
+    Works on the group's NumPy arrays (one sort by channel, then slices), and
+    cleans each spelling of a channel once, so the cost of an account stays small.
     """
-    channel = rows["channel"].str.strip().str.lower().to_numpy(dtype=object)
-    key = np.where(pd.isna(channel), "", channel).astype(str)
-    order = np.argsort(key, kind="stable")
-    key = key[order]
-    amount = rows["amount"].to_numpy(dtype="float64")[order]
-    ts = rows["txn_ts"].to_numpy()[order]
-    starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
-    ends = np.r_[starts[1:], len(key)]
-    out = []
-    for a, b in zip(starts, ends):
-        vals = amount[a:b]
-        present = vals[~np.isnan(vals)]
-        out.append((
-            rows["account_id"].iloc[0],
-            channel[order[a]],
-            b - a,
-            present.sum() if len(present) else None,
-            float(np.median(present)) if len(present) else None,
-            ts[a:b].min(),
-            ts[a:b].max(),
-        ))
-    return pd.DataFrame(out, columns=["account_id", "channel", "n_txns", "total", "median_amount",
-                                      "first_ts", "last_ts"])
+    raw = rows["channel"].to_numpy(dtype=object)
+    cleaned = {c: c.strip().lower() if isinstance(c, str) else None for c in set(raw)}
+    code = {c: k for k, c in enumerate(sorted({c or "" for c in cleaned.values()}))}
+    codes = np.fromiter((code[cleaned[c] or ""] for c in raw), np.int64, len(raw))
+    order = np.argsort(codes, kind="stable")
+    amount, ts = rows["amount"].to_numpy(dtype="float64")[order], rows["txn_ts"].to_numpy()[order]
+    starts = np.searchsorted(codes[order], np.arange(len(code)))
+    ends = np.append(starts[1:], len(raw))
+    total, median = np.full(len(code), np.nan), np.full(len(code), np.nan)
+    for k, (a, b) in enumerate(zip(starts, ends)):
+        present = amount[a:b][~np.isnan(amount[a:b])]
+        if len(present):
+            total[k] = present.sum()
+            present.sort()
+            median[k] = present[(len(present) - 1) // 2 : len(present) // 2 + 1].mean()
+    return pd.DataFrame({
+        "account_id": np.repeat(rows["account_id"].to_numpy()[:1], len(code)),
+        "channel": np.array([cleaned[raw[k]] for k in order[starts]], dtype=object),
+        "n_txns": ends - starts,
+        "total": total,
+        "median_amount": median,
+        "first_ts": np.minimum.reduceat(ts, starts),
+        "last_ts": np.maximum.reduceat(ts, starts),
+    }, copy=False)
 
 
 def user_function_per_account(spark: SparkSession, base: str) -> DataFrame:

@@ -476,6 +476,33 @@ def test_apply_groups_many_rows_per_group(spark):
     assert sorted((r["g"], r["d"]) for r in out) == [("a", -1.0), ("a", 1.0), ("b", 0.0)]
 
 
+def test_apply_groups_sends_many_groups_at_once(spark):
+    """Groups that span batches, without a key or with missing values reach the function whole."""
+    from tablelens.operators import udf
+
+    big = 2**60 + 1
+    rows = [(k % 7 if k % 7 else None, big + k, None if k % 7 == 3 and k % 2 else k % 2 == 0) for k in range(700)]
+    df = spark.createDataFrame(rows, "g int, n long, b boolean").withColumn("n", F.when(~((F.col("g") == 5) & (F.col("n") % 2 == 0)) | F.col("g").isNull(), F.col("n")))
+
+    def seen(p: pd.DataFrame) -> pd.DataFrame:
+        most = None if p["n"].isna().any() else int(p["n"].max())
+        return pd.DataFrame({"g": p["g"].iloc[:1], "rows": [len(p)], "most": pd.Series([most], dtype=object), "kinds": [f"{p['n'].dtype} {p['b'].dtype}"]})
+
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "30")
+    try:
+        out = udf.apply_groups(df, ["g"], seen, "g int, rows long, most long, kinds string")
+        assert "FlatMapGroupsInPandas" not in out._jdf.queryExecution().toString()
+        got = {r["g"]: (r["rows"], r["most"], r["kinds"]) for r in out.collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    last = {k % 7 or None: big + k for k in range(700)}
+    expected = {g: (100, m, "int64 bool") for g, m in last.items()}
+    expected[3] = (100, last[3], "int64 object")
+    expected[5] = (100, None, "float64 bool")
+    assert got == expected
+
+
 def test_recode_pivot_agg_dummies_concat(spark, edge):
     out = edge.select("id", clean.recode(F.col("grp"), {"a": "A"}, keep_unmatched=True).alias("r"))
     assert by_id(out, "r") == ["A", "A", "A", "A", "b", "b", None, "c"]
