@@ -25,6 +25,8 @@ from tablelens.sources.files import saved
 
 OrderKey = str | tuple
 
+#: Rows that a task sorts for a window. More tasks, not larger ones, take up larger tables.
+ROWS_A_TASK = 250_000
 _RANGE = "__range"
 _AGGREGATES = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max}
 #: How the values of earlier ranges add up.
@@ -59,6 +61,11 @@ def in_ranges(df: DataFrame, order: Sequence[Column], partitions: int | None = N
     return saved(ranged.withColumn(_RANGE, F.spark_partition_id()))
 
 
+def task_count(df: DataFrame) -> int:
+    """So many tasks that none sorts many more than ``ROWS_A_TASK`` rows of a saved table, and no core is idle."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_A_TASK))
+
+
 def global_positions(
     df: DataFrame,
     order_by: Sequence[OrderKey],
@@ -180,7 +187,7 @@ def _running(ranged: DataFrame, by: Sequence[str], inside, frame, running: Mappi
     earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
     handed = {f"__c_{o}": _COMBINED[how](f"__w_{o}").over(earlier) for o, (_, how) in running.items()}
     handed |= {f"__q_{o}": F.lag(c).over(ranges) for o, c in previous.items()}
-    within = summed(ranged, frame)
+    within = summed(ranged.repartition(task_count(ranged), _RANGE, *by), frame)
     if previous:
         opens = (F.row_number().over(inside) == 1).alias("__opens")
         within = within.select("*", opens, *[F.lag(c).over(inside).alias(f"__l_{o}") for o, c in previous.items()])

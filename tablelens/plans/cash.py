@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelens.functions.columns import MICROS_PER_DAY, micros, upper_code
-from tablelens.operators.ordering import as_of, concat
+from tablelens.operators.ordering import as_of, concat, task_count
 from tablelens.plans.inputs import LATEST_BALANCES_SQL, UNIQUE_TXNS_SQL, latest_balances, unique_txns
 from tablelens.plans.statements import STATEMENT_OPERATIONS_SQL, kopecks, read_statement_lines
 from tablelens.sources.files import read_table, saved
@@ -60,15 +60,19 @@ def refund_origins(spark: SparkSession, base: str, partitions: int | None = None
         "txn_id", "account_id", "merchant_id", upper_code("currency").alias("shop_currency"), "txn_ts", "amount",
         F.abs(kopecks("amount")).cast("long").alias("size")))
     largest = F.max(F.when(F.col("amount") > 0, F.col("size")))
-    shops = rows.groupBy(*shop).agg(F.length(F.bin(largest)).alias("digits"), F.min("amount").alias("least")).where("least < 0 AND digits > 0")
+    shops = rows.groupBy(*shop).agg(
+        F.length(F.bin(largest)).alias("digits"), F.min(F.when(F.col("amount") > 0, F.col("txn_ts"))).alias("first_bought"),
+        F.max(F.when(F.col("amount") < 0, F.col("txn_ts"))).alias("last_returned")).where("first_bought < last_returned AND digits > 0")
+    # Purchases after the last refund and refunds before the first purchase match nothing.
+    useful = F.when(F.col("amount") > 0, F.col("txn_ts") < F.col("last_returned")).otherwise(F.col("txn_ts") > F.col("first_bought"))
     digits = "filter(sequence(0, digits - 1), place -> getbit(size, place) = IF(amount > 0, 1, 0))"
     larger = F.expr(f"transform({digits}, place -> struct(place, shiftright(size, place) | 1L AS start))")
     equal = F.array(F.struct(F.lit(-1).alias("place"), F.col("size").alias("start")))
     purchase = F.struct(micros("txn_ts").alias("time"), (-F.col("txn_id")).alias("minus_id"), "txn_ts", "amount")
-    filed = rows.join(shops, shop).select(
+    filed = rows.join(shops, shop).where(useful).select(
         *shop, F.explode(F.concat(equal, larger)).alias("file"), micros("txn_ts").alias("time"),
         F.when(F.col("amount") > 0, purchase).alias("purchase"), F.when(F.col("amount") < 0, F.col("txn_id")).alias("refund_id"))
-    known = as_of(filed, [*shop, "file"], "time", {"found": ("purchase", "max")}, partitions=partitions)
+    known = as_of(filed, [*shop, "file"], "time", {"found": ("purchase", "max")}, partitions=partitions or task_count(rows))
     best = F.max(F.struct((F.col("file.place") < 0).alias("same_size"), "found")).getField("found").alias("found")
     origins = known.where("refund_id IS NOT NULL AND found IS NOT NULL").groupBy("refund_id").agg(best)
     refunds = rows.where("amount < 0").select("txn_id", "account_id", "merchant_id", "txn_ts", (-F.col("amount")).alias("refunded"))

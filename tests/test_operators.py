@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 import numpy as np
 import pandas as pd
@@ -476,6 +477,14 @@ def test_apply_groups_many_rows_per_group(spark):
     assert sorted((r["g"], r["d"]) for r in out) == [("a", -1.0), ("a", 1.0), ("b", 0.0)]
 
 
+def test_window_tasks_follow_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_A_TASK", 10)
+    df = spark.range(400).select((F.col("id") % 3).alias("g"), F.col("id").alias("t"))
+    out = ordering.as_of(df, ["g"], "t", {"last": ("t", "max")})
+    assert re.search(r"hashpartitioning\(__range#\d+, g#\d+L, 40\), REPARTITION_BY_NUM", out._jdf.queryExecution().toString())
+    assert all(r["last"] == (r["t"] - 3 if r["t"] > 2 else None) for r in out.collect())
+
+
 def test_apply_groups_sends_many_groups_at_once(spark):
     """Groups that span batches, without a key or with missing values reach the function whole."""
     from tablelens.operators import udf
