@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from tablelens.llm.graph import bucket_components
-from tablelens.llm.storage import saved
+from tablelens.llm.storage import saved, setting
 
 #: Sets are linked if 100 times what they share is at least so many times what they hold together.
 PERCENT = 90
@@ -35,6 +35,9 @@ PERCENT = 90
 MOST_SMALL = 40
 #: So many of the commonest members are known to all tasks when they order a set's members.
 COMMON_MEMBERS = 1 << 18
+#: Rows go to Python in batches of so many bytes; a task holds several copies of one.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _HELD, _ROWS_AT_ONCE = 1 << 20, 1000
 _EVEN, _ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -218,6 +221,11 @@ def similar_sets(docs: DataFrame, shingle_words: int = 3, percent: int = PERCENT
     have an empty set and are linked with nothing. Rows without ``doc_id`` take
     part but never give a component its name.
     """
+    with setting(docs.sparkSession, _BATCH_SETTING, str(BATCH_BYTES)):
+        return _similar_sets(docs, shingle_words, percent)
+
+
+def _similar_sets(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     kinds = "doc_id long, node long, size int, members binary, parity binary"
     rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(partial(_sets, shingle_words=shingle_words), kinds)
     signed = saved(rows.withColumn("row", F.monotonically_increasing_id()))

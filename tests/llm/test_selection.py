@@ -76,6 +76,24 @@ def test_sets_meet_whatever_the_boundary(documents, monkeypatch, boundary):
     assert Counter(map(tuple, found.collect())) == components(small, 90)
 
 
+def test_long_texts_reach_python_in_small_batches(spark, monkeypatch):
+    read = set_join._sets
+
+    def measured(batches, shingle_words):
+        def small():
+            for batch in batches:
+                if batch.nbytes > 2 * limit:
+                    raise ValueError(f"a batch of {batch.nbytes} bytes")
+                yield batch
+
+        return read(small(), shingle_words)
+
+    limit = 4 << 20
+    monkeypatch.setattr(set_join, "_sets", measured)
+    long = spark.range(0, 300, 1, 1).selectExpr("id AS doc_id", "concat(id, repeat('x', 100000)) AS text")
+    assert set_join.similar_sets(long).where("doc_id = component_id").count() == 300
+
+
 def test_parity_never_differs_in_more_than_the_members():
     rng = np.random.default_rng(9)
     for size in (1, 60, 70, 500, 2000):
