@@ -94,13 +94,13 @@ def spot_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id",
         "n_chars",
         F.sha2("edited", 256).alias("edited_sha256"),
-        spotsigs.fingerprint(F.col("spots")).alias("fingerprint"),
         spotsigs.fingerprint(F.col("edited_spots")).alias("edited_fingerprint"),
         spotsigs.likeness(F.col("spots"), F.col("edited_spots")).alias("near_edited"),
         spotsigs.likeness(F.col("spots"), F.col("next_spots")).alias("near_next"),
         "spots",
     )
-    return spotsigs.near_copies(saved(measured)).drop("spots")
+    grouped = spotsigs.near_copies(saved(measured)).withColumn("fingerprint", spotsigs.fingerprint(F.col("spots")))
+    return grouped.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "group_id")
 
 
 def _fold(folds: int) -> Column:

@@ -96,14 +96,14 @@ def _rarest(sets: DataFrame, least: float) -> DataFrame:
     ``place`` has the number of rarer signatures, ``before``, and the set's ``size``.
     """
     single = sets.select("node", F.size("spots").alias("size"), F.explode("spots").alias("spot"))
-    held = single.groupBy("spot").agg(F.count("*").alias("n")).where("n > 1")
+    held = saved(single.groupBy("spot").agg(F.count("*").alias("n")).where("n > 1"))
     common = F.array_sort(F.collect_list(F.struct("n", "spot")))
     ranked = single.join(held, "spot").groupBy("node", "size").agg(common.alias("common"))
     needed = F.size("common") - F.ceil(F.col("size") * least - 1e-9).cast("int") + 1
     rare = F.slice("common", F.lit(1), F.greatest(needed, F.lit(0)))
     before = F.col("size") - F.size("common") + F.col("at")
     placed = ranked.select("node", "size", "common", F.posexplode(rare).alias("at", "rare"))
-    return placed.select("node", "rare.spot", F.struct(before.alias("before"), "size").alias("place"))
+    return saved(placed.select("node", "rare.spot", F.struct(before.alias("before"), "size").alias("place")))
 
 
 def near_copies(signed: DataFrame, least: float = 0.8) -> DataFrame:
@@ -171,13 +171,15 @@ def edit_check(docs: DataFrame) -> DataFrame:
     signed = texts.select("key", F.length("text").alias("n_chars"), spots(F.col("text")).alias("spots"))
     signed = saved(signed.groupBy("key").agg(F.any_value("n_chars").alias("n_chars"), F.any_value("spots").alias("spots")))
     order = saved(neighbours(signed))
-    placed = texts.join(order, "key")
+    # Only what is kept of a text and what it is given are moved together, and each step's files go before the next.
     start = F.substring("text", F.lit(1), F.floor(F.col("previous.n_chars") / 2).cast("int"))
-    given = placed.select(F.col("previous.key").alias("key"), start.alias("start")).groupBy("key").agg(F.any_value("start").alias("start"))
-    half = F.floor(F.col("n_chars") / 2).cast("int")
-    kept = F.substring("text", F.lit(1), F.col("n_chars") - half)
-    edited = placed.join(given, "key").select("key", "n_chars", F.col("next.key").alias("next"), F.concat(kept, "start").alias("edited"))
+    given = texts.join(order.select("key", "previous"), "key").select(F.col("previous.key").alias("key"), start.alias("start"))
+    given = saved(given).groupBy("key").agg(F.any_value("start").alias("start"))
+    length = F.length("text")
+    kept = texts.select("key", length.alias("n_chars"), F.substring("text", F.lit(1), length - F.floor(length / 2).cast("int")).alias("kept"))
+    after = order.select("key", F.col("next.key").alias("next")).join(signed.select(F.col("key").alias("next"), F.col("spots").alias("next_spots")), "next")
+    own = signed.select("key", "spots").join(after.select("key", "next_spots"), "key")
+    edited = kept.join(given, "key").select("key", "n_chars", F.concat("kept", "start").alias("edited"))
     edited = edited.withColumn("edited_spots", spots(F.col("edited")))
-    after = signed.select(F.col("key").alias("next"), F.col("spots").alias("next_spots"))
-    return edited.join(signed.select("key", "spots"), "key").join(after, "next").select(
+    return edited.join(own, "key").select(
         F.col("key.doc_id").alias("doc_id"), F.col("n_chars").cast("long").alias("n_chars"), "edited", "spots", "edited_spots", "next_spots")
